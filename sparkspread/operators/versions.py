@@ -1,0 +1,26 @@
+"""Choosing one row from the many versions of a key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparkspread.functions.columns import ColumnOrName
+
+
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the row that sorts last by the `order` columns, with nulls lowest.
+
+    This is an aggregate, so a key with very many versions shrinks to one row per task before the
+    shuffle. All columns are carried along: select the needed ones first.
+    """
+    carried = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *carried)).alias("winner"))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
+
+
+def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """For each key, the row that sorts first by `order`, which may hold expressions."""
+    carried = [name for name in rows.columns if name not in keys]
+    winners = rows.groupBy(*keys).agg(F.min_by(F.struct(*carried), F.struct(*order)).alias("winner"))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))

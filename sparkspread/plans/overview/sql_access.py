@@ -1,0 +1,16 @@
+"""Opening a folder of input tables to SQL users."""
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from sparkspread.plans.assets.queries import infrastructure_disruption
+from sparkspread.plans.balances.queries import supply_demand_fundamentals
+from sparkspread.plans.prices.queries import price_dashboard
+
+
+def register_views(spark: SparkSession, data_dir: str, as_of: date) -> None:
+    """Register the dashboard, fundamentals and disruption views, in place of earlier ones."""
+    price_dashboard(spark, data_dir, as_of)
+    supply_demand_fundamentals(spark, data_dir)
+    infrastructure_disruption(spark, data_dir)
