@@ -13,13 +13,13 @@ def keep_or_generate(sent: ColumnOrName, generated: Column) -> Column:
 
 
 def commodity_id(code: ColumnOrName) -> Column:
-    """NRG_<code>; empty without a code."""
-    return _prefixed("NRG", code)
+    """NRG_<code>."""
+    return F.concat(F.lit("NRG_"), code)
 
 
 def series_id(code: ColumnOrName) -> Column:
-    """PS_<code>; empty without a code."""
-    return _prefixed("PS", code)
+    """PS_<code>."""
+    return F.concat(F.lit("PS_"), code)
 
 
 def balance_id(code: ColumnOrName, period: ColumnOrName, day: ColumnOrName) -> Column:
@@ -42,9 +42,5 @@ def signal_id(code: ColumnOrName, generated_at: ColumnOrName) -> Column:
     return F.concat_ws("_", keep_or_generate(code, F.lit("signal")), utc_stamp(generated_at))
 
 
-def _prefixed(prefix: str, code: ColumnOrName) -> Column:
-    return F.when(is_filled(code), F.concat_ws("_", F.lit(prefix), code)).otherwise("")
-
-
 def _joined(prefix: str, *parts: ColumnOrName) -> Column:
     return F.btrim(F.concat_ws("_", F.lit(prefix), *parts), F.lit("_"))

@@ -5,14 +5,22 @@ are never connected. No vertex's neighbours are ever gathered in one place. Each
 snapshot in the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.sinks.scratch import Snapshot
 
 VERTEX = ["network", "vertex"]
+_ENDS = ("source", "target")
+
+# Shortcuts only save passes, so limiting them changes no result: every real edge is still tried.
+_SHORTCUTS_PER_VERTEX = 4
+_MOST_DOUBLINGS = 24
+
+# A gain of 1e-12 comes from adding the same lengths in another order, and is not worth a pass.
+_IS_BETTER = """route IS NULL OR (
+    offer.distance < route.distance * (1 - 1e-12) OR offer.distance = route.distance AND offer.label < route.label
+) IS TRUE"""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,16 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     vertex merges into whichever of itself and its neighbours has the smallest hash. The graph
     shrinks by a constant factor on average, so even a long chain takes logarithmically many passes.
     """
-    merges = []
-    for seed in count():
-        merge = Snapshot(_choose_leaders(edges, seed), counting=F.expr("leader != vertex"))
-        if merges and not merge.count:
-            break
-        merges.append(merge.rows)
-        contracted = Snapshot(_contract(edges, merge.rows))
-        if not contracted.count:
-            break
-        edges = contracted.rows
+    merges, graphs = [], []
+    while not graphs or graphs[-1].count:
+        merges.append(_choose_leaders(edges, seed=len(merges)))
+        graphs.append(Snapshot(_contract(edges, merges[-1])))
+        edges = graphs[-1].rows
 
     # Unwinding from the last and smallest merge keeps all but the final join small.
     labels = merges.pop()
@@ -40,19 +43,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = merge.join(later, ["network", "leader"], "left").selectExpr(
             *VERTEX, "coalesce(final_leader, leader) AS leader"
         )
-    return labels.withColumnRenamed("leader", "component")
+    components = Snapshot(labels.withColumnRenamed("leader", "component"))
+    for graph in graphs:
+        graph.discard()
+    return components.rows
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr("network", "explode(array(source, target)) AS vertex", "source", "target")
-    candidates = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in ("source", "target")
-    ]
-    return ends.groupBy(*VERTEX).agg(F.min(F.least(*candidates))["name"].alias("leader"))
+    candidates = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in _ENDS]
+    return (
+        edges.withColumn("vertex", F.explode(F.array(*_ENDS)))
+        .groupBy(*VERTEX)
+        .agg(F.min(F.least(*candidates))["name"].alias("leader"))
+    )
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
+    for end in _ENDS:
         edges = edges.join(leaders.selectExpr("network", f"vertex AS {end}", f"leader AS new_{end}"), ["network", end])
     return (
         edges.where("new_source != new_target")
@@ -65,16 +72,30 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """The `distance` of every reachable vertex from its nearest start, and that start's `label`.
 
     Edges are directed and have a `length` of zero or more; `starts` has network, vertex and
-    label. Of equally near starts the smallest label wins. Only the vertices that improved in one
-    pass are expanded in the next, until none does.
+    label. Of equally near starts the smallest label wins. The vertices that improved in one pass
+    are expanded in the next, until none does. Each pass also adds shortcuts that span twice as
+    many edges as the last ones, so that a long line takes logarithmically many passes.
     """
+    columns = ["network", *_ENDS, "length"]
+    edges = shortcuts = edges.where("source != target").select(*columns)
     zero = F.lit(0).cast(edges.schema["length"].dataType)
-    first = starts.groupBy(*VERTEX).agg(F.struct(zero.alias("distance"), F.min("label").alias("label")).alias("route"))
-    state = Snapshot(first.withColumn("improved", F.lit(True)))
-    while state.count:
-        previous, state = state, Snapshot(_relax(state.rows, edges), counting=F.col("improved"))
-        previous.discard()
-    return state.rows.select(*VERTEX, "route.*")
+    routes = starts.groupBy(*VERTEX).agg(
+        F.struct(zero.alias("distance"), F.min("label").alias("label")).alias("route"), F.lit(True).alias("improved")
+    )
+    passes: list[Snapshot] = []
+    while not passes or passes[-1].count:
+        is_doubling = len(passes) < _MOST_DOUBLINGS
+        state = _relax(routes, edges)
+        if is_doubling:
+            state = state.unionByName(_doubled(shortcuts), allowMissingColumns=True)
+        passes.append(Snapshot(state, counting=F.col("improved")))
+        routes = passes[-1].rows.where("vertex IS NOT NULL").select(*VERTEX, "route", "improved")
+        if is_doubling:
+            shortcuts = passes[-1].rows.where("source IS NOT NULL").select(*columns)
+            edges = edges.unionByName(shortcuts)
+    for finished in passes[:-1]:
+        finished.discard()
+    return routes.select(*VERTEX, "route.*")
 
 
 def _relax(routes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -89,5 +110,21 @@ def _relax(routes: DataFrame, edges: DataFrame) -> DataFrame:
         .unionByName(offers, allowMissingColumns=True)
         .groupBy(*VERTEX)
         .agg(F.min("route").alias("route"), F.min("offer").alias("offer"))
-        .selectExpr(*VERTEX, "least(route, offer) AS route", "route IS NULL OR (offer < route) IS TRUE AS improved")
+        .withColumn("improved", F.expr(_IS_BETTER))
+        .selectExpr(*VERTEX, "if(improved, offer, route) AS route", "improved")
+    )
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """The shortest few shortcuts into each vertex, joined end to end."""
+    shortest_first = Window.partitionBy("network", "target").orderBy("length", "source")
+    kept = shortcuts.withColumn("rank", F.row_number().over(shortest_first)).where(
+        F.col("rank") <= _SHORTCUTS_PER_VERTEX
+    )
+    first_legs = kept.selectExpr("network", "source", "target AS via", "length AS first_length")
+    return (
+        first_legs.join(kept.withColumnRenamed("source", "via"), ["network", "via"])
+        .where("source != target")
+        .groupBy("network", *_ENDS)
+        .agg(F.expr("min(first_length + length)").alias("length"))
     )

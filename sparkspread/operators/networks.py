@@ -28,7 +28,7 @@ def downstream_of_disruptions(pipes: DataFrame) -> DataFrame:
     """Every hub that a disrupted pipe feeds, however far on, with the nearest such pipe."""
     links = _links(pipes, "is_disrupted")
     outlets = links.where("is_disrupted").selectExpr("network", "target AS vertex", "asset_id AS label")
-    return shortest_paths(links.withColumn("length", F.lit(1)), outlets).selectExpr(
+    return shortest_paths(links.withColumn("length", F.lit(1).cast("long")), outlets).selectExpr(
         "network AS commodity", "vertex AS hub", "int(distance) AS hops", "label AS nearest_pipeline_id"
     )
 

@@ -13,7 +13,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
     middle, the values below the bracket are only counted, and just the distinct values inside it,
     about 10/accuracy of the group, are put in order. The accuracy affects cost, never the result.
     """
-    margin = min(0.5, 5 / accuracy)
+    accuracy = max(accuracy, 10)
+    margin = 5 / accuracy
     present = rows.select(*keys, value).where(F.isnotnull(value))
     brackets = present.groupBy(*keys).agg(
         F.count("*").alias("_size"), F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_ends")

@@ -69,7 +69,7 @@ def sort_inputs(
     dead_letters, accepted_requests = warehouse.table(DEAD_LETTERS), warehouse.table(ACCEPTED_REQUESTS)
 
     def apply_batch(inputs: DataFrame) -> None:
-        failed = inputs.where("reason IS NOT NULL").withColumn("request_id", F.col("request.request_id"))
+        failed = inputs.where("reason IS NOT NULL").select("*", "request.request_id", "request.requested_at")
         dead_letters.insert_new(accepted_requests.unseen(failed))
         passed = inputs.where("reason IS NULL")
         warehouse.table(ACCEPTED_PAYLOADS).insert_new(passed.where("origin = 'ingest'").select("payload.*"))

@@ -71,11 +71,12 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str, ordered: bool = False) -> None:
-    """Check column names, types and rows against the SQL definition of the query of that name."""
+def assert_matches_sql(result: DataFrame, name: str, folder: str, ordered: bool = False) -> int:
+    """Check column names, types and rows against a query's SQL definition, and count the rows."""
     actual, expected = result.toArrow(), run_sql(folder, sql_definition(name))
     assert _column_types(actual) == _column_types(expected)
     assert_same_rows(_tuples(actual), _tuples(expected), ordered)
+    return actual.num_rows
 
 
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered: bool = False) -> None:
