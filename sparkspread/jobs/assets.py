@@ -1,6 +1,7 @@
 """Jobs that keep the asset registry and write the weekly infrastructure reports."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -41,11 +42,18 @@ def merge_snapshots(warehouse: Warehouse, pipes: DataFrame, refineries: DataFram
 
     Reports with an unknown status are listed for review, and merged all the same.
     """
-    warehouse.table(UNKNOWN_STATUSES).insert_new(assets.unknown_statuses(assets.asset_reports(pipes, refineries)))
-    for layout, snapshots in ((PIPES, pipes), (REFINERIES, refineries)):
+
+    def register(layout: TableLayout, snapshots: DataFrame) -> None:
         entries = assets.without_non_finite(snapshots).withColumn("first_seen", F.col("snapshot_date"))
         warehouse.table(layout).upsert(entries, partial(assets.registry_entries, id_column=layout.keys[0]))
 
+    unknown = assets.unknown_statuses(assets.asset_reports(pipes, refineries))
+    warehouse.write_together(
+        lambda: register(PIPES, pipes),
+        lambda: register(REFINERIES, refineries),
+        lambda: warehouse.table(UNKNOWN_STATUSES).insert_new(unknown),
+    )
+
 
 def report_infrastructure(
     warehouse: Warehouse,
@@ -61,18 +69,20 @@ def report_infrastructure(
 
     A report that fails is named in the status and stops neither the other nor the summary.
     """
-    reports = {}
-    if include_pipes:
-        reports["pipes"] = partial(infrastructure.pipe_report, pipes, run_at, commodity)
-    if include_refineries:
-        reports["refineries"] = partial(infrastructure.refinery_report, refineries, run_at)
-
     outputs, errors = {}, {}
-    for name, build in reports.items():
+
+    def save_report(name: str, build: Callable[[], DataFrame]) -> None:
         try:
             outputs[name] = warehouse.save(f"reports/infrastructure/{name}", build(), file_format)
         except Exception as error:
             _log.exception("The %s report failed", name)
             errors[name] = str(error)
-    warehouse.table(SUMMARY_HISTORY).insert_new(infrastructure.current_summary(pipes, refineries, run_at, commodity))
+
+    summary = infrastructure.current_summary(pipes, refineries, run_at, commodity)
+    writes = [partial(warehouse.table(SUMMARY_HISTORY).insert_new, summary)]
+    if include_pipes:
+        writes.append(partial(save_report, "pipes", lambda: infrastructure.pipe_report(pipes, run_at, commodity)))
+    if include_refineries:
+        writes.append(partial(save_report, "refineries", lambda: infrastructure.refinery_report(refineries, run_at)))
+    warehouse.write_together(*writes)
     return RunStatus(outputs, errors=errors)

@@ -26,8 +26,10 @@ REFUSED_BALANCES = TableLayout("quarantine/balances", {**BALANCE_REPORTS, "reaso
 def load_balances(warehouse: Warehouse, reports: DataFrame) -> None:
     """Upsert weekly reports: a revision replaces its week's whole row. Undated ones go to quarantine."""
     undated = reports.where("date IS NULL").withColumn("reason", F.lit("missing_date"))
-    warehouse.table(REFUSED_BALANCES).insert_new(undated)
-    warehouse.table(BALANCES).upsert(reports.where("date IS NOT NULL"), weekly_balances)
+    warehouse.write_together(
+        lambda: warehouse.table(REFUSED_BALANCES).insert_new(undated),
+        lambda: warehouse.table(BALANCES).upsert(reports.where("date IS NOT NULL"), weekly_balances),
+    )
 
 
 def report_supply_demand(

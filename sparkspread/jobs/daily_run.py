@@ -90,7 +90,9 @@ class DailyRun:
         if self.codes is None:
             wanted = tracked_commodities(self.catalog).select("commodity_code")
         else:
-            wanted = self.warehouse.spark.createDataFrame([(code,) for code in set(self.codes)], "commodity_code string")
+            wanted = self.warehouse.spark.createDataFrame(
+                [(code,) for code in set(self.codes)], "commodity_code string"
+            )
         figures = {"utilization_pct": self.utilization_pct, "inventory_days": self.inventory_days}
         requests = wanted.withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
         screened = screen_requests(requests, self.catalog)

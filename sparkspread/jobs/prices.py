@@ -13,7 +13,7 @@ from sparkspread.functions.dates import utc_date
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import feeds, price_reports
 from sparkspread.operators.catalog import tracked_commodities
-from sparkspread.operators.prices import PRICE_KEY, price_defect, winning_records, winning_records_with_fallback
+from sparkspread.operators.prices import PRICE_KEY, price_defect, winning_records
 from sparkspread.sinks import raw_zone
 from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import TableLayout, by_month
@@ -35,24 +35,30 @@ PAYLOAD_ERRORS = TableLayout(
 
 
 def ingest_spot_prices(
-    warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, codes: Sequence[str] | None = None
+    warehouse: Warehouse,
+    payloads: DataFrame,
+    catalog: DataFrame,
+    codes: Sequence[str] | None = None,
+    missing_value: float | None = None,
 ) -> RunStatus:
     """Land the requested commodities' spot prices in the raw zone, as the output 'records'.
 
     Unknown codes are skipped. Each day of fetching that yields a record replaces that day's
-    folder, so pass all of a day's payloads together. Without records nothing is landed.
+    folder, so pass all of a day's payloads and codes together. Without records nothing is landed.
+    Failed payloads and unusable elements go to quarantine; `missing_value` fills absent prices.
     """
     if codes is not None:
         payloads = payloads.join(tracked_commodities(catalog, codes), "series_id", "left_semi")
-    with cached(feeds.spot_elements(payloads)) as elements:
-        errors = decode.element_errors(elements)
-        if not errors.isEmpty():
-            warehouse.table(PAYLOAD_ERRORS).insert_new(errors)
-        records = feeds.spot_price_records(elements, catalog, codes)
+    with cached(feeds.spot_elements(payloads, missing_value)) as elements:
+        errors, records = decode.element_errors(elements), feeds.spot_price_records(elements, catalog, codes)
         records_per_day = dict(records.groupBy(utc_date("ingested_at")).count().collect())
-        path = raw_zone.land_spot_prices(warehouse, records) if records_per_day else ""
-    landed = raw_zone.read_spot_prices(warehouse).where(F.col("run_date").isin(list(records_per_day)))
+        writes = [] if errors.isEmpty() else [partial(warehouse.table(PAYLOAD_ERRORS).insert_new, errors)]
+        if records_per_day:
+            writes.append(partial(raw_zone.land_spot_prices, warehouse, records))
+        warehouse.write_together(*writes)
     count = sum(records_per_day.values())
+    landed = raw_zone.read_spot_prices(warehouse).where(F.col("run_date").isin(list(records_per_day)))
+    path = warehouse.path(raw_zone.SPOT_PRICES) if count else ""
     return RunStatus({"records": Saved(path, count, landed)}, {"records_fetched": count})
 
 
@@ -70,25 +76,33 @@ def load_price_lines(warehouse: Warehouse, path: str) -> None:
         load_prices(warehouse, records)
 
 
-def load_prices(warehouse: Warehouse, records: DataFrame) -> None:
+def load_prices(warehouse: Warehouse, records: DataFrame, fallback_source: str | None = None) -> None:
     """Upsert records into the price table, which keeps the newest per code and date.
 
-    Unusable records go to quarantine and never displace a price.
+    Unusable records go to quarantine and never displace a price. Those of a `fallback_source`
+    revise one another, but never displace another provider's.
     """
-    warehouse.table(PRICES).upsert(_set_aside_unusable(warehouse, records), winning_records)
+    if "broken_line" not in records.columns:
+        records = records.withColumn("broken_line", F.lit(None).cast("string"))
+    is_malformed = F.expr("broken_line IS NOT NULL OR commodity_code IS NULL OR source IS NULL OR ingested_at IS NULL")
+    screened = records.withColumn("reason", F.when(is_malformed, "malformed").otherwise(price_defect()))
+    pick_winners = partial(winning_records, fallback_source=fallback_source)
+    warehouse.write_together(
+        lambda: warehouse.table(REFUSED_PRICES).insert_new(screened.where("reason IS NOT NULL")),
+        lambda: warehouse.table(PRICES).upsert(screened.where("reason IS NULL"), pick_winners),
+    )
 
 
 def load_supplementary_prices(warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, landed: DataFrame) -> None:
-    """Fill gaps in the price table from the third provider's payloads and its `landed` records.
-
-    Its prices revise one another, but never displace another provider's.
-    """
-    with cached(decode.supplementary_elements(decode.distinct_payloads(payloads, decode.SUPPLEMENTARY_FEED))) as elements:
-        warehouse.table(PAYLOAD_ERRORS).insert_new(decode.element_errors(elements))
+    """Fill gaps in the price table from the third provider's payloads and its `landed` records."""
+    own_payloads = decode.distinct_payloads(payloads, decode.SUPPLEMENTARY_FEED)
+    with cached(decode.supplementary_elements(own_payloads)) as elements:
         fetched = feeds.supplementary_price_records(elements, catalog)
         records = fetched.unionByName(landed.where(F.col("source") == SUPPLEMENTARY_SOURCE))
-        fill_gaps = partial(winning_records_with_fallback, fallback_source=SUPPLEMENTARY_SOURCE)
-        warehouse.table(PRICES).upsert(_set_aside_unusable(warehouse, records), fill_gaps)
+        warehouse.write_together(
+            lambda: warehouse.table(PAYLOAD_ERRORS).insert_new(decode.element_errors(elements)),
+            lambda: load_prices(warehouse, records, fallback_source=SUPPLEMENTARY_SOURCE),
+        )
 
 
 def append_points(warehouse: Warehouse, points: DataFrame) -> None:
@@ -112,13 +126,3 @@ def report_price_statistics(
     statistics = price_reports.price_statistics(records, catalog, as_of, days, codes)
     report = warehouse.save("reports/prices/stats", statistics, file_format)
     return RunStatus({"report": report}, {"commodities_processed": report.count})
-
-
-def _set_aside_unusable(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    """Quarantine the records that cannot serve as prices and return the others."""
-    if "broken_line" not in records.columns:
-        records = records.withColumn("broken_line", F.lit(None).cast("string"))
-    is_malformed = F.expr("broken_line IS NOT NULL OR commodity_code IS NULL OR source IS NULL OR ingested_at IS NULL")
-    screened = records.withColumn("reason", F.when(is_malformed, "malformed").otherwise(price_defect()))
-    warehouse.table(REFUSED_PRICES).insert_new(screened.where("reason IS NOT NULL"))
-    return screened.where("reason IS NULL")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from sparkspread.domain import SCORES
 from sparkspread.jobs.status import RunStatus
+from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.prices import daily_prices
 from sparkspread.operators.signals import historical_signals
 from sparkspread.operators.validation import screen_signals, storable_signals
-from sparkspread.operators.versions import greatest_per_key
 from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import TableLayout, by_utc_month
 from sparkspread.sinks.warehouse import Warehouse
@@ -24,7 +24,9 @@ SIGNALS = TableLayout(
     ["signal_id"],
     by_utc_month("generated_at"),
 )
-REFUSED_DRAFTS = TableLayout("quarantine/drafts", {**SIGNAL_DRAFTS, "field": "string", "reason": "string"}, ["draft_id"])
+REFUSED_DRAFTS = TableLayout(
+    "quarantine/drafts", {**SIGNAL_DRAFTS, "field": "string", "reason": "string"}, ["draft_id"]
+)
 
 
 def write_signals(warehouse: Warehouse, drafts: DataFrame, catalog: DataFrame) -> None:
@@ -33,8 +35,11 @@ def write_signals(warehouse: Warehouse, drafts: DataFrame, catalog: DataFrame) -
     Of a batch's drafts for one code in one second, the last wins. A stored signal never changes.
     """
     with cached(screen_signals(drafts, catalog)) as screened:
-        warehouse.table(REFUSED_DRAFTS).insert_new(screened.where("reason IS NOT NULL"))
-        warehouse.table(SIGNALS).insert_new(greatest_per_key(storable_signals(screened), ["signal_id"], ["draft_id"]))
+        passed = greatest_per_key(storable_signals(screened), ["signal_id"], ["draft_id"])
+        warehouse.write_together(
+            lambda: warehouse.table(REFUSED_DRAFTS).insert_new(screened.where("reason IS NOT NULL")),
+            lambda: warehouse.table(SIGNALS).insert_new(passed),
+        )
 
 
 def backfill_signals(warehouse: Warehouse, records: DataFrame, reports: DataFrame) -> RunStatus:

@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkspread.models.profiles import mean_profiles, vector_length
+from sparkspread.models.profiles import mean_profiles, offset_from_centre
 from sparkspread.sinks.scratch import Snapshot
 
 _PROFILES_PER_TASK = 100_000
+_FEWEST_TASKS = 4
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
@@ -19,13 +20,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 8, seed: int = 7) -> D
     if stored.count:
         vectors = stored.rows.withColumn("features", array_to_vector(F.col("profile")))
         # The starting centres are sampled by position, so position is made a function of the data.
-        tasks = math.ceil(stored.count / _PROFILES_PER_TASK)
+        tasks = max(_FEWEST_TASKS, math.ceil(stored.count / _PROFILES_PER_TASK))
         ordered = vectors.repartition(tasks, "commodity_code").sortWithinPartitions("commodity_code")
         k_means = KMeans(k=clusters, seed=seed, maxIter=30, predictionCol="cluster")
         assigned = k_means.fit(ordered).transform(vectors)
     else:
         assigned = stored.rows.withColumn("cluster", F.lit(0))
-    offset = F.zip_with("profile", "centre", lambda value, mean: value - mean)
+    distance = F.sqrt(F.aggregate(offset_from_centre(), F.lit(0.0), lambda total, gap: total + gap * gap))
     # One row per cluster.
     centres = F.broadcast(mean_profiles(assigned, "cluster"))
-    return assigned.join(centres, "cluster").select("commodity_code", "cluster", vector_length(offset).alias("distance"))
+    return assigned.join(centres, "cluster").select("commodity_code", "cluster", distance.alias("distance"))

@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkspread.models.profiles import mean_profiles
+from sparkspread.models.profiles import mean_profiles, offset_from_centre
 from sparkspread.operators.catalog import energy_types
+from sparkspread.operators.hot_keys import join_aggregate
 from sparkspread.sinks.scratch import Snapshot
 
 # Every halving of a type parts some true peers; this many further deals make up for it.
@@ -47,19 +48,22 @@ def _deal_into_blocks(typed: DataFrame, block_size: int) -> DataFrame:
     A crowded cell, such as one full of identical series, is split by hash. Deal 0 has a single
     cell, so its blocks are well filled and nobody is left without candidates.
     """
-    halvings = F.greatest(F.ceil(F.log2(F.col("members") / block_size)), F.lit(0))
-    offset = F.zip_with("profile", "centre", lambda value, mean: value - mean)
-    sides = F.pandas_udf(_hyperplane_sides, "long")(offset, "deal")
     cell = ["energy_type", "deal", "cell"]
+    types = Snapshot(mean_profiles(typed, "energy_type"), counting=F.col("members") > block_size)
+    if not types.count:
+        return typed.withColumns(dict.fromkeys(("deal", "cell", "block"), F.lit(0)))
+    halvings = F.greatest(F.ceil(F.log2(F.col("members") / block_size)), F.lit(0))
+    sides = F.pandas_udf(_hyperplane_sides, "long")(offset_from_centre(), "deal")
     dealt = (
-        typed.join(mean_profiles(typed, "energy_type"), "energy_type")
+        typed.join(types.rows, "energy_type")
         .withColumn("halvings", halvings.cast("int"))
         .withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("halvings") * _DEALS_PER_HALVING)))
         .withColumn("cell", sides % F.expr("shiftleft(1L, if(deal = 0, 0, halvings))"))
         .select(*cell, "commodity_code", "profile")
     )
     crowding = dealt.groupBy(*cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return dealt.join(crowding, cell).withColumn("block", F.pmod(F.xxhash64("commodity_code", "deal"), "blocks"))
+    block = F.pmod(F.xxhash64("commodity_code", "deal"), "blocks")
+    return join_aggregate(dealt, crowding, cell).withColumn("block", block)
 
 
 def _hyperplane_sides(offsets: pd.Series, deals: pd.Series) -> pd.Series:

@@ -5,9 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkspread.functions.columns import or_else
+from sparkspread.functions.numeric import is_finite
+from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.indicators import daily_returns
-from sparkspread.operators.prices import PRICE_KEY, valid_prices
-from sparkspread.operators.versions import greatest_per_key
+from sparkspread.operators.prices import valid_prices
 
 
 def return_profiles(records: DataFrame, first: date, last: date, min_changes: int = 40) -> DataFrame:
@@ -18,26 +20,32 @@ def return_profiles(records: DataFrame, first: date, last: date, min_changes: in
     """
     # Of all earlier prices only the newest is needed, as a base, so they share one slot.
     slot = F.greatest("price_date", F.lit(first - timedelta(days=1))).alias("slot")
-    slotted = valid_prices(records).where(F.col("price_date") <= last).select(*PRICE_KEY, "ingested_at", "price_value", slot)
-    daily = greatest_per_key(slotted, ("commodity_code", "slot"), ("price_date", "ingested_at", "price_value"))
-    changes = (
-        daily_returns(daily)
-        .where("weekday(price_date) < 5")
+    version = ("price_date", "ingested_at", "price_value")
+    slotted = valid_prices(records).where(F.col("price_date") <= last).select("commodity_code", slot, *version)
+    returns = daily_returns(greatest_per_key(slotted, ("commodity_code", "slot"), version))
+
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    weekdays = [day for day in days if day.weekday() < 5]
+    change, changes = F.col("daily_return_pct"), F.count("*")
+    mean = F.sum(change) / len(weekdays)
+    # The squared deviations of the days with a return, plus those of the days taken as zero.
+    squares = changes * (F.var_pop(change) + (F.avg(change) - mean) ** 2) + (len(weekdays) - changes) * mean**2
+    described = (
+        returns.where("weekday(price_date) < 5")
         .groupBy("commodity_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("price_date", "daily_return_pct"))).alias("changes"))
-        .where(F.size("changes") >= min_changes)
-    )
-    weekdays = F.filter(F.sequence(F.lit(first), F.lit(last)), lambda day: F.weekday(day) < 5)
-    returns = F.transform(weekdays, lambda day: F.coalesce(F.try_element_at("changes", day), F.lit(0.0)))
-    return (
-        changes.withColumn("returns", returns)
-        .where("array_min(returns) < array_max(returns)")
-        .withColumn("mean", vector_sum(F.col("returns")) / F.size("returns"))
-        .withColumn("centred", F.transform("returns", lambda value: value - F.col("mean")))
-        .withColumn("length", vector_length(F.col("centred")))
-        .select("commodity_code", F.transform("centred", lambda value: value / F.col("length")).alias("profile"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("price_date", change))).alias("changes"),
+            mean.alias("mean"),
+            F.sqrt(squares).alias("length"),
+        )
+        .where((F.size("changes") >= min_changes) & (F.col("length") > 0) & is_finite("length"))
     )
 
+    def scaled(day: Column) -> Column:
+        return (or_else(F.try_element_at("changes", day), 0.0) - F.col("mean")) / F.col("length")
+
+    return described.select("commodity_code", F.transform(F.lit(weekdays), scaled).alias("profile"))
+
 
 def mean_profiles(profiles: DataFrame, key: str) -> DataFrame:
     """The number of `members` and their mean profile, `centre`, for each value of a key."""
@@ -51,11 +59,6 @@ def mean_profiles(profiles: DataFrame, key: str) -> DataFrame:
     )
 
 
-def vector_sum(vector: Column) -> Column:
-    """The sum of an array of doubles."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, value: total + value)
-
-
-def vector_length(vector: Column) -> Column:
-    """The Euclidean length of an array of doubles."""
-    return F.sqrt(vector_sum(F.transform(vector, lambda value: value * value)))
+def offset_from_centre() -> Column:
+    """The vector from the `centre` of a group to a member's `profile`."""
+    return F.zip_with("profile", "centre", lambda value, mean: value - mean)

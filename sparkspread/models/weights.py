@@ -12,8 +12,8 @@ from sparkspread.operators.ratings import signal_outcomes
 
 def fitted_weights(requests: DataFrame, daily: DataFrame, limit_pct: float = 50.0) -> DataFrame:
     """Regress each signal's 30-day return, clipped to ±limit_pct, on its four component scores."""
-    examples = signal_outcomes(requests, daily).where("move_pct IS NOT NULL")
-    fit = least_squares(examples.withColumn("target", clamp("move_pct", -limit_pct, limit_pct)), [], COMPONENTS, "target")
+    outcomes = signal_outcomes(requests, daily).withColumn("target", clamp("move_pct", -limit_pct, limit_pct))
+    fit = least_squares(outcomes.where("target IS NOT NULL"), [], COMPONENTS, "target")
     terms = F.arrays_zip(
         F.lit(["intercept", *COMPONENTS]).alias("term"), F.concat(F.array("intercept"), "slopes").alias("coefficient")
     )

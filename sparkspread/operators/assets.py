@@ -9,7 +9,7 @@ from sparkspread import domain
 from sparkspread.functions import assets as formulas
 from sparkspread.functions.columns import is_among, look_up, or_else
 from sparkspread.functions.numeric import finite
-from sparkspread.operators.versions import greatest_per_key
+from sparkspread.operators.hot_keys import greatest_per_key
 
 ASSET_KEY = ("asset_type", "asset_id")
 WEEK_KEY = (*ASSET_KEY, "snapshot_date")

@@ -11,8 +11,8 @@ from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import instant
 from sparkspread.functions.numeric import finite, round_half_away
 from sparkspread.operators.catalog import with_catalog_details
+from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.timelines import spells
-from sparkspread.operators.versions import greatest_per_key
 
 BALANCE_KEY = ("commodity_code", "date")
 
@@ -23,8 +23,8 @@ def weekly_balances(reports: DataFrame, *columns: str) -> DataFrame:
     Naming the needed `columns` keeps the others out of the scan and the shuffle.
     """
     revision = ("reported_at", "report_id")
-    dated = reports.where("date IS NOT NULL")
-    final = greatest_per_key(dated.select(*BALANCE_KEY, *revision, *columns) if columns else dated, BALANCE_KEY, revision)
+    needed = reports.select(*BALANCE_KEY, *revision, *columns) if columns else reports
+    final = greatest_per_key(needed.where("date IS NOT NULL"), BALANCE_KEY, revision)
     return final.withColumns({name: finite(name) for name in BALANCE_MEASURES if name in final.columns})
 
 
@@ -120,3 +120,48 @@ def inventory_against_norm(reports: DataFrame, years: int = 5) -> DataFrame:
         .select(*BALANCE_KEY, inventory, *(norm(inventory).over(same_week).alias(name) for name, norm in norms.items()))
         .withColumn("position", position)
     )
+
+
+def reconcile_inventory(reports: DataFrame) -> DataFrame:
+    """The stock change that each week states, beside the one observed since the week before.
+
+    A week follows on if the report before it is 6 to 8 days older, since closing days vary.
+    """
+    by_week = Window.partitionBy("commodity_code").orderBy("date")
+    compared = weekly_balances(reports, "inventory_mmbl", "inventory_change_mmbl").withColumns(
+        {
+            "days": F.datediff("date", F.lag("date").over(by_week)),
+            "observed": F.col("inventory_mmbl") - F.lag("inventory_mmbl").over(by_week),
+        }
+    )
+    return compared.where("days BETWEEN 6 AND 8 AND observed IS NOT NULL").select(
+        *BALANCE_KEY,
+        F.col("inventory_change_mmbl").alias("stated_change_mmbl"),
+        round_half_away("observed").alias("observed_change_mmbl"),
+        round_half_away(F.expr("observed - inventory_change_mmbl")).alias("unexplained_mmbl"),
+    )
+
+
+def revision_impact(reports: DataFrame) -> DataFrame:
+    """For each revised week, how far its implied balance moved, and its first and final risk."""
+    figures = F.struct(
+        "reported_at",
+        "report_id",
+        implied_balance().alias("balance"),
+        drawdown_risk(stock_cover_days(without_demand=0.0)).alias("risk"),
+    )
+    return (
+        reports.where("date IS NOT NULL")
+        .withColumns({name: finite(name) for name in BALANCE_MEASURES})
+        .groupBy(*BALANCE_KEY)
+        .agg(F.min(figures).alias("first"), F.max(figures).alias("final"))
+        .where("first.report_id != final.report_id")
+        .selectExpr(
+            *BALANCE_KEY,
+            "first.reported_at AS first_reported_at",
+            "final.reported_at AS final_reported_at",
+            "final.balance - first.balance AS balance_change_mbd",
+            "first.risk AS first_risk",
+            "final.risk AS final_risk",
+        )
+    )

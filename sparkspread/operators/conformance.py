@@ -10,7 +10,7 @@ from sparkspread.functions.dates import parse_utc_time
 from sparkspread.functions.identifiers import keep_or_generate
 from sparkspread.functions.numeric import round_half_away
 from sparkspread.functions.scores import composite_score, signal_rating
-from sparkspread.operators.versions import greatest_per_key
+from sparkspread.operators.hot_keys import greatest_per_key
 
 
 def catalog_updates(commodities: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from sparkspread.domain import BALANCE_MEASURES, MAIN_SOURCE, SUPPLEMENTARY_SOUR
 from sparkspread.functions import identifiers
 from sparkspread.functions.dates import instant, shifted, utc_date, utc_hour
 from sparkspread.operators.catalog import tracked_commodities
+from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.timelines import with_least_after
-from sparkspread.operators.versions import greatest_per_key
 from sparkspread.sources import payloads as decode
 
 # Board columns and the catalog codes that they show. Henry Hub gas is labelled 'ng' on the board.
@@ -25,9 +25,9 @@ REPLAY_WINDOW = timedelta(days=14)
 _NEWEST_PAYLOAD = ("fetched_at", "payload_id")
 
 
-def spot_elements(payloads: DataFrame) -> DataFrame:
+def spot_elements(payloads: DataFrame, missing_value: float | None = None) -> DataFrame:
     """The decoded elements of every distinct spot-price payload."""
-    return decode.series_elements(decode.distinct_payloads(payloads, decode.SPOT_FEED))
+    return decode.series_elements(decode.distinct_payloads(payloads, decode.SPOT_FEED), missing_value)
 
 
 def spot_price_records(elements: DataFrame, catalog: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:

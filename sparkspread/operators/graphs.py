@@ -8,6 +8,7 @@ snapshot in the shared folder, so plans stay short and a lost executor costs at
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkspread.operators.hot_keys import join_aggregate
 from sparkspread.sinks.scratch import Snapshot
 
 VERTEX = ["network", "vertex"]
@@ -40,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("network", "vertex AS leader", "leader AS final_leader")
-        labels = merge.join(later, ["network", "leader"], "left").selectExpr(
+        labels = join_aggregate(merge, later, ["network", "leader"]).selectExpr(
             *VERTEX, "coalesce(final_leader, leader) AS leader"
         )
     components = Snapshot(labels.withColumnRenamed("leader", "component"))
@@ -60,7 +61,8 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in _ENDS:
-        edges = edges.join(leaders.selectExpr("network", f"vertex AS {end}", f"leader AS new_{end}"), ["network", end])
+        renamed = leaders.selectExpr("network", f"vertex AS {end}", f"leader AS new_{end}")
+        edges = join_aggregate(edges, renamed, ["network", end])
     return (
         edges.where("new_source != new_target")
         .selectExpr("network", "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")

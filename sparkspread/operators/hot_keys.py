@@ -1,12 +1,10 @@
-"""Choosing one row from the many versions of a key."""
+"""Building blocks that stay parallel when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkspread.functions.columns import ColumnOrName
-
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last by the `order` columns, with nulls lowest.
@@ -19,8 +17,10 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """For each key, the row that sorts first by `order`, which may hold expressions."""
-    carried = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.min_by(F.struct(*carried), F.struct(*order)).alias("winner"))
-    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
+def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join the result of an aggregate by `keys` onto rows.
+
+    Spark splits a hot partition of a join only if both sides come straight from a shuffle. An
+    aggregate is already partitioned by its keys and would be joined in place, so it is respread.
+    """
+    return rows.join(per_key.hint("rebalance"), list(keys), "left")

@@ -187,7 +187,9 @@ def outages_beside_prices(pipes: DataFrame, records: DataFrame, catalog: DataFra
         )
     )
     # One row per energy type, holding no more dates than the calendar has.
-    calendars = pipes.groupBy(F.col("commodity").alias("energy_type")).agg(F.collect_set("snapshot_date").alias("dates"))
+    calendars = pipes.groupBy(F.col("commodity").alias("energy_type")).agg(
+        F.collect_set("snapshot_date").alias("dates")
+    )
     asked = energy_types(catalog).join(calendars, "energy_type").withColumn("snapshot_date", F.explode("dates"))
     earliest = pipes.agg(F.date_add(F.min("snapshot_date"), _WEEK_BEFORE[0])).scalar()
     daily = daily_prices(records.where(F.col("price_date") >= earliest))

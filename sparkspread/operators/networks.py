@@ -4,29 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.domain import PIPE_CLOSED
-from sparkspread.functions.columns import is_among, is_filled
+from sparkspread.functions.columns import is_among, is_filled, or_else
 from sparkspread.operators.assets import current_state, pipe_reports
 from sparkspread.operators.graphs import connected_components, shortest_paths
+from sparkspread.operators.hot_keys import join_aggregate
 from sparkspread.sinks.scratch import Snapshot
 
 
 def pipe_systems(pipes: DataFrame) -> DataFrame:
     """Each hub with its connected system, which is named after the system's first hub."""
-    links = _links(pipes)
+    links = Snapshot(_links(pipes)).rows
     departures = links.groupBy("network", F.col("source").alias("vertex")).count()
     hubs = connected_components(links).join(departures, ["network", "vertex"], "left")
     system = ["network", "component"]
     totals = hubs.groupBy(*system).agg(
         F.min("vertex").alias("system_id"), F.count("*").alias("hub_count"), F.sum("count").alias("pipe_count")
     )
-    return hubs.join(totals, system).selectExpr(
+    return join_aggregate(hubs, totals, system).selectExpr(
         "network AS commodity", "vertex AS hub", "system_id", "hub_count", "pipe_count"
     )
 
 
 def downstream_of_disruptions(pipes: DataFrame) -> DataFrame:
     """Every hub that a disrupted pipe feeds, however far on, with the nearest such pipe."""
-    links = _links(pipes, "is_disrupted")
+    links = Snapshot(_links(pipes, "is_disrupted")).rows
     outlets = links.where("is_disrupted").selectExpr("network", "target AS vertex", "asset_id AS label")
     return shortest_paths(links.withColumn("length", F.lit(1).cast("long")), outlets).selectExpr(
         "network AS commodity", "vertex AS hub", "int(distance) AS hops", "label AS nearest_pipeline_id"
@@ -39,7 +40,7 @@ def supply_distances(pipes: DataFrame) -> DataFrame:
     A source is a hub that no pipe enters from another hub. The two cases are searched together,
     as two copies of each network.
     """
-    links = _links(pipes, "status", "length_miles").where("length_miles >= 0")
+    links = Snapshot(_links(pipes, "status", "length_miles").where("length_miles >= 0")).rows
     hubs = (
         links.selectExpr("network AS commodity", "explode(array(source, target)) AS hub", "source")
         .groupBy("commodity", "hub")
@@ -69,11 +70,20 @@ def supply_distances(pipes: DataFrame) -> DataFrame:
     )
 
 
+def hub_dependence(pipes: DataFrame) -> DataFrame:
+    """For each hub, the capacity that feeds it, how much is offline, and the share of its largest pipe."""
+    inbound = _links(pipes, "capacity_bpd", "estimated_offline_bpd").where("source != target AND capacity_bpd > 0")
+    return inbound.groupBy(F.col("network").alias("commodity"), F.col("target").alias("hub")).agg(
+        F.count("*").alias("inbound_pipes"),
+        F.sum("capacity_bpd").alias("inbound_capacity_bpd"),
+        or_else(F.sum("estimated_offline_bpd"), 0.0).alias("offline_bpd"),
+        (F.max("capacity_bpd") / F.sum("capacity_bpd")).alias("largest_pipe_share"),
+    )
+
+
 def _links(pipes: DataFrame, *columns: str) -> DataFrame:
-    """The current pipes with a commodity and both ends as edges, computed once for all passes."""
+    """The current pipes with a commodity and both ends as edges."""
     ends = ("commodity", "origin", "destination")
     current = current_state(pipe_reports(pipes), (*ends, *columns))
     linked = current.where(is_filled("commodity") & is_filled("origin") & is_filled("destination"))
-    return Snapshot(
-        linked.selectExpr("commodity AS network", "origin AS source", "destination AS target", "asset_id", *columns)
-    ).rows
+    return linked.selectExpr("commodity AS network", "origin AS source", "destination AS target", "asset_id", *columns)

@@ -1,46 +1,28 @@
 """Prices as of the date or the moment of rows in another table.
 
-A range join would pair every request for a code with that code's whole history. Instead, the
-dates asked about are slotted into the price timeline and answered there by windows.
+A plain range join would pair every request for a code with that code's whole history. Instead,
+each distinct code and date is looked up once, and only in the few periods that its span touches.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import utc_midnight
 from sparkspread.functions.numeric import annualized_pct, positive_percent_change, round_half_away
+from sparkspread.operators.hot_keys import greatest_per_key, join_aggregate
 from sparkspread.operators.prices import PRICE_KEY, RETURN_LOOKBACK_DAYS, daily_prices, valid_prices
 from sparkspread.operators.timelines import with_greatest_before
 
 VOLATILITY_LOOKBACK_DAYS = 25
 
-# A span of calendar days relative to a date, both ends included.
+# A span of calendar days relative to a date, both ends included; negative days lie before it.
 DaySpan = tuple[int, int]
 
-
-def days_around(first: int, last: int) -> WindowSpec:
-    """A code's prices from `first` to `last` days after a date; negative days lie before it."""
-    return Window.partitionBy("commodity_code").orderBy("_day").rangeBetween(first, last)
-
-
-def with_price_measures(rows: DataFrame, day: Column, daily: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """Add `measures`, aggregates of price_value over `days_around`, for each row's code and `day`.
-
-    Each distinct code and day is worked out once, however many rows ask about it.
-    """
-    key = ["commodity_code", "_day"]
-    dated = rows.withColumn("_day", F.unix_date(day))
-    prices = daily.select("commodity_code", F.unix_date("price_date").alias("_day"), "price_value")
-    answers = (
-        prices.unionByName(dated.select(*key).distinct(), allowMissingColumns=True)
-        .withColumns(dict(measures))
-        .where("price_value IS NULL")
-        .drop("price_value")
-    )
-    return dated.join(answers, key, "left").drop("_day")
+_LOOKUP = ["commodity_code", "_day"]
+_PERIOD_DAYS = 16
 
 
 def with_price_features(rows: DataFrame, day: Column, daily: DataFrame) -> DataFrame:
@@ -49,31 +31,65 @@ def with_price_features(rows: DataFrame, day: Column, daily: DataFrame) -> DataF
     The return is from the oldest price of the last 35 days. The volatility is that of price
     levels, not returns, over the last 25. Both are 0 where they cannot be worked out.
     """
+    dated = rows.withColumn("_day", day)
+    asked = dated.select(*_LOOKUP).distinct()
     measures = {
-        "latest_price": F.last("price_value", True).over(days_around(Window.unboundedPreceding, 0)),
-        "_base": F.first("price_value", True).over(days_around(-RETURN_LOOKBACK_DAYS, 0)),
-        "_deviation": F.stddev_samp("price_value").over(days_around(-VOLATILITY_LOOKBACK_DAYS, 0)),
-    }
-    features = {
-        "return_30d_pct": or_else(round_half_away(positive_percent_change("latest_price", "_base")), 0.0),
-        "annualized_volatility_pct": or_else(round_half_away(annualized_pct("_deviation")), 0.0),
+        "_base": F.min_by("price_value", "_offset"),
+        "_deviation": F.stddev_samp(F.when(F.col("_offset") >= -VOLATILITY_LOOKBACK_DAYS, F.col("price_value"))),
     }
-    return with_price_measures(rows, day, daily, measures).withColumns(features).drop("_base", "_deviation")
+    recent = _measure_span(asked, daily, (-RETURN_LOOKBACK_DAYS, 0), measures)
+    answers = _newest_prices(asked, daily).join(recent, _LOOKUP, "left")
+    return join_aggregate(dated, answers, _LOOKUP).select(
+        *rows.columns,
+        "latest_price",
+        or_else(round_half_away(positive_percent_change("latest_price", "_base")), 0.0).alias("return_30d_pct"),
+        or_else(round_half_away(annualized_pct("_deviation")), 0.0).alias("annualized_volatility_pct"),
+    )
 
 
 def with_price_move(rows: DataFrame, day: Column, daily: DataFrame, start: DaySpan, end: DaySpan) -> DataFrame:
-    """Add `move_pct`, from the newest price in the span `start` to the newest in the span `end`.
+    """Add `move_pct`, from the newest price in the span `start` to the newest in the later span `end`.
 
     It is null unless both exist and are positive.
     """
+    dated, offset = rows.withColumn("_day", day), F.col("_offset")
     measures = {
-        "_start": F.last("price_value", True).over(days_around(*start)),
-        "_end": F.last("price_value", True).over(days_around(*end)),
+        name: F.max_by("price_value", F.when(offset.between(*span), offset))
+        for name, span in {"_start": start, "_end": end}.items()
     }
+    ends = _measure_span(dated.select(*_LOOKUP).distinct(), daily, (start[0], end[1]), measures)
+    return join_aggregate(dated, ends, _LOOKUP).select(
+        *rows.columns, positive_percent_change("_end", "_start").alias("move_pct")
+    )
+
+
+def _measure_span(asked: DataFrame, daily: DataFrame, span: DaySpan, measures: Mapping[str, Column]) -> DataFrame:
+    """Aggregates of `price_value` and its `_offset` in days, over the span around each asked day."""
+
+    def period(date: Column | str) -> Column:
+        return F.floor(F.unix_date(date) / _PERIOD_DAYS)
+
+    periods = F.sequence(*(period(F.date_add("_day", offset)) for offset in span))
     return (
-        with_price_measures(rows, day, daily, measures)
-        .withColumn("move_pct", positive_percent_change("_end", "_start"))
-        .drop(*measures)
+        # As it cannot be null, the period adds no filter that would keep `daily` from being shared.
+        daily.withColumn("_period", or_else(period("price_date"), 0))
+        .join(asked.withColumn("_period", F.explode(periods)), ["commodity_code", "_period"])
+        .withColumn("_offset", F.datediff("price_date", "_day"))
+        .where(F.col("_offset").between(*span))
+        .groupBy(*_LOOKUP)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    )
+
+
+def _newest_prices(asked: DataFrame, daily: DataFrame) -> DataFrame:
+    """The newest price up to each asked day, however old, from slotting those days in among the prices."""
+    prices = daily.where("commodity_code IS NOT NULL").selectExpr("commodity_code", "price_date AS _day", "price_value")
+    so_far = Window.partitionBy("commodity_code").orderBy("_day")
+    return (
+        prices.unionByName(asked, allowMissingColumns=True)
+        .withColumn("latest_price", F.last("price_value", ignorenulls=True).over(so_far))
+        .where("price_value IS NULL")
+        .drop("price_value")
     )
 
 
@@ -82,20 +98,28 @@ def known_prices(requests: DataFrame, records: DataFrame) -> DataFrame:
 
     A record counts as known once it has been ingested and its own date has begun.
     """
+    version = ("price_date", "ingested_at", "price_value")
+    final = daily_prices(records).selectExpr(*PRICE_KEY, "price_value AS final_price")
+    dated = valid_prices(records).select(
+        "commodity_code", F.greatest("ingested_at", utc_midnight("price_date")).alias("moment"), *version
+    )
     arrivals = (
-        valid_prices(records)
-        .groupBy("commodity_code", F.greatest("ingested_at", utc_midnight("price_date")).alias("moment"))
-        .agg(F.max(F.struct("price_date", "ingested_at", "price_value")).alias("quote"))
+        greatest_per_key(dated, ("commodity_code", "moment"), version)
+        .join(final, list(PRICE_KEY))
+        .select("commodity_code", "moment", F.struct(*version, "final_price").alias("quote"))
     )
     asked = requests.selectExpr("request_id", "commodity_code", "requested_at AS moment").distinct()
     # Arrivals have no request id, so they sort ahead of the requests made at the same moment.
     timeline = arrivals.unionByName(asked, allowMissingColumns=True)
-    known = (
+    return (
         with_greatest_before(timeline, "known", F.col("quote"), ["commodity_code"], "moment", ["request_id"])
         .where("request_id IS NOT NULL")
-        .selectExpr("request_id", "commodity_code", "known.price_date", "known.price_value AS known_price")
-    )
-    final = daily_prices(records).selectExpr(*PRICE_KEY, "price_value AS final_price")
-    return known.join(final, list(PRICE_KEY), "left").selectExpr(
-        "request_id", *PRICE_KEY, "known_price", "final_price", "known_price != final_price AS is_revised"
+        .selectExpr(
+            "request_id",
+            "commodity_code",
+            "known.price_date",
+            "known.price_value AS known_price",
+            "known.final_price",
+            "known.price_value != known.final_price AS is_revised",
+        )
     )

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkspread.domain import CRUDE_OIL, DEFAULT_UNIT
 from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import month_start
 from sparkspread.functions.numeric import TOLERANCE, percent_change, round_half_away
 from sparkspread.operators.catalog import with_catalog_details
-from sparkspread.operators.indicators import by_date, daily_returns
+from sparkspread.operators.indicators import by_date, daily_returns, with_moving_average
+from sparkspread.operators.prices import PRICE_KEY
 from sparkspread.operators.quantiles import exact_median
+from sparkspread.operators.timelines import spells
 
+GALLONS_PER_BARREL = 42
 RISK_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -129,3 +133,65 @@ def return_quantiles(daily: DataFrame, catalog: DataFrame, accuracy: int = 2_000
         .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(RISK_QUANTILES)})
         .drop("quantiles")
     )
+
+
+def drawdowns(daily: DataFrame, min_depth_pct: float = 10.0) -> DataFrame:
+    """The spells in which a positive price stayed under its earlier peak and fell far enough."""
+    peaked = daily.where("price_value > 0").withColumn("peak", F.max("price_value").over(by_date()))
+    measures = {"peak_price": F.max("peak"), "trough": F.min(F.struct("price_value", "price_date"))}
+    return (
+        spells(peaked, ["commodity_code"], "price_date", F.expr("price_value < peak"), measures)
+        .withColumn("depth_pct", round_half_away(-percent_change("trough.price_value", "peak_price")))
+        .where(F.col("depth_pct") >= min_depth_pct)
+        .selectExpr(
+            "commodity_code",
+            "start_date",
+            "peak_price",
+            "trough.price_date AS trough_date",
+            "trough.price_value AS trough_price",
+            "depth_pct",
+            "ended_on AS recovered_on",
+        )
+    )
+
+
+def crossovers(daily: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
+    """The days on which the fast moving average came out on the other side of the slow one.
+
+    The rounded averages are compared, and a day on which they are equal belongs to neither side.
+    """
+    for name, observations in {"fast_avg": fast, "slow_avg": slow}.items():
+        daily = with_moving_average(daily, observations).withColumnRenamed("moving_avg", name)
+    side = F.when(F.expr("fast_avg > slow_avg"), "up").when(F.expr("fast_avg < slow_avg"), "down")
+    before = by_date().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily.withColumn("direction", side)
+        .withColumn("last_direction", F.last("direction", ignorenulls=True).over(before))
+        .where("direction != last_direction")
+        .select(*PRICE_KEY, "direction", "fast_avg", "slow_avg")
+    )
+
+
+def refining_margins(daily: DataFrame, catalog: DataFrame, gasoline: str = "RBOB", distillate: str = "HO") -> DataFrame:
+    """The 3-2-1 crack spread of each crude grade priced by the barrel, on days when all three are priced.
+
+    Three barrels of crude are taken to yield two of gasoline and one of distillate, both of which
+    are priced by the gallon.
+    """
+    code = F.col("commodity_code")
+    gasoline_price, distillate_price = (
+        F.max(F.when(code == product, F.col("price_value"))) for product in (gasoline, distillate)
+    )
+    product_values = (
+        daily.where(code.isin(gasoline, distillate))
+        .groupBy("price_date")
+        .agg(((2 * gasoline_price + distillate_price) * GALLONS_PER_BARREL / 3).alias("product_value"))
+        .where("product_value IS NOT NULL")
+    )
+    grades = catalog.where((F.col("energy_type") == CRUDE_OIL) & (or_else("unit", DEFAULT_UNIT) == DEFAULT_UNIT))
+    return (
+        daily.join(grades, code == F.col("code"), "left_semi")
+        # At most one row per calendar day.
+        .join(F.broadcast(product_values), "price_date")
+        .selectExpr(*PRICE_KEY, "price_value AS crude_price", "product_value", "product_value - price_value AS margin")
+    )

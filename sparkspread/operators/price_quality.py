@@ -2,25 +2,33 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.domain import ALL, MAIN_SOURCE
 from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import month_start, utc_date
 from sparkspread.functions.numeric import TOLERANCE
+from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.indicators import ROLLING_OBSERVATIONS, by_date, daily_returns
-from sparkspread.operators.prices import PRICE_KEY, valid_prices
+from sparkspread.operators.prices import PRICE_KEY, price_defect, valid_prices
 from sparkspread.operators.timelines import value_runs
-from sparkspread.operators.versions import greatest_per_key
 
 _QUOTE_KEY = ("commodity_code", "source", "price_date")
 
 
 def revision_history(records: DataFrame) -> DataFrame:
     """Every version that a provider published of a daily price, and the time during which it held."""
-    sightings = valid_prices(records).groupBy(*_QUOTE_KEY, "ingested_at").agg(F.max("price_value").alias("price_value"))
-    return value_runs(sightings, _QUOTE_KEY, "ingested_at", "price_value")
+    return value_runs(valid_prices(records), _QUOTE_KEY, "ingested_at", "price_value")
+
+
+def defect_rates(records: DataFrame) -> DataFrame:
+    """How many of each provider's records in each month a load would refuse, by reason."""
+    tallies = records.groupBy(
+        "source", month_start(utc_date("ingested_at")).alias("month_start"), price_defect().alias("reason")
+    ).agg(F.count("*").alias("records"))
+    delivered = F.sum("records").over(Window.partitionBy("source", "month_start"))
+    return tallies.withColumn("share", F.col("records") / delivered).where("reason IS NOT NULL")
 
 
 def freshness(records: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.functions.numeric import is_finite
-from sparkspread.operators.versions import greatest_per_key, least_per_key
+from sparkspread.operators.hot_keys import greatest_per_key
 
 PRICE_KEY = ("commodity_code", "price_date")
 
@@ -34,21 +34,32 @@ def daily_prices(records: DataFrame) -> DataFrame:
     return greatest_per_key(narrow, PRICE_KEY, ("ingested_at", "price_value"))
 
 
-def winning_records(records: DataFrame) -> DataFrame:
-    """The whole record behind each daily price.
+def winning_records(records: DataFrame, fallback_source: str | None = None) -> DataFrame:
+    """The whole record behind each daily price, out of valid records.
 
     Remaining ties go to the smallest source, then name, so any order of loads gives one table.
+    A `fallback_source` wins only on the days that no other source priced.
     """
-    return least_per_key(records, PRICE_KEY, _precedence())
-
-
-def winning_records_with_fallback(records: DataFrame, fallback_source: str) -> DataFrame:
-    """Like `winning_records`, but `fallback_source` wins only on days that no other source priced."""
-    return least_per_key(records, PRICE_KEY, (F.col("source") == fallback_source, *_precedence()))
-
-
-def _precedence() -> tuple[Column | str, ...]:
-    return -F.unix_micros("ingested_at"), -F.col("price_value"), "source", F.isnull("commodity_name"), "commodity_name"
+    precedence = F.struct(
+        F.col("source").eqNullSafe(fallback_source),
+        (-F.unix_micros("ingested_at")).alias("negated_time"),
+        (-F.col("price_value")).alias("negated_price"),
+        "source",
+        F.isnull("commodity_name"),
+        "commodity_name",
+    )
+    return (
+        records.groupBy(*PRICE_KEY)
+        .agg(F.min(precedence).alias("winner"))
+        .selectExpr(
+            "commodity_code",
+            "winner.commodity_name",
+            "price_date",
+            "-winner.negated_price AS price_value",
+            "winner.source",
+            "timestamp_micros(-winner.negated_time) AS ingested_at",
+        )
+    )
 
 
 def boundary_prices(records: DataFrame, as_of: date, days: int = RETURN_LOOKBACK_DAYS) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.functions.numeric import finite
+from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.prices import PRICE_KEY, price_defect, valid_prices
-from sparkspread.operators.versions import greatest_per_key
 
 
 def series_headers(points: DataFrame) -> DataFrame:

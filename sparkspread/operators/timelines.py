@@ -2,7 +2,7 @@
 
 A window over the whole key would put all of its rows in one task. Here rows are ordered only
 within one-hour slices; a summary of each slice, of which the calendar allows few, carries what
-the later slices need to know.
+the later slices need to know. Keys and times must not be null.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import or_else
-from sparkspread.functions.dates import utc_hour
+from sparkspread.functions.dates import SECONDS_PER_HOUR
+from sparkspread.sinks.scratch import Snapshot
 
 
 def with_greatest_before(
@@ -38,7 +39,7 @@ def _with_running_best(
     passed = (Window.unboundedPreceding, -1)
     passed_slices = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(*passed)
     passed_rows = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order)).rowsBetween(*passed)
-    sliced = rows.withColumn("_slice", utc_hour(order[0]))
+    sliced = _sliced(rows, order[0])
     carried = (
         sliced.groupBy(*keys, "_slice")
         .agg(best(value).alias("_best"))
@@ -46,19 +47,59 @@ def _with_running_best(
     )
     return (
         sliced.withColumn("_local", best(value).over(passed_rows))
-        .join(carried, [*keys, "_slice"], "left")
+        .join(carried, [*keys, "_slice"])
         .select(*rows.columns, better("_local", "_carried").alias(name))
     )
 
 
-def value_runs(sightings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+def _sliced(rows: DataFrame, time: str) -> DataFrame:
+    # A slice that cannot be null keeps the optimizer from adding a filter to just one of its two
+    # uses, which would stop them sharing their input.
+    return rows.withColumn("_slice", or_else(F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR), 0))
+
+
+def value_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, crowded_from: int = 10_000) -> DataFrame:
     """Collapse a key's consecutive sightings of the same value into numbered versions.
 
-    The input has one row per key and time, and no nulls. A version has the keys, its `version`
-    from 1, the value, `valid_from`, `valid_to` (null while current) and its `sightings`.
+    A sighting is one key and time, with its greatest value. A version has the keys, its `version`
+    from 1, the value, `valid_from`, `valid_to` (null while current) and its number of `sightings`.
+    Slicing costs two more shuffles, so only keys with `crowded_from` rows or more go that way.
     """
+
+    def sightings(chosen: DataFrame) -> DataFrame:
+        return chosen.groupBy(*keys, time).agg(F.max(value).alias(value))
+
+    crowded = Snapshot(rows.groupBy(*keys).count().where(F.col("count") >= crowded_from))
+    sparse = rows.join(crowded.rows, list(keys), "left_anti") if crowded.count else rows
+    versions = _runs_in_one_window(sightings(sparse.repartition(*keys)), keys, time, value)
+    if not crowded.count:
+        return versions
+    crowded_sightings = sightings(rows.join(crowded.rows, list(keys), "left_semi"))
+    return versions.unionByName(_runs_across_slices(crowded_sightings, keys, time, value))
+
+
+def _runs_in_one_window(sightings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    in_key = Window.partitionBy(*keys).orderBy(time)
+    starts = sightings.withColumns(
+        {
+            "_place": F.row_number().over(in_key),
+            "_end": F.count("*").over(in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1,
+            "_changed": F.col(value) != F.lag(value).over(in_key),
+        }
+    ).where("_changed IS NOT FALSE")
+    return starts.select(
+        *keys,
+        F.row_number().over(in_key).alias("version"),
+        value,
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(in_key).alias("valid_to"),
+        (F.coalesce(F.lead("_place").over(in_key), "_end") - F.col("_place")).alias("sightings"),
+    )
+
+
+def _runs_across_slices(sightings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    marked = sightings.withColumn("_slice", utc_hour(time)).withColumns(
+    marked = _sliced(sightings, time).withColumns(
         # _changed is null on a slice's first row: only the slice before it can tell.
         {"_row": F.row_number().over(in_slice), "_changed": F.col(value) != F.lag(value).over(in_slice)}
     )

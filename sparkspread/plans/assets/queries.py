@@ -84,6 +84,11 @@ def supply_route_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     return networks.supply_distances(_pipes(spark, data_dir))
 
 
+def hub_supply_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each hub's supply is offline, and how much of it hangs on a single pipe."""
+    return networks.hub_dependence(_pipes(spark, data_dir))
+
+
 def _pipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pipe_snapshots")
 

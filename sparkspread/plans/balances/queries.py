@@ -43,5 +43,15 @@ def inventory_seasonal_norm(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.inventory_against_norm(_reports(spark, data_dir))
 
 
+def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each week's stated stock change against the change in the stocks themselves."""
+    return balances.reconcile_inventory(_reports(spark, data_dir))
+
+
+def balance_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far revisions moved each week's balance, and whether they changed its risk."""
+    return balances.revision_impact(_reports(spark, data_dir))
+
+
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "supply_demand_balance")

@@ -12,7 +12,8 @@ SELECT commodity_code, coalesce(name, commodity_code) AS commodity_name, period,
        spare_capacity_mbd, utilization_pct,
        round((balance - coalesce((
            SELECT avg(earlier.balance) FROM weeks AS earlier
-           WHERE earlier.commodity_code = weeks.commodity_code AND earlier.date BETWEEN weeks.date - 28 AND weeks.date - 1
+           WHERE earlier.commodity_code = weeks.commodity_code
+             AND earlier.date BETWEEN weeks.date - 28 AND weeks.date - 1
        ), 0))::DECIMAL(38, 9), 2)::DOUBLE AS balance_vs_4w_avg_mbd
 FROM weeks LEFT JOIN energy_commodities ON code = commodity_code
 ORDER BY commodity_code, date DESC

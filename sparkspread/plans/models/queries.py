@@ -34,7 +34,9 @@ def demand_forecast(spark: SparkSession, data_dir: str, learn_until: date = defa
     return consumption_forecasts(read_table(spark, data_dir, "supply_demand_balance"), learn_until)
 
 
-def outage_risk_model(spark: SparkSession, data_dir: str, learn_until: date = defaults.OUTAGES_LEARN_UNTIL) -> DataFrame:
+def outage_risk_model(
+    spark: SparkSession, data_dir: str, learn_until: date = defaults.OUTAGES_LEARN_UNTIL
+) -> DataFrame:
     """Learn the chance that an operational pipe is disrupted a week later."""
     return disruption_risks(read_table(spark, data_dir, "pipe_snapshots"), learn_until)
 

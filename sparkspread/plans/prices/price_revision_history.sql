@@ -10,7 +10,8 @@ marked AS (
     FROM sightings
 ),
 numbered AS (
-    SELECT *, sum(is_new::INT) OVER (PARTITION BY commodity_code, source, price_date ORDER BY ingested_at)::INT AS version
+    SELECT *, sum(is_new::INT) OVER (
+        PARTITION BY commodity_code, source, price_date ORDER BY ingested_at)::INT AS version
     FROM marked
 )
 SELECT commodity_code, source, price_date, version, price_value, min(ingested_at) AS valid_from,

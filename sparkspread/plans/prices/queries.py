@@ -124,6 +124,26 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_history.return_quantiles(_daily(spark, data_dir), _catalog(spark, data_dir))
 
 
+def price_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each fall of a tenth or more from a commodity's peak, with its trough and recovery."""
+    return price_history.drawdowns(_daily(spark, data_dir))
+
+
+def moving_average_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the days on which a 5-observation average crossed the 20-observation one, as turns of trend."""
+    return price_history.crossovers(_daily(spark, data_dir))
+
+
+def crack_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the daily margin from refining each crude grade into gasoline and heating oil."""
+    return price_history.refining_margins(_daily(spark, data_dir), _catalog(spark, data_dir))
+
+
+def price_defect_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each provider's unusable price records by month and reason."""
+    return price_quality.defect_rates(_records(spark, data_dir))
+
+
 def price_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version that a provider published of each daily price."""
     return price_quality.revision_history(_records(spark, data_dir))

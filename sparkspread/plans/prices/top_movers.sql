@@ -1,5 +1,6 @@
 SELECT price_date, energy_type,
-       row_number() OVER (PARTITION BY price_date, energy_type ORDER BY abs(move) DESC, commodity_code)::INT AS move_rank,
+       row_number() OVER (
+           PARTITION BY price_date, energy_type ORDER BY abs(move) DESC, commodity_code)::INT AS move_rank,
        commodity_code, price_value, move AS daily_return_pct
 FROM (
     SELECT price_date, coalesce(energy_type, 'Unknown') AS energy_type, commodity_code, price_value,

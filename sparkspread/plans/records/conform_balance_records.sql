@@ -16,7 +16,8 @@ WITH fitted AS (
     WHERE kind = 'balance' AND reason IS NULL
 )
 SELECT * EXCLUDE (cover) REPLACE (
-           coalesce(nullif(balance_id, ''), trim(concat_ws('_', 'SD', commodity_code, period, date), '_')) AS balance_id),
+           coalesce(nullif(balance_id, ''), trim(concat_ws('_', 'SD', commodity_code, period, date), '_'))
+           AS balance_id),
        round((production_mbd - consumption_mbd + imports_mbd - exports_mbd)::DECIMAL(38, 9), 2)::DOUBLE
            AS implied_balance_mbd,
        round(cover::DECIMAL(38, 9), 1)::DOUBLE AS inventory_coverage_days,

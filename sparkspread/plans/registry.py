@@ -15,7 +15,9 @@ _ROOT = Path(__file__).parent
 
 def named_queries() -> dict[str, Query]:
     """Every public function of every area's `queries` module, by name."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_ROOT.glob("*/queries.py"))]
+    modules = [
+        import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_ROOT.glob("*/queries.py"))
+    ]
     return {
         name: function
         for module in modules

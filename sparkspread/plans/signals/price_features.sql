@@ -13,6 +13,7 @@ measured AS (
     GROUP BY run_id, code
 )
 SELECT run_id, code AS commodity_code, latest AS latest_price,
-       if(latest > 0 AND base > 0, round(((latest - base) / base * 100)::DECIMAL(38, 9), 2), 0)::DOUBLE AS return_30d_pct,
+       if(latest > 0 AND base > 0, round(((latest - base) / base * 100)::DECIMAL(38, 9), 2), 0)::DOUBLE
+           AS return_30d_pct,
        round((coalesce(deviation, 0) * sqrt(252) * 100)::DECIMAL(38, 9), 2)::DOUBLE AS annualized_volatility_pct
 FROM measured

@@ -3,7 +3,8 @@ WITH inputs AS (
            coalesce(utilization_pct, 100) AS load,
            CASE WHEN consumption_mbd > 0 THEN inventory_mmbl / consumption_mbd END AS cover
     FROM (SELECT * FROM {{period_return}} JOIN {{rolling_volatility}} USING (commodity_code, price_date)) AS prices
-    ASOF LEFT JOIN {{balance_table_load}} AS weeks ON weeks.commodity_code = prices.commodity_code AND price_date >= date
+    ASOF LEFT JOIN {{balance_table_load}} AS weeks
+        ON weeks.commodity_code = prices.commodity_code AND price_date >= date
 )
 SELECT commodity_code, price_date,
        50::DOUBLE

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
@@ -25,5 +27,5 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in Hadoop's own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

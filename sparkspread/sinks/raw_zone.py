@@ -14,15 +14,13 @@ SPOT_PRICES = "raw/spot_prices"
 _DAY_FOLDERS = {"year": (1, 4), "month": (6, 2), "day": (9, 2)}
 
 
-def land_spot_prices(warehouse: Warehouse, records: DataFrame) -> str:
+def land_spot_prices(warehouse: Warehouse, records: DataFrame) -> None:
     """Write records under the UTC day of their ingestion, replacing just those days."""
     run_date = utc_date("ingested_at").cast("string")
     folders = {name: F.substring(run_date, *span) for name, span in _DAY_FOLDERS.items()}
     dated = records.select(*PRICE_RECORDS).withColumns(folders).hint("rebalance", *folders)
-    path = warehouse.path(SPOT_PRICES)
     writer = formats.writer(dated, "json").partitionBy(*folders)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
-    return path
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(warehouse.path(SPOT_PRICES))
 
 
 def read_spot_prices(warehouse: Warehouse) -> DataFrame:

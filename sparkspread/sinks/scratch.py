@@ -21,12 +21,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    return _one_machine_folder()
+    return f"file://{_one_machine_folder().name}"
 
 
 @cache
-def _one_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="sparkspread-")
+def _one_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="sparkspread-", ignore_cleanup_errors=True)
 
 
 class ScratchFolder:

@@ -92,6 +92,7 @@ class StoredTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet, so that repeating a write adds nothing."""
+        self.recover()
         self.append(self.unseen(rows.select(*self._layout.columns).dropDuplicates(list(self._layout.keys))))
 
     def replace(self, rows: DataFrame) -> None:

@@ -1,7 +1,10 @@
 """The root folder under which jobs keep their tables, reports, exports and stream progress."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +49,15 @@ class Warehouse:
         path, tally = self.path(name), Observation()
         formats.writer(rows.observe(tally, F.count("*").alias("rows")), file_format).mode("overwrite").save(path)
         return Saved(path, tally.get["rows"], formats.reader(self.spark, rows.schema, file_format).load(path))
+
+    def write_together(self, *writes: Callable[[], object]) -> None:
+        """Overlap writes to different places, so that the last tasks of one do not idle the cluster.
+
+        All run to their end; then the first failure, if any, is raised.
+        """
+        # The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
+        inheriting = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor() as pool:
+            outcomes = [pool.submit(inheriting(write)) for write in writes]
+        for outcome in outcomes:
+            outcome.result()

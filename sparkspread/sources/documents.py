@@ -1,6 +1,8 @@
 """Strict decoding of JSON text against a declared shape."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_JSON = "not_json"
@@ -14,6 +16,13 @@ def with_document(rows: DataFrame, fields: str) -> DataFrame:
     """
     # The JSON reader stops at the end of the first value; nesting the body makes it notice a tail.
     nested = F.try_parse_json(F.concat(F.lit('[{"body":'), "body", F.lit("}]")))
-    document = F.try_variant_get(nested, "$[0].body", f"struct<{fields}>")
-    # A generator's output is never inlined into later filters, so each body is decoded once.
-    return rows.withColumn("document", F.explode(F.array(document)))
+    return with_decoded(rows, {"document": F.try_variant_get(nested, "$[0].body", f"struct<{fields}>")})
+
+
+def with_decoded(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are costly to work out.
+
+    The optimizer copies an ordinary column's expression into every filter on it. It cannot do
+    that with a generator's output, so these are evaluated once per row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

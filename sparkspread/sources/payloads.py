@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkspread.functions.columns import is_filled, or_else
 from sparkspread.functions.dates import parse_date
 from sparkspread.functions.numeric import finite, parse_decimal
-from sparkspread.sources.documents import NOT_JSON, with_document
+from sparkspread.sources.documents import NOT_JSON, with_decoded, with_document
 
 SPOT_FEED = "eia_spot"
 PETROLEUM_FEED = "eia_petroleum"
@@ -47,14 +47,15 @@ def payload_outcomes(payloads: DataFrame) -> DataFrame:
     )
 
 
-def series_elements(payloads: DataFrame) -> DataFrame:
+def series_elements(payloads: DataFrame, missing_value: float | None = None) -> DataFrame:
     """One row per element of response.data, or one at WHOLE_PAYLOAD if there is none to read.
 
     Beside the payload's columns, a row has its `position`, its `period` as sent, that period as
     `price_date` and its `value` as a finite number (both null if they are none), the payload's
-    `failure` with the provider's `detail`, and the element's own `defect`.
+    `failure` with the provider's `detail`, and the element's own `defect`. An element without
+    a value field is defective unless `missing_value` says what to take instead.
     """
-    return _elements(with_document(payloads, _SERIES_FIELDS), "document.response.data", "period")
+    return _elements(with_document(payloads, _SERIES_FIELDS), "document.response.data", "period", missing_value)
 
 
 def supplementary_elements(payloads: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def _failure() -> Column:
     )
 
 
-def _elements(decoded: DataFrame, array: str, period_field: str) -> DataFrame:
+def _elements(decoded: DataFrame, array: str, period_field: str, missing_value: float | None = None) -> DataFrame:
     header = [name for name in decoded.columns if name not in ("body", "document")]
     exploded = decoded.withColumn("failure", _failure()).select(
         *header,
@@ -101,18 +102,16 @@ def _elements(decoded: DataFrame, array: str, period_field: str) -> DataFrame:
         F.posexplode_outer(F.when(F.isnull("failure"), F.col(array))).alias("position", "element"),
     )
     period, sent_value = F.col(f"element.{period_field}"), F.col("element.value")
-    typed = exploded.withColumns(
+    texts = exploded.withColumns({"period": period, "text": sent_value.try_cast("string")})
+    typed = with_decoded(texts, {"price_date": parse_date("period"), "value": parse_decimal("text")}).withColumns(
         {
             "position": or_else("position", WHOLE_PAYLOAD),
-            "period": period,
-            "price_date": parse_date(period),
-            "value": finite(parse_decimal(sent_value.try_cast("string"))),
+            "value": F.when(sent_value.isNull(), missing_value).otherwise(finite("value")),
         }
     )
     defect = (
         F.when(F.col("position") == WHOLE_PAYLOAD, None)
         .when(F.isnull("price_date"), "bad_period")
-        .when(sent_value.isNull(), "missing_value")
-        .when(F.isnull("value"), "bad_value")
+        .when(F.isnull("value"), F.when(sent_value.isNull(), "missing_value").otherwise("bad_value"))
     )
-    return typed.withColumn("defect", defect).drop("element")
+    return typed.withColumn("defect", defect).drop("element", "text")

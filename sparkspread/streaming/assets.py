@@ -45,7 +45,7 @@ def summarize_weeks(
         warehouse.table(WEEKLY_SUMMARY).replace(weekly_summary(state.read_near(reports), CRUDE_OIL))
 
     reports = asset_reports(pipes, refineries).select(*_SUMMARY_STATE.columns)
-    return start_stream(warehouse, "infrastructure_summary", reports, apply_batch, every)
+    return start_stream(warehouse, "infrastructure_summary", reports, apply_batch, every, cache_batches=False)
 
 
 def raise_alerts(
@@ -69,7 +69,7 @@ def raise_alerts(
         changes.discard()
 
     reports = asset_reports(pipes, refineries).select(*_ALERT_STATE.columns)
-    return start_stream(warehouse, "disruption_alerts", reports, apply_batch, every)
+    return start_stream(warehouse, "disruption_alerts", reports, apply_batch, every, cache_batches=False)
 
 
 def standing_alerts(warehouse: Warehouse) -> DataFrame:

@@ -67,13 +67,17 @@ def sort_inputs(
     The first verdict on a request stands, even if the catalog changes before a copy of it arrives.
     """
     dead_letters, accepted_requests = warehouse.table(DEAD_LETTERS), warehouse.table(ACCEPTED_REQUESTS)
+    is_request = F.col("origin") == "scoring"
 
     def apply_batch(inputs: DataFrame) -> None:
-        failed = inputs.where("reason IS NOT NULL").select("*", "request.request_id", "request.requested_at")
-        dead_letters.insert_new(accepted_requests.unseen(failed))
-        passed = inputs.where("reason IS NULL")
-        warehouse.table(ACCEPTED_PAYLOADS).insert_new(passed.where("origin = 'ingest'").select("payload.*"))
-        accepted_requests.insert_new(dead_letters.unseen(passed.where("origin = 'scoring'")).select("request.*"))
+        failed, passed = inputs.where("reason IS NOT NULL"), inputs.where("reason IS NULL")
+        refused = accepted_requests.unseen(failed.where(is_request).select("*", "request.*")).select(inputs.columns)
+        accepted = dead_letters.unseen(passed.where(is_request)).select("request.*")
+        warehouse.write_together(
+            lambda: dead_letters.insert_new(failed.where(~is_request).unionByName(refused)),
+            lambda: warehouse.table(ACCEPTED_PAYLOADS).insert_new(passed.where(~is_request).select("payload.*")),
+            lambda: accepted_requests.insert_new(accepted),
+        )
 
     fetched = with_failure(payloads).selectExpr(
         "'ingest' AS origin",

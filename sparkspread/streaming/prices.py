@@ -32,8 +32,10 @@ def ingest_prices(
     """Upsert newly landed spot prices. A late payload adds dates but never replaces a newer price."""
 
     def apply_batch(elements: DataFrame) -> None:
-        warehouse.table(PAYLOAD_ERRORS).insert_new(element_errors(elements))
-        warehouse.table(PRICES).upsert(spot_price_records(elements, catalog), winning_records)
+        warehouse.write_together(
+            lambda: warehouse.table(PAYLOAD_ERRORS).insert_new(element_errors(elements)),
+            lambda: warehouse.table(PRICES).upsert(spot_price_records(elements, catalog), winning_records),
+        )
 
     elements = series_elements(payloads.where(F.col("feed") == SPOT_FEED))
     return start_stream(warehouse, "price_ingest", elements, apply_batch, every)
@@ -50,7 +52,8 @@ def track_indicators(warehouse: Warehouse, records: DataFrame, every: str | None
         remembered = stored.select("commodity_code", F.inline("recent_prices"))
         return latest_indicators(daily_prices(remembered.unionByName(arrived)))
 
+    def apply_batch(arrived: DataFrame) -> None:
+        warehouse.table(INDICATORS).merge(arrived, update)
+
     prices = valid_prices(records).select(*PRICE_KEY, "price_value", "ingested_at")
-    return start_stream(
-        warehouse, "price_indicators", prices, lambda batch: warehouse.table(INDICATORS).merge(batch, update), every
-    )
+    return start_stream(warehouse, "price_indicators", prices, apply_batch, every, cache_batches=False)

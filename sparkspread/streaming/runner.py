@@ -1,6 +1,7 @@
 """Starting a stream whose batches are applied to warehouse tables."""
 
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,17 +11,23 @@ from sparkspread.sinks.warehouse import Warehouse
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, rows: DataFrame, apply_batch: Callable[[DataFrame], None], every: str | None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame], None],
+    every: str | None,
+    cache_batches: bool = True,
 ) -> StreamingQuery:
     """Apply each batch of `rows`, resuming where the stream of that name last stopped.
 
     The stream ends once it has caught up, unless `every` gives an interval such as '5 minutes'.
-    After a failure the unfinished batch is applied again in full.
+    After a failure the unfinished batch is applied again in full. A batch is used several times,
+    so it is cached unless it is as cheap to read again.
     """
 
-    def apply_cached(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch) if cache_batches else nullcontext():
             apply_batch(batch)
 
-    writer = rows.writeStream.foreachBatch(apply_cached).option("checkpointLocation", warehouse.path(f"streams/{name}"))
+    writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", warehouse.path(f"streams/{name}"))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

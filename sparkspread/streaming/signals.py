@@ -47,9 +47,12 @@ def refresh_signals(
     """Append one signal per acceptable request, and keep the refused requests with their reason."""
 
     def apply_batch(screened: DataFrame) -> None:
-        warehouse.table(REFUSED_REQUESTS).insert_new(screened.where("reason IS NOT NULL"))
         signals = request_signals(screened.where("reason IS NULL"), "commodity_name")
-        warehouse.table(REQUEST_SIGNALS).insert_new(signals.withColumnRenamed("requested_at", "generated_at"))
+        signals = signals.withColumnRenamed("requested_at", "generated_at")
+        warehouse.write_together(
+            lambda: warehouse.table(REFUSED_REQUESTS).insert_new(screened.where("reason IS NOT NULL")),
+            lambda: warehouse.table(REQUEST_SIGNALS).insert_new(signals),
+        )
 
     return start_stream(warehouse, "signal_refresh", screen_requests(requests, catalog), apply_batch, every)
 

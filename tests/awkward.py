@@ -11,10 +11,27 @@ from datetime import date, timedelta
 from sparkspread import domain
 from tests.support import utc
 
-_CODES = ["WTI", "BRENT", "HH", "TWIN", "FLAT", "DIPS", "SHORT", "STALE", "UNPRICED", "URANIUM", "Öl 🛢"]
+_CODES = ["WTI", "BRENT", "HH", "RBOB", "HO", "TWIN", "FLAT", "DIPS", "SHORT", "STALE", "UNPRICED", "URANIUM", "Öl 🛢"]
 _ASKED_CODES = [*_CODES, "WTI", "WTI", "WTI", "WTI", "wti", " HH", "", "STRAY"]
 _ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
-_ODD_VALUES = [None, "", "NA", "NaN", "1,204.5", "1e999", "12d", "0x10", ".", True, [1], {"a": 1}, "1e1", "+.5", 0, -3.5]
+_ODD_VALUES = [
+    None,
+    "",
+    "NA",
+    "NaN",
+    "1,204.5",
+    "1e999",
+    "12d",
+    "0x10",
+    ".",
+    True,
+    [1],
+    {"a": 1},
+    "1e1",
+    "+.5",
+    0,
+    -3.5,
+]
 _BROKEN_BODIES = [
     None,
     "",
@@ -79,7 +96,7 @@ class _Dice(random.Random):
 
 def _catalog():
     series = {code: f"S.{code}" for code in _CODES} | {"TWIN": "S.WTI", "URANIUM": "", "STALE": None}
-    types = {"HH": "Natural Gas", "SHORT": None, "URANIUM": "Nuclear"}
+    types = {"HH": "Natural Gas", "RBOB": "Gasoline", "HO": "Heating Oil", "SHORT": None, "URANIUM": "Nuclear"}
     return [
         {
             "commodity_id": f"ID_{code}",
@@ -87,7 +104,7 @@ def _catalog():
             "name": None if code == "TWIN" else f"Grade {code}",
             "energy_type": types.get(code, "Crude Oil"),
             "current_price": math.nan if code == "UNPRICED" else 1.0,
-            "unit": None if code == "DIPS" else "USD/unit",
+            "unit": {"DIPS": None, "WTI": "USD/barrel"}.get(code, "USD/unit"),
             "eia_series_id": series[code],
             "fred_series_id": {"WTI": "S.WTI", "BRENT": "S.BRENT"}.get(code),
             "updated_at": utc("2025-10-03"),
@@ -148,7 +165,9 @@ def _payloads(dice):
             "value": dice.mostly(dice.choice([61.5, "62.25", 63]), _ODD_VALUES),
             "units": {"per": "barrel"},
         }
-        return dice.mostly({name: value for name, value in fields.items() if dice.random() > 0.05}, [None, 7, "x"], 0.05)
+        return dice.mostly(
+            {name: value for name, value in fields.items() if dice.random() > 0.05}, [None, 7, "x"], 0.05
+        )
 
     def payload():
         elements = dice.mostly([element() for _ in range(dice.randrange(5))], [None, {}, "none"], 0.08)
@@ -193,7 +212,9 @@ def _pipes(dice):
         {
             **_snapshot(dice, domain.PIPE_STATUSES),
             "pipeline_id": f"X{dice.randrange(110)}",
-            "commodity": dice.mostly(dice.choice(["Crude Oil", "Natural Gas"]), [None, "", "crude oil", "Unknown"], 0.1),
+            "commodity": dice.mostly(
+                dice.choice(["Crude Oil", "Natural Gas"]), [None, "", "crude oil", "Unknown"], 0.1
+            ),
             "origin": dice.mostly(dice.choice(hubs), [None, "", "A", "A"]),
             "destination": dice.mostly(dice.choice(hubs), [None, "", "A"], 0.1),
             "current_flow_bpd": dice.number(500.5, 1_500, 500_000),
@@ -244,7 +265,23 @@ def _requests(dice):
 
 
 def _runs(dice):
-    typed = ["", " ", "NaN", " -inf", "+Infinity", "28d", "61,5", "1e999", "-0", ".5", "5.", "1_0", "9.6e1", "92\n", "366"]
+    typed = [
+        "",
+        " ",
+        "NaN",
+        " -inf",
+        "+Infinity",
+        "28d",
+        "61,5",
+        "1e999",
+        "-0",
+        ".5",
+        "5.",
+        "1_0",
+        "9.6e1",
+        "92\n",
+        "366",
+    ]
     rows = [
         {
             "requested_at": dice.moment("2025-02-20", 300),
@@ -287,7 +324,9 @@ def _responses(dice, requests):
             "request_id": dice.mostly(request["request_id"], [-99], 0.05),
             "attempt": dice.randint(1, 3),
             "model": dice.choice(["small", "Small"]),
-            "responded_at": request["requested_at"] + timedelta(seconds=dice.choice([-0.000001, 0, 5, 600, 600.000001])),
+            "responded_at": request["requested_at"] + timedelta(
+                seconds=dice.choice([-0.000001, 0, 5, 600, 600.000001])
+            ),
             "body": dice.body(fields),
             "error": dice.mostly(None, ["", "throttled"], 0.1),
         }

@@ -89,7 +89,9 @@ def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], ordered
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
-    in_utc = [column.cast(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(column.type) else column for column in table]
+    in_utc = [
+        column.cast(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(column.type) else column for column in table
+    ]
     return list(zip(*(column.to_pylist() for column in in_utc)))
 
 

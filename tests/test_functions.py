@@ -23,7 +23,15 @@ def evaluate(spark):
 
 @pytest.mark.parametrize(
     ("value", "rounded"),
-    [(2.675, 2.68), (1.005, 1.01), (0.125, 0.13), (-0.125, -0.13), (0.124999, 0.12), (1e20, 1e20), (math.inf, math.inf)],
+    [
+        (2.675, 2.68),
+        (1.005, 1.01),
+        (0.125, 0.13),
+        (-0.125, -0.13),
+        (0.124999, 0.12),
+        (1e20, 1e20),
+        (math.inf, math.inf),
+    ],
 )
 def test_halves_round_away_from_zero(evaluate, value, rounded):
     assert evaluate(numeric.round_half_away("x"), x=value) == rounded
@@ -79,10 +87,14 @@ def test_generated_ids(evaluate):
     assert evaluate(identifiers.commodity_id("code"), code="WTI") == "NRG_WTI"
     assert evaluate(identifiers.series_id("code"), code="WTI") == "PS_WTI"
     assert evaluate(identifiers.pipe_id("name"), name="Far North") == "PIPE_Far_North"
-    assert evaluate(identifiers.refinery_id("name", "area"), name="Old Works", area="Bay Side") == "REF_Old_Works_Bay Side"
+    assert evaluate(
+        identifiers.refinery_id("name", "area"), name="Old Works", area="Bay Side"
+    ) == "REF_Old_Works_Bay Side"
     assert evaluate(identifiers.refinery_id("name", "area"), name="", area="") == "REF"
     assert evaluate(identifiers.balance_id("code", "period", "day"), code="WTI", period="", day="") == "SD_WTI"
-    assert evaluate(identifiers.signal_id("code", "at"), code="", at=utc("2025-03-01T07:00")) == "signal_20250301_070000"
+    assert evaluate(
+        identifiers.signal_id("code", "at"), code="", at=utc("2025-03-01T07:00")
+    ) == "signal_20250301_070000"
 
 
 def test_implied_balance(evaluate):

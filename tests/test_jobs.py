@@ -38,7 +38,10 @@ def test_ingest_lands_requested_codes_by_day_and_sets_aside_the_rest(warehouse,
 
 def test_an_ingest_rerun_replaces_only_its_own_days(warehouse, table):
     catalog = table("energy_commodities", commodity("WTI"))
-    first = [spot_payload(1, "WTI", "2025-10-02", {"2025-10-01": 1}), spot_payload(2, "WTI", "2025-10-03", {"2025-10-01": 2})]
+    first = [
+        spot_payload(1, "WTI", "2025-10-02", {"2025-10-01": 1}),
+        spot_payload(2, "WTI", "2025-10-03", {"2025-10-01": 2}),
+    ]
     prices.ingest_spot_prices(warehouse, table("provider_payloads", *first), catalog)
     again = table("provider_payloads", spot_payload(3, "WTI", "2025-10-03", {"2025-10-01": 3}))
     status = prices.ingest_spot_prices(warehouse, again, catalog)
@@ -46,6 +49,14 @@ def test_an_ingest_rerun_replaces_only_its_own_days(warehouse, table):
     assert values(raw_zone.read_spot_prices(warehouse), "price_value") == [(1.0,), (3.0,)]
 
 
+def test_an_absent_price_can_be_filled_but_a_null_one_cannot(warehouse, table):
+    body = json.dumps({"response": {"data": [{"period": "2025-10-01"}, {"period": "2025-09-30", "value": None}]}})
+    payloads = table("provider_payloads", spot_payload(1, "WTI", "2025-10-02", {}, body=body))
+    catalog = table("energy_commodities", commodity("WTI"))
+    status = prices.ingest_spot_prices(warehouse, payloads, catalog, missing_value=0.0)
+    assert values(status.outputs["records"].rows, "price_date", "price_value") == [(date(2025, 10, 1), 0.0)]
+
+
 def test_an_empty_ingest_writes_nothing(warehouse, table):
     status = prices.ingest_spot_prices(warehouse, table("provider_payloads"), table("energy_commodities"))
     assert status.summary()["outputs"] == {"records": {"path": "", "rows": 0}}
@@ -55,10 +66,16 @@ def test_an_empty_ingest_writes_nothing(warehouse, table):
 def test_a_broken_json_line_costs_only_itself(warehouse, tmp_path):
     good = {"commodity_code": "A", "price_date": "2025-10-01", "price_value": 0, "source": "EIA"}
     # The second and third lines are corrupted on purpose for the test.
-    lines = [json.dumps({**good, "ingested_at": "2025-10-02T01:00:00"}), '{"commodity_code": "B", "pri', json.dumps(good)]
+    lines = [
+        json.dumps({**good, "ingested_at": "2025-10-02T01:00:00"}),
+        '{"commodity_code": "B", "pri',
+        json.dumps(good),
+    ]
     (tmp_path / "prices.json").write_text("\n".join(lines))
     prices.load_price_lines(warehouse, str(tmp_path / "prices.json"))
-    assert values(warehouse.table(prices.PRICES).read(), "price_value", "ingested_at") == [(0.0, utc("2025-10-02T01:00"))]
+    assert values(warehouse.table(prices.PRICES).read(), "price_value", "ingested_at") == [
+        (0.0, utc("2025-10-02T01:00"))
+    ]
     refused = values(warehouse.table(prices.REFUSED_PRICES).read(), "broken_line", "reason")
     assert refused == [(None, "malformed"), (lines[1], "malformed")]
 
@@ -70,7 +87,10 @@ def test_supplementary_payloads_fill_gaps_and_never_displace(warehouse, table):
     payloads = table("provider_payloads", spot_payload(1, "WTI", "2025-11-05", {}, **sent))
     catalog = table("energy_commodities", commodity("WTI"))
     prices.load_supplementary_prices(warehouse, payloads, catalog, table("price_series"))
-    assert values(warehouse.table(prices.PRICES).read(), "price_value", "source") == [(70.0, "EIA"), (71.0, "AlphaVantage")]
+    assert values(warehouse.table(prices.PRICES).read(), "price_value", "source") == [
+        (70.0, "EIA"),
+        (71.0, "AlphaVantage"),
+    ]
     assert values(warehouse.table(prices.PAYLOAD_ERRORS).read(), "position", "reason") == [(2, "bad_value")]
 
 
@@ -94,7 +114,11 @@ def test_only_open_failures_go_on_the_replay_list(warehouse, table):
         spot_payload(5, "B", "2025-10-27", {}, body=""),
     )
     status = prices.review_failed_fetches(warehouse, payloads, utc("2025-11-10"))
-    assert values(status.outputs["failures"].rows, "payload_id", "state") == [(1, "replaced"), (3, "expired"), (5, "open")]
+    assert values(status.outputs["failures"].rows, "payload_id", "state") == [
+        (1, "replaced"),
+        (3, "expired"),
+        (5, "open"),
+    ]
     assert [line["payload_id"] for line in json_lines(status.outputs["replay_list"].path)] == [5]
 
 
@@ -114,7 +138,9 @@ def test_price_statistics_take_codes_days_and_date(warehouse, table):
     )
     assert status.counts == {"commodities_processed": 1}
     assert status.outputs["report"].path.endswith("prices/stats")
-    assert values(status.outputs["report"].rows, "latest_price", "price_2_days_ago", "avg_price_2d") == [(5.0, 4.0, 4.0)]
+    assert values(status.outputs["report"].rows, "latest_price", "price_2_days_ago", "avg_price_2d") == [
+        (5.0, 4.0, 4.0)
+    ]
 
 
 def test_the_balance_report_takes_codes(warehouse, table):
@@ -160,9 +186,14 @@ def test_a_seeded_catalog_takes_records_once_and_exports_iso_times(warehouse, ta
         loose_record(3, "commodity"),
     )
     for _ in range(2):
-        exported = {line["code"]: line for line in json_lines(records.merge_commodity_records(warehouse, sent).outputs["export"].path)}
+        exported = {
+            line["code"]: line
+            for line in json_lines(records.merge_commodity_records(warehouse, sent).outputs["export"].path)
+        }
         assert len(exported) == 6
-        kept_and_changed = [exported["WTI"][name] for name in ("commodity_id", "fred_series_id", "current_price", "updated_at")]
+        kept_and_changed = [
+            exported["WTI"][name] for name in ("commodity_id", "fred_series_id", "current_price", "updated_at")
+        ]
         assert kept_and_changed == ["NRG_WTI", "DCOILWTICO", 75.0, "2025-10-01T00:00:00.000000Z"]
     assert values(warehouse.table(records.REFUSED_RECORDS).read(), "reason") == [("bad_label",), ("missing_code",)]
 
@@ -183,7 +214,9 @@ def test_an_export_is_flat_and_can_be_loaded_again(warehouse, table):
     export = records.conform_records(warehouse, table("inbound_records", *sent), "pipe").outputs["export"]
     (line,) = json_lines(export.path)
     assert (line["pipeline_id"], line["capacity_bpd"], "countries_crossed" in line) == ("PIPE_Far_North", 0.0, False)
-    assert values(warehouse.table(records.REFUSED_RECORDS).read(), "body", "reason") == [(sent[1]["body"], "bad_number")]
+    assert values(warehouse.table(records.REFUSED_RECORDS).read(), "body", "reason") == [
+        (sent[1]["body"], "bad_number")
+    ]
     records.conform_records(warehouse, table("inbound_records", {**sent[0], "body": json.dumps(line)}), "pipe")
     assert json_lines(export.path) == [line]
 
@@ -194,7 +227,9 @@ def test_writing_the_same_drafts_again_adds_no_rows(warehouse, table):
         signals.write_signals(warehouse, drafts, table("energy_commodities", commodity("WTI")))
     stored = values(warehouse.table(signals.SIGNALS).read(), "signal_id", "composite_score", "confidence_score")
     assert stored == [("WTI_20251001_070000", 50.0, 0.5)]
-    assert values(warehouse.table(signals.REFUSED_DRAFTS).read(), "field", "reason") == [("confidence_score", "out_of_range")]
+    assert values(warehouse.table(signals.REFUSED_DRAFTS).read(), "field", "reason") == [
+        ("confidence_score", "out_of_range")
+    ]
 
 
 def test_a_backfill_replaces_the_one_before(warehouse, table):
@@ -207,7 +242,14 @@ def test_a_backfill_replaces_the_one_before(warehouse, table):
 def test_failed_calls_are_set_aside(warehouse, table):
     # The answer is made up for the test.
     body = json.dumps({"output": {"message": {"content": [{"text": "Stocks "}, {"text": "fell."}]}}})
-    calls = [{"response_id": 1, "body": body}, {"response_id": 2, "body": body[:-1]}, {"response_id": 3, "error": "busy"}]
+    calls = [
+        {"response_id": 1, "body": body},
+        {"response_id": 2, "body": body[:-1]},
+        {"response_id": 3, "error": "busy"},
+    ]
     narratives.load_responses(warehouse, table("model_responses", *calls))
     assert values(warehouse.table(narratives.ANSWERS).read(), "content", "input_tokens") == [("Stocks fell.", 0)]
-    assert values(warehouse.table(narratives.FAILED_CALLS).read(), "response_id", "reason") == [(2, "not_json"), (3, "call_failed")]
+    assert values(warehouse.table(narratives.FAILED_CALLS).read(), "response_id", "reason") == [
+        (2, "not_json"),
+        (3, "call_failed"),
+    ]

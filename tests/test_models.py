@@ -45,7 +45,9 @@ def exact_profiles(folder: str) -> dict[str, np.ndarray]:
         if day in weekdays:
             changes[code][day] = change
     vectors = {code: np.array([known.get(day, 0.0) for day in weekdays]) for code, known in changes.items()}
-    return {code: unit_vector(vector) for code, vector in vectors.items() if len(changes[code]) >= 40 and np.ptp(vector)}
+    return {
+        code: unit_vector(vector) for code, vector in vectors.items() if len(changes[code]) >= 40 and np.ptp(vector)
+    }
 
 
 def test_least_squares_fits_each_group_and_gives_null_where_not_unique(spark):

@@ -16,7 +16,10 @@ from tests.support import assert_same_rows, table_rows, values, write_tables
 def long_lines_dir(tmp_path_factory):
     """A chain of 300 pipes, a two-way chain of 200, a ring of 64 and a star, each with one disruption."""
     ends = [(f"chain {n}", f"chain {n + 1}") for n in range(300)]
-    ends += [("inlet", "two-way 0"), *((f"two-way {n + a}", f"two-way {n + 1 - a}") for n in range(200) for a in (0, 1))]
+    ends += [
+        ("inlet", "two-way 0"),
+        *((f"two-way {n + a}", f"two-way {n + 1 - a}") for n in range(200) for a in (0, 1)),
+    ]
     ends += [("feeder", "ring 0"), *((f"ring {n}", f"ring {(n + 1) % 64}") for n in range(64))]
     ends += [("star", f"tip {n}") for n in range(200)] + [("loop", "loop")]
     statuses = {"chain 3": "Reduced Flow", "inlet": "Reduced Flow", "ring 40": "Shutdown", "loop": "Shutdown"}

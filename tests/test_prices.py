@@ -26,7 +26,13 @@ def ramp(length: int, code: str = "WTI", newest: date = AS_OF) -> list[dict]:
 
 @pytest.mark.parametrize(
     ("length", "return_pct", "moving_avg", "volatility_pct"),
-    [(1, None, None, 0.0), (19, None, None, 0.0), (20, None, 74.75, 0.0), (30, None, 74.75, 0.41), (31, -17.65, 74.75, 0.41)],
+    [
+        (1, None, None, 0.0),
+        (19, None, None, 0.0),
+        (20, None, 74.75, 0.0),
+        (30, None, 74.75, 0.41),
+        (31, -17.65, 74.75, 0.41),
+    ],
 )
 def test_indicators_need_enough_history(table, length, return_pct, moving_avg, volatility_pct):
     latest = indicators.latest_indicators(daily_prices(table("price_series", *ramp(length))))
@@ -47,7 +53,9 @@ def test_indicator_lengths_are_parameters(table):
 
 def test_the_dashboard_hides_the_returns_of_a_stale_series_and_ignores_the_future(table):
     prices = [*ramp(21), *ramp(21, "OLD", AS_OF - timedelta(days=1)), price("WTI", "2025-11-01", 999.0)]
-    board = price_reports.dashboard(table("price_series", *prices), table("energy_commodities", commodity("WTI")), AS_OF)
+    board = price_reports.dashboard(
+        table("price_series", *prices), table("energy_commodities", commodity("WTI")), AS_OF
+    )
     assert values(board, "commodity_name", "latest_price", "daily_return_pct", "return_20d_pct") == [
         ("OLD", 70.0, None, None),
         ("Wti", 70.0, -0.71, -12.5),
@@ -106,7 +114,9 @@ def test_feed_coverage_is_within_five_percent(spark, data_dir):
         points = groups[estimate["source"], estimate["month"]]
         assert estimate["row_count"] == len(points)
         assert estimate["code_estimate"] == pytest.approx(len({code for code, _ in points}), rel=0.05, abs=2)
-        assert estimate["point_estimate"] == pytest.approx(len({point for point in points if point[1]}), rel=0.05, abs=2)
+        assert estimate["point_estimate"] == pytest.approx(
+            len({point for point in points if point[1]}), rel=0.05, abs=2
+        )
 
 
 def test_feed_coverage_ignores_repeats_and_partitioning(spark, sample_dir):

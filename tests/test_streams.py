@@ -94,7 +94,11 @@ def test_a_correction_withdraws_an_alert_and_a_further_one_restores_it(commands)
 
 def test_an_answer_may_land_before_its_request_of_the_month_before(commands):
     land(commands, "market_inputs", [])
-    land(commands, "model_responses", [{"response_id": 7, "request_id": 1, "responded_at": utc("2025-11-01"), "body": "{}"}])
+    land(
+        commands,
+        "model_responses",
+        [{"response_id": 7, "request_id": 1, "responded_at": utc("2025-11-01"), "body": "{}"}],
+    )
     commands.stream("narrative-match")
     land(commands, "market_inputs", [scoring_request(1, at="2025-10-31T23:50")])
     commands.stream("narrative-match")

@@ -35,23 +35,28 @@ def test_running_extremes_cross_slices_and_skip_nulls(spark):
         return [value for other_key, _, _, value in others if other_key == key and value is not None]
 
     expected = [
-        (*event, max(known(event[0], events[:place]), default=None), min(known(event[0], events[place + 1 :]), default=None))
+        (
+            *event,
+            max(known(event[0], events[:place]), default=None),
+            min(known(event[0], events[place + 1 :]), default=None),
+        )
         for place, event in enumerate(events)
     ]
     assert_same_rows(values(rows), expected)
 
 
+@pytest.mark.parametrize("crowded_from", [1, 100, 10_000])
 @pytest.mark.parametrize("change_share", [0.0, 0.05, 0.9])
-def test_value_runs_join_up_across_slices(spark, change_share):
+def test_value_runs_join_up_across_slices(spark, change_share, crowded_from):
     dice, level, sightings, expected = random.Random(5), 0, [], []
     for key, count in (("hot", 400), ("rare", 1)):
         seen = [(key, at, level := (level + (dice.random() < change_share)) % 2) for at in moments(dice, count)]
         runs = [list(run) for _, run in itertools.groupby(seen, lambda sighting: sighting[2])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, n + 1, run[0][2], run[0][1], ends[n], len(run)) for n, run in enumerate(runs)]
-        sightings += seen
+        sightings += seen + [(key, at, value - dice.randrange(2)) for _, at, value in seen[::3]]
     rows = spark.createDataFrame(sightings, "key string, at timestamp, value int")
-    assert_same_rows(values(value_runs(rows, ["key"], "at", "value")), expected)
+    assert_same_rows(values(value_runs(rows, ["key"], "at", "value", crowded_from)), expected)
 
 
 @pytest.mark.parametrize("accuracy", [1, 40, 10_000])
