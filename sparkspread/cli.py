@@ -61,6 +61,7 @@ def _options(now: datetime) -> dict[str, tuple[str, dict]]:
         "file_format": ("--file-format", {"choices": FORMATS}),
         "as_of": ("--as-of", {"type": date.fromisoformat, "default": now.date(), "help": "last day; default today"}),
         "run_at": ("--run-at", {"type": datetime.fromisoformat, "default": now, "help": "UTC run time; default now"}),
+        "fetched_since": ("--fetched-since", {"type": date.fromisoformat, "help": "first UTC day; default all"}),
         "days": ("--days", {"type": int, "help": "length of the lookback"}),
         "codes": ("--codes", {"nargs": "+", "help": "commodity codes; default all"}),
         "commodity": ("--commodity", {"help": "energy type of the pipes, or All"}),

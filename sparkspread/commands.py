@@ -68,17 +68,20 @@ class Commands:
         client: ClientFactory,
         step: str | None = None,
         codes: Sequence[str] | None = None,
+        fetched_since: date | None = None,
         utilization_pct: float = SCHEDULED_UTILIZATION_PCT,
         inventory_days: float = SCHEDULED_INVENTORY_DAYS,
     ) -> None:
         """Ingest, score, narrate and write the day's signals, or do one of those steps."""
+        scope = {"codes": codes, "fetched_since": fetched_since}
         figures = {"utilization_pct": utilization_pct, "inventory_days": inventory_days}
         payloads, catalog = self._read("provider_payloads", _CATALOG)
-        DailyRun(self.warehouse, payloads, catalog, run_at, client, codes=codes, **figures).run(step)
+        DailyRun(self.warehouse, payloads, catalog, run_at, client, **scope, **figures).run(step)
 
-    def ingest_spot_prices(self, codes: Sequence[str] | None = None) -> RunStatus:
+    def ingest_spot_prices(self, codes: Sequence[str] | None = None, fetched_since: date | None = None) -> RunStatus:
         """Land spot-price responses in the raw zone."""
-        return prices.ingest_spot_prices(self.warehouse, *self._read("provider_payloads", _CATALOG), codes)
+        tables = self._read("provider_payloads", _CATALOG)
+        return prices.ingest_spot_prices(self.warehouse, *tables, codes, fetched_since)
 
     def review_failed_fetches(self, run_at: datetime) -> RunStatus:
         """Write the list of failed fetches that still need replaying."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sparkspread.domain import CRUDE_OIL
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import assets, infrastructure
+from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import TableLayout
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.schemas import PIPE_SNAPSHOTS, REFINERY_SNAPSHOTS
@@ -71,18 +72,22 @@ def report_infrastructure(
     """
     outputs, errors = {}, {}
 
-    def save_report(name: str, build: Callable[[], DataFrame]) -> None:
+    def save_report(name: str, build: Callable[..., DataFrame], *arguments: object) -> None:
         try:
-            outputs[name] = warehouse.save(f"reports/infrastructure/{name}", build(), file_format)
+            outputs[name] = warehouse.save(f"reports/infrastructure/{name}", build(*arguments), file_format)
         except Exception as error:
             _log.exception("The %s report failed", name)
             errors[name] = str(error)
 
-    summary = infrastructure.current_summary(pipes, refineries, run_at, commodity)
-    writes = [partial(warehouse.table(SUMMARY_HISTORY).insert_new, summary)]
-    if include_pipes:
-        writes.append(partial(save_report, "pipes", lambda: infrastructure.pipe_report(pipes, run_at, commodity)))
-    if include_refineries:
-        writes.append(partial(save_report, "refineries", lambda: infrastructure.refinery_report(refineries, run_at)))
-    warehouse.write_together(*writes)
+    with (
+        cached(assets.newest_snapshots(pipes, "pipeline_id")) as lines,
+        cached(assets.newest_snapshots(refineries, "refinery_id")) as plants,
+    ):
+        summary = infrastructure.current_summary(lines, plants, run_at, commodity)
+        writes = [partial(warehouse.table(SUMMARY_HISTORY).insert_new, summary)]
+        if include_pipes:
+            writes.append(partial(save_report, "pipes", infrastructure.pipe_report, lines, run_at, commodity))
+        if include_refineries:
+            writes.append(partial(save_report, "refineries", infrastructure.refinery_report, plants, run_at))
+        warehouse.write_together(*writes)
     return RunStatus(outputs, errors=errors)

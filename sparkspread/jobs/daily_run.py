@@ -4,7 +4,7 @@ import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from sparkspread.functions.scores import SCHEDULED_INVENTORY_DAYS, SCHEDULED_UTI
 from sparkspread.jobs.prices import PRICES, ingest_spot_prices, load_prices
 from sparkspread.jobs.signals import write_signals
 from sparkspread.narration.clients import CallSettings, ClientFactory
-from sparkspread.narration.generation import with_analysis
+from sparkspread.narration.generation import store_analyses
 from sparkspread.narration.prompts import market_prompt
 from sparkspread.operators.catalog import only_codes, tracked_commodities
 from sparkspread.operators.signals import market_signals
@@ -45,7 +45,8 @@ class DailyRun:
     """One run, known by `run_at`. Its steps hand over through the warehouse, so each can run alone.
 
     `codes` are the commodities to cover, by default all tracked ones. `history` holds further
-    price records to load along with the fetched ones.
+    price records to load along with the fetched ones. With `fetched_since`, the payloads of earlier
+    UTC days are taken to be loaded already, so that a run costs what its own days do.
     """
 
     warehouse: Warehouse
@@ -55,6 +56,7 @@ class DailyRun:
     client_factory: ClientFactory
     history: DataFrame | None = None
     codes: Sequence[str] | None = None
+    fetched_since: date | None = None
     utilization_pct: float = SCHEDULED_UTILIZATION_PCT
     inventory_days: float = SCHEDULED_INVENTORY_DAYS
     call_settings: CallSettings = CallSettings()
@@ -82,7 +84,7 @@ class DailyRun:
                 time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
 
     def _ingest(self) -> None:
-        status = ingest_spot_prices(self.warehouse, self.payloads, self.catalog, self.codes)
+        status = ingest_spot_prices(self.warehouse, self.payloads, self.catalog, self.codes, self.fetched_since)
         records = status.outputs["records"].rows.drop("run_date")
         load_prices(self.warehouse, records if self.history is None else self.history.unionByName(records))
 
@@ -102,8 +104,8 @@ class DailyRun:
 
     def _narrate(self) -> None:
         narrated = self._result_table("narrate")
-        waiting = narrated.unseen(self._result_of("score"))
-        narrated.append(with_analysis(waiting, market_prompt(*_PRICE_FIGURES), self.client_factory, self.call_settings))
+        waiting = narrated.unseen(self._result_of("score")).withColumn("prompt", market_prompt(*_PRICE_FIGURES))
+        store_analyses(narrated, waiting, self.client_factory, self.call_settings)
 
     def _write(self) -> None:
         drafts = self._result_of("narrate").withColumns(

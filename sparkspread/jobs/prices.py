@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.domain import SUPPLEMENTARY_SOURCE
 from sparkspread.functions.columns import or_else
-from sparkspread.functions.dates import utc_date
+from sparkspread.functions.dates import utc_date, utc_midnight
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import feeds, price_reports
 from sparkspread.operators.catalog import tracked_commodities
@@ -39,14 +39,18 @@ def ingest_spot_prices(
     payloads: DataFrame,
     catalog: DataFrame,
     codes: Sequence[str] | None = None,
+    fetched_since: date | None = None,
     missing_value: float | None = None,
 ) -> RunStatus:
     """Land the requested commodities' spot prices in the raw zone, as the output 'records'.
 
-    Unknown codes are skipped. Each day of fetching that yields a record replaces that day's
-    folder, so pass all of a day's payloads and codes together. Without records nothing is landed.
-    Failed payloads and unusable elements go to quarantine; `missing_value` fills absent prices.
+    Unknown codes are skipped, as are the UTC days before `fetched_since`. Each day of fetching that
+    yields a record replaces that day's folder, so pass all of a day's payloads and codes together.
+    Without records nothing is landed. Failed payloads and unusable elements go to quarantine;
+    `missing_value` fills absent prices.
     """
+    if fetched_since is not None:
+        payloads = payloads.where(F.col("fetched_at") >= utc_midnight(F.lit(fetched_since)))
     if codes is not None:
         payloads = payloads.join(tracked_commodities(catalog, codes), "series_id", "left_semi")
     with cached(feeds.spot_elements(payloads, missing_value)) as elements:
@@ -64,8 +68,7 @@ def ingest_spot_prices(
 
 def review_failed_fetches(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> RunStatus:
     """Save the state of every failed fetch as 'failures', and those still open as 'replay_list'."""
-    with cached(decode.payload_outcomes(payloads)) as outcomes:
-        failures = warehouse.save("reports/failed_fetches", feeds.replay_states(outcomes, now))
+    failures = warehouse.save("reports/failed_fetches", feeds.replay_states(decode.payload_outcomes(payloads), now))
     still_open = failures.rows.where("state = 'open'").select("payload_id", "feed", "series_id", "fetched_at")
     return RunStatus({"failures": failures, "replay_list": warehouse.save("exports/replay_list", still_open, "json")})
 

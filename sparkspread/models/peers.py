@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.models.profiles import mean_profiles, offset_from_centre
 from sparkspread.operators.catalog import energy_types
-from sparkspread.operators.hot_keys import join_aggregate
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sinks.scratch import Snapshot
 
 # Every halving of a type parts some true peers; this many further deals make up for it.
@@ -63,7 +63,7 @@ def _deal_into_blocks(typed: DataFrame, block_size: int) -> DataFrame:
     )
     crowding = dealt.groupBy(*cell).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     block = F.pmod(F.xxhash64("commodity_code", "deal"), "blocks")
-    return join_aggregate(dealt, crowding, cell).withColumn("block", block)
+    return splittable_join(dealt, crowding, cell).withColumn("block", block)
 
 
 def _hyperplane_sides(offsets: pd.Series, deals: pd.Series) -> pd.Series:

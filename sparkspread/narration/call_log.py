@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.functions.dates import month_start, shifted, utc_date
+from sparkspread.operators.hot_keys import splittable_join
 
 # US dollars per million tokens.
 INPUT_TOKEN_PRICE = 0.06
@@ -45,4 +46,4 @@ def monthly_usage(
 def timely_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Each answer with its request, if it came from that request's moment up to the deadline."""
     in_time = F.col("responded_at").between(F.col("requested_at"), shifted("requested_at", ANSWER_DEADLINE))
-    return answers.join(requests, "request_id").where(in_time)
+    return splittable_join(answers, requests, ["request_id"], "inner").where(in_time)

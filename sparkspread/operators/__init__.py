@@ -3,5 +3,6 @@
 One key may hold a large share of any table, so they follow three rules. Repeated reports are
 reduced by aggregates, which combine before the shuffle. A window over a whole key comes only
 after its rows are down to one per date, so that the calendar bounds it. Event logs, which have no
-such bound, are ordered within time slices (see `timelines`).
+such bound, are ordered within slices (see `timelines`) and joined so that Spark can split a hot
+key (see `hot_keys`).
 """

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkspread.domain import DEFAULT_UNIT, UNKNOWN
 from sparkspread.functions.columns import is_filled, or_else
 from sparkspread.functions.dates import instant
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sources.schemas import CATALOG
 
 
@@ -32,7 +33,7 @@ def tracked_commodities(catalog: DataFrame, codes: Sequence[str] | None = None)
 def with_tracking(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add `is_tracked`, whether the code has a spot-price series, and its `commodity_name` or the code."""
     tracked = tracked_commodities(catalog).selectExpr("commodity_code", "commodity_name", "true AS is_tracked")
-    return rows.join(tracked, "commodity_code", "left").select(
+    return splittable_join(rows, tracked, ["commodity_code"]).select(
         *rows.columns,
         F.coalesce("commodity_name", "commodity_code").alias("commodity_name"),
         F.isnotnull("is_tracked").alias("is_tracked"),

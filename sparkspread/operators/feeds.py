@@ -11,7 +11,7 @@ from sparkspread.functions import identifiers
 from sparkspread.functions.dates import instant, shifted, utc_date, utc_hour
 from sparkspread.operators.catalog import tracked_commodities
 from sparkspread.operators.hot_keys import greatest_per_key
-from sparkspread.operators.timelines import with_least_after
+from sparkspread.operators.timelines import Timeline
 from sparkspread.sources import payloads as decode
 
 # Board columns and the catalog codes that they show. Henry Hub gas is labelled 'ng' on the board.
@@ -152,8 +152,9 @@ def replay_states(outcomes: DataFrame, now: datetime, window: timedelta = REPLAY
     good_fetch = F.when(F.col("succeeded"), F.struct("fetched_at", "payload_id"))
     in_time = F.col("next_good.fetched_at") <= shifted("fetched_at", window)
     return (
-        with_least_after(attempts, "next_good", good_fetch, ["feed", "series_id"], "fetched_at", ["succeeded"])
-        .where("failed")
+        Timeline.of(attempts, ["feed", "series_id"], ["fetched_at", "succeeded", "payload_id"])
+        .with_least_after("next_good", good_fetch)
+        .rows.where("failed")
         .select(
             "payload_id",
             "feed",

@@ -8,7 +8,7 @@ snapshot in the shared folder, so plans stay short and a lost executor costs at
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkspread.operators.hot_keys import join_aggregate
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sinks.scratch import Snapshot
 
 VERTEX = ["network", "vertex"]
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     for merge in reversed(merges):
         later = labels.selectExpr("network", "vertex AS leader", "leader AS final_leader")
-        labels = join_aggregate(merge, later, ["network", "leader"]).selectExpr(
+        labels = splittable_join(merge, later, ["network", "leader"]).selectExpr(
             *VERTEX, "coalesce(final_leader, leader) AS leader"
         )
     components = Snapshot(labels.withColumnRenamed("leader", "component"))
@@ -62,7 +62,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in _ENDS:
         renamed = leaders.selectExpr("network", f"vertex AS {end}", f"leader AS new_{end}")
-        edges = join_aggregate(edges, renamed, ["network", end])
+        edges = splittable_join(edges, renamed, ["network", end])
     return (
         edges.where("new_source != new_target")
         .selectExpr("network", "least(new_source, new_target) AS source", "greatest(new_source, new_target) AS target")
@@ -101,11 +101,9 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _relax(routes: DataFrame, edges: DataFrame) -> DataFrame:
-    offers = (
-        routes.where("improved")
-        .withColumnRenamed("vertex", "source")
-        .join(edges, ["network", "source"])
-        .selectExpr("network", "target AS vertex", "struct(route.distance + length AS distance, route.label) AS offer")
+    frontier = routes.where("improved").withColumnRenamed("vertex", "source")
+    offers = splittable_join(edges, frontier, ["network", "source"], "inner").selectExpr(
+        "network", "target AS vertex", "struct(route.distance + length AS distance, route.label) AS offer"
     )
     return (
         routes.select(*VERTEX, "route")
@@ -125,7 +123,7 @@ def _doubled(shortcuts: DataFrame) -> DataFrame:
     )
     first_legs = kept.selectExpr("network", "source", "target AS via", "length AS first_length")
     return (
-        first_legs.join(kept.withColumnRenamed("source", "via"), ["network", "via"])
+        splittable_join(kept.withColumnRenamed("source", "via"), first_legs, ["network", "via"], "inner")
         .where("source != target")
         .groupBy("network", *_ENDS)
         .agg(F.expr("min(first_length + length)").alias("length"))

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_KEY_BUCKETS = 65_536
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts last by the `order` columns, with nulls lowest.
@@ -17,10 +19,27 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns))
 
 
-def join_aggregate(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join the result of an aggregate by `keys` onto rows.
+def splittable_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join a table with few rows per key onto rows of which one key may have any number.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and
+    no later step leans on the join's partitioning. Null-safe keys are hashed differently from the
+    plain ones, which ensures both, whatever aggregates or windows stand around the join.
+    """
+    twins = {key: f"_{key}_twin" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return rows.join(per_key.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], excess: int) -> Column | None:
+    """A condition that holds for the keys too large for one task; None if there are none.
 
-    Spark splits a hot partition of a join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its keys and would be joined in place, so it is respread.
+    Rows are counted by hash bucket of their key, which shuffles next to nothing and bounds what
+    is collected. A bucket is crowded if it has `excess` more rows than twice the mean, and the
+    condition takes in all of its keys.
     """
-    return rows.join(per_key.hint("rebalance"), list(keys), "left")
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = rows.groupBy(bucket.alias("bucket")).count()
+    limit = sizes.agg(excess + 2 * F.sum("count") / _KEY_BUCKETS).scalar()
+    crowded = [row.bucket for row in sizes.where(F.col("count") >= F.floor(limit)).collect()]
+    return bucket.isin(crowded) if crowded else None

@@ -19,6 +19,7 @@ from sparkspread.operators.assets import (
     weekly_state,
 )
 from sparkspread.operators.catalog import energy_types
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.operators.point_in_time import with_price_move
 from sparkspread.operators.prices import daily_prices
 from sparkspread.operators.timelines import spells
@@ -190,7 +191,9 @@ def outages_beside_prices(pipes: DataFrame, records: DataFrame, catalog: DataFra
     calendars = pipes.groupBy(F.col("commodity").alias("energy_type")).agg(
         F.collect_set("snapshot_date").alias("dates")
     )
-    asked = energy_types(catalog).join(calendars, "energy_type").withColumn("snapshot_date", F.explode("dates"))
+    asked = splittable_join(energy_types(catalog), calendars, ["energy_type"], "inner").select(
+        "commodity_code", "energy_type", F.explode("dates").alias("snapshot_date")
+    )
     earliest = pipes.agg(F.date_add(F.min("snapshot_date"), _WEEK_BEFORE[0])).scalar()
     daily = daily_prices(records.where(F.col("price_date") >= earliest))
     moves = (

@@ -7,7 +7,7 @@ from sparkspread.domain import PIPE_CLOSED
 from sparkspread.functions.columns import is_among, is_filled, or_else
 from sparkspread.operators.assets import current_state, pipe_reports
 from sparkspread.operators.graphs import connected_components, shortest_paths
-from sparkspread.operators.hot_keys import join_aggregate
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sinks.scratch import Snapshot
 
 
@@ -20,7 +20,7 @@ def pipe_systems(pipes: DataFrame) -> DataFrame:
     totals = hubs.groupBy(*system).agg(
         F.min("vertex").alias("system_id"), F.count("*").alias("hub_count"), F.sum("count").alias("pipe_count")
     )
-    return join_aggregate(hubs, totals, system).selectExpr(
+    return splittable_join(hubs, totals, system).selectExpr(
         "network AS commodity", "vertex AS hub", "system_id", "hub_count", "pipe_count"
     )
 

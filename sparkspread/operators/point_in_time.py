@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import utc_midnight
 from sparkspread.functions.numeric import annualized_pct, positive_percent_change, round_half_away
-from sparkspread.operators.hot_keys import greatest_per_key, join_aggregate
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.operators.prices import PRICE_KEY, RETURN_LOOKBACK_DAYS, daily_prices, valid_prices
-from sparkspread.operators.timelines import with_greatest_before
+from sparkspread.operators.timelines import Timeline
 
 VOLATILITY_LOOKBACK_DAYS = 25
 
@@ -39,7 +39,7 @@ def with_price_features(rows: DataFrame, day: Column, daily: DataFrame) -> DataF
     }
     recent = _measure_span(asked, daily, (-RETURN_LOOKBACK_DAYS, 0), measures)
     answers = _newest_prices(asked, daily).join(recent, _LOOKUP, "left")
-    return join_aggregate(dated, answers, _LOOKUP).select(
+    return splittable_join(dated, answers, _LOOKUP).select(
         *rows.columns,
         "latest_price",
         or_else(round_half_away(positive_percent_change("latest_price", "_base")), 0.0).alias("return_30d_pct"),
@@ -58,7 +58,7 @@ def with_price_move(rows: DataFrame, day: Column, daily: DataFrame, start: DaySp
         for name, span in {"_start": start, "_end": end}.items()
     }
     ends = _measure_span(dated.select(*_LOOKUP).distinct(), daily, (start[0], end[1]), measures)
-    return join_aggregate(dated, ends, _LOOKUP).select(
+    return splittable_join(dated, ends, _LOOKUP).select(
         *rows.columns, positive_percent_change("_end", "_start").alias("move_pct")
     )
 
@@ -98,28 +98,20 @@ def known_prices(requests: DataFrame, records: DataFrame) -> DataFrame:
 
     A record counts as known once it has been ingested and its own date has begun.
     """
-    version = ("price_date", "ingested_at", "price_value")
-    final = daily_prices(records).selectExpr(*PRICE_KEY, "price_value AS final_price")
-    dated = valid_prices(records).select(
-        "commodity_code", F.greatest("ingested_at", utc_midnight("price_date")).alias("moment"), *version
-    )
+    version = F.struct("price_date", "ingested_at", "price_value")
     arrivals = (
-        greatest_per_key(dated, ("commodity_code", "moment"), version)
-        .join(final, list(PRICE_KEY))
-        .select("commodity_code", "moment", F.struct(*version, "final_price").alias("quote"))
+        valid_prices(records)
+        .groupBy("commodity_code", F.greatest("ingested_at", utc_midnight("price_date")).alias("moment"))
+        .agg(F.max(version).alias("quote"))
     )
     asked = requests.selectExpr("request_id", "commodity_code", "requested_at AS moment").distinct()
     # Arrivals have no request id, so they sort ahead of the requests made at the same moment.
-    timeline = arrivals.unionByName(asked, allowMissingColumns=True)
-    return (
-        with_greatest_before(timeline, "known", F.col("quote"), ["commodity_code"], "moment", ["request_id"])
-        .where("request_id IS NOT NULL")
-        .selectExpr(
-            "request_id",
-            "commodity_code",
-            "known.price_date",
-            "known.price_value AS known_price",
-            "known.final_price",
-            "known.price_value != known.final_price AS is_revised",
-        )
+    events = arrivals.unionByName(asked, allowMissingColumns=True)
+    known = (
+        Timeline.of(events, ["commodity_code"], ["moment", "request_id"])
+        .with_greatest_before("known", F.col("quote"))
+        .rows.where("request_id IS NOT NULL")
+        .selectExpr("request_id", "commodity_code", "known.price_date", "known.price_value AS known_price")
     )
+    final = daily_prices(records).selectExpr(*PRICE_KEY, "price_value AS final_price")
+    return splittable_join(known, final, PRICE_KEY).withColumn("is_revised", F.expr("known_price != final_price"))

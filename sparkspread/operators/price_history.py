@@ -60,22 +60,25 @@ def seasonal_profile(daily: DataFrame, catalog: DataFrame) -> DataFrame:
 
     A positive price's index is its percentage of the mean positive price of its code.
     """
-    code_mean = F.avg("price_value").over(Window.partitionBy("commodity_code"))
-    indexed = with_catalog_details(
-        daily.where("price_value > 0").select(
+    by_month = Window.partitionBy("commodity_code").orderBy("month")
+    code_mean = F.avg("price_value").over(by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    indexed = (
+        daily.where("price_value > 0")
+        .withColumn("month", F.month("price_date"))
+        .select(
             "commodity_code",
-            F.month("price_date").alias("month"),
+            "month",
             (F.col("price_value") * 100 / code_mean).alias("price_index"),
-        ),
-        catalog,
+            (~F.col("month").eqNullSafe(F.lag("month").over(by_month))).alias("is_first_of_code"),
+        )
     )
+    totals = {
+        "mean_index": F.avg("price_index"),
+        "price_count": F.count("*"),
+        "code_count": F.count_if("is_first_of_code"),
+    }
     group = ["energy_type", "month"]
-    totals = indexed.groupBy(*group).agg(
-        F.avg("price_index").alias("mean_index"),
-        F.count("*").alias("price_count"),
-        F.count_distinct("commodity_code").alias("code_count"),
-    )
-    return totals.join(exact_median(indexed, group, "price_index"), group).selectExpr(
+    return exact_median(with_catalog_details(indexed, catalog), group, "price_index", **totals).selectExpr(
         *group, "mean_index", "median AS median_index", "price_count", "code_count"
     )
 

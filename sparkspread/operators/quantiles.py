@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkspread.operators.hot_keys import splittable_join
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
-    """The keys, which are never null, and the `median` of each group's non-null values.
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000, **also: Column) -> DataFrame:
+    """The keys and the `median` of each group's non-null values, then the aggregates in `also`.
 
     Spark's own median gathers a whole group in one task's memory. Here a sketch brackets the
     middle, the values below the bracket are only counted, and just the distinct values inside it,
@@ -15,18 +17,21 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
     """
     accuracy = max(accuracy, 10)
     margin = 5 / accuracy
-    present = rows.select(*keys, value).where(F.isnotnull(value))
+    present = rows.where(F.isnotnull(value))
     brackets = present.groupBy(*keys).agg(
-        F.count("*").alias("_size"), F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_ends")
+        F.count("*").alias("_size"),
+        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_ends"),
+        *(aggregate.alias(name) for name, aggregate in also.items()),
     )
     low, high = F.col("_ends")[0], F.col("_ends")[1]
     tallies = (
-        present.join(brackets, list(keys))
+        splittable_join(present.select(*keys, value), brackets, keys, "inner")
         .where(F.col(value) <= high)
-        .groupBy(*keys, "_size", F.greatest(value, low).alias("_value"))
+        .groupBy(*keys, *also, "_size", F.greatest(value, low).alias("_value"))
         .count()
     )
     ranked = tallies.withColumn("_rank", F.sum("count").over(Window.partitionBy(*keys).orderBy("_value")))
     lower_middle = F.expr("min(_value) FILTER (WHERE 2 * _rank >= _size)")
     upper_middle = F.expr("min(_value) FILTER (WHERE 2 * _rank > _size)")
-    return ranked.groupBy(*keys).agg(((lower_middle + upper_middle) / 2).alias("median"))
+    medians = ranked.groupBy(*keys, *also).agg(((lower_middle + upper_middle) / 2).alias("median"))
+    return medians.select(*keys, "median", *also)

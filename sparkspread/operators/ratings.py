@@ -8,7 +8,7 @@ from sparkspread.functions.columns import look_up
 from sparkspread.functions.dates import month_start, utc_date
 from sparkspread.operators.point_in_time import with_price_move
 from sparkspread.operators.signals import request_signals
-from sparkspread.operators.timelines import with_greatest_before
+from sparkspread.operators.timelines import Timeline
 
 # A signal is entered at its newest price of the past week, and left likewise 30 days later.
 ENTRY_DAYS = (-6, 0)
@@ -30,10 +30,11 @@ def current_actions(drafts: DataFrame) -> DataFrame:
 
 def transition_matrix(drafts: DataFrame) -> DataFrame:
     """How often each rating of a commodity is followed by each other, or by itself."""
-    draft = F.struct("generated_at", "draft_id", "signal_rating")
+    order = ("generated_at", "draft_id")
     return (
-        with_greatest_before(_rated(drafts), "previous", draft, ["commodity_code"], "generated_at", ["draft_id"])
-        .where("previous IS NOT NULL")
+        Timeline.of(_rated(drafts), ["commodity_code"], order)
+        .with_greatest_before("previous", F.struct(*order, "signal_rating"))
+        .rows.where("previous IS NOT NULL")
         .groupBy(F.col("previous.signal_rating").alias("from_rating"), F.col("signal_rating").alias("to_rating"))
         .agg(F.count("*").alias("transitions"), F.count_distinct("commodity_code").alias("code_count"))
         .withColumn("share", F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_rating")))

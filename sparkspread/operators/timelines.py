@@ -1,61 +1,91 @@
 """Order-dependent work on event logs in which one key can have any number of rows.
 
-A window over the whole key would put all of its rows in one task. Here rows are ordered only
-within one-hour slices; a summary of each slice, of which the calendar allows few, carries what
-the later slices need to know. Keys and times must not be null.
+A window over the whole key would put all of its rows in one task. Here the log is cut into
+consecutive slices of about equal size, however its rows bunch up in time. Rows are ordered only
+within a slice, and a summary of each slice carries what the others need to know.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import or_else
-from sparkspread.functions.dates import SECONDS_PER_HOUR
+from sparkspread.operators.hot_keys import crowded_keys
 from sparkspread.sinks.scratch import Snapshot
 
 
-def with_greatest_before(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], time: str, tiebreak: Sequence[str] = ()
-) -> DataFrame:
-    """Add `name`: the greatest non-null `value` among the key's rows earlier in (time, tiebreak).
+class _Sweep(NamedTuple):
+    """A direction through the log, the aggregate kept on the way, and how two parts of it combine."""
 
-    With a struct that begins with the time, that is the previous row or an as-of lookup.
-    """
-    return _with_running_best(rows, name, value, keys, (time, *tiebreak), looking_back=True)
+    direction: Callable[[str], Column]
+    aggregate: Callable[[Column | str], Column]
+    combine: Callable[[str, str], Column]
 
 
-def with_least_after(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], time: str, tiebreak: Sequence[str] = ()
-) -> DataFrame:
-    """Add `name`: the least non-null `value` among the key's rows later in (time, tiebreak)."""
-    return _with_running_best(rows, name, value, keys, (time, *tiebreak), looking_back=False)
+_GREATEST_BEFORE = _Sweep(F.asc, F.max, F.greatest)
+_LEAST_AFTER = _Sweep(F.desc, F.min, F.least)
+_SUM_BEFORE = _Sweep(F.asc, F.sum, lambda own, carried: or_else(own, 0) + or_else(carried, 0))
 
 
-def _with_running_best(
-    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str], looking_back: bool
-) -> DataFrame:
-    direction, best, better = (F.asc, F.max, F.greatest) if looking_back else (F.desc, F.min, F.least)
-    passed = (Window.unboundedPreceding, -1)
-    passed_slices = Window.partitionBy(*keys).orderBy(direction("_slice")).rowsBetween(*passed)
-    passed_rows = Window.partitionBy(*keys, "_slice").orderBy(*map(direction, order)).rowsBetween(*passed)
-    sliced = _sliced(rows, order[0])
-    carried = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(best(value).alias("_best"))
-        .select(*keys, "_slice", best("_best").over(passed_slices).alias("_carried"))
-    )
-    return (
-        sliced.withColumn("_local", best(value).over(passed_rows))
-        .join(carried, [*keys, "_slice"])
-        .select(*rows.columns, better("_local", "_carried").alias(name))
-    )
+@dataclass(frozen=True)
+class Timeline:
+    """An event log in the `order` of some columns that tell a key's rows apart. Keys are never null.
 
+    Start from `Timeline.of`. Each `with_` method gives a timeline with one more column in its `rows`.
+    """
 
-def _sliced(rows: DataFrame, time: str) -> DataFrame:
-    # A slice that cannot be null keeps the optimizer from adding a filter to just one of its two
-    # uses, which would stop them sharing their input.
-    return rows.withColumn("_slice", or_else(F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR), 0))
+    sliced: DataFrame
+    slices: int
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
+        """Cut rows into slices. Spark picks new ranges on every evaluation, so they are stored."""
+        sliced = Snapshot(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())).rows
+        return cls(sliced, len(sliced.inputFiles()), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The events, with the columns added so far."""
+        return self.sliced.drop("_slice")
+
+    def with_greatest_before(self, name: str, value: Column) -> "Timeline":
+        """Add the greatest non-null `value` among the key's earlier rows.
+
+        With a struct that begins with the order columns, that is the previous row or an as-of lookup.
+        """
+        return self._with_running(name, value, _GREATEST_BEFORE)
+
+    def with_least_after(self, name: str, value: Column) -> "Timeline":
+        """Add the least non-null `value` among the key's later rows."""
+        return self._with_running(name, value, _LEAST_AFTER)
+
+    def with_count_before(self, name: str, condition: Column) -> "Timeline":
+        """Add the number of the key's earlier rows that meet `condition`."""
+        return self._with_running(name, condition.cast("int"), _SUM_BEFORE)
+
+    def _with_running(self, name: str, value: Column, sweep: _Sweep) -> "Timeline":
+        key_slice, passed = [*self.keys, "_slice"], (Window.unboundedPreceding, -1)
+        passed_slices = Window.partitionBy(*self.keys).orderBy(sweep.direction("_slice")).rowsBetween(*passed)
+        passed_rows = Window.partitionBy(*key_slice).orderBy(*map(sweep.direction, self.order)).rowsBetween(*passed)
+        carried = (
+            self.sliced.groupBy(*key_slice)
+            .agg(sweep.aggregate(value).alias("_summary"))
+            .select(*key_slice, sweep.aggregate("_summary").over(passed_slices).alias("_carried"))
+            .where("_carried IS NOT NULL")
+        )
+        extended = (
+            self.sliced.repartitionById(self.slices, "_slice")
+            .withColumn("_own", sweep.aggregate(value).over(passed_rows))
+            # Only one key can cross each cut, so this has fewer rows than there are slices.
+            .join(F.broadcast(carried), key_slice, "left")
+            .select(*self.sliced.columns, sweep.combine("_own", "_carried").alias(name))
+        )
+        return replace(self, sliced=extended)
 
 
 def value_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, crowded_from: int = 10_000) -> DataFrame:
@@ -63,19 +93,18 @@ def value_runs(rows: DataFrame, keys: Sequence[str], time: str, value: str, crow
 
     A sighting is one key and time, with its greatest value. A version has the keys, its `version`
     from 1, the value, `valid_from`, `valid_to` (null while current) and its number of `sightings`.
-    Slicing costs two more shuffles, so only keys with `crowded_from` rows or more go that way.
+    Slicing costs several more shuffles, so only keys that stand out by `crowded_from` rows go that way.
     """
 
     def sightings(chosen: DataFrame) -> DataFrame:
         return chosen.groupBy(*keys, time).agg(F.max(value).alias(value))
 
-    crowded = Snapshot(rows.groupBy(*keys).count().where(F.col("count") >= crowded_from))
-    sparse = rows.join(crowded.rows, list(keys), "left_anti") if crowded.count else rows
+    is_crowded = crowded_keys(rows, keys, crowded_from)
+    sparse = rows if is_crowded is None else rows.where(~is_crowded)
     versions = _runs_in_one_window(sightings(sparse.repartition(*keys)), keys, time, value)
-    if not crowded.count:
+    if is_crowded is None:
         return versions
-    crowded_sightings = sightings(rows.join(crowded.rows, list(keys), "left_semi"))
-    return versions.unionByName(_runs_across_slices(crowded_sightings, keys, time, value))
+    return versions.unionByName(_runs_across_slices(sightings(rows.where(is_crowded)), keys, time, value))
 
 
 def _runs_in_one_window(sightings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -98,63 +127,26 @@ def _runs_in_one_window(sightings: DataFrame, keys: Sequence[str], time: str, va
 
 
 def _runs_across_slices(sightings: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(time)
-    marked = _sliced(sightings, time).withColumns(
-        # _changed is null on a slice's first row: only the slice before it can tell.
-        {"_row": F.row_number().over(in_slice), "_changed": F.col(value) != F.lag(value).over(in_slice)}
-    )
-    starts = (
-        marked.where("_changed IS NOT FALSE")
-        .join(_slice_context(marked, keys, time, value), [*keys, "_slice"])
-        .where(F.coalesce("_changed", "_opens_version"))
-        .withColumn("_place", F.expr("_rows_before + _row"))
+    opens_version, is_closing = ~F.col(value).eqNullSafe(F.col("_previous")[value]), F.col("_is_closing")
+    counted = (
+        Timeline.of(sightings, keys, [time])
+        .with_greatest_before("_previous", F.struct(time, value))
+        .with_count_before("_opened", opens_version)
+        .rows
     )
-    next_place = F.coalesce(F.lead("_place").over(in_slice), "_next_start.place", F.expr("_total_rows + 1"))
-    return starts.select(
-        *keys,
-        (F.col("_versions_before") + F.row_number().over(in_slice)).cast("int").alias("version"),
-        value,
-        F.col(time).alias("valid_from"),
-        F.coalesce(F.lead(time).over(in_slice), "_next_start.time").alias("valid_to"),
-        (next_place - F.col("_place")).alias("sightings"),
-    )
-
-
-def _slice_context(marked: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """For each slice, the rows and versions before it and the first version to start after it."""
-    changed = F.col("_changed")
-    slices = marked.groupBy(*keys, "_slice").agg(
-        F.count("*").alias("_rows"),
-        F.count_if(changed).alias("_changes"),
-        F.min(time).alias("_first_time"),
-        F.min_by(value, time).alias("_first_value"),
-        F.max_by(value, time).alias("_last_value"),
-        F.min(F.when(changed, F.col(time))).alias("_change_time"),
-        F.min(F.when(changed, F.col("_row"))).alias("_change_row"),
-    )
-    in_key = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = in_key.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    later = Window.partitionBy(*keys).orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
-    placed = slices.withColumns(
-        {
-            "_opens_version": ~F.col("_first_value").eqNullSafe(F.lag("_last_value").over(in_key)),
-            "_rows_before": or_else(F.sum("_rows").over(earlier), 0),
-            "_total_rows": F.sum("_rows").over(whole),
-        }
-    )
-    first_start = F.expr(
-        """CASE WHEN _opens_version THEN struct(_first_time AS time, _rows_before + 1 AS place)
-                ELSE struct(_change_time AS time, _rows_before + _change_row AS place) END"""
-    )
-    return placed.where("_opens_version OR _changes > 0").select(
-        *keys,
-        "_slice",
-        "_opens_version",
-        "_rows_before",
-        "_total_rows",
-        or_else(F.sum(F.expr("_changes + int(_opens_version)")).over(earlier), 0).alias("_versions_before"),
-        F.min(first_start).over(later).alias("_next_start"),
+    # The sighting that opens a version appears once more, to close the version before it.
+    roles = F.when(opens_version, F.lit([False, True])).otherwise(F.lit([False]))
+    version = (F.col("_opened") + (opens_version & ~is_closing).cast("int")).cast("int")
+    return (
+        counted.withColumn("_is_closing", F.explode(roles))
+        .groupBy(*keys, version.alias("version"))
+        .agg(
+            F.min_by(value, time).alias(value),
+            F.min(time).alias("valid_from"),
+            F.max(F.when(is_closing, F.col(time))).alias("valid_to"),
+            F.count_if(~is_closing).alias("sightings"),
+        )
+        .where("version > 0")
     )
 
 

@@ -45,7 +45,7 @@ def model_market_outlook(
     warehouse = Warehouse.fresh(spark)
     drafts, records = read_table(spark, data_dir, "signal_drafts"), read_table(spark, data_dir, "price_series")
     jobs.write_outlooks(warehouse, drafts, records, client_factory)
-    return warehouse.table(jobs.OUTLOOKS).read()
+    return warehouse.table(jobs.OUTLOOKS).read().withColumnRenamed("ai_analysis", "outlook")
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from sparkspread.operators.point_in_time import known_prices
 from sparkspread.operators.prices import PRICE_KEY, boundary_prices, daily_prices
 from sparkspread.plans.defaults import BACKFILL_END, REPORT_DATE
 from sparkspread.sinks.warehouse import Warehouse
+from sparkspread.sources.parallelism import spread
 from sparkspread.sources.tables import read_table
 
 
@@ -23,7 +24,7 @@ def price_table_load(spark: SparkSession, data_dir: str, backfill_end: datetime
     warehouse, records = Warehouse.fresh(spark), _records(spark, data_dir)
     is_backfill = F.col("ingested_at") < instant(backfill_end)
     for run, belongs in (("backfill", is_backfill), ("increment", ~is_backfill)):
-        landed = warehouse.save(f"raw/prices/{run}", records.where(belongs), "json")
+        landed = warehouse.save(f"raw/prices/{run}", spread(records.where(belongs)), "json")
         jobs.load_price_lines(warehouse, landed.path)
     return warehouse.table(jobs.PRICES).read()
 

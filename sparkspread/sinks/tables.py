@@ -58,7 +58,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, root: str, layout: TableLayout) -> None:
         self._spark = spark
-        self._layout = layout
+        self.layout = layout
         self._partitioning = layout.partitioning
         self._staging = f"{root}/staging/{layout.name}"
         self.path = f"{root}/{layout.name}"
@@ -69,7 +69,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """Every stored row; none before the first write."""
-        return self._scan(self.path).select(*self._layout.columns)
+        return self._scan(self.path).select(*self.layout.columns)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
@@ -77,14 +77,18 @@ class StoredTable:
             return self.read()
         # One value per month or bucket, so the list does not grow with the number of rows.
         touched = [value for (value,) in rows.select(self._partitioning.value()).distinct().collect()]
-        return self._scan(self.path).where(F.col(self._partitioning.name).isin(touched)).select(*self._layout.columns)
+        return self._scan(self.path).where(F.col(self._partitioning.name).isin(touched)).select(*self.layout.columns)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
         if not self.exists():
             return rows
-        same_key = [F.col(f"incoming.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self._layout.keys]
-        return rows.alias("incoming").join(self.read_near(rows).alias("stored"), same_key, "left_anti")
+        incoming = rows.alias("incoming")
+        same_key = [F.col(f"incoming.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.layout.keys]
+        # An anti-join cannot broadcast its left side. This step can, which spares a small batch
+        # the shuffle of every stored key.
+        repeated = self.read_near(rows).alias("stored").join(incoming, same_key, "left_semi")
+        return incoming.join(repeated, same_key, "left_anti")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, without looking at what is stored."""
@@ -93,7 +97,7 @@ class StoredTable:
     def insert_new(self, rows: DataFrame) -> None:
         """Add one row for each key that is not stored yet, so that repeating a write adds nothing."""
         self.recover()
-        self.append(self.unseen(rows.select(*self._layout.columns).dropDuplicates(list(self._layout.keys))))
+        self.append(self.unseen(rows.select(*self.layout.columns).dropDuplicates(list(self.layout.keys))))
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the partitions that `rows` fall in; for results that can be derived again."""
@@ -101,7 +105,7 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, pick_winners: Callable[[DataFrame], DataFrame]) -> None:
         """Merge rows in, with `pick_winners` reducing stored and new rows to one per key."""
-        self.merge(rows.select(*self._layout.columns), lambda stored, new: pick_winners(stored.unionByName(new)))
+        self.merge(rows.select(*self.layout.columns), lambda stored, new: pick_winners(stored.unionByName(new)))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that `rows` fall in by `combine(their stored rows, rows)`.
@@ -131,7 +135,7 @@ class StoredTable:
                 files.touch(self._spark, f"{staged}/{_PUBLISHED}")
 
     def _scan(self, path: str) -> DataFrame:
-        schema = dict(self._layout.columns)
+        schema = dict(self.layout.columns)
         if self._partitioning:
             schema[self._partitioning.name] = self._partitioning.data_type
         paths = [path] if files.exists(self._spark, path) else []
@@ -139,7 +143,7 @@ class StoredTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The declared columns, rebalanced so that a large partition is written by many tasks."""
-        declared = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self._layout.columns.items()))
+        declared = rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.layout.columns.items()))
         if self._partitioning is None:
             return declared
         folder = self._partitioning.name

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkspread.sources.parallelism import spread
+
 NOT_JSON = "not_json"
 
 
@@ -16,7 +18,7 @@ def with_document(rows: DataFrame, fields: str) -> DataFrame:
     """
     # The JSON reader stops at the end of the first value; nesting the body makes it notice a tail.
     nested = F.try_parse_json(F.concat(F.lit('[{"body":'), "body", F.lit("}]")))
-    return with_decoded(rows, {"document": F.try_variant_get(nested, "$[0].body", f"struct<{fields}>")})
+    return with_decoded(spread(rows), {"document": F.try_variant_get(nested, "$[0].body", f"struct<{fields}>")})
 
 
 def with_decoded(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -1,0 +1,22 @@
+"""Keeping every core busy on inputs that are small on disk but slow to work through."""
+
+from pyspark.sql import DataFrame
+
+# In compressed bytes: the least that is worth a task, and the share of one core from which a
+# table has row groups enough to be read in parallel.
+_WORTH_A_TASK = 128 << 10
+_ENOUGH_PER_CORE = 32 << 20
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table, or each batch of a stream, over the cores ahead of costly work per row.
+
+    JSON text compresses so well that one Parquet row group can take minutes to decode. A large
+    table makes tasks enough by itself, and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming:
+        return rows.repartition(cores)
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, estimated_bytes // _WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and estimated_bytes < cores * _ENOUGH_PER_CORE else rows

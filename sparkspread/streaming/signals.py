@@ -9,6 +9,7 @@ from sparkspread.functions.dates import shifted
 from sparkspread.narration.call_log import ANSWER_DEADLINE, timely_answers
 from sparkspread.operators.signals import request_signals
 from sparkspread.operators.validation import screen_requests, stored_analysis
+from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import TableLayout, by_utc_month
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.responses import decode_responses
@@ -66,14 +67,21 @@ def match_narratives(
     """
     ledger = warehouse.table(_EXCHANGES)
 
-    def apply_batch(entries: DataFrame) -> None:
-        ledger.insert_new(entries)
-        reach = F.array(shifted("happened_at", -ANSWER_DEADLINE), shifted("happened_at", ANSWER_DEADLINE))
-        nearby = ledger.read_near(entries.select(F.explode(reach).alias("happened_at")))
-        related = nearby.join(entries.select("request_id").distinct(), "request_id", "left_semi")
-        asked = related.where("response_id IS NULL").select(*_REQUEST)
-        answered = related.where("response_id IS NOT NULL").select(*_ANSWER)
-        warehouse.table(MATCHES).insert_new(timely_answers(asked, answered))
+    def matches(asking: DataFrame, answering: DataFrame) -> DataFrame:
+        asked = asking.where("response_id IS NULL").select(*_REQUEST)
+        return timely_answers(asked, answering.where("response_id IS NOT NULL").select(*_ANSWER))
+
+    def apply_batch(arrived: DataFrame) -> None:
+        with cached(arrived.distinct()) as entries:
+            found = matches(entries, entries)
+            if ledger.exists():
+                reach = F.array(shifted("happened_at", -ANSWER_DEADLINE), shifted("happened_at", ANSWER_DEADLINE))
+                earlier = ledger.read_near(entries.select(F.explode(reach).alias("happened_at")))
+                found = found.unionByName(matches(earlier, entries)).unionByName(matches(entries, earlier))
+            warehouse.write_together(
+                lambda: ledger.insert_new(entries),
+                lambda: warehouse.table(MATCHES).insert_new(found),
+            )
 
     answers = decode_responses(responses).where("reason IS NULL").withColumn("ai_analysis", stored_analysis("content"))
     entries = (
@@ -81,4 +89,4 @@ def match_narratives(
         .unionByName(answers.select(*_ANSWER), allowMissingColumns=True)
         .withColumn("happened_at", F.coalesce("responded_at", "requested_at"))
     )
-    return start_stream(warehouse, "narrative_match", entries, apply_batch, every)
+    return start_stream(warehouse, "narrative_match", entries, apply_batch, every, cache_batches=False)

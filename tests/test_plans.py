@@ -11,6 +11,7 @@ from sparkspread.jobs.prices import PRICES, load_prices
 from sparkspread.operators.catalog import with_tracking
 from sparkspread.operators.point_in_time import with_price_features, with_price_move
 from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.ratings import transition_matrix
 from sparkspread.plans.registry import named_queries
 from sparkspread.sources.tables import read_table
 
@@ -20,8 +21,10 @@ QUERIES = named_queries()
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -65,17 +68,22 @@ def test_each_body_is_decoded_once(spark, sample_dir, name):
     assert physical_plan(QUERIES[name](spark, sample_dir("sf0.001"))).count("parseJson") == 1
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("price_features", "price_series"),
-        ("seasonal_price_profile", "price_series"),
-        ("rating_transitions", "signal_drafts"),
-    ],
-)
-def test_branches_of_a_query_share_one_scan(spark, sample_dir, configure, name, table):
+@pytest.mark.parametrize("name", ["price_features", "seasonal_price_profile"])
+def test_branches_of_a_query_share_one_scan(spark, sample_dir, configure, name):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
-    assert final_plan(QUERIES[name](spark, sample_dir("sf0.001"))).count(f"{table}.parquet") == 1
+    assert final_plan(QUERIES[name](spark, sample_dir("sf0.001"))).count("price_series.parquet") == 1
+
+
+def test_all_the_jobs_behind_rating_transitions_read_each_draft_once(spark, sample_dir):
+    drafts, rows_read = read_table(spark, sample_dir("sf0.001"), "signal_drafts"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    transition_matrix(drafts.mapInArrow(counting, drafts.schema)).collect()
+    assert rows_read.value == drafts.count()
 
 
 @pytest.mark.parametrize("lookup", ["catalog", "features", "move"])
@@ -92,7 +100,7 @@ def test_a_third_of_all_rows_on_one_code_and_day_is_split(spark, sample_dir, con
         "features": with_price_features(rows, F.col("day"), daily),
         "move": with_price_move(rows, F.col("day"), daily, (-7, -1), (0, 6)),
     }
-    assert "skew=true" in final_plan(lookups[lookup])
+    assert "skew=true" in final_plan(lookups[lookup].distinct())
 
 
 def test_one_large_month_is_written_by_many_tasks(spark, warehouse, configure):

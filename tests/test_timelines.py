@@ -3,16 +3,23 @@
 import itertools
 import random
 import statistics
+from collections import Counter
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparkspread.operators.quantiles import exact_median
-from sparkspread.operators.timelines import value_runs, with_greatest_before, with_least_after
+from sparkspread.operators.timelines import Timeline, value_runs
 from tests.support import assert_same_rows, utc, values
 
 
+@pytest.fixture(autouse=True)
+def many_slices(configure):
+    """Keeps Spark from merging the slices of these small inputs into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def moments(dice: random.Random, count: int) -> list:
     """Distinct times: many in some hours, one or none in others."""
     minutes = dice.sample([*range(300), *range(300, 30_000, 97)], count)
@@ -28,8 +35,12 @@ def test_running_extremes_cross_slices_and_skip_nulls(spark):
         for serial in range(2)
     ]
     rows = spark.createDataFrame(events, "key string, at timestamp, serial int, value int")
-    rows = with_greatest_before(rows, "before", F.col("value"), ["key"], "at", ["serial"])
-    rows = with_least_after(rows, "after", F.col("value"), ["key"], "at", ["serial"])
+    timeline = (
+        Timeline.of(rows, ["key"], ["at", "serial"])
+        .with_greatest_before("before", F.col("value"))
+        .with_least_after("after", F.col("value"))
+        .with_count_before("known_before", F.col("value") >= 0)
+    )
 
     def known(key, others):
         return [value for other_key, _, _, value in others if other_key == key and value is not None]
@@ -39,10 +50,19 @@ def test_running_extremes_cross_slices_and_skip_nulls(spark):
             *event,
             max(known(event[0], events[:place]), default=None),
             min(known(event[0], events[place + 1 :]), default=None),
+            len(known(event[0], events[:place])),
         )
         for place, event in enumerate(events)
     ]
-    assert_same_rows(values(rows), expected)
+    assert_same_rows(values(timeline.rows), expected)
+
+
+def test_a_burst_of_one_key_at_one_instant_is_shared_among_tasks(spark):
+    burst = spark.range(8_000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS at", "id")
+    numbered = Timeline.of(burst, ["key"], ["at", "id"]).with_count_before("place", F.lit(True)).rows
+    found = values(numbered.withColumn("task", F.spark_partition_id()), "id", "place", "task")
+    assert all(serial == place for serial, place, _ in found)
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 5
 
 
 @pytest.mark.parametrize("crowded_from", [1, 100, 10_000])
