@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
@@ -10,7 +11,6 @@ from datetime import UTC, date, datetime
 from sparkspread.commands import STREAMS, Commands
 from sparkspread.jobs.daily_run import STEPS
 from sparkspread.jobs.records import CONFORMED_KINDS
-from sparkspread.jobs.status import RunStatus
 from sparkspread.plans.registry import named_queries
 from sparkspread.session import build_session
 from sparkspread.sinks.formats import FORMATS
@@ -25,8 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in sorted(named_queries().items()):
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("sparkspread").setLevel(logging.INFO)
     commands = Commands(options.pop("data"), Warehouse(build_session(), options.pop("warehouse")))
-    status = getattr(commands, command)(**options) or RunStatus()
+    status = getattr(commands, command)(**options)
     print(json.dumps(status.summary()))
     return 1 if status.errors else 0
 
@@ -62,6 +64,7 @@ def _options(now: datetime) -> dict[str, tuple[str, dict]]:
         "as_of": ("--as-of", {"type": date.fromisoformat, "default": now.date(), "help": "last day; default today"}),
         "run_at": ("--run-at", {"type": datetime.fromisoformat, "default": now, "help": "UTC run time; default now"}),
         "fetched_since": ("--fetched-since", {"type": date.fromisoformat, "help": "first UTC day; default all"}),
+        "learn_until": ("--learn-until", {"type": date.fromisoformat, "help": "last day that a model learns from"}),
         "days": ("--days", {"type": int, "help": "length of the lookback"}),
         "codes": ("--codes", {"nargs": "+", "help": "commodity codes; default all"}),
         "commodity": ("--commodity", {"help": "energy type of the pipes, or All"}),
@@ -71,6 +74,7 @@ def _options(now: datetime) -> dict[str, tuple[str, dict]]:
         "utilization_pct": ("--utilization-pct", {"type": float}),
         "inventory_days": ("--inventory-days", {"type": float}),
         "client": ("--client", {"type": pkgutil.resolve_name, "required": True, "help": "factory, as module:name"}),
+        "calls_in_flight": ("--calls-in-flight", {"type": int, "help": "model calls at once; default one per core"}),
         "json_lines": ("--json-lines", {"help": "load this JSON Lines folder instead of the input table"}),
         "every": ("--every", {"help": "keep running at this interval, such as '5 minutes'"}),
         "files_per_batch": ("--files-per-batch", {"type": int}),

@@ -1,8 +1,9 @@
 """What the command line can run. A command's keyword parameters are its options."""
 
+import inspect
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,11 @@ from sparkspread.functions.scores import SCHEDULED_INVENTORY_DAYS, SCHEDULED_UTI
 from sparkspread.jobs import assets, balances, narratives, prices, records, signals
 from sparkspread.jobs.daily_run import DailyRun
 from sparkspread.jobs.status import RunStatus
-from sparkspread.narration.clients import ClientFactory
+from sparkspread.narration.clients import CallSettings, ClientFactory
 from sparkspread.operators.price_reports import LOOKBACK_DAYS
-from sparkspread.plans.overview.sql_access import register_views
+from sparkspread.operators.views import register_views
 from sparkspread.plans.registry import named_queries
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_verified_table, stream_table
 from sparkspread.streaming.assets import raise_alerts, summarize_weeks
@@ -25,6 +27,15 @@ from sparkspread.streaming.signals import match_narratives, refresh_signals
 _CATALOG = "energy_commodities"
 _SNAPSHOTS = ("pipe_snapshots", "refinery_snapshots")
 
+# The warehouse table into which each input table is loaded.
+_LOADED_INTO = {
+    _CATALOG: layouts.CATALOG,
+    "price_series": layouts.PRICES,
+    "supply_demand_balance": layouts.BALANCES,
+    "pipe_snapshots": layouts.PIPES,
+    "refinery_snapshots": layouts.REFINERIES,
+}
+
 # Each stream, with the tables that it follows and those that it looks things up in.
 STREAMS = {
     "price-ingest": (ingest_prices, ["provider_payloads"], [_CATALOG]),
@@ -40,89 +51,114 @@ STREAMS = {
 
 @dataclass(frozen=True)
 class Commands:
-    """The commands over one folder of input tables and one warehouse."""
+    """The commands over one folder of input tables and one warehouse.
+
+    Loads read the landed input. Reports and lookups read the warehouse's table once it has been
+    loaded, and the landed input until then.
+    """
 
     data_dir: str
     warehouse: Warehouse
 
-    def query(self, query: str, file_format: str = "parquet") -> RunStatus:
-        """Run a named query and save its result."""
-        result = named_queries()[query](self.warehouse.spark, self.data_dir)
+    def query(
+        self, query: str, as_of: date, run_at: datetime, learn_until: date | None = None, file_format: str = "parquet"
+    ) -> RunStatus:
+        """Run a named query over the input tables and save its result."""
+        function = named_queries()[query]
+        calendar = {"as_of": as_of, "run_at": run_at, "learn_until": learn_until}
+        taken = {name: calendar[name] for name in inspect.signature(function).parameters if calendar.get(name)}
+        result = function(self.warehouse.spark, self.data_dir, **taken)
         return RunStatus({"result": self.warehouse.save(f"results/{query}", result, file_format)})
 
     def sql(self, statement: str, as_of: date, file_format: str = "parquet") -> RunStatus:
-        """Run SQL over the dashboard, fundamentals and disruption views and save its result."""
-        register_views(self.warehouse.spark, self.data_dir, as_of)
+        """Run SQL over the three views and the stored tables (prices, quarantine_prices, ...) and save its result."""
+        register_views(self._current, as_of)
+        for layout in layouts.ALL_LAYOUTS:
+            view = layout.name.removeprefix("tables/").replace("/", "_")
+            # Opening a table lists its files, so only those that the statement may use are opened.
+            if view in statement.lower():
+                self.warehouse.table(layout).read().createOrReplaceTempView(view)
         result = self.warehouse.spark.sql(statement)
         return RunStatus({"result": self.warehouse.save("results/sql", result, file_format)})
 
-    def stream(self, stream: str, every: str | None = None, files_per_batch: int | None = None) -> None:
+    def stream(self, stream: str, every: str | None = None, files_per_batch: int | None = None) -> RunStatus:
         """Apply newly landed files to the warehouse, until caught up or at an interval."""
         start, followed, looked_up = STREAMS[stream]
         sources = [stream_table(self.warehouse.spark, self.data_dir, name, files_per_batch) for name in followed]
-        start(self.warehouse, *sources, *self._read(*looked_up), every=every).awaitTermination()
+        start(self.warehouse, *sources, *map(self._current, looked_up), every=every).awaitTermination()
+        return RunStatus()
 
     def daily_run(
         self,
         run_at: datetime,
         client: ClientFactory,
+        calls_in_flight: int | None = None,
         step: str | None = None,
         codes: Sequence[str] | None = None,
         fetched_since: date | None = None,
         utilization_pct: float = SCHEDULED_UTILIZATION_PCT,
         inventory_days: float = SCHEDULED_INVENTORY_DAYS,
-    ) -> None:
+    ) -> RunStatus:
         """Ingest, score, narrate and write the day's signals, or do one of those steps."""
-        scope = {"codes": codes, "fetched_since": fetched_since}
-        figures = {"utilization_pct": utilization_pct, "inventory_days": inventory_days}
-        payloads, catalog = self._read("provider_payloads", _CATALOG)
-        DailyRun(self.warehouse, payloads, catalog, run_at, client, **scope, **figures).run(step)
+        return DailyRun(
+            self.warehouse,
+            self._landed("provider_payloads"),
+            self._current(_CATALOG),
+            run_at,
+            client,
+            codes=codes,
+            fetched_since=fetched_since,
+            utilization_pct=utilization_pct,
+            inventory_days=inventory_days,
+            call_settings=CallSettings(calls_in_flight=calls_in_flight),
+        ).run(step)
 
     def ingest_spot_prices(self, codes: Sequence[str] | None = None, fetched_since: date | None = None) -> RunStatus:
         """Land spot-price responses in the raw zone."""
-        tables = self._read("provider_payloads", _CATALOG)
-        return prices.ingest_spot_prices(self.warehouse, *tables, codes, fetched_since)
+        payloads, catalog = self._landed("provider_payloads"), self._current(_CATALOG)
+        return prices.ingest_spot_prices(self.warehouse, payloads, catalog, codes, fetched_since)
 
     def review_failed_fetches(self, run_at: datetime) -> RunStatus:
         """Write the list of failed fetches that still need replaying."""
-        return prices.review_failed_fetches(self.warehouse, *self._read("provider_payloads"), run_at)
+        return prices.review_failed_fetches(self.warehouse, self._landed("provider_payloads"), run_at)
 
-    def load_prices(self, json_lines: str | None = None) -> None:
+    def load_prices(self, json_lines: str | None = None) -> RunStatus:
         """Upsert price records into the price table."""
         if json_lines:
-            prices.load_price_lines(self.warehouse, json_lines)
-        else:
-            prices.load_prices(self.warehouse, *self._read("price_series"))
+            return prices.load_price_lines(self.warehouse, json_lines)
+        return prices.load_prices(self.warehouse, self._landed("price_series"))
 
-    def load_supplementary_prices(self) -> None:
-        """Fill gaps in the price table from the third provider."""
-        prices.load_supplementary_prices(self.warehouse, *self._read("provider_payloads", _CATALOG, "price_series"))
+    def load_supplementary_prices(self) -> RunStatus:
+        """Upsert price records, with the third provider filling only the days that the others missed."""
+        payloads, landed = self._landed("provider_payloads"), self._landed("price_series")
+        return prices.load_supplementary_prices(self.warehouse, payloads, self._current(_CATALOG), landed)
 
-    def load_balances(self) -> None:
+    def load_balances(self) -> RunStatus:
         """Upsert weekly reports into the balance table."""
-        balances.load_balances(self.warehouse, *self._read("supply_demand_balance"))
+        return balances.load_balances(self.warehouse, self._landed("supply_demand_balance"))
 
-    def load_assets(self) -> None:
+    def load_assets(self) -> RunStatus:
         """Upsert snapshots into the current pipe and refinery tables."""
-        assets.merge_snapshots(self.warehouse, *self._read(*_SNAPSHOTS))
+        return assets.merge_snapshots(self.warehouse, *map(self._landed, _SNAPSHOTS))
 
-    def load_responses(self) -> None:
+    def load_responses(self) -> RunStatus:
         """Store the text model's logged answers as flat rows."""
-        narratives.load_responses(self.warehouse, *self._read("model_responses"))
+        return narratives.load_responses(self.warehouse, self._landed("model_responses"))
 
     def report_prices(
         self, as_of: date, days: int = LOOKBACK_DAYS, codes: Sequence[str] | None = None, file_format: str = "parquet"
     ) -> RunStatus:
         """Save the lookback price statistics."""
-        tables = self._read("price_series", _CATALOG)
-        return prices.report_price_statistics(self.warehouse, *tables, as_of, days, codes, file_format)
+        stored, catalog = self.warehouse.table(layouts.PRICES), self._current(_CATALOG)
+        recent = stored.read_months(as_of - timedelta(days), as_of) if stored.exists() else self._landed("price_series")
+        return prices.report_price_statistics(self.warehouse, recent, catalog, as_of, days, codes, file_format)
 
     def report_supply_demand(
         self, run_at: datetime, codes: Sequence[str] | None = None, file_format: str = "parquet"
     ) -> RunStatus:
         """Save the last 52 balance weeks."""
-        tables = self._read("supply_demand_balance")
-        return balances.report_supply_demand(self.warehouse, *tables, run_at, codes, file_format)
+        reports = self._current("supply_demand_balance")
+        return balances.report_supply_demand(self.warehouse, reports, run_at, codes, file_format)
 
     def report_infrastructure(
         self,
@@ -133,41 +169,53 @@ class Commands:
         file_format: str = "parquet",
     ) -> RunStatus:
         """Save the pipe and refinery reports and add to the summary history."""
-        tables = self._read(*_SNAPSHOTS)
+        tables = map(self._current, _SNAPSHOTS)
         return assets.report_infrastructure(self.warehouse, *tables, run_at, commodity, pipes, refineries, file_format)
 
-    def seed_catalog(self, run_at: datetime) -> None:
+    def seed_catalog(self, run_at: datetime) -> RunStatus:
         """Add the six built-in commodities to the stored catalog."""
-        records.seed_catalog(self.warehouse, run_at)
+        return records.seed_catalog(self.warehouse, run_at)
 
     def merge_catalog(self) -> RunStatus:
         """Bring the input catalog and the loose commodity records into the stored catalog."""
-        records.import_catalog(self.warehouse, *self._read(_CATALOG))
-        return records.merge_commodity_records(self.warehouse, *self._read("inbound_records"))
+        records.import_catalog(self.warehouse, self._landed(_CATALOG))
+        return records.merge_commodity_records(self.warehouse, self._landed("inbound_records"))
 
     def refresh_catalog(self, as_of: date, run_at: datetime) -> RunStatus:
         """Set each entry of the stored catalog to its newest price."""
-        return records.refresh_catalog_prices(self.warehouse, *self._read("price_series"), as_of, run_at)
+        return records.refresh_catalog_prices(self.warehouse, self._current("price_series"), as_of, run_at)
 
     def conform(self, kind: str) -> RunStatus:
         """Fit the loose records of one kind to their model and export them."""
-        return records.conform_records(self.warehouse, *self._read("inbound_records"), kind)
+        return records.conform_records(self.warehouse, self._landed("inbound_records"), kind)
 
-    def narrate_drafts(self, client: ClientFactory) -> None:
+    def narrate_drafts(self, client: ClientFactory, calls_in_flight: int | None = None) -> RunStatus:
         """Store each submitted draft with a text model's analysis."""
-        narratives.narrate_drafts(self.warehouse, *self._read("signal_drafts"), client)
+        settings = CallSettings(calls_in_flight=calls_in_flight)
+        return narratives.narrate_drafts(self.warehouse, self._landed("signal_drafts"), client, settings)
 
-    def write_outlooks(self, client: ClientFactory) -> None:
+    def write_outlooks(self, client: ClientFactory, calls_in_flight: int | None = None) -> RunStatus:
         """Store a text model's market outlook for each submitted draft."""
-        narratives.write_outlooks(self.warehouse, *self._read("signal_drafts", "price_series"), client)
+        drafts, settings = self._landed("signal_drafts"), CallSettings(calls_in_flight=calls_in_flight)
+        return narratives.write_outlooks(self.warehouse, drafts, self._current("price_series"), client, settings)
 
-    def write_signals(self) -> None:
+    def write_signals(self) -> RunStatus:
         """Append the analyzed drafts that pass every check to the signals table."""
-        signals.write_signals(self.warehouse, *self._read("signal_drafts", _CATALOG))
+        return signals.write_signals(self.warehouse, self._landed("signal_drafts"), self._current(_CATALOG))
 
     def backfill_signals(self) -> RunStatus:
         """Rebuild the signal of every priced day."""
-        return signals.backfill_signals(self.warehouse, *self._read("price_series", "supply_demand_balance"))
+        history, reports = self._current("price_series"), self._current("supply_demand_balance")
+        return signals.backfill_signals(self.warehouse, history, reports)
+
+    def compact(self) -> RunStatus:
+        """Merge the small files that appends have left in the stored tables. Stop their writers first."""
+        rewritten = {layout.name: self.warehouse.table(layout).compact() for layout in layouts.ALL_LAYOUTS}
+        return RunStatus(counts={name: rows for name, rows in rewritten.items() if rows})
+
+    def _landed(self, name: str) -> DataFrame:
+        return read_verified_table(self.warehouse.spark, self.data_dir, name)
 
-    def _read(self, *tables: str) -> list[DataFrame]:
-        return [read_verified_table(self.warehouse.spark, self.data_dir, table) for table in tables]
+    def _current(self, name: str) -> DataFrame:
+        stored = self.warehouse.table(_LOADED_INTO[name])
+        return stored.read() if stored.exists() else self._landed(name)

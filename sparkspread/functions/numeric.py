@@ -14,6 +14,9 @@ from sparkspread.functions.columns import ColumnOrName, column
 # Differences below this are floating-point noise.
 TOLERANCE = 1e-9
 
+# From here on a double has too few bits behind the point to round.
+_WHOLE_FROM = 2.0**49
+
 _DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
@@ -43,7 +46,9 @@ def round_half_away(value: ColumnOrName, digits: int = 2) -> Column:
     and so of partitioning. Adding zero clears a negative zero.
     """
     value, scale = column(value), 10.0**digits
-    return F.rint((value + F.signum(value) * TOLERANCE) * scale) / scale + 0.0
+    # In the tens of millions the tolerance is lost in the last bit, and that bit does the nudging.
+    nudged = (value + F.signum(value) * TOLERANCE) * math.nextafter(scale, math.inf)
+    return F.when(F.abs(value) < _WHOLE_FROM / scale, F.rint(nudged) / scale + 0.0).otherwise(value)
 
 
 def round_half_even(value: ColumnOrName) -> Column:

@@ -11,49 +11,31 @@ from pyspark.sql import functions as F
 from sparkspread.domain import CRUDE_OIL
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import assets, infrastructure
+from sparkspread.sinks import layouts
 from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import TableLayout
 from sparkspread.sinks.warehouse import Warehouse
-from sparkspread.sources.schemas import PIPE_SNAPSHOTS, REFINERY_SNAPSHOTS
 
 _log = logging.getLogger(__name__)
 
-ASSET_WEEK = {"asset_type": "string", "asset_id": "string", "snapshot_date": "date"}
-SUMMARY_TOTALS = {
-    "disrupted_pipelines": "bigint",
-    "operational_pipelines": "bigint",
-    "total_refinery_offline_bpd": "double",
-    "operating_refineries": "bigint",
-}
 
-PIPES = TableLayout("tables/pipes", {**PIPE_SNAPSHOTS, "first_seen": "date"}, ["pipeline_id"])
-REFINERIES = TableLayout("tables/refineries", {**REFINERY_SNAPSHOTS, "first_seen": "date"}, ["refinery_id"])
-UNKNOWN_STATUSES = TableLayout(
-    "tables/unknown_statuses", {**ASSET_WEEK, "report_id": "bigint", "status": "string"}, ("asset_type", "report_id")
-)
-SUMMARY_HISTORY = TableLayout(
-    "tables/infrastructure_summary",
-    {"commodity": "string", "computed_at": "timestamp", **SUMMARY_TOTALS},
-    ("commodity", "computed_at"),
-)
-
-
-def merge_snapshots(warehouse: Warehouse, pipes: DataFrame, refineries: DataFrame) -> None:
+def merge_snapshots(warehouse: Warehouse, pipes: DataFrame, refineries: DataFrame) -> RunStatus:
     """Upsert snapshots into the current pipe and refinery tables. A late one never beats a newer one.
 
     Reports with an unknown status are listed for review, and merged all the same.
     """
 
-    def register(layout: TableLayout, snapshots: DataFrame) -> None:
+    def register(layout: TableLayout, snapshots: DataFrame) -> int:
         entries = assets.without_non_finite(snapshots).withColumn("first_seen", F.col("snapshot_date"))
-        warehouse.table(layout).upsert(entries, partial(assets.registry_entries, id_column=layout.keys[0]))
+        return warehouse.table(layout).upsert(entries, partial(assets.registry_entries, id_column=layout.keys[0]))
 
     unknown = assets.unknown_statuses(assets.asset_reports(pipes, refineries))
-    warehouse.write_together(
-        lambda: register(PIPES, pipes),
-        lambda: register(REFINERIES, refineries),
-        lambda: warehouse.table(UNKNOWN_STATUSES).insert_new(unknown),
+    counts = warehouse.write_together(
+        pipes=lambda: register(layouts.PIPES, pipes),
+        refineries=lambda: register(layouts.REFINERIES, refineries),
+        unknown_statuses=lambda: warehouse.table(layouts.UNKNOWN_STATUSES).insert_new(unknown),
     )
+    return RunStatus(counts=counts)
 
 
 def report_infrastructure(
@@ -84,10 +66,10 @@ def report_infrastructure(
         cached(assets.newest_snapshots(refineries, "refinery_id")) as plants,
     ):
         summary = infrastructure.current_summary(lines, plants, run_at, commodity)
-        writes = [partial(warehouse.table(SUMMARY_HISTORY).insert_new, summary)]
+        writes = {"summary": partial(warehouse.table(layouts.SUMMARY_HISTORY).insert_new, summary)}
         if include_pipes:
-            writes.append(partial(save_report, "pipes", infrastructure.pipe_report, lines, run_at, commodity))
+            writes["pipes"] = partial(save_report, "pipes", infrastructure.pipe_report, lines, run_at, commodity)
         if include_refineries:
-            writes.append(partial(save_report, "refineries", infrastructure.refinery_report, plants, run_at))
-        warehouse.write_together(*writes)
+            writes["refineries"] = partial(save_report, "refineries", infrastructure.refinery_report, plants, run_at)
+        warehouse.write_together(**writes)
     return RunStatus(outputs, errors=errors)

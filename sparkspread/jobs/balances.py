@@ -6,30 +6,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkspread.domain import BALANCE_MEASURES
 from sparkspread.jobs.status import RunStatus
-from sparkspread.operators.balances import BALANCE_KEY, recent_balance_report, weekly_balances
+from sparkspread.operators.balances import recent_balance_report, weekly_balances
 from sparkspread.operators.catalog import only_codes
-from sparkspread.sinks.tables import TableLayout, by_month
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
-from sparkspread.sources.schemas import BALANCE_REPORTS, subset
 
-BALANCES = TableLayout(
-    "tables/balances",
-    subset(BALANCE_REPORTS, "commodity_code", "period", "date", *BALANCE_MEASURES, "reported_at", "report_id"),
-    BALANCE_KEY,
-    by_month("date"),
-)
-REFUSED_BALANCES = TableLayout("quarantine/balances", {**BALANCE_REPORTS, "reason": "string"}, ["report_id"])
 
-
-def load_balances(warehouse: Warehouse, reports: DataFrame) -> None:
+def load_balances(warehouse: Warehouse, reports: DataFrame) -> RunStatus:
     """Upsert weekly reports: a revision replaces its week's whole row. Undated ones go to quarantine."""
     undated = reports.where("date IS NULL").withColumn("reason", F.lit("missing_date"))
-    warehouse.write_together(
-        lambda: warehouse.table(REFUSED_BALANCES).insert_new(undated),
-        lambda: warehouse.table(BALANCES).upsert(reports.where("date IS NOT NULL"), weekly_balances),
+    counts = warehouse.write_together(
+        refused=lambda: warehouse.table(layouts.REFUSED_BALANCES).insert_new(undated),
+        written=lambda: warehouse.table(layouts.BALANCES).upsert(reports.where("date IS NOT NULL"), weekly_balances),
     )
+    return RunStatus(counts=counts)
 
 
 def report_supply_demand(

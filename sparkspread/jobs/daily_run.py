@@ -1,5 +1,6 @@
 """The daily run from provider responses to stored signals."""
 
+import itertools
 import logging
 import time
 from collections.abc import Sequence
@@ -12,14 +13,16 @@ from pyspark.sql import functions as F
 from sparkspread.domain import SCORES
 from sparkspread.functions.dates import in_utc
 from sparkspread.functions.scores import SCHEDULED_INVENTORY_DAYS, SCHEDULED_UTILIZATION_PCT
-from sparkspread.jobs.prices import PRICES, ingest_spot_prices, load_prices
+from sparkspread.jobs.prices import ingest_spot_prices, load_prices
 from sparkspread.jobs.signals import write_signals
+from sparkspread.jobs.status import Counts, RunStatus
 from sparkspread.narration.clients import CallSettings, ClientFactory
 from sparkspread.narration.generation import store_analyses
 from sparkspread.narration.prompts import market_prompt
 from sparkspread.operators.catalog import only_codes, tracked_commodities
 from sparkspread.operators.signals import market_signals
 from sparkspread.operators.validation import screen_requests
+from sparkspread.sinks import files, layouts
 from sparkspread.sinks.tables import StoredTable, TableLayout
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.schemas import SIGNAL_DRAFTS, Schema, subset
@@ -63,51 +66,53 @@ class DailyRun:
     attempts: int = 3
     first_wait_seconds: float = 5.0
 
-    def run(self, step: str | None = None) -> None:
+    def run(self, step: str | None = None) -> RunStatus:
         """Run all of STEPS in order, or just the named one. Repeating a step stores nothing twice."""
         if step is not None and step not in STEPS:
             raise ValueError(f"There is no step {step!r}; choose from {', '.join(STEPS)}.")
+        counts = {}
         for name in STEPS if step is None else [step]:
-            self._run_with_retries(name)
+            counts |= {f"{name}.{what}": count for what, count in self._run_with_retries(name).items()}
+            files.touch(self.warehouse.spark, self._done_marker(name))
+            _log.info("Step %s of the run at %s is done", name, self.run_at)
+        return RunStatus(counts=counts)
 
-    def _run_with_retries(self, step: str) -> None:
+    def _run_with_retries(self, step: str) -> Counts:
         action = {"ingest": self._ingest, "score": self._score, "narrate": self._narrate, "write": self._write}[step]
-        for attempt in range(1, self.attempts + 1):
+        for attempt in itertools.count(1):
             try:
                 return action()
             except StepFailedError:
                 raise
             except Exception as error:
-                if attempt == self.attempts:
+                if attempt >= self.attempts:
                     raise StepFailedError(f"Step {step!r} failed {attempt} times.") from error
                 _log.warning("Step %s failed on attempt %d and will be tried again: %s", step, attempt, error)
                 time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
 
-    def _ingest(self) -> None:
-        status = ingest_spot_prices(self.warehouse, self.payloads, self.catalog, self.codes, self.fetched_since)
-        records = status.outputs["records"].rows.drop("run_date")
-        load_prices(self.warehouse, records if self.history is None else self.history.unionByName(records))
+    def _ingest(self) -> Counts:
+        fetched = ingest_spot_prices(self.warehouse, self.payloads, self.catalog, self.codes, self.fetched_since)
+        records = fetched.outputs["records"].rows.drop("run_date")
+        loaded = load_prices(self.warehouse, records if self.history is None else self.history.unionByName(records))
+        return {**fetched.counts, **loaded.counts}
 
-    def _score(self) -> None:
-        if self.codes is None:
-            wanted = tracked_commodities(self.catalog).select("commodity_code")
-        else:
-            wanted = self.warehouse.spark.createDataFrame(
-                [(code,) for code in set(self.codes)], "commodity_code string"
-            )
+    def _score(self) -> Counts:
         figures = {"utilization_pct": self.utilization_pct, "inventory_days": self.inventory_days}
-        requests = wanted.withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
+        requests = self._wanted().withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
         screened = screen_requests(requests, self.catalog)
-        self.warehouse.save(f"{self._folder}/refused", screened.where("reason IS NOT NULL"))
-        prices = only_codes(self.warehouse.table(PRICES).read(), self.codes)
-        self._result_table("score").replace(market_signals(screened.where("reason IS NULL"), prices, self.run_at))
+        prices = only_codes(self.warehouse.table(layouts.PRICES).read(), self.codes)
+        signals = market_signals(screened.where("reason IS NULL"), prices, self.run_at)
+        return self.warehouse.write_together(
+            refused=lambda: self.warehouse.save(f"{self._folder}/refused", screened.where("reason IS NOT NULL")).count,
+            written=lambda: self._result_table("score").replace(signals),
+        )
 
-    def _narrate(self) -> None:
+    def _narrate(self) -> Counts:
         narrated = self._result_table("narrate")
         waiting = narrated.unseen(self._result_of("score")).withColumn("prompt", market_prompt(*_PRICE_FIGURES))
-        store_analyses(narrated, waiting, self.client_factory, self.call_settings)
+        return {"written": store_analyses(narrated, waiting, self.client_factory, self.call_settings)}
 
-    def _write(self) -> None:
+    def _write(self) -> Counts:
         drafts = self._result_of("narrate").withColumns(
             {
                 "draft_id": F.xxhash64("commodity_code", "generated_at"),
@@ -115,17 +120,24 @@ class DailyRun:
                 "data_sources": F.array().cast("array<string>"),
             }
         )
-        write_signals(self.warehouse, drafts, self.catalog)
+        return write_signals(self.warehouse, drafts, self.catalog).counts
+
+    def _wanted(self) -> DataFrame:
+        if self.codes is None:
+            return tracked_commodities(self.catalog).select("commodity_code")
+        return self.warehouse.spark.createDataFrame([(code,) for code in set(self.codes)], "commodity_code string")
 
     @property
     def _folder(self) -> str:
         return f"runs/{in_utc(self.run_at):%Y%m%d_%H%M%S}"
 
+    def _done_marker(self, step: str) -> str:
+        return self.warehouse.path(f"{self._folder}/{step}.done")
+
     def _result_table(self, step: str) -> StoredTable:
         return self.warehouse.table(TableLayout(f"{self._folder}/{step}", _STEP_RESULTS[step], ["commodity_code"]))
 
     def _result_of(self, step: str) -> DataFrame:
-        table = self._result_table(step)
-        if not table.exists():
-            raise StepFailedError(f"Step {step!r} has not been run for {self.run_at} yet.")
-        return table.read()
+        if not files.exists(self.warehouse.spark, self._done_marker(step)):
+            raise StepFailedError(f"Step {step!r} has not been run to its end for {self.run_at} yet.")
+        return self._result_table(step).read()

@@ -13,25 +13,11 @@ from sparkspread.functions.dates import utc_date, utc_midnight
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import feeds, price_reports
 from sparkspread.operators.catalog import tracked_commodities
-from sparkspread.operators.prices import PRICE_KEY, price_defect, winning_records
-from sparkspread.sinks import raw_zone
+from sparkspread.operators.prices import price_defect, winning_records
+from sparkspread.sinks import layouts, raw_zone
 from sparkspread.sinks.scratch import cached
-from sparkspread.sinks.tables import TableLayout, by_month
 from sparkspread.sinks.warehouse import Saved, Warehouse
 from sparkspread.sources import payloads as decode
-from sparkspread.sources import schemas
-
-PRICES = TableLayout("tables/prices", schemas.PRICE_RECORDS, PRICE_KEY, by_month("price_date"))
-PRICE_POINTS = TableLayout("tables/price_points", schemas.PRICE_POINTS)
-
-# Price records have no id, so a refused one is known by all of its values.
-_REFUSED_PRICE = {**schemas.PRICE_RECORDS, "broken_line": "string", "reason": "string"}
-REFUSED_PRICES = TableLayout("quarantine/prices", _REFUSED_PRICE, tuple(_REFUSED_PRICE))
-PAYLOAD_ERRORS = TableLayout(
-    "quarantine/payload_errors",
-    {"payload_id": "bigint", "position": "int", **dict.fromkeys(("feed", "series_id", "reason", "detail"), "string")},
-    ("payload_id", "position"),
-)
 
 
 def ingest_spot_prices(
@@ -56,14 +42,16 @@ def ingest_spot_prices(
     with cached(feeds.spot_elements(payloads, missing_value)) as elements:
         errors, records = decode.element_errors(elements), feeds.spot_price_records(elements, catalog, codes)
         records_per_day = dict(records.groupBy(utc_date("ingested_at")).count().collect())
-        writes = [] if errors.isEmpty() else [partial(warehouse.table(PAYLOAD_ERRORS).insert_new, errors)]
+        writes = {}
+        if not errors.isEmpty():
+            writes["refused"] = partial(warehouse.table(layouts.PAYLOAD_ERRORS).insert_new, errors)
         if records_per_day:
-            writes.append(partial(raw_zone.land_spot_prices, warehouse, records))
-        warehouse.write_together(*writes)
+            writes["landed"] = partial(raw_zone.land_spot_prices, warehouse, records)
+        refused = warehouse.write_together(**writes).get("refused", 0)
     count = sum(records_per_day.values())
-    landed = raw_zone.read_spot_prices(warehouse).where(F.col("run_date").isin(list(records_per_day)))
     path = warehouse.path(raw_zone.SPOT_PRICES) if count else ""
-    return RunStatus({"records": Saved(path, count, landed)}, {"records_fetched": count})
+    landed = Saved(path, count, raw_zone.read_spot_prices(warehouse, records_per_day))
+    return RunStatus({"records": landed}, {"records_fetched": count, "payload_errors": refused})
 
 
 def review_failed_fetches(warehouse: Warehouse, payloads: DataFrame, now: datetime) -> RunStatus:
@@ -73,13 +61,13 @@ def review_failed_fetches(warehouse: Warehouse, payloads: DataFrame, now: dateti
     return RunStatus({"failures": failures, "replay_list": warehouse.save("exports/replay_list", still_open, "json")})
 
 
-def load_price_lines(warehouse: Warehouse, path: str) -> None:
+def load_price_lines(warehouse: Warehouse, path: str) -> RunStatus:
     """Upsert the price records of a JSON Lines folder into the price table."""
     with cached(raw_zone.read_price_lines(warehouse.spark, path)) as records:
-        load_prices(warehouse, records)
+        return load_prices(warehouse, records)
 
 
-def load_prices(warehouse: Warehouse, records: DataFrame, fallback_source: str | None = None) -> None:
+def load_prices(warehouse: Warehouse, records: DataFrame, fallback_source: str | None = None) -> RunStatus:
     """Upsert records into the price table, which keeps the newest per code and date.
 
     Unusable records go to quarantine and never displace a price. Those of a `fallback_source`
@@ -90,30 +78,35 @@ def load_prices(warehouse: Warehouse, records: DataFrame, fallback_source: str |
     is_malformed = F.expr("broken_line IS NOT NULL OR commodity_code IS NULL OR source IS NULL OR ingested_at IS NULL")
     screened = records.withColumn("reason", F.when(is_malformed, "malformed").otherwise(price_defect()))
     pick_winners = partial(winning_records, fallback_source=fallback_source)
-    warehouse.write_together(
-        lambda: warehouse.table(REFUSED_PRICES).insert_new(screened.where("reason IS NOT NULL")),
-        lambda: warehouse.table(PRICES).upsert(screened.where("reason IS NULL"), pick_winners),
+    counts = warehouse.write_together(
+        refused=lambda: warehouse.table(layouts.REFUSED_PRICES).insert_new(screened.where("reason IS NOT NULL")),
+        written=lambda: warehouse.table(layouts.PRICES).upsert(screened.where("reason IS NULL"), pick_winners),
     )
+    return RunStatus(counts=counts)
 
 
-def load_supplementary_prices(warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, landed: DataFrame) -> None:
-    """Fill gaps in the price table from the third provider's payloads and its `landed` records."""
+def load_supplementary_prices(
+    warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, landed: DataFrame
+) -> RunStatus:
+    """Load the third provider's payloads along with the `landed` records of any provider.
+
+    The third provider's prices only fill the days that no other priced.
+    """
     own_payloads = decode.distinct_payloads(payloads, decode.SUPPLEMENTARY_FEED)
     with cached(decode.supplementary_elements(own_payloads)) as elements:
-        fetched = feeds.supplementary_price_records(elements, catalog)
-        records = fetched.unionByName(landed.where(F.col("source") == SUPPLEMENTARY_SOURCE))
-        warehouse.write_together(
-            lambda: warehouse.table(PAYLOAD_ERRORS).insert_new(decode.element_errors(elements)),
-            lambda: load_prices(warehouse, records, fallback_source=SUPPLEMENTARY_SOURCE),
-        )
+        errors = warehouse.table(layouts.PAYLOAD_ERRORS).insert_new(decode.element_errors(elements))
+        records = feeds.supplementary_price_records(elements, catalog).unionByName(landed)
+        loaded = load_prices(warehouse, records, fallback_source=SUPPLEMENTARY_SOURCE)
+    return RunStatus(counts={**loaded.counts, "payload_errors": errors})
 
 
-def append_points(warehouse: Warehouse, points: DataFrame) -> None:
+def append_points(warehouse: Warehouse, points: DataFrame) -> RunStatus:
     """Add points to the stored ones, with 0 for a missing volume.
 
     This table is a log that keeps repeats on purpose, so unlike the others it grows on a rerun.
     """
-    warehouse.table(PRICE_POINTS).append(points.withColumn("volume", or_else("volume", 0.0)))
+    written = warehouse.table(layouts.PRICE_POINTS).append(points.withColumn("volume", or_else("volume", 0.0)))
+    return RunStatus(counts={"written": written})
 
 
 def report_price_statistics(

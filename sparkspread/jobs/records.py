@@ -11,18 +11,12 @@ from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import conformance
 from sparkspread.operators.catalog import merge_entries, refresh_prices
 from sparkspread.operators.prices import boundary_prices
+from sparkspread.sinks import layouts
 from sparkspread.sinks.scratch import cached
-from sparkspread.sinks.tables import TableLayout
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources import records as loose
-from sparkspread.sources import schemas
 from sparkspread.sources.built_in import built_in_catalog
 
-CATALOG = TableLayout("tables/catalog", schemas.CATALOG, ["code"])
-REFUSED_RECORDS = TableLayout(
-    "quarantine/records", {**schemas.INBOUND_RECORDS, "reason": "string", "bad_label": "string"}, ["record_id"]
-)
-
 _CONFORMERS: Mapping[str, tuple[loose.RecordModel, Callable[[DataFrame], DataFrame]]] = {
     "balance": (loose.BALANCE, conformance.conformed_balances),
     "pipe": (loose.PIPE, conformance.conformed_pipes),
@@ -39,42 +33,50 @@ def conform_records(warehouse: Warehouse, records: DataFrame, kind: str) -> RunS
     """
     model, derive = _CONFORMERS[kind]
     with cached(loose.screen_kind(records, model)) as screened:
-        warehouse.table(REFUSED_RECORDS).insert_new(loose.refused_records(screened))
-        conformed = warehouse.save(f"conformed/{kind}", derive(loose.accepted_records(screened, model)))
+        refused, conformed = warehouse.write_together(
+            refused=lambda: _quarantine(warehouse, screened),
+            conformed=lambda: warehouse.save(f"conformed/{kind}", derive(loose.accepted_records(screened, model))),
+        ).values()
     export = warehouse.save(f"exports/{kind}", conformed.rows.drop(*model.lists), "json")
-    return RunStatus({"conformed": conformed, "export": export})
+    return RunStatus({"conformed": conformed, "export": export}, {"refused": refused})
 
 
-def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:
+def quarantine_records(warehouse: Warehouse, records: DataFrame) -> RunStatus:
     """Store the records of any kind that fit no model, with their bodies and reasons."""
-    warehouse.table(REFUSED_RECORDS).insert_new(loose.refused_records(loose.screen_records(records)))
+    return RunStatus(counts={"refused": _quarantine(warehouse, loose.screen_records(records))})
 
 
-def seed_catalog(warehouse: Warehouse, run_at: datetime) -> None:
+def seed_catalog(warehouse: Warehouse, run_at: datetime) -> RunStatus:
     """Add whichever of the six built-in commodities the stored catalog lacks."""
-    import_catalog(warehouse, built_in_catalog(warehouse.spark, run_at))
+    return import_catalog(warehouse, built_in_catalog(warehouse.spark, run_at))
 
 
-def import_catalog(warehouse: Warehouse, catalog: DataFrame) -> None:
+def import_catalog(warehouse: Warehouse, catalog: DataFrame) -> RunStatus:
     """Add the entries of another catalog whose codes the stored one lacks."""
-    warehouse.table(CATALOG).insert_new(catalog)
+    return RunStatus(counts={"written": warehouse.table(layouts.CATALOG).insert_new(catalog)})
 
 
 def merge_commodity_records(warehouse: Warehouse, records: DataFrame) -> RunStatus:
     """Upsert loose commodity records into the catalog, and write all of it as the output 'export'."""
-    catalog = warehouse.table(CATALOG)
+    catalog = warehouse.table(layouts.CATALOG)
     reason = F.coalesce("reason", F.when(or_else("document.code", "") == "", "missing_code"))
     with cached(loose.screen_kind(records, loose.COMMODITY).withColumn("reason", reason)) as screened:
-        warehouse.table(REFUSED_RECORDS).insert_new(loose.refused_records(screened))
-        catalog.merge(conformance.catalog_updates(loose.accepted_records(screened, loose.COMMODITY)), merge_entries)
-    return RunStatus({"export": warehouse.save("exports/catalog", catalog.read(), "json")})
+        updates = conformance.catalog_updates(loose.accepted_records(screened, loose.COMMODITY))
+        counts = warehouse.write_together(
+            refused=lambda: _quarantine(warehouse, screened), written=lambda: catalog.merge(updates, merge_entries)
+        )
+    return RunStatus({"export": warehouse.save("exports/catalog", catalog.read(), "json")}, counts)
 
 
 def refresh_catalog_prices(warehouse: Warehouse, records: DataFrame, as_of: date, run_at: datetime) -> RunStatus:
     """Set each catalog entry to its newest price. The output 'report' also has the price before."""
-    catalog = warehouse.table(CATALOG)
+    catalog = warehouse.table(layouts.CATALOG)
     catalog.recover()
     refreshed = refresh_prices(catalog.read(), boundary_prices(records, as_of), run_at)
     report = warehouse.save("reports/catalog_refresh", refreshed)
     catalog.merge(report.rows, lambda _stored, entries: entries)
     return RunStatus({"report": report})
+
+
+def _quarantine(warehouse: Warehouse, screened: DataFrame) -> int:
+    return warehouse.table(layouts.REFUSED_RECORDS).insert_new(loose.refused_records(screened))

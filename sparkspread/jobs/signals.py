@@ -2,44 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-from sparkspread.domain import SCORES
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.prices import daily_prices
 from sparkspread.operators.signals import historical_signals
 from sparkspread.operators.validation import screen_signals, storable_signals
-from sparkspread.sinks.scratch import cached
-from sparkspread.sinks.tables import TableLayout, by_utc_month
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
-from sparkspread.sources.schemas import SIGNAL_DRAFTS, subset
 
-SIGNALS = TableLayout(
-    "tables/signals",
-    {
-        "signal_id": "string",
-        **subset(SIGNAL_DRAFTS, "commodity_code", "generated_at", *SCORES),
-        **subset(SIGNAL_DRAFTS, "signal_rating", "ai_analysis", "confidence_score"),
-        "data_sources": "string",
-    },
-    ["signal_id"],
-    by_utc_month("generated_at"),
-)
-REFUSED_DRAFTS = TableLayout(
-    "quarantine/drafts", {**SIGNAL_DRAFTS, "field": "string", "reason": "string"}, ["draft_id"]
-)
 
-
-def write_signals(warehouse: Warehouse, drafts: DataFrame, catalog: DataFrame) -> None:
+def write_signals(warehouse: Warehouse, drafts: DataFrame, catalog: DataFrame) -> RunStatus:
     """Append the drafts that pass every check to the signals table, and quarantine the others.
 
     Of a batch's drafts for one code in one second, the last wins. A stored signal never changes.
     """
-    with cached(screen_signals(drafts, catalog)) as screened:
-        passed = greatest_per_key(storable_signals(screened), ["signal_id"], ["draft_id"])
-        warehouse.write_together(
-            lambda: warehouse.table(REFUSED_DRAFTS).insert_new(screened.where("reason IS NOT NULL")),
-            lambda: warehouse.table(SIGNALS).insert_new(passed),
-        )
+    screened = screen_signals(drafts, catalog)
+    passed = greatest_per_key(storable_signals(screened), ["signal_id"], ["draft_id"])
+    counts = warehouse.write_together(
+        refused=lambda: warehouse.table(layouts.REFUSED_DRAFTS).insert_new(screened.where("reason IS NOT NULL")),
+        written=lambda: warehouse.table(layouts.SIGNALS).insert_new(passed),
+    )
+    return RunStatus(counts=counts)
 
 
 def backfill_signals(warehouse: Warehouse, records: DataFrame, reports: DataFrame) -> RunStatus:

@@ -5,13 +5,17 @@ from dataclasses import dataclass, field
 
 from sparkspread.sinks.warehouse import Saved
 
+# Numbers of rows by name. 'refused' counts those newly quarantined. 'written' counts those added
+# or, after an upsert, all rows of the rewritten partitions.
+Counts = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class RunStatus:
     """The results that a run wrote, its other counts, and the parts of it that failed."""
 
     outputs: Mapping[str, Saved] = field(default_factory=dict)
-    counts: Mapping[str, int] = field(default_factory=dict)
+    counts: Counts = field(default_factory=dict)
     errors: Mapping[str, str] = field(default_factory=dict)
 
     @property

@@ -1,9 +1,14 @@
 """The three views that SQL users query by name."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkspread.operators.balances import fundamentals
+from sparkspread.operators.infrastructure import disruption_monitor
+from sparkspread.operators.price_reports import dashboard
+
 DASHBOARD_VIEW = "energy_price_dashboard_v"
 FUNDAMENTALS_VIEW = "supply_demand_fundamentals_v"
 DISRUPTION_VIEW = "infrastructure_disruption_v"
@@ -42,6 +47,14 @@ def exposed_as(rows: DataFrame, view: str) -> DataFrame:
     return rows
 
 
+def register_views(table: Callable[[str], DataFrame], as_of: date) -> None:
+    """Register all three views over the input tables, which `table` gives by name."""
+    catalog = table("energy_commodities")
+    exposed_as(dashboard(table("price_series"), catalog, as_of), DASHBOARD_VIEW)
+    exposed_as(fundamentals(table("supply_demand_balance"), catalog), FUNDAMENTALS_VIEW)
+    exposed_as(disruption_monitor(table("pipe_snapshots"), table("refinery_snapshots")), DISRUPTION_VIEW)
+
+
 def market_overview(spark: SparkSession, as_of: date) -> DataFrame:
     """Prices, tight stocks and outages by energy type, from the three registered views."""
     return spark.sql(_MARKET_OVERVIEW, args={"as_of": as_of})

@@ -11,6 +11,7 @@ from sparkspread.jobs import assets as jobs
 from sparkspread.operators import infrastructure, networks, views
 from sparkspread.operators.assets import registry_overview
 from sparkspread.plans.defaults import BACKFILL_END, WEEKLY_RUN_AT
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def infrastructure_job(spark: SparkSession, data_dir: str, run_at: datetime = WE
     warehouse = Warehouse.fresh(spark)
     for commodity in (CRUDE_OIL, ALL):
         jobs.report_infrastructure(warehouse, _pipes(spark, data_dir), _refineries(spark, data_dir), run_at, commodity)
-    return warehouse.table(jobs.SUMMARY_HISTORY).read()
+    return warehouse.table(layouts.SUMMARY_HISTORY).read()
 
 
 def asset_registry_merge(spark: SparkSession, data_dir: str, backfill_end: datetime = BACKFILL_END) -> DataFrame:
@@ -29,7 +30,7 @@ def asset_registry_merge(spark: SparkSession, data_dir: str, backfill_end: datet
     is_backfill = F.col("received_at") < instant(backfill_end)
     for belongs in (is_backfill, ~is_backfill):
         jobs.merge_snapshots(warehouse, pipes.where(belongs), refineries.where(belongs))
-    return registry_overview(warehouse.table(jobs.PIPES).read(), warehouse.table(jobs.REFINERIES).read())
+    return registry_overview(warehouse.table(layouts.PIPES).read(), warehouse.table(layouts.REFINERIES).read())
 
 
 def pipe_status_report(spark: SparkSession, data_dir: str, run_at: datetime = WEEKLY_RUN_AT) -> DataFrame:

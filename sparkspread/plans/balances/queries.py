@@ -9,6 +9,7 @@ from sparkspread.functions.dates import instant
 from sparkspread.jobs import balances as jobs
 from sparkspread.operators import balances, views
 from sparkspread.plans.defaults import BACKFILL_END, WEEKLY_RUN_AT
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table
 
@@ -19,7 +20,7 @@ def balance_table_load(spark: SparkSession, data_dir: str, backfill_end: datetim
     is_backfill = F.col("reported_at") < instant(backfill_end)
     for belongs in (is_backfill, ~is_backfill):
         jobs.load_balances(warehouse, reports.where(belongs))
-    return warehouse.table(jobs.BALANCES).read()
+    return warehouse.table(layouts.BALANCES).read()
 
 
 def supply_demand_job(spark: SparkSession, data_dir: str, run_at: datetime = WEEKLY_RUN_AT) -> DataFrame:

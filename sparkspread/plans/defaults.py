@@ -1,6 +1,6 @@
 """The reporting calendar that the named queries use unless told otherwise."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 # Reports look back from this day.
 REPORT_DATE = date(2025, 10, 31)
@@ -13,8 +13,10 @@ DAILY_RUN_AT = datetime(2025, 11, 10, 7, tzinfo=UTC)
 # Tables are loaded in two runs: a backfill of what arrived before this moment, then the rest.
 BACKFILL_END = datetime(2025, 10, 1, tzinfo=UTC)
 
-# The last day from which each model may learn, and the first day of the return profiles.
+# The last day from which each model may learn.
 DIRECTION_LEARNS_UNTIL = date(2025, 4, 30)
 DEMAND_LEARNS_UNTIL = date(2025, 8, 8)
 OUTAGES_LEARN_UNTIL = date(2025, 9, 8)
-PROFILE_START = date(2025, 8, 1)
+
+# Return profiles cover a quarter up to the report date.
+PROFILE_SPAN = timedelta(weeks=13)

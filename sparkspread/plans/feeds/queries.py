@@ -52,9 +52,9 @@ def ingest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.fetch_summary(_payloads(spark, data_dir), _catalog(spark, data_dir))
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, now: datetime = REPLAY_REVIEW_AT) -> DataFrame:
+def quarantine_replay(spark: SparkSession, data_dir: str, run_at: datetime = REPLAY_REVIEW_AT) -> DataFrame:
     """Find which failed fetches a later one made good, and save those still to be replayed."""
-    return review_failed_fetches(Warehouse.fresh(spark), _payloads(spark, data_dir), now).outputs["failures"].rows
+    return review_failed_fetches(Warehouse.fresh(spark), _payloads(spark, data_dir), run_at).outputs["failures"].rows
 
 
 def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,15 +41,15 @@ def outage_risk_model(
     return disruption_risks(read_table(spark, data_dir, "pipe_snapshots"), learn_until)
 
 
-def commodity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def commodity_clusters(spark: SparkSession, data_dir: str, as_of: date = defaults.REPORT_DATE) -> DataFrame:
     """Group the commodities whose prices move alike, whatever the catalog calls them."""
-    return cluster_profiles(_profiles(spark, data_dir))
+    return cluster_profiles(_profiles(spark, data_dir, as_of))
 
 
-def approx_correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_correlated_peers(spark: SparkSession, data_dir: str, as_of: date = defaults.REPORT_DATE) -> DataFrame:
     """Find for each commodity the three of its energy type that move most like it, as hedges."""
-    return correlated_peers(_profiles(spark, data_dir), read_table(spark, data_dir, "energy_commodities"))
+    return correlated_peers(_profiles(spark, data_dir, as_of), read_table(spark, data_dir, "energy_commodities"))
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return return_profiles(read_table(spark, data_dir, "price_series"), defaults.PROFILE_START, defaults.REPORT_DATE)
+def _profiles(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    return return_profiles(read_table(spark, data_dir, "price_series"), as_of - defaults.PROFILE_SPAN, as_of)

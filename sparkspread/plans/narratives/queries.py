@@ -7,6 +7,7 @@ from sparkspread.narration import prompts
 from sparkspread.narration.call_log import monthly_usage
 from sparkspread.narration.clients import ClientFactory, headline_client, template_client
 from sparkspread.operators.prices import daily_prices
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.responses import decode_responses
 from sparkspread.sources.tables import read_table
@@ -35,7 +36,7 @@ def narrative_enrich(spark: SparkSession, data_dir: str, client_factory: ClientF
     """Send each submitted draft to a text client and store it, even when the call fails."""
     warehouse = Warehouse.fresh(spark)
     jobs.narrate_drafts(warehouse, read_table(spark, data_dir, "signal_drafts"), client_factory)
-    return warehouse.table(jobs.NARRATED_DRAFTS).read().select("draft_id", "commodity_code", "ai_analysis", "status")
+    return warehouse.table(layouts.NARRATED_DRAFTS).read().select("draft_id", "commodity_code", "ai_analysis", "status")
 
 
 def model_market_outlook(
@@ -45,14 +46,14 @@ def model_market_outlook(
     warehouse = Warehouse.fresh(spark)
     drafts, records = read_table(spark, data_dir, "signal_drafts"), read_table(spark, data_dir, "price_series")
     jobs.write_outlooks(warehouse, drafts, records, client_factory)
-    return warehouse.table(jobs.OUTLOOKS).read().withColumnRenamed("ai_analysis", "outlook")
+    return warehouse.table(layouts.OUTLOOKS).read().withColumnRenamed("ai_analysis", "outlook")
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the logged answers into rows of text, token counts and stop reason; set aside the failures."""
     warehouse = Warehouse.fresh(spark)
     jobs.load_responses(warehouse, read_table(spark, data_dir, "model_responses"))
-    return warehouse.table(jobs.ANSWERS).read()
+    return warehouse.table(layouts.ANSWERS).read()
 
 
 def model_usage_cost(spark: SparkSession, data_dir: str) -> DataFrame:

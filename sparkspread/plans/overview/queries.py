@@ -1,14 +1,14 @@
 """Queries across all tables."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkspread.operators.audit import column_completeness
-from sparkspread.operators.views import market_overview
+from sparkspread.operators.views import market_overview, register_views
 from sparkspread.plans.defaults import REPORT_DATE
-from sparkspread.plans.overview.sql_access import register_views
-from sparkspread.sources.tables import read_verified_table
+from sparkspread.sources.tables import read_table, read_verified_table
 
 AUDITED_TABLES = (
     "energy_commodities",
@@ -27,5 +27,5 @@ def warehouse_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_overview_views(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Register the three SQL views and answer from them with one overview line per energy type."""
-    register_views(spark, data_dir, as_of)
+    register_views(partial(read_table, spark, data_dir), as_of)
     return market_overview(spark, as_of)

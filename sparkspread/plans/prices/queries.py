@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkspread.domain import CRUDE_OIL, SUPPLEMENTARY_SOURCE
+from sparkspread.domain import CRUDE_OIL
 from sparkspread.functions.dates import instant
 from sparkspread.jobs import prices as jobs
 from sparkspread.operators import indicators, price_history, price_quality, price_reports, series_points, views
@@ -14,6 +14,7 @@ from sparkspread.operators.feeds import spot_points
 from sparkspread.operators.point_in_time import known_prices
 from sparkspread.operators.prices import PRICE_KEY, boundary_prices, daily_prices
 from sparkspread.plans.defaults import BACKFILL_END, REPORT_DATE
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.parallelism import spread
 from sparkspread.sources.tables import read_table
@@ -26,16 +27,14 @@ def price_table_load(spark: SparkSession, data_dir: str, backfill_end: datetime
     for run, belongs in (("backfill", is_backfill), ("increment", ~is_backfill)):
         landed = warehouse.save(f"raw/prices/{run}", spread(records.where(belongs)), "json")
         jobs.load_price_lines(warehouse, landed.path)
-    return warehouse.table(jobs.PRICES).read()
+    return warehouse.table(layouts.PRICES).read()
 
 
 def supplementary_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the main providers' prices, then fill the days that they missed from the third provider."""
-    warehouse, records = Warehouse.fresh(spark), _records(spark, data_dir)
-    jobs.load_prices(warehouse, records.where(F.col("source") != SUPPLEMENTARY_SOURCE))
-    payloads = read_table(spark, data_dir, "provider_payloads")
-    jobs.load_supplementary_prices(warehouse, payloads, _catalog(spark, data_dir), records)
-    return warehouse.table(jobs.PRICES).read()
+    """Load the price table, with the third provider filling the days that the others missed."""
+    warehouse, payloads = Warehouse.fresh(spark), read_table(spark, data_dir, "provider_payloads")
+    jobs.load_supplementary_prices(warehouse, payloads, _catalog(spark, data_dir), _records(spark, data_dir))
+    return warehouse.table(layouts.PRICES).read()
 
 
 def append_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def append_price_points(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.fresh(spark)
     jobs.append_points(warehouse, read_table(spark, data_dir, "price_points"))
     jobs.append_points(warehouse, spot_points(read_table(spark, data_dir, "provider_payloads")))
-    return warehouse.table(jobs.PRICE_POINTS).read()
+    return warehouse.table(layouts.PRICE_POINTS).read()
 
 
 def price_stats_job(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkspread.jobs import records as jobs
 from sparkspread.plans.defaults import REPORT_DATE, WEEKLY_RUN_AT
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table
 
@@ -34,14 +35,14 @@ def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the loose records that fit no model, and list each with its first reason."""
     warehouse = Warehouse.fresh(spark)
     jobs.quarantine_records(warehouse, read_table(spark, data_dir, "inbound_records"))
-    return warehouse.table(jobs.REFUSED_RECORDS).read().select("record_id", "kind", "reason", "bad_label")
+    return warehouse.table(layouts.REFUSED_RECORDS).read().select("record_id", "kind", "reason", "bad_label")
 
 
 def commodity_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert loose commodity records into the catalog and give all of it."""
     warehouse = _warehouse_with_catalog(spark, data_dir)
     jobs.merge_commodity_records(warehouse, read_table(spark, data_dir, "inbound_records"))
-    return warehouse.table(jobs.CATALOG).read().drop("fred_series_id")
+    return warehouse.table(layouts.CATALOG).read().drop("fred_series_id")
 
 
 def catalog_price_refresh(

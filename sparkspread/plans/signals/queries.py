@@ -10,6 +10,7 @@ from sparkspread.narration.clients import ClientFactory, headline_client
 from sparkspread.operators import ratings, signals, validation
 from sparkspread.operators.prices import daily_prices
 from sparkspread.plans.defaults import DAILY_RUN_AT
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table
 
@@ -21,7 +22,7 @@ def signal_run_end_to_end(
     warehouse = Warehouse.fresh(spark)
     payloads, history = read_table(spark, data_dir, "provider_payloads"), read_table(spark, data_dir, "price_series")
     DailyRun(warehouse, payloads, _catalog(spark, data_dir), run_at, client_factory, history).run()
-    return warehouse.table(jobs.SIGNALS).read()
+    return warehouse.table(layouts.SIGNALS).read()
 
 
 def generate_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def signals_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the narrated drafts and append those that pass to the signals table."""
     warehouse = Warehouse.fresh(spark)
     jobs.write_signals(warehouse, _drafts(spark, data_dir), _catalog(spark, data_dir))
-    return warehouse.table(jobs.SIGNALS).read()
+    return warehouse.table(layouts.SIGNALS).read()
 
 
 def signal_write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkspread.jobs.prices import PRICES
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table, stream_table
 from sparkspread.streaming import assets, feeds, prices, signals
@@ -12,35 +12,35 @@ def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the price table current from spot-price responses, replacing revised prices."""
     warehouse, payloads = Warehouse.fresh(spark), stream_table(spark, data_dir, "provider_payloads")
     prices.ingest_prices(warehouse, payloads, _catalog(spark, data_dir)).awaitTermination()
-    return warehouse.table(PRICES).read()
+    return warehouse.table(layouts.PRICES).read()
 
 
 def stream_price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each commodity's newest price, return, moving average and volatility current."""
     warehouse = Warehouse.fresh(spark)
     prices.track_indicators(warehouse, stream_table(spark, data_dir, "price_series")).awaitTermination()
-    return warehouse.table(prices.INDICATORS).read().drop("recent_prices")
+    return warehouse.table(layouts.INDICATORS).read().drop("recent_prices")
 
 
 def stream_signal_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests as they arrive and append the signals."""
     warehouse, requests = Warehouse.fresh(spark), stream_table(spark, data_dir, "market_inputs")
     signals.refresh_signals(warehouse, requests, _catalog(spark, data_dir)).awaitTermination()
-    return warehouse.table(signals.REQUEST_SIGNALS).read()
+    return warehouse.table(layouts.REQUEST_SIGNALS).read()
 
 
 def stream_narrative_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match scoring requests with the text-model answers that came within ten minutes."""
     warehouse, requests = Warehouse.fresh(spark), stream_table(spark, data_dir, "market_inputs")
     signals.match_narratives(warehouse, requests, stream_table(spark, data_dir, "model_responses")).awaitTermination()
-    return warehouse.table(signals.MATCHES).read()
+    return warehouse.table(layouts.MATCHES).read()
 
 
 def stream_infra_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a weekly disruption summary as pipe and refinery snapshots land."""
     warehouse = Warehouse.fresh(spark)
     assets.summarize_weeks(warehouse, *_snapshots(spark, data_dir)).awaitTermination()
-    return warehouse.table(assets.WEEKLY_SUMMARY).read()
+    return warehouse.table(layouts.WEEKLY_SUMMARY).read()
 
 
 def stream_disruption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each provider feed's failure rate hour by hour."""
     warehouse = Warehouse.fresh(spark)
     feeds.watch_feeds(warehouse, stream_table(spark, data_dir, "provider_payloads")).awaitTermination()
-    return warehouse.table(feeds.FEED_HEALTH).read()
+    return warehouse.table(layouts.FEED_HEALTH).read()
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, payloads = Warehouse.fresh(spark), stream_table(spark, data_dir, "provider_payloads")
     requests = stream_table(spark, data_dir, "market_inputs")
     feeds.sort_inputs(warehouse, payloads, requests, _catalog(spark, data_dir)).awaitTermination()
-    return warehouse.table(feeds.DEAD_LETTERS).read().select("origin", "input_id", "arrived_at", "reason")
+    return warehouse.table(layouts.DEAD_LETTERS).read().select("origin", "input_id", "arrived_at", "reason")
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

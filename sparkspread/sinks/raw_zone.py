@@ -1,5 +1,8 @@
 """The raw zone: price records as JSON Lines, in one year/month/day folder per day of fetching."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +26,15 @@ def land_spot_prices(warehouse: Warehouse, records: DataFrame) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(warehouse.path(SPOT_PRICES))
 
 
-def read_spot_prices(warehouse: Warehouse) -> DataFrame:
-    """The landed records with their `run_date`. A filter on it skips the other days' folders."""
-    path = warehouse.path(SPOT_PRICES)
-    schema = ddl({**PRICE_RECORDS, **dict.fromkeys(_DAY_FOLDERS, "int")})
-    paths = [path] if files.exists(warehouse.spark, path) else []
-    landed = formats.reader(warehouse.spark, schema, "json").load(paths)
+def read_spot_prices(warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
+    """The records landed on the given days, or on all, with their `run_date`."""
+    root = warehouse.path(SPOT_PRICES)
+    if days is None:
+        folders = [root] if files.exists(warehouse.spark, root) else []
+    else:
+        folders = [f"{root}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in days]
+    reader = formats.reader(warehouse.spark, ddl({**PRICE_RECORDS, **dict.fromkeys(_DAY_FOLDERS, "int")}), "json")
+    landed = reader.load(folders, basePath=root) if folders else reader.load([])
     return landed.select(*PRICE_RECORDS, F.make_date(*_DAY_FOLDERS).alias("run_date"))
 
 

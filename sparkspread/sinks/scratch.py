@@ -6,10 +6,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from sparkspread.sinks import files
+from sparkspread.sinks.counting import write_counted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -53,11 +53,8 @@ class Snapshot:
     def __init__(self, frame: DataFrame, counting: Column | None = None) -> None:
         spark = frame.sparkSession
         self._folder = ScratchFolder(spark, "snapshot")
-        tally = Observation()
-        metric = F.count("*") if counting is None else F.count_if(counting)
-        frame.observe(tally, metric.alias("rows")).write.parquet(self._folder.path)
+        self.count: int = write_counted(frame, lambda rows: rows.write.parquet(self._folder.path), counting)
         self.rows: DataFrame = spark.read.schema(frame.schema).parquet(self._folder.path)
-        self.count: int = tally.get["rows"]
 
     def discard(self) -> None:
         """Free the space once nothing will read `rows` again."""

@@ -6,15 +6,21 @@ fall in, and any Parquet reader can use the result.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.functions.dates import month_start, utc_date
 from sparkspread.sinks import files
+from sparkspread.sinks.counting import write_counted
 from sparkspread.sinks.scratch import ScratchFolder
 from sparkspread.sources.schemas import Schema, ddl
 
+_MONTH = "partition_month"
+_SMALL_FILE_BYTES = 8 << 20
+
+# Markers in a staged copy: it is complete, and a later run has finished publishing it.
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -30,12 +36,12 @@ class Partitioning:
 
 def by_month(date_column: str) -> Partitioning:
     """One folder per calendar month of a date."""
-    return Partitioning("partition_month", "date", lambda: month_start(date_column))
+    return Partitioning(_MONTH, "date", lambda: month_start(date_column))
 
 
 def by_utc_month(timestamp_column: str) -> Partitioning:
     """One folder per UTC month of a timestamp."""
-    return Partitioning("partition_month", "date", lambda: month_start(utc_date(timestamp_column)))
+    return Partitioning(_MONTH, "date", lambda: month_start(utc_date(timestamp_column)))
 
 
 def by_hash(key_column: str, buckets: int) -> Partitioning:
@@ -54,7 +60,7 @@ class TableLayout:
 
 
 class StoredTable:
-    """A table of some layout under a warehouse's root folder."""
+    """A table of some layout under a warehouse's root folder. Each write gives its number of rows."""
 
     def __init__(self, spark: SparkSession, root: str, layout: TableLayout) -> None:
         self._spark = spark
@@ -71,13 +77,17 @@ class StoredTable:
         """Every stored row; none before the first write."""
         return self._scan(self.path).select(*self.layout.columns)
 
+    def read_months(self, first: date, last: date) -> DataFrame:
+        """The rows of a table kept by month, from the month of `first` to that of `last`."""
+        return self._read_where(F.col(_MONTH).between(first.replace(day=1), last))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
         if self._partitioning is None or not self.exists():
             return self.read()
         # One value per month or bucket, so the list does not grow with the number of rows.
         touched = [value for (value,) in rows.select(self._partitioning.value()).distinct().collect()]
-        return self._scan(self.path).where(F.col(self._partitioning.name).isin(touched)).select(*self.layout.columns)
+        return self._read_where(F.col(self._partitioning.name).isin(touched))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
@@ -90,49 +100,67 @@ class StoredTable:
         repeated = self.read_near(rows).alias("stored").join(incoming, same_key, "left_semi")
         return incoming.join(repeated, same_key, "left_anti")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame) -> int:
         """Add rows as new files, without looking at what is stored."""
-        self._writer(self._arranged(rows)).mode("append").save(self.path)
+        return write_counted(self._arranged(rows), lambda counted: self._writer(counted).mode("append").save(self.path))
 
-    def insert_new(self, rows: DataFrame) -> None:
+    def insert_new(self, rows: DataFrame) -> int:
         """Add one row for each key that is not stored yet, so that repeating a write adds nothing."""
         self.recover()
-        self.append(self.unseen(rows.select(*self.layout.columns).dropDuplicates(list(self.layout.keys))))
+        return self.append(self.unseen(rows.select(*self.layout.columns).dropDuplicates(list(self.layout.keys))))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame) -> int:
         """Overwrite the partitions that `rows` fall in; for results that can be derived again."""
-        self._overwrite(self._arranged(rows))
+        self.recover()
+        return write_counted(self._arranged(rows), self._overwrite)
 
-    def upsert(self, rows: DataFrame, pick_winners: Callable[[DataFrame], DataFrame]) -> None:
+    def upsert(self, rows: DataFrame, pick_winners: Callable[[DataFrame], DataFrame]) -> int:
         """Merge rows in, with `pick_winners` reducing stored and new rows to one per key."""
-        self.merge(rows.select(*self.layout.columns), lambda stored, new: pick_winners(stored.unionByName(new)))
+        return self.merge(rows.select(*self.layout.columns), lambda stored, new: pick_winners(stored.unionByName(new)))
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Replace the partitions that `rows` fall in by `combine(their stored rows, rows)`."""
+        self.recover()
+        merged = combine(self.read_near(rows), rows)
+        return self._swap_in(self._arranged(merged)) if self.exists() else self.append(merged)
+
+    def compact(self, tolerated_files: int = 16) -> int:
+        """Rewrite the partitions in which appends have left more than so many small files."""
+        self.recover()
+        folder = F.col(self._partitioning.name) if self._partitioning else F.lit("")
+        small_files = self._scan(self.path).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        per_folder = small_files.groupBy(folder).agg(F.count_distinct("_metadata.file_path")).collect()
+        littered = [value for value, count in per_folder if count > tolerated_files]
+        if not littered:
+            return 0
+        rows = self._read_where(folder.isin(littered))
+        return self._swap_in(self._arranged(rows) if self._partitioning else rows.hint("rebalance"))
+
+    def recover(self) -> None:
+        """Finish a merge that an earlier run staged but may not have published."""
+        for staged in files.children(self._spark, self._staging):
+            ready, published = (files.exists(self._spark, f"{staged}/{marker}") for marker in (_READY, _PUBLISHED))
+            if ready and not published:
+                self._overwrite(self._scan(staged))
+                files.touch(self._spark, f"{staged}/{_PUBLISHED}")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that `rows` fall in by `combine(their stored rows, rows)`.
+    def _swap_in(self, arranged: DataFrame) -> int:
+        """Overwrite partitions with rows that were read from them.
 
         Overwriting is not atomic, so the result is staged in full first. If the run stops while
         partitions are being swapped, the next one finishes the swap from the staged copy.
         """
-        self.recover()
-        merged = combine(self.read_near(rows), rows)
-        if not self.exists():
-            self.append(merged)
-            return
         staged = ScratchFolder(self._spark, "merge", self._staging)
-        self._writer(self._arranged(merged)).save(staged.path)
+        count = write_counted(arranged, lambda counted: self._writer(counted).save(staged.path))
         files.touch(self._spark, f"{staged.path}/{_READY}")
         self._overwrite(self._scan(staged.path))
         # The marker goes first: a half-deleted copy must never look ready.
         staged.discard(_READY)
         staged.discard()
+        return count
 
-    def recover(self) -> None:
-        """Finish a merge that an earlier run staged but may not have published."""
-        for staged in files.children(self._spark, self._staging):
-            ready, published = (files.exists(self._spark, f"{staged}/{marker}") for marker in (_READY, _PUBLISHED))
-            if ready and not published:
-                self._overwrite(self._scan(staged))
-                files.touch(self._spark, f"{staged}/{_PUBLISHED}")
+    def _read_where(self, in_partitions: Column) -> DataFrame:
+        return self._scan(self.path).where(in_partitions).select(*self.layout.columns)
 
     def _scan(self, path: str) -> DataFrame:
         schema = dict(self.layout.columns)

@@ -3,15 +3,18 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkspread.sinks import formats
+from sparkspread.sinks.counting import write_counted
 from sparkspread.sinks.scratch import ScratchFolder
 from sparkspread.sinks.tables import StoredTable, TableLayout
 
+Result = TypeVar("Result")
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -46,18 +49,17 @@ class Warehouse:
         """Write a result to its own subfolder, in place of that result's previous edition."""
         if any(part in ("", ".", "..") for part in name.split("/")):
             raise ValueError(f"{name!r} does not name a subfolder of the warehouse.")
-        path, tally = self.path(name), Observation()
-        formats.writer(rows.observe(tally, F.count("*").alias("rows")), file_format).mode("overwrite").save(path)
-        return Saved(path, tally.get["rows"], formats.reader(self.spark, rows.schema, file_format).load(path))
+        path = self.path(name)
+        count = write_counted(rows, lambda counted: formats.writer(counted, file_format).mode("overwrite").save(path))
+        return Saved(path, count, formats.reader(self.spark, rows.schema, file_format).load(path))
 
-    def write_together(self, *writes: Callable[[], object]) -> None:
+    def write_together(self, **writes: Callable[[], Result]) -> dict[str, Result]:
         """Overlap writes to different places, so that the last tasks of one do not idle the cluster.
 
-        All run to their end; then the first failure, if any, is raised.
+        All run to their end. Then the first failure is raised, or their results are given by name.
         """
         # The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
         inheriting = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            outcomes = [pool.submit(inheriting(write)) for write in writes]
-        for outcome in outcomes:
-            outcome.result()
+            outcomes = {name: pool.submit(inheriting(write)) for name, write in writes.items()}
+        return {name: outcome.result() for name, outcome in outcomes.items()}

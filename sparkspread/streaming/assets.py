@@ -7,44 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkspread.domain import CRUDE_OIL
-from sparkspread.jobs.assets import ASSET_WEEK, SUMMARY_TOTALS
+from sparkspread.jobs.status import Counts
 from sparkspread.operators.assets import ASSET_KEY, WEEK_KEY, asset_reports, status_changes, weekly_state
 from sparkspread.operators.infrastructure import SUMMARY_INPUTS, weekly_summary
+from sparkspread.sinks import layouts
 from sparkspread.sinks.scratch import Snapshot
-from sparkspread.sinks.tables import TableLayout, by_month
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.streaming.runner import start_stream
 
-_BY_SNAPSHOT = by_month("snapshot_date")
-_STATUS = {**ASSET_WEEK, "report_id": "bigint", "status": "string", "is_disrupted": "boolean"}
-_ALERT = dict.fromkeys(("alert", "status", "previous_status"), "string")
-
-_SUMMARY_STATE = TableLayout(
-    "state/weekly_assets", {**_STATUS, "commodity": "string", "capacity_offline_bpd": "double"}, WEEK_KEY, _BY_SNAPSHOT
-)
-_ALERT_STATE = TableLayout("state/weekly_statuses", _STATUS, WEEK_KEY, _BY_SNAPSHOT)
-WEEKLY_SUMMARY = TableLayout(
-    "tables/weekly_infrastructure_summary",
-    {"snapshot_date": "date", "commodity": "string", **SUMMARY_TOTALS},
-    ["snapshot_date"],
-    _BY_SNAPSHOT,
-)
-ALERTS = TableLayout(
-    "tables/disruption_alerts", {**ASSET_WEEK, **_ALERT, "is_withdrawn": "boolean"}, WEEK_KEY, _BY_SNAPSHOT
-)
+_ALERT = ("alert", "status", "previous_status")
 
 
 def summarize_weeks(
     warehouse: Warehouse, pipes: DataFrame, refineries: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep one crude oil disruption summary per week. A late report corrects its own week's row."""
-    state = warehouse.table(_SUMMARY_STATE)
+    state = warehouse.table(layouts.SUMMARY_STATE)
 
-    def apply_batch(reports: DataFrame) -> None:
+    def apply_batch(reports: DataFrame) -> Counts:
         state.upsert(reports, partial(weekly_state, columns=SUMMARY_INPUTS))
-        warehouse.table(WEEKLY_SUMMARY).replace(weekly_summary(state.read_near(reports), CRUDE_OIL))
+        weeks = weekly_summary(state.read_near(reports), CRUDE_OIL)
+        return {"written": warehouse.table(layouts.WEEKLY_SUMMARY).replace(weeks)}
 
-    reports = asset_reports(pipes, refineries).select(*_SUMMARY_STATE.columns)
+    reports = asset_reports(pipes, refineries).select(*layouts.SUMMARY_STATE.columns)
     return start_stream(warehouse, "infrastructure_summary", reports, apply_batch, every, cache_batches=False)
 
 
@@ -56,9 +41,9 @@ def raise_alerts(
     An alert that a correction proves wrong stays in the table, marked `is_withdrawn`, for the sake
     of those who acted on it. Only the months in which an alert changes are rewritten.
     """
-    state, alerts = warehouse.table(_ALERT_STATE), warehouse.table(ALERTS)
+    state, alerts = warehouse.table(layouts.ALERT_STATE), warehouse.table(layouts.ALERTS)
 
-    def apply_batch(reports: DataFrame) -> None:
+    def apply_batch(reports: DataFrame) -> Counts:
         state.upsert(reports, partial(weekly_state, columns=("status", "is_disrupted")))
         alerts.recover()
         reported = reports.select(*ASSET_KEY).distinct()
@@ -67,14 +52,15 @@ def raise_alerts(
         changes = Snapshot(_alert_changes(standing, due))
         alerts.merge(changes.rows, lambda stored, new: stored.join(new, list(WEEK_KEY), "left_anti").unionByName(new))
         changes.discard()
+        return {"changed": changes.count}
 
-    reports = asset_reports(pipes, refineries).select(*_ALERT_STATE.columns)
+    reports = asset_reports(pipes, refineries).select(*layouts.ALERT_STATE.columns)
     return start_stream(warehouse, "disruption_alerts", reports, apply_batch, every, cache_batches=False)
 
 
 def standing_alerts(warehouse: Warehouse) -> DataFrame:
     """The stored alerts that have not been withdrawn."""
-    return warehouse.table(ALERTS).read().where("NOT is_withdrawn").drop("is_withdrawn")
+    return warehouse.table(layouts.ALERTS).read().where("NOT is_withdrawn").drop("is_withdrawn")
 
 
 def _alert_changes(standing: DataFrame, due: DataFrame) -> DataFrame:

@@ -4,58 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkspread.jobs.status import Counts
 from sparkspread.operators.feeds import hourly_health
 from sparkspread.operators.validation import screen_requests
-from sparkspread.sinks.tables import TableLayout, by_utc_month
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.payloads import with_failure
-from sparkspread.sources.schemas import MARKET_INPUTS, PAYLOADS, ddl, subset
+from sparkspread.sources.schemas import MARKET_INPUTS, PAYLOADS
 from sparkspread.streaming.runner import start_stream
 
-_OUTCOMES = TableLayout(
-    "state/payload_outcomes",
-    {**subset(PAYLOADS, "payload_id", "feed", "fetched_at"), "failed": "boolean"},
-    ["payload_id"],
-    by_utc_month("fetched_at"),
-)
-FEED_HEALTH = TableLayout(
-    "tables/feed_health",
-    {
-        "feed": "string",
-        "hour_start": "timestamp",
-        "payloads": "bigint",
-        "failed_payloads": "bigint",
-        "failure_share": "double",
-        "last_good_at": "timestamp",
-    },
-    ("feed", "hour_start"),
-    by_utc_month("hour_start"),
-)
-DEAD_LETTERS = TableLayout(
-    "quarantine/dead_letters",
-    {
-        "origin": "string",
-        "input_id": "bigint",
-        "arrived_at": "timestamp",
-        "reason": "string",
-        "payload": f"struct<{ddl(PAYLOADS)}>",
-        "request": f"struct<{ddl(MARKET_INPUTS)}>",
-    },
-    ("origin", "input_id"),
-)
-ACCEPTED_PAYLOADS = TableLayout("tables/accepted_payloads", PAYLOADS, ["payload_id"], by_utc_month("fetched_at"))
-ACCEPTED_REQUESTS = TableLayout("tables/accepted_requests", MARKET_INPUTS, ["request_id"], by_utc_month("requested_at"))
-
 
 def watch_feeds(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each feed's hourly failure rate. Hours are recounted from a ledger, so repeats add nothing."""
-    ledger = warehouse.table(_OUTCOMES)
+    ledger = warehouse.table(layouts.PAYLOAD_OUTCOMES)
 
-    def apply_batch(outcomes: DataFrame) -> None:
+    def apply_batch(outcomes: DataFrame) -> Counts:
         ledger.insert_new(outcomes)
-        warehouse.table(FEED_HEALTH).replace(hourly_health(ledger.read_near(outcomes)))
+        return {"written": warehouse.table(layouts.FEED_HEALTH).replace(hourly_health(ledger.read_near(outcomes)))}
 
-    outcomes = with_failure(payloads).withColumn("failed", F.isnotnull("failure")).select(*_OUTCOMES.columns)
+    outcomes = with_failure(payloads).withColumn("failed", F.isnotnull("failure")).select(*ledger.layout.columns)
     return start_stream(warehouse, "feed_health", outcomes, apply_batch, every)
 
 
@@ -66,17 +33,19 @@ def sort_inputs(
 
     The first verdict on a request stands, even if the catalog changes before a copy of it arrives.
     """
-    dead_letters, accepted_requests = warehouse.table(DEAD_LETTERS), warehouse.table(ACCEPTED_REQUESTS)
+    dead_letters = warehouse.table(layouts.DEAD_LETTERS)
+    accepted_payloads = warehouse.table(layouts.ACCEPTED_PAYLOADS)
+    accepted_requests = warehouse.table(layouts.ACCEPTED_REQUESTS)
     is_request = F.col("origin") == "scoring"
 
-    def apply_batch(inputs: DataFrame) -> None:
+    def apply_batch(inputs: DataFrame) -> Counts:
         failed, passed = inputs.where("reason IS NOT NULL"), inputs.where("reason IS NULL")
         refused = accepted_requests.unseen(failed.where(is_request).select("*", "request.*")).select(inputs.columns)
         accepted = dead_letters.unseen(passed.where(is_request)).select("request.*")
-        warehouse.write_together(
-            lambda: dead_letters.insert_new(failed.where(~is_request).unionByName(refused)),
-            lambda: warehouse.table(ACCEPTED_PAYLOADS).insert_new(passed.where(~is_request).select("payload.*")),
-            lambda: accepted_requests.insert_new(accepted),
+        return warehouse.write_together(
+            refused=lambda: dead_letters.insert_new(failed.where(~is_request).unionByName(refused)),
+            payloads=lambda: accepted_payloads.insert_new(passed.where(~is_request).select("payload.*")),
+            requests=lambda: accepted_requests.insert_new(accepted),
         )
 
     fetched = with_failure(payloads).selectExpr(

@@ -4,37 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkspread.jobs.prices import PAYLOAD_ERRORS, PRICES
+from sparkspread.jobs.status import Counts
 from sparkspread.operators.feeds import spot_price_records
 from sparkspread.operators.indicators import latest_indicators
 from sparkspread.operators.prices import PRICE_KEY, daily_prices, valid_prices, winning_records
-from sparkspread.sinks.tables import TableLayout, by_hash
+from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.payloads import SPOT_FEED, element_errors, series_elements
 from sparkspread.streaming.runner import start_stream
 
-INDICATORS = TableLayout(
-    "tables/price_indicators",
-    {
-        "commodity_code": "string",
-        "latest_date": "date",
-        **dict.fromkeys(("latest_price", "return_pct", "moving_avg", "volatility_pct"), "double"),
-        "recent_prices": "array<struct<price_date date, price_value double, ingested_at timestamp>>",
-    },
-    ["commodity_code"],
-    by_hash("commodity_code", buckets=16),
-)
-
 
 def ingest_prices(
     warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Upsert newly landed spot prices. A late payload adds dates but never replaces a newer price."""
 
-    def apply_batch(elements: DataFrame) -> None:
-        warehouse.write_together(
-            lambda: warehouse.table(PAYLOAD_ERRORS).insert_new(element_errors(elements)),
-            lambda: warehouse.table(PRICES).upsert(spot_price_records(elements, catalog), winning_records),
+    def apply_batch(elements: DataFrame) -> Counts:
+        records = spot_price_records(elements, catalog)
+        return warehouse.write_together(
+            refused=lambda: warehouse.table(layouts.PAYLOAD_ERRORS).insert_new(element_errors(elements)),
+            written=lambda: warehouse.table(layouts.PRICES).upsert(records, winning_records),
         )
 
     elements = series_elements(payloads.where(F.col("feed") == SPOT_FEED))
@@ -52,8 +41,8 @@ def track_indicators(warehouse: Warehouse, records: DataFrame, every: str | None
         remembered = stored.select("commodity_code", F.inline("recent_prices"))
         return latest_indicators(daily_prices(remembered.unionByName(arrived)))
 
-    def apply_batch(arrived: DataFrame) -> None:
-        warehouse.table(INDICATORS).merge(arrived, update)
+    def apply_batch(arrived: DataFrame) -> Counts:
+        return {"written": warehouse.table(layouts.INDICATORS).merge(arrived, update)}
 
     prices = valid_prices(records).select(*PRICE_KEY, "price_value", "ingested_at")
     return start_stream(warehouse, "price_indicators", prices, apply_batch, every, cache_batches=False)

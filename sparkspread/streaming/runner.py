@@ -1,20 +1,24 @@
 """Starting a stream whose batches are applied to warehouse tables."""
 
+import logging
 from collections.abc import Callable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkspread.jobs.status import Counts
 from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply_batch: Callable[[DataFrame], None],
+    apply_batch: Callable[[DataFrame], Counts],
     every: str | None,
     cache_batches: bool = True,
 ) -> StreamingQuery:
@@ -25,9 +29,10 @@ def start_stream(
     so it is cached unless it is as cheap to read again.
     """
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) if cache_batches else nullcontext():
-            apply_batch(batch)
+            counts = apply_batch(batch)
+        _log.info("Stream %s applied batch %d: %s", name, batch_id, counts)
 
     writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", warehouse.path(f"streams/{name}"))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

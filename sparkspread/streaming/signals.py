@@ -4,42 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkspread.domain import SCORES
 from sparkspread.functions.dates import shifted
+from sparkspread.jobs.status import Counts
 from sparkspread.narration.call_log import ANSWER_DEADLINE, timely_answers
 from sparkspread.operators.signals import request_signals
 from sparkspread.operators.validation import screen_requests, stored_analysis
+from sparkspread.sinks import layouts
 from sparkspread.sinks.scratch import cached
-from sparkspread.sinks.tables import TableLayout, by_utc_month
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.responses import decode_responses
-from sparkspread.sources.schemas import MARKET_INPUTS, MODEL_RESPONSES, SIGNAL_DRAFTS, subset
 from sparkspread.streaming.runner import start_stream
 
-REQUEST_SIGNALS = TableLayout(
-    "tables/request_signals",
-    {
-        "request_id": "bigint",
-        **dict.fromkeys(("signal_id", "commodity_code", "commodity_name"), "string"),
-        **subset(SIGNAL_DRAFTS, "generated_at", *SCORES, "signal_rating"),
-    },
-    ["request_id"],
-    by_utc_month("generated_at"),
-)
-REFUSED_REQUESTS = TableLayout("quarantine/requests", {**MARKET_INPUTS, "reason": "string"}, ["request_id"])
-
-_REQUEST = subset(MARKET_INPUTS, "request_id", "commodity_code", "requested_at")
-_ANSWER = {**subset(MODEL_RESPONSES, "response_id", "request_id", "responded_at", "attempt"), "ai_analysis": "string"}
-_MATCH = {"response_id": "bigint", **_REQUEST, **_ANSWER}
-
-# Requests and answers wait in one ledger; a request is the entry without a response id.
-_EXCHANGES = TableLayout(
-    "state/requests_and_answers",
-    {**_MATCH, "happened_at": "timestamp"},
-    ("request_id", "response_id"),
-    by_utc_month("happened_at"),
-)
-MATCHES = TableLayout("tables/narrative_matches", _MATCH, ["response_id"], by_utc_month("responded_at"))
+_REQUEST = ("request_id", "commodity_code", "requested_at")
+_ANSWER = ("response_id", "request_id", "responded_at", "attempt", "ai_analysis")
 
 
 def refresh_signals(
@@ -47,12 +24,12 @@ def refresh_signals(
 ) -> StreamingQuery:
     """Append one signal per acceptable request, and keep the refused requests with their reason."""
 
-    def apply_batch(screened: DataFrame) -> None:
+    def apply_batch(screened: DataFrame) -> Counts:
         signals = request_signals(screened.where("reason IS NULL"), "commodity_name")
         signals = signals.withColumnRenamed("requested_at", "generated_at")
-        warehouse.write_together(
-            lambda: warehouse.table(REFUSED_REQUESTS).insert_new(screened.where("reason IS NOT NULL")),
-            lambda: warehouse.table(REQUEST_SIGNALS).insert_new(signals),
+        return warehouse.write_together(
+            refused=lambda: warehouse.table(layouts.REFUSED_REQUESTS).insert_new(screened.where("reason IS NOT NULL")),
+            written=lambda: warehouse.table(layouts.REQUEST_SIGNALS).insert_new(signals),
         )
 
     return start_stream(warehouse, "signal_refresh", screen_requests(requests, catalog), apply_batch, every)
@@ -65,22 +42,22 @@ def match_narratives(
 
     Partners lie minutes apart, so only the ledger's months around a batch's own times are searched.
     """
-    ledger = warehouse.table(_EXCHANGES)
+    ledger = warehouse.table(layouts.EXCHANGES)
 
     def matches(asking: DataFrame, answering: DataFrame) -> DataFrame:
         asked = asking.where("response_id IS NULL").select(*_REQUEST)
         return timely_answers(asked, answering.where("response_id IS NOT NULL").select(*_ANSWER))
 
-    def apply_batch(arrived: DataFrame) -> None:
+    def apply_batch(arrived: DataFrame) -> Counts:
         with cached(arrived.distinct()) as entries:
             found = matches(entries, entries)
             if ledger.exists():
                 reach = F.array(shifted("happened_at", -ANSWER_DEADLINE), shifted("happened_at", ANSWER_DEADLINE))
                 earlier = ledger.read_near(entries.select(F.explode(reach).alias("happened_at")))
                 found = found.unionByName(matches(earlier, entries)).unionByName(matches(entries, earlier))
-            warehouse.write_together(
-                lambda: ledger.insert_new(entries),
-                lambda: warehouse.table(MATCHES).insert_new(found),
+            return warehouse.write_together(
+                arrived=lambda: ledger.insert_new(entries),
+                written=lambda: warehouse.table(layouts.MATCHES).insert_new(found),
             )
 
     answers = decode_responses(responses).where("reason IS NULL").withColumn("ai_analysis", stored_analysis("content"))

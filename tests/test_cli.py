@@ -63,6 +63,30 @@ def test_sql_sees_the_views(run):
     assert status["outputs"]["result"]["rows"] == 1
 
 
+def test_sql_sees_the_stored_tables(run):
+    loaded = run("load-balances")
+    assert run('sql "SELECT * FROM balances"')["outputs"]["result"]["rows"] == loaded["written"]
+    assert run('sql "SELECT * FROM quarantine_balances"')["outputs"]["result"]["rows"] == loaded["refused"]
+
+
+def test_a_named_query_takes_its_date(run):
+    assert run("query price_dashboard --as-of 2025-10-31")["outputs"]["result"]["rows"] > 0
+    assert run("query price_dashboard --as-of 2020-01-01")["outputs"]["result"]["rows"] == 0
+
+
+def test_a_report_reads_the_price_table_once_it_is_loaded(run, tmp_path):
+    record = {"commodity_code": "WTI", "price_date": "2020-01-01", "price_value": 61.0, "source": "EIA"}
+    (tmp_path / "old.json").write_text(json.dumps({**record, "ingested_at": "2020-01-02T01:00:00"}))
+    assert run("report-prices --as-of 2020-01-05")["commodities_processed"] == 0
+    run(f"load-prices --json-lines {tmp_path}/old.json")
+    assert run("report-prices --as-of 2020-01-05")["commodities_processed"] == 1
+
+
+def test_a_tidy_warehouse_needs_no_compaction(run):
+    run("write-signals")
+    assert run("compact") == {"status": "completed", "outputs": {}, "errors": {}}
+
+
 def test_the_list_describes_each_query(capsys):
     assert cli.main(["list"]) == 0
     assert "price_dashboard: Compare all commodities" in capsys.readouterr().out

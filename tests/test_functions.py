@@ -29,6 +29,7 @@ def evaluate(spark):
         (0.125, 0.13),
         (-0.125, -0.13),
         (0.124999, 0.12),
+        (123_456_788.125, 123_456_788.13),
         (1e20, 1e20),
         (math.inf, math.inf),
     ],

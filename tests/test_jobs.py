@@ -6,6 +6,7 @@ from pathlib import Path
 
 from sparkspread.jobs import assets, balances, narratives, prices, records, signals
 from sparkspread.operators import feeds
+from sparkspread.sinks import layouts
 from sparkspread.sinks import raw_zone
 from tests.rows import balance, commodity, draft, loose_record, pipe, price, refinery, spot_payload
 from tests.support import utc, values
@@ -27,12 +28,12 @@ def test_ingest_lands_requested_codes_by_day_and_sets_aside_the_rest(warehouse,
     )
     status = prices.ingest_spot_prices(warehouse, payloads, catalog, ["WTI", "NO_SUCH_CODE"])
     path = status.outputs["records"].path
-    assert (status.status, status.counts) == ("completed", {"records_fetched": 1})
+    assert (status.status, status.counts) == ("completed", {"records_fetched": 1, "payload_errors": 2})
     assert json_lines(path) == json_lines(f"{path}/year=2025/month=10/day=02")
     assert [(line["price_value"], line["ingested_at"]) for line in json_lines(path)] == [
         (70.5, "2025-10-02T23:59:59.000001Z")
     ]
-    errors = values(warehouse.table(prices.PAYLOAD_ERRORS).read(), "payload_id", "position", "reason")
+    errors = values(warehouse.table(layouts.PAYLOAD_ERRORS).read(), "payload_id", "position", "reason")
     assert errors == [(1, 1, "bad_value"), (2, -1, "not_json")]
 
 
@@ -49,6 +50,17 @@ def test_an_ingest_rerun_replaces_only_its_own_days(warehouse, table):
     assert values(raw_zone.read_spot_prices(warehouse), "price_value") == [(1.0,), (3.0,)]
 
 
+def test_an_ingest_can_start_from_a_utc_day(warehouse, table):
+    payloads = table(
+        "provider_payloads",
+        spot_payload(1, "WTI", "2025-10-02T23:59:59.999999", {"2025-10-01": 1}),
+        spot_payload(2, "WTI", "2025-10-03T00:00", {"2025-10-01": 2}),
+    )
+    catalog = table("energy_commodities", commodity("WTI"))
+    prices.ingest_spot_prices(warehouse, payloads, catalog, fetched_since=date(2025, 10, 3))
+    assert values(raw_zone.read_spot_prices(warehouse), "run_date", "price_value") == [(date(2025, 10, 3), 2.0)]
+
+
 def test_an_absent_price_can_be_filled_but_a_null_one_cannot(warehouse, table):
     body = json.dumps({"response": {"data": [{"period": "2025-10-01"}, {"period": "2025-09-30", "value": None}]}})
     payloads = table("provider_payloads", spot_payload(1, "WTI", "2025-10-02", {}, body=body))
@@ -73,10 +85,10 @@ def test_a_broken_json_line_costs_only_itself(warehouse, tmp_path):
     ]
     (tmp_path / "prices.json").write_text("\n".join(lines))
     prices.load_price_lines(warehouse, str(tmp_path / "prices.json"))
-    assert values(warehouse.table(prices.PRICES).read(), "price_value", "ingested_at") == [
+    assert values(warehouse.table(layouts.PRICES).read(), "price_value", "ingested_at") == [
         (0.0, utc("2025-10-02T01:00"))
     ]
-    refused = values(warehouse.table(prices.REFUSED_PRICES).read(), "broken_line", "reason")
+    refused = values(warehouse.table(layouts.REFUSED_PRICES).read(), "broken_line", "reason")
     assert refused == [(None, "malformed"), (lines[1], "malformed")]
 
 
@@ -87,16 +99,16 @@ def test_supplementary_payloads_fill_gaps_and_never_displace(warehouse, table):
     payloads = table("provider_payloads", spot_payload(1, "WTI", "2025-11-05", {}, **sent))
     catalog = table("energy_commodities", commodity("WTI"))
     prices.load_supplementary_prices(warehouse, payloads, catalog, table("price_series"))
-    assert values(warehouse.table(prices.PRICES).read(), "price_value", "source") == [
+    assert values(warehouse.table(layouts.PRICES).read(), "price_value", "source") == [
         (70.0, "EIA"),
         (71.0, "AlphaVantage"),
     ]
-    assert values(warehouse.table(prices.PAYLOAD_ERRORS).read(), "position", "reason") == [(2, "bad_value")]
+    assert values(warehouse.table(layouts.PAYLOAD_ERRORS).read(), "position", "reason") == [(2, "bad_value")]
 
 
 def test_appending_points_leaves_the_stored_files_alone(warehouse, table):
     point = table("price_points", {"series_id": "S", "price_value": 1.0})
-    stored = warehouse.table(prices.PRICE_POINTS)
+    stored = warehouse.table(layouts.PRICE_POINTS)
     prices.append_points(warehouse, point)
     before = set(stored.read().inputFiles())
     prices.append_points(warehouse, point)
@@ -154,15 +166,15 @@ def test_a_revised_balance_replaces_the_whole_row_in_any_order(warehouse, table)
     revised = table("supply_demand_balance", balance(2, "WTI", "2025-10-03", "2025-11-02", exports_mbd=2.0))
     for run in (first, revised, first):
         balances.load_balances(warehouse, run)
-    assert values(warehouse.table(balances.BALANCES).read(), "imports_mbd", "exports_mbd") == [(None, 2.0)]
-    assert values(warehouse.table(balances.REFUSED_BALANCES).read(), "report_id", "reason") == [(1, "missing_date")]
+    assert values(warehouse.table(layouts.BALANCES).read(), "imports_mbd", "exports_mbd") == [(None, 2.0)]
+    assert values(warehouse.table(layouts.REFUSED_BALANCES).read(), "report_id", "reason") == [(1, "missing_date")]
 
 
 def test_a_late_snapshot_only_moves_first_seen(warehouse, table):
     for snapshot in (pipe(1, "P", "2025-10-13", "Shutdwn"), pipe(2, "P", "2025-10-06", "Operational")) * 2:
         assets.merge_snapshots(warehouse, table("pipe_snapshots", snapshot), table("refinery_snapshots"))
-    assert values(warehouse.table(assets.PIPES).read(), "status", "first_seen") == [("Shutdwn", date(2025, 10, 6))]
-    assert values(warehouse.table(assets.UNKNOWN_STATUSES).read(), "report_id") == [(1,)]
+    assert values(warehouse.table(layouts.PIPES).read(), "status", "first_seen") == [("Shutdwn", date(2025, 10, 6))]
+    assert values(warehouse.table(layouts.UNKNOWN_STATUSES).read(), "report_id") == [(1,)]
 
 
 def test_a_failed_report_stops_nothing_else_and_a_rerun_adds_no_row(warehouse, table):
@@ -172,12 +184,12 @@ def test_a_failed_report_stops_nothing_else_and_a_rerun_adds_no_row(warehouse, t
     assert (status.status, list(status.errors), list(status.outputs)) == ("partial", ["pipes"], ["refineries"])
     status = assets.report_infrastructure(warehouse, pipes, plants, RUN_AT, include_refineries=False)
     assert (status.status, list(status.outputs)) == ("completed", ["pipes"])
-    assert values(warehouse.table(assets.SUMMARY_HISTORY).read()) == [("Crude Oil", RUN_AT, 1, 0, None, 1)]
+    assert values(warehouse.table(layouts.SUMMARY_HISTORY).read()) == [("Crude Oil", RUN_AT, 1, 0, None, 1)]
 
 
 def test_a_seeded_catalog_takes_records_once_and_exports_iso_times(warehouse, table):
     records.seed_catalog(warehouse, utc("2025-01-01"))
-    seeded = values(warehouse.table(records.CATALOG).read(), "commodity_id", "current_price")
+    seeded = values(warehouse.table(layouts.CATALOG).read(), "commodity_id", "current_price")
     assert seeded == [(f"NRG_{code}", 0.0) for code in ("BRENT", "HH", "HO", "RBOB", "URANIUM", "WTI")]
     sent = table(
         "inbound_records",
@@ -195,7 +207,7 @@ def test_a_seeded_catalog_takes_records_once_and_exports_iso_times(warehouse, ta
             exported["WTI"][name] for name in ("commodity_id", "fred_series_id", "current_price", "updated_at")
         ]
         assert kept_and_changed == ["NRG_WTI", "DCOILWTICO", 75.0, "2025-10-01T00:00:00.000000Z"]
-    assert values(warehouse.table(records.REFUSED_RECORDS).read(), "reason") == [("bad_label",), ("missing_code",)]
+    assert values(warehouse.table(layouts.REFUSED_RECORDS).read(), "reason") == [("bad_label",), ("missing_code",)]
 
 
 def test_a_price_refresh_leaves_the_other_catalog_columns_alone(warehouse, table):
@@ -203,7 +215,7 @@ def test_a_price_refresh_leaves_the_other_catalog_columns_alone(warehouse, table
     newest = table("price_series", price("WTI", "2025-10-01", -5.0))
     records.refresh_catalog_prices(warehouse, newest, date(2025, 10, 31), RUN_AT)
     expected = table("energy_commodities", commodity("WTI", unit="USD/t", current_price=-5.0, updated_at=RUN_AT))
-    assert values(warehouse.table(records.CATALOG).read()) == values(expected)
+    assert values(warehouse.table(layouts.CATALOG).read()) == values(expected)
 
 
 def test_an_export_is_flat_and_can_be_loaded_again(warehouse, table):
@@ -214,7 +226,7 @@ def test_an_export_is_flat_and_can_be_loaded_again(warehouse, table):
     export = records.conform_records(warehouse, table("inbound_records", *sent), "pipe").outputs["export"]
     (line,) = json_lines(export.path)
     assert (line["pipeline_id"], line["capacity_bpd"], "countries_crossed" in line) == ("PIPE_Far_North", 0.0, False)
-    assert values(warehouse.table(records.REFUSED_RECORDS).read(), "body", "reason") == [
+    assert values(warehouse.table(layouts.REFUSED_RECORDS).read(), "body", "reason") == [
         (sent[1]["body"], "bad_number")
     ]
     records.conform_records(warehouse, table("inbound_records", {**sent[0], "body": json.dumps(line)}), "pipe")
@@ -225,9 +237,9 @@ def test_writing_the_same_drafts_again_adds_no_rows(warehouse, table):
     drafts = table("signal_drafts", draft(1, "WTI", "analyzed"), draft(2, "WTI", "analyzed", confidence_score=2.0))
     for _ in range(2):
         signals.write_signals(warehouse, drafts, table("energy_commodities", commodity("WTI")))
-    stored = values(warehouse.table(signals.SIGNALS).read(), "signal_id", "composite_score", "confidence_score")
+    stored = values(warehouse.table(layouts.SIGNALS).read(), "signal_id", "composite_score", "confidence_score")
     assert stored == [("WTI_20251001_070000", 50.0, 0.5)]
-    assert values(warehouse.table(signals.REFUSED_DRAFTS).read(), "field", "reason") == [
+    assert values(warehouse.table(layouts.REFUSED_DRAFTS).read(), "field", "reason") == [
         ("confidence_score", "out_of_range")
     ]
 
@@ -248,8 +260,8 @@ def test_failed_calls_are_set_aside(warehouse, table):
         {"response_id": 3, "error": "busy"},
     ]
     narratives.load_responses(warehouse, table("model_responses", *calls))
-    assert values(warehouse.table(narratives.ANSWERS).read(), "content", "input_tokens") == [("Stocks fell.", 0)]
-    assert values(warehouse.table(narratives.FAILED_CALLS).read(), "response_id", "reason") == [
+    assert values(warehouse.table(layouts.ANSWERS).read(), "content", "input_tokens") == [("Stocks fell.", 0)]
+    assert values(warehouse.table(layouts.FAILED_CALLS).read(), "response_id", "reason") == [
         (2, "not_json"),
         (3, "call_failed"),
     ]

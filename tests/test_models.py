@@ -39,7 +39,7 @@ def unit_vector(vector: np.ndarray) -> np.ndarray:
 
 
 def exact_profiles(folder: str) -> dict[str, np.ndarray]:
-    weekdays = list(pd.bdate_range(defaults.PROFILE_START, defaults.REPORT_DATE).date)
+    weekdays = list(pd.bdate_range(date(2025, 8, 1), defaults.REPORT_DATE).date)
     changes = defaultdict(dict)
     for code, day, _, change in sql_rows(folder, sql_definition("daily_returns")):
         if day in weekdays:
@@ -149,7 +149,7 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
 
 def test_clusters_do_not_depend_on_partitioning(spark, sample_dir):
     prices = read_table(spark, sample_dir("sf0.01"), "price_series")
-    profiles = return_profiles(prices, defaults.PROFILE_START, defaults.REPORT_DATE)
+    profiles = return_profiles(prices, date(2025, 8, 1), defaults.REPORT_DATE)
     assert_same_rows(values(cluster_profiles(profiles.repartition(7))), values(cluster_profiles(profiles)))
 
 

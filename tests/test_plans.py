@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkspread.jobs.prices import PRICES, load_prices
+from sparkspread.jobs.prices import load_prices
 from sparkspread.operators.catalog import with_tracking
 from sparkspread.operators.point_in_time import with_price_features, with_price_move
 from sparkspread.operators.prices import daily_prices
 from sparkspread.operators.ratings import transition_matrix
 from sparkspread.plans.registry import named_queries
+from sparkspread.sinks import layouts
+from sparkspread.sources.parallelism import spread
 from sparkspread.sources.tables import read_table
 
 QUERIES = named_queries()
@@ -68,6 +70,11 @@ def test_each_body_is_decoded_once(spark, sample_dir, name):
     assert physical_plan(QUERIES[name](spark, sample_dir("sf0.001"))).count("parseJson") == 1
 
 
+@pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (10**6, True), (10**12, False)])
+def test_only_an_input_too_small_to_fill_the_cores_is_spread(spark, rows, is_shuffled):
+    assert ("Exchange" in physical_plan(spread(spark.range(rows, numPartitions=1)))) == is_shuffled
+
+
 @pytest.mark.parametrize("name", ["price_features", "seasonal_price_profile"])
 def test_branches_of_a_query_share_one_scan(spark, sample_dir, configure, name):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
@@ -113,4 +120,4 @@ def test_one_large_month_is_written_by_many_tasks(spark, warehouse, configure):
         "timestamp_seconds(id) AS ingested_at",
     )
     load_prices(warehouse, month.withColumn("price_date", F.lit(date(2025, 10, 1))))
-    assert len(warehouse.table(PRICES).read().inputFiles()) > 1
+    assert len(warehouse.table(layouts.PRICES).read().inputFiles()) > 1

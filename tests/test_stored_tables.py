@@ -2,12 +2,15 @@
 
 import math
 import shutil
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from sparkspread.jobs.prices import PRICES, REFUSED_PRICES, load_prices
+from sparkspread.jobs.prices import load_prices
+from sparkspread.sinks import layouts
 from sparkspread.sinks.formats import FORMATS
 from sparkspread.sinks.scratch import Snapshot, shared_folder
 from sparkspread.sinks.tables import StoredTable
@@ -21,14 +24,14 @@ def data_files(folder: str) -> set[Path]:
 
 
 def stored_prices(warehouse) -> list[tuple]:
-    return values(warehouse.table(PRICES).read(), "commodity_code", "price_value")
+    return values(warehouse.table(layouts.PRICES).read(), "commodity_code", "price_value")
 
 
 def test_an_upsert_rewrites_only_the_months_that_it_touches(warehouse, table):
     load_prices(warehouse, table("price_series", price("A", "2025-09-30", 1.0), price("B", "2025-10-01", 2.0)))
-    before = data_files(warehouse.table(PRICES).path)
+    before = data_files(warehouse.table(layouts.PRICES).path)
     load_prices(warehouse, table("price_series", price("B", "2025-10-01", 3.0, seen="2025-11-02")))
-    untouched = before & data_files(warehouse.table(PRICES).path)
+    untouched = before & data_files(warehouse.table(layouts.PRICES).path)
     assert [path.parent.name for path in untouched] == ["partition_month=2025-09-01"]
     assert stored_prices(warehouse) == [("A", 1.0), ("B", 3.0)]
     assert not data_files(warehouse.path("staging"))
@@ -40,7 +43,36 @@ def test_a_late_or_repeated_load_changes_nothing(warehouse, table):
     for run in (newer, older, newer, older, table("price_series")):
         load_prices(warehouse, run)
     assert stored_prices(warehouse) == [("A", 1.0)]
-    assert values(warehouse.table(REFUSED_PRICES).read(), "reason") == [("missing_date",), ("not_finite",)]
+    assert values(warehouse.table(layouts.REFUSED_PRICES).read(), "reason") == [("missing_date",), ("not_finite",)]
+
+
+def test_a_load_counts_what_it_wrote_and_newly_refused(warehouse, table):
+    run = table("price_series", price("A", "2025-10-01", 1.0), price("A", "2025-10-01", 2.0), price("A", None, 5.0))
+    assert load_prices(warehouse, run).counts == {"refused": 1, "written": 1}
+    assert load_prices(warehouse, run).counts == {"refused": 0, "written": 1}
+
+
+def test_reading_some_months_never_opens_the_others(warehouse, table):
+    days = ("2025-08-31", "2025-09-01", "2025-10-31", "2025-11-01")
+    load_prices(warehouse, table("price_series", *(price(day, day, 1.0) for day in days)))
+    prices = warehouse.table(layouts.PRICES)
+    for path in data_files(f"{prices.path}/partition_month=2025-08-01"):
+        # The file is corrupted on purpose for the test.
+        path.write_bytes(b"unreadable")
+    recent = prices.read_months(date(2025, 9, 20), date(2025, 10, 20))
+    assert values(recent, "commodity_code") == [("2025-09-01",), ("2025-10-31",)]
+
+
+@pytest.mark.parametrize("partitioning", [None, layouts.PRICES.partitioning])
+def test_compaction_merges_small_files_and_keeps_every_row(warehouse, table, partitioning):
+    log = warehouse.table(replace(layouts.PRICES, partitioning=partitioning))
+    assert log.compact() == 0
+    for value in (1.0, 1.0, 2.0):
+        log.append(table("price_series", price("A", "2025-10-01", value)))
+    assert log.compact(tolerated_files=3) == 0
+    assert log.compact(tolerated_files=2) == 3
+    assert len(data_files(log.path)) == 1
+    assert stored_prices(warehouse) == [("A", 1.0), ("A", 1.0), ("A", 2.0)]
 
 
 def test_a_run_that_dies_while_swapping_partitions_loses_nothing(warehouse, table, monkeypatch):
@@ -62,7 +94,7 @@ def test_a_run_that_dies_while_swapping_partitions_loses_nothing(warehouse, tabl
 
 def test_a_half_written_staging_copy_is_ignored(warehouse, table):
     load_prices(warehouse, table("price_series", price("A", "2025-10-01", 1.0)))
-    leftover = f"{warehouse.root}/staging/{PRICES.name}/merge-unfinished/partition_month=2025-10-01"
+    leftover = f"{warehouse.root}/staging/{layouts.PRICES.name}/merge-unfinished/partition_month=2025-10-01"
     table("price_series", price("Z", "2025-10-01", 0.0)).write.parquet(leftover)
     load_prices(warehouse, table("price_series", price("B", "2025-10-01", 2.0)))
     assert stored_prices(warehouse) == [("A", 1.0), ("B", 2.0)]

@@ -8,28 +8,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparkspread.commands import STREAMS, Commands
-from sparkspread.jobs.prices import PRICES
+from sparkspread.sinks import layouts
 from sparkspread.sinks.tables import StoredTable
-from sparkspread.streaming import assets, feeds, prices, signals
+from sparkspread.streaming.assets import standing_alerts
 from tests.rows import commodity, pipe, scoring_request
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, table_rows, utc, values
 
+
+def stored(layout, *hidden_columns):
+    return lambda warehouse: warehouse.table(layout).read().drop(*hidden_columns)
+
+
 # Each stream's stored result, and the query whose SQL states it.
 RESULTS = {
-    "price-ingest": ("stream_price_ingest", lambda warehouse: warehouse.table(PRICES).read()),
-    "price-indicators": (
-        "stream_price_indicators",
-        lambda warehouse: warehouse.table(prices.INDICATORS).read().drop("recent_prices"),
-    ),
-    "signal-refresh": ("stream_signal_refresh", lambda warehouse: warehouse.table(signals.REQUEST_SIGNALS).read()),
-    "narrative-match": ("stream_narrative_match", lambda warehouse: warehouse.table(signals.MATCHES).read()),
-    "infrastructure-summary": ("stream_infra_summary", lambda warehouse: warehouse.table(assets.WEEKLY_SUMMARY).read()),
-    "disruption-alerts": ("stream_disruption_alerts", assets.standing_alerts),
-    "feed-health": ("stream_feed_health", lambda warehouse: warehouse.table(feeds.FEED_HEALTH).read()),
-    "quarantine": (
-        "stream_quarantine",
-        lambda warehouse: warehouse.table(feeds.DEAD_LETTERS).read().drop("payload", "request"),
-    ),
+    "price-ingest": ("stream_price_ingest", stored(layouts.PRICES)),
+    "price-indicators": ("stream_price_indicators", stored(layouts.INDICATORS, "recent_prices")),
+    "signal-refresh": ("stream_signal_refresh", stored(layouts.REQUEST_SIGNALS)),
+    "narrative-match": ("stream_narrative_match", stored(layouts.MATCHES)),
+    "infrastructure-summary": ("stream_infra_summary", stored(layouts.WEEKLY_SUMMARY)),
+    "disruption-alerts": ("stream_disruption_alerts", standing_alerts),
+    "feed-health": ("stream_feed_health", stored(layouts.FEED_HEALTH)),
+    "quarantine": ("stream_quarantine", stored(layouts.DEAD_LETTERS, "payload", "request")),
 }
 
 
@@ -88,8 +87,8 @@ def test_a_correction_withdraws_an_alert_and_a_further_one_restores_it(commands)
     for report_id, status, is_withdrawn in ((1, "Shutdown", False), (2, "Operational", True), (3, "Shutdown", False)):
         land(commands, "pipe_snapshots", [pipe(report_id, "P", "2025-10-06", status)])
         commands.stream("disruption-alerts")
-        stored = commands.warehouse.table(assets.ALERTS).read()
-        assert values(stored, "alert", "is_withdrawn") == [("disrupted", is_withdrawn)]
+        alerts = commands.warehouse.table(layouts.ALERTS).read()
+        assert values(alerts, "alert", "is_withdrawn") == [("disrupted", is_withdrawn)]
 
 
 def test_an_answer_may_land_before_its_request_of_the_month_before(commands):
@@ -102,15 +101,15 @@ def test_an_answer_may_land_before_its_request_of_the_month_before(commands):
     commands.stream("narrative-match")
     land(commands, "market_inputs", [scoring_request(1, at="2025-10-31T23:50")])
     commands.stream("narrative-match")
-    assert values(commands.warehouse.table(signals.MATCHES).read(), "response_id", "ai_analysis") == [(7, "")]
+    assert values(commands.warehouse.table(layouts.MATCHES).read(), "response_id", "ai_analysis") == [(7, "")]
 
 
 def test_every_input_lands_whole_in_exactly_one_place(spark, warehouse, awkward_dir):
     Commands(awkward_dir, warehouse).stream("quarantine")
-    dead_letters = warehouse.table(feeds.DEAD_LETTERS).read()
+    dead_letters = warehouse.table(layouts.DEAD_LETTERS).read()
     for name, column, accepted in (
-        ("provider_payloads", "payload", feeds.ACCEPTED_PAYLOADS),
-        ("market_inputs", "request", feeds.ACCEPTED_REQUESTS),
+        ("provider_payloads", "payload", layouts.ACCEPTED_PAYLOADS),
+        ("market_inputs", "request", layouts.ACCEPTED_REQUESTS),
     ):
         failed = dead_letters.where(f"{column} IS NOT NULL").select(f"{column}.*")
         sent = spark.read.parquet(f"{awkward_dir}/{name}.parquet").distinct()
@@ -123,13 +122,13 @@ def test_a_dead_letter_stays_one_when_the_catalog_changes(commands):
         land(commands, "provider_payloads", [])
         land(commands, "market_inputs", [scoring_request(1, "NEW")])
         commands.stream("quarantine")
-    assert values(commands.warehouse.table(feeds.DEAD_LETTERS).read(), "reason") == [("bad_code",)]
-    assert commands.warehouse.table(feeds.ACCEPTED_REQUESTS).read().isEmpty()
+    assert values(commands.warehouse.table(layouts.DEAD_LETTERS).read(), "reason") == [("bad_code",)]
+    assert commands.warehouse.table(layouts.ACCEPTED_REQUESTS).read().isEmpty()
 
 
 def test_refused_requests_are_kept_with_a_reason(commands):
     land(commands, "energy_commodities", [commodity("WTI")])
     land(commands, "market_inputs", [scoring_request(1, utilization_pct=101.0), scoring_request(2, "wti")])
     commands.stream("signal-refresh")
-    refused = commands.warehouse.table(signals.REFUSED_REQUESTS).read()
+    refused = commands.warehouse.table(layouts.REFUSED_REQUESTS).read()
     assert values(refused, "request_id", "reason") == [(1, "bad_utilization"), (2, "bad_code")]
