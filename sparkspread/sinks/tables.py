@@ -27,26 +27,29 @@ _PUBLISHED = "_PUBLISHED"
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder column derived from each row. All versions of a key must give the same value."""
+    """A folder column derived from each row. All versions of a key must fall in the same folder."""
 
     name: str
-    data_type: str
-    value: Callable[[], Column]
+    derive: Callable[[], Column]
+
+    def value(self) -> Column:
+        """A row's folder, as text: unlike a date, that passes through Python whatever its year."""
+        return self.derive().cast("string")
 
 
 def by_month(date_column: str) -> Partitioning:
     """One folder per calendar month of a date."""
-    return Partitioning(_MONTH, "date", lambda: month_start(date_column))
+    return Partitioning(_MONTH, lambda: month_start(date_column))
 
 
 def by_utc_month(timestamp_column: str) -> Partitioning:
     """One folder per UTC month of a timestamp."""
-    return Partitioning(_MONTH, "date", lambda: month_start(utc_date(timestamp_column)))
+    return Partitioning(_MONTH, lambda: month_start(utc_date(timestamp_column)))
 
 
 def by_hash(key_column: str, buckets: int) -> Partitioning:
     """A fixed number of folders, for tables without a time axis."""
-    return Partitioning("partition_bucket", "bigint", lambda: F.pmod(F.xxhash64(key_column), F.lit(buckets)))
+    return Partitioning("partition_bucket", lambda: F.pmod(F.xxhash64(key_column), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
@@ -79,7 +82,7 @@ class StoredTable:
 
     def read_months(self, first: date, last: date) -> DataFrame:
         """The rows of a table kept by month, from the month of `first` to that of `last`."""
-        return self._read_where(F.col(_MONTH).between(first.replace(day=1), last))
+        return self._read_where(F.col(_MONTH).between(str(first.replace(day=1)), str(last)))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
@@ -165,7 +168,7 @@ class StoredTable:
     def _scan(self, path: str) -> DataFrame:
         schema = dict(self.layout.columns)
         if self._partitioning:
-            schema[self._partitioning.name] = self._partitioning.data_type
+            schema[self._partitioning.name] = "string"
         paths = [path] if files.exists(self._spark, path) else []
         return self._spark.read.schema(ddl(schema)).parquet(*paths)
 

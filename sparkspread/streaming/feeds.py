@@ -36,15 +36,19 @@ def sort_inputs(
     dead_letters = warehouse.table(layouts.DEAD_LETTERS)
     accepted_payloads = warehouse.table(layouts.ACCEPTED_PAYLOADS)
     accepted_requests = warehouse.table(layouts.ACCEPTED_REQUESTS)
-    is_request = F.col("origin") == "scoring"
+    is_request, failed = F.col("origin") == "scoring", F.isnotnull("reason")
 
     def apply_batch(inputs: DataFrame) -> Counts:
-        failed, passed = inputs.where("reason IS NOT NULL"), inputs.where("reason IS NULL")
-        refused = accepted_requests.unseen(failed.where(is_request).select("*", "request.*")).select(inputs.columns)
-        accepted = dead_letters.unseen(passed.where(is_request)).select("request.*")
+        fetches = inputs.where(~is_request)
+        bad_requests, good_requests = (
+            inputs.where(is_request & verdict).select("*", "request.*").dropDuplicates(["request_id"])
+            for verdict in (failed, ~failed)
+        )
+        refused = fetches.where(failed).unionByName(accepted_requests.unseen(bad_requests).select(inputs.columns))
+        accepted = dead_letters.unseen(good_requests)
         return warehouse.write_together(
-            refused=lambda: dead_letters.insert_new(failed.where(~is_request).unionByName(refused)),
-            payloads=lambda: accepted_payloads.insert_new(passed.where(~is_request).select("payload.*")),
+            refused=lambda: dead_letters.insert_new(refused),
+            payloads=lambda: accepted_payloads.insert_new(fetches.where(~failed).select("payload.*")),
             requests=lambda: accepted_requests.insert_new(accepted),
         )
 

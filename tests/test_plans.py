@@ -11,7 +11,7 @@ from sparkspread.jobs.prices import load_prices
 from sparkspread.operators.catalog import with_tracking
 from sparkspread.operators.point_in_time import with_price_features, with_price_move
 from sparkspread.operators.prices import daily_prices
-from sparkspread.operators.ratings import transition_matrix
+from sparkspread.operators.ratings import backtest, transition_matrix
 from sparkspread.plans.registry import named_queries
 from sparkspread.sinks import layouts
 from sparkspread.sources.parallelism import spread
@@ -110,6 +110,17 @@ def test_a_third_of_all_rows_on_one_code_and_day_is_split(spark, sample_dir, con
     assert "skew=true" in final_plan(lookups[lookup].distinct())
 
 
+def test_a_backtest_splits_a_third_of_all_requests_on_one_code_and_day(spark, sample_dir, configure):
+    configure(AS_IF_LARGE)
+    requests = spark.range(150_000, numPartitions=8).selectExpr(
+        "id AS request_id",
+        "if(id % 3 = 0, 'WTI', string(id % 1000)) AS commodity_code",
+        "timestamp_micros(1759320000000000 + abs(xxhash64(id)) % 1000000000) AS requested_at",
+    )
+    daily = daily_prices(read_table(spark, sample_dir("sf0.001"), "price_series"))
+    assert "skew=true" in final_plan(backtest(requests, daily))
+
+
 def test_one_large_month_is_written_by_many_tasks(spark, warehouse, configure):
     configure(AS_IF_LARGE)
     month = spark.range(50_000).selectExpr(

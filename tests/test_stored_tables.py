@@ -46,6 +46,13 @@ def test_a_late_or_repeated_load_changes_nothing(warehouse, table):
     assert values(warehouse.table(layouts.REFUSED_PRICES).read(), "reason") == [("missing_date",), ("not_finite",)]
 
 
+@pytest.mark.parametrize("day", ["0001-01-01", "1582-10-10", "9999-12-31"])
+def test_a_price_with_a_placeholder_date_can_be_revised(warehouse, table, day):
+    load_prices(warehouse, table("price_series", price("A", day, 1.0), price("B", day, 2.0)))
+    load_prices(warehouse, table("price_series", price("B", day, 3.0, seen="2025-11-02")))
+    assert stored_prices(warehouse) == [("A", 1.0), ("B", 3.0)]
+
+
 def test_a_load_counts_what_it_wrote_and_newly_refused(warehouse, table):
     run = table("price_series", price("A", "2025-10-01", 1.0), price("A", "2025-10-01", 2.0), price("A", None, 5.0))
     assert load_prices(warehouse, run).counts == {"refused": 1, "written": 1}
