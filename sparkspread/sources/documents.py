@@ -9,16 +9,24 @@ from sparkspread.sources.parallelism import spread
 
 NOT_JSON = "not_json"
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+
 
 def with_document(rows: DataFrame, fields: str) -> DataFrame:
     """Add `document`: the JSON object in `body` as a struct of the given DDL `fields`.
 
-    It is null unless the body is one complete JSON object without repeated keys. Fields that are
-    not declared are ignored, and a value of the wrong type costs only that value.
+    It is null unless the body is one complete JSON object. Fields that are not declared are
+    ignored, and a value of the wrong type costs only that value.
     """
-    # The JSON reader stops at the end of the first value; nesting the body makes it notice a tail.
-    nested = F.try_parse_json(F.concat(F.lit('[{"body":'), "body", F.lit("}]")))
-    return with_decoded(spread(rows), {"document": F.try_variant_get(nested, "$[0].body", f"struct<{fields}>")})
+    # A JSON reader stops at the end of the first value; nesting the body makes it notice a tail.
+    nested, shape = F.concat(F.lit('[{"body":'), "body", F.lit("}]")), f"struct<{fields}>"
+    envelope = F.concat(F.lit('{"nested":'), nested, F.lit("}"))
+    parsed = F.from_json(envelope, f"nested array<struct<body {shape}>>, flaw string", _STANDARD_JSON)
+    flawless = F.when(F.isnull("_parsed.flaw"), F.get("_parsed.nested", 0)["body"])
+    # That reader cannot tell broken text from a value of the wrong type. The slower variant one can.
+    salvaged = F.try_variant_get(F.try_parse_json(nested), "$[0].body", shape)
+    decoded = with_decoded(spread(rows).withColumn("_parsed", parsed), {"document": F.coalesce(flawless, salvaged)})
+    return decoded.drop("_parsed")
 
 
 def with_decoded(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

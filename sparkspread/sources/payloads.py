@@ -21,11 +21,11 @@ SUPPLEMENTARY_FEED = "alphavantage"
 # The position of a row that stands for a whole payload and not for one of its elements.
 WHOLE_PAYLOAD = -1
 
-# The fields read from each kind of body. As a variant, a null value differs from an absent one.
+# The fields read from each kind of body. In a map, a null value differs from an absent one.
 _STATUS_FIELDS = "response struct<error string>"
-_SERIES_FIELDS = "response struct<error string, data array<struct<period string, value variant>>>"
+_SERIES_FIELDS = "response struct<error string, data array<map<string, string>>>"
 _QUOTE_FIELDS = "observations array<struct<value string>>"
-_SUPPLEMENTARY_FIELDS = f"{_STATUS_FIELDS}, data array<struct<date string, value variant>>"
+_SUPPLEMENTARY_FIELDS = f"{_STATUS_FIELDS}, data array<map<string, string>>"
 
 
 def distinct_payloads(payloads: DataFrame, feed: str) -> DataFrame:
@@ -86,32 +86,26 @@ def with_quote(payloads: DataFrame) -> DataFrame:
 
 
 def _failure() -> Column:
-    return (
-        F.when(~or_else("body", "").rlike(r"\S"), "empty_body")
-        .when(F.isnull("document"), NOT_JSON)
-        .when(is_filled("document.response.error"), "provider_error")
-    )
+    unreadable = F.when(F.col("body").rlike(r"\S"), NOT_JSON).otherwise("empty_body")
+    return F.when(F.isnull("document"), unreadable).when(is_filled("document.response.error"), "provider_error")
 
 
 def _elements(decoded: DataFrame, array: str, period_field: str, missing_value: float | None = None) -> DataFrame:
     header = [name for name in decoded.columns if name not in ("body", "document")]
-    exploded = decoded.withColumn("failure", _failure()).select(
-        *header,
-        "failure",
-        F.nullif("document.response.error", F.lit("")).alias("detail"),
-        F.posexplode_outer(F.when(F.isnull("failure"), F.col(array))).alias("position", "element"),
-    )
-    period, sent_value = F.col(f"element.{period_field}"), F.col("element.value")
-    texts = exploded.withColumns({"period": period, "text": sent_value.try_cast("string")})
-    typed = with_decoded(texts, {"price_date": parse_date("period"), "value": parse_decimal("text")}).withColumns(
-        {
-            "position": or_else("position", WHOLE_PAYLOAD),
-            "value": F.when(sent_value.isNull(), missing_value).otherwise(finite("value")),
-        }
+    verdict = {"failure": _failure(), "detail": F.nullif("document.response.error", F.lit(""))}
+    exploded = decoded.withColumns(verdict).select(
+        *header, *verdict, F.posexplode_outer(F.when(F.isnull("failure"), F.col(array))).alias("position", "element")
     )
+    period, lacks_value = F.col("element")[period_field], ~F.map_contains_key("element", "value")
+    typed = with_decoded(exploded, {"price_date": parse_date(period), "value": parse_decimal("element.value")})
     defect = (
         F.when(F.col("position") == WHOLE_PAYLOAD, None)
         .when(F.isnull("price_date"), "bad_period")
-        .when(F.isnull("value"), F.when(sent_value.isNull(), "missing_value").otherwise("bad_value"))
+        .when(F.isnull("value"), F.when(lacks_value, "missing_value").otherwise("bad_value"))
+    )
+    return (
+        typed.withColumn("position", or_else("position", WHOLE_PAYLOAD))
+        .withColumn("value", F.when(lacks_value, missing_value).otherwise(finite("value")))
+        .withColumns({"period": period, "defect": defect})
+        .drop("element")
     )
-    return typed.withColumn("defect", defect).drop("element", "text")

@@ -67,7 +67,8 @@ def test_indicators_cost_one_shuffle_and_one_sort_after_the_daily_prices(spark,
 
 @pytest.mark.parametrize("name", ["spot_series_points", "payload_errors", "ingest_run_summary", "model_usage_cost"])
 def test_each_body_is_decoded_once(spark, sample_dir, name):
-    assert physical_plan(QUERIES[name](spark, sample_dir("sf0.001"))).count("parseJson") == 1
+    plan = QUERIES[name](spark, sample_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == plan.count("parseJson") == 1
 
 
 @pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (10**6, True), (10**12, False)])
