@@ -56,11 +56,23 @@ def month_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "month")
 
 
+def weekdays_between(first: date, last: date) -> list[date]:
+    """Every Monday to Friday from `first` to `last`, both included."""
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    return [day for day in days if day.weekday() < 5]
+
+
 def within_lookback(day: ColumnOrName, as_of: date, days: int) -> Column:
     """Whether a date lies from `days` days before `as_of` to `as_of`, both included."""
     return column(day).between(as_of - timedelta(days=days), as_of)
 
 
+def during_lookback(timestamp: ColumnOrName, as_of: date, days: int) -> Column:
+    """The same for the UTC date of a timestamp, in a form that reaches the scan."""
+    start, end = (utc_midnight(F.lit(as_of + timedelta(days=offset))) for offset in (-days, 1))
+    return (column(timestamp) >= start) & (column(timestamp) < end)
+
+
 def parse_date(text: ColumnOrName) -> Column:
     """A real yyyy-MM-dd date, else null. A plain cast would also accept '2025-03'."""
     text = column(text)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import or_else
+from sparkspread.functions.dates import weekdays_between
 from sparkspread.functions.numeric import is_finite
 from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.indicators import daily_returns
@@ -24,8 +25,7 @@ def return_profiles(records: DataFrame, first: date, last: date, min_changes: in
     slotted = valid_prices(records).where(F.col("price_date") <= last).select("commodity_code", slot, *version)
     returns = daily_returns(greatest_per_key(slotted, ("commodity_code", "slot"), version))
 
-    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    weekdays = [day for day in days if day.weekday() < 5]
+    weekdays = weekdays_between(first, last)
     change, changes = F.col("daily_return_pct"), F.count("*")
     mean = F.sum(change) / len(weekdays)
     # The squared deviations of the days with a return, plus those of the days taken as zero.

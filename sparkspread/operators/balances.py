@@ -1,6 +1,6 @@
 """Weekly supply and demand balances."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkspread.domain import BALANCE_MEASURES
 from sparkspread.functions.balances import COVER_LIMITS, drawdown_risk, implied_balance, stock_cover_days
 from sparkspread.functions.columns import or_else
-from sparkspread.functions.dates import instant
+from sparkspread.functions.dates import instant, within_lookback
 from sparkspread.functions.numeric import finite, round_half_away
 from sparkspread.operators.catalog import with_catalog_details
 from sparkspread.operators.hot_keys import greatest_per_key
@@ -16,6 +16,9 @@ from sparkspread.operators.timelines import spells
 
 BALANCE_KEY = ("commodity_code", "date")
 
+# A balance older than this says too little about the present.
+CURRENT_FOR_DAYS = 28
+
 
 def weekly_balances(reports: DataFrame, *columns: str) -> DataFrame:
     """The final report of each code and date, with non-finite measures as null.
@@ -28,6 +31,12 @@ def weekly_balances(reports: DataFrame, *columns: str) -> DataFrame:
     return final.withColumns({name: finite(name) for name in BALANCE_MEASURES if name in final.columns})
 
 
+def newest_balances(reports: DataFrame, as_of: date, *columns: str) -> DataFrame:
+    """Each commodity's newest balance up to `as_of`, if that is still current."""
+    current = reports.where(within_lookback("date", as_of, CURRENT_FOR_DAYS))
+    return greatest_per_key(weekly_balances(current, *columns), ["commodity_code"], ["date"])
+
+
 def recent_balance_report(reports: DataFrame, run_at: datetime, weeks: int = 52) -> DataFrame:
     """Each commodity's newest weeks with unrounded balance and cover. No demand counts as no cover."""
     newest_first = Window.partitionBy("commodity_code").orderBy(F.desc("date"))

@@ -1,8 +1,8 @@
 """Reports on disrupted pipes and refineries and the capacity that they take off the market."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread import domain
@@ -18,6 +18,7 @@ from sparkspread.operators.assets import (
     refinery_reports,
     weekly_state,
 )
+from sparkspread.operators.balances import newest_balances
 from sparkspread.operators.catalog import energy_types
 from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.operators.point_in_time import with_price_move
@@ -132,6 +133,26 @@ def outages(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
     )
 
 
+def reliability(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
+    """For each asset, the share of its snapshots without disruption, its outages and how long they took to end."""
+    by_week = Window.partitionBy(*ASSET_KEY).orderBy("snapshot_date")
+    disrupted, was_disrupted = F.col("is_disrupted"), F.col("was_disrupted")
+    return (
+        weekly_state(asset_reports(pipes, refineries), ["is_disrupted"])
+        .withColumn("was_disrupted", or_else(F.lag(disrupted).over(by_week), False))
+        .withColumn("went_out_on", F.when(disrupted & ~was_disrupted, F.col("snapshot_date")))
+        .withColumn("days_since_outage", F.datediff("snapshot_date", F.max("went_out_on").over(by_week)))
+        .groupBy(*ASSET_KEY)
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.avg((~disrupted).cast("int")).alias("availability"),
+            F.count("went_out_on").alias("outages"),
+            F.avg(F.when(was_disrupted & ~disrupted, F.col("days_since_outage"))).alias("mean_days_to_restore"),
+            F.max("went_out_on").alias("last_outage_on"),
+        )
+    )
+
+
 def refinery_rollup(refineries: DataFrame) -> DataFrame:
     """Weekly refinery capacity and outage by country, by region and in total."""
     places = ["region", "country"]
@@ -175,6 +196,30 @@ def country_exposure(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
     )
 
 
+def outages_beside_spare_capacity(
+    pipes: DataFrame, refineries: DataFrame, reports: DataFrame, catalog: DataFrame, as_of: date
+) -> DataFrame:
+    """The capacity now offline for each energy type, and how many times its spare capacity covers that."""
+    lost = (
+        current_state(asset_reports(pipes, refineries), ("commodity", "is_disrupted", "estimated_offline_bpd"))
+        .where("is_disrupted AND commodity IS NOT NULL")
+        .groupBy(F.col("commodity").alias("energy_type"))
+        .agg(F.count("*").alias("disrupted_assets"), _total(F.col("estimated_offline_bpd")).alias("offline_bpd"))
+    )
+    spare_mbd = F.col("spare_capacity_mbd")
+    spare = (
+        newest_balances(reports, as_of, "spare_capacity_mbd")
+        .join(energy_types(catalog), "commodity_code")
+        .groupBy("energy_type")
+        .agg(F.count(spare_mbd).alias("reporting_codes"), (F.sum(spare_mbd) * 1e6).alias("spare_bpd"))
+    )
+    return (
+        lost.join(spare, "energy_type", "left")
+        .fillna({"reporting_codes": 0})
+        .withColumn("cover_ratio", F.when(F.col("offline_bpd") > 0, F.expr("spare_bpd / offline_bpd")))
+    )
+
+
 def outages_beside_prices(pipes: DataFrame, records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each week's pipe outages of an energy type, and its mean price move from the week before."""
     week = ["snapshot_date", "energy_type"]

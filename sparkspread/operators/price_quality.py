@@ -1,18 +1,19 @@
 """How far the price records can be trusted: revisions, gaps, spikes and disagreeing providers."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.domain import ALL, MAIN_SOURCE
 from sparkspread.functions.columns import or_else
-from sparkspread.functions.dates import month_start, utc_date
+from sparkspread.functions.dates import month_start, utc_date, weekdays_between, within_lookback
 from sparkspread.functions.numeric import TOLERANCE
+from sparkspread.operators.catalog import tracked_commodities
 from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.indicators import ROLLING_OBSERVATIONS, by_date, daily_returns
 from sparkspread.operators.prices import PRICE_KEY, price_defect, valid_prices
-from sparkspread.operators.timelines import value_runs
+from sparkspread.operators.timelines import spells, value_runs
 
 _QUOTE_KEY = ("commodity_code", "source", "price_date")
 
@@ -56,6 +57,21 @@ def freshness(records: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def missing_spans(records: DataFrame, catalog: DataFrame, as_of: date, days: int = 30) -> DataFrame:
+    """Each run of weekdays in the lookback on which the main provider gave a tracked commodity no price."""
+    priced = (
+        valid_prices(records)
+        .where(within_lookback("price_date", as_of, days) & (F.col("source") == MAIN_SOURCE))
+        .groupBy("commodity_code")
+        .agg(F.collect_set("price_date").alias("priced_days"))
+    )
+    weekdays = F.lit(weekdays_between(as_of - timedelta(days=days), as_of))
+    due = tracked_commodities(catalog).join(priced, "commodity_code", "left").withColumn("day", F.explode(weekdays))
+    is_missing = ~or_else(F.array_contains("priced_days", F.col("day")), False)
+    spans = spells(due, ["commodity_code", "series_id"], "day", is_missing, {"weekdays": F.count("*")})
+    return spans.drop("ended_on")
+
+
 def reconcile_sources(records: DataFrame, main_source: str = MAIN_SOURCE) -> DataFrame:
     """How often and how far each other provider's final prices differ from the main provider's."""
     narrow = valid_prices(records).select(*_QUOTE_KEY, "ingested_at", "price_value")

@@ -1,11 +1,13 @@
-"""What ratings call for, how they change, and how prices moved after them."""
+"""What ratings rest on and call for, how they change, and how prices moved after them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkspread.domain import ANALYZED, NEUTRAL_RATING, RATING_ACTIONS, RATINGS
+from sparkspread.domain import ANALYZED, COMPONENT_WEIGHTS, NEUTRAL_RATING, RATING_ACTIONS, RATINGS
 from sparkspread.functions.columns import look_up
 from sparkspread.functions.dates import month_start, utc_date
+from sparkspread.functions.numeric import is_finite
+from sparkspread.functions.scores import STANDARD_SCORECARD
 from sparkspread.operators.point_in_time import with_price_move
 from sparkspread.operators.signals import request_signals
 from sparkspread.operators.timelines import Timeline
@@ -41,6 +43,30 @@ def transition_matrix(drafts: DataFrame) -> DataFrame:
     )
 
 
+def input_influences(requests: DataFrame) -> DataFrame:
+    """For each rating and input, how often and by how much the input moved the composite score.
+
+    An input has no effect where the caller overrode its component.
+    """
+    effects = [
+        F.when(is_finite(component), 0.0).otherwise(factor.points() * COMPONENT_WEIGHTS[component]).alias(factor.name)
+        for component, factors in STANDARD_SCORECARD.items()
+        for factor in factors
+    ]
+    return (
+        request_signals(requests.withColumn("effects", F.struct(*effects)), "effects")
+        .select("signal_rating", "effects.*")
+        .unpivot("signal_rating", None, "input", "effect")
+        .groupBy("signal_rating", "input")
+        .agg(
+            F.count("*").alias("signals"),
+            F.count_if(F.col("effect") > 0).alias("raised"),
+            F.count_if(F.col("effect") < 0).alias("lowered"),
+            F.avg("effect").alias("mean_effect"),
+        )
+    )
+
+
 def signal_outcomes(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """Each request's signal with the `move_pct` of its commodity over the next 30 days, if priced."""
     return with_price_move(request_signals(requests), utc_date("requested_at"), daily, ENTRY_DAYS, EXIT_DAYS)

@@ -1,6 +1,6 @@
 """Queries on pipes, refineries and the networks that they form."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from sparkspread.functions.dates import instant
 from sparkspread.jobs import assets as jobs
 from sparkspread.operators import infrastructure, networks, views
 from sparkspread.operators.assets import registry_overview
-from sparkspread.plans.defaults import BACKFILL_END, WEEKLY_RUN_AT
+from sparkspread.plans.defaults import BACKFILL_END, REPORT_DATE, WEEKLY_RUN_AT
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table
@@ -54,6 +54,11 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return infrastructure.outages(_pipes(spark, data_dir), _refineries(spark, data_dir))
 
 
+def asset_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each pipe's and refinery's availability, number of outages and mean time to restore."""
+    return infrastructure.reliability(_pipes(spark, data_dir), _refineries(spark, data_dir))
+
+
 def offline_capacity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the weekly refinery capacity and outage by country, by region and overall."""
     return infrastructure.refinery_rollup(_refineries(spark, data_dir))
@@ -64,10 +69,17 @@ def country_transit_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return infrastructure.country_exposure(_pipes(spark, data_dir), _refineries(spark, data_dir))
 
 
+def spare_capacity_cover(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Show whether each energy type's spare capacity could make up for what is offline now."""
+    snapshots = _pipes(spark, data_dir), _refineries(spark, data_dir)
+    reports = read_table(spark, data_dir, "supply_demand_balance")
+    return infrastructure.outages_beside_spare_capacity(*snapshots, reports, _catalog(spark, data_dir), as_of)
+
+
 def outage_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each week's pipe outages of an energy type beside that type's price move."""
-    records, catalog = read_table(spark, data_dir, "price_series"), read_table(spark, data_dir, "energy_commodities")
-    return infrastructure.outages_beside_prices(_pipes(spark, data_dir), records, catalog)
+    records = read_table(spark, data_dir, "price_series")
+    return infrastructure.outages_beside_prices(_pipes(spark, data_dir), records, _catalog(spark, data_dir))
 
 
 def pipe_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +108,7 @@ def _pipes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refineries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "refinery_snapshots")
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "energy_commodities")

@@ -158,6 +158,11 @@ def series_freshness(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
     return price_quality.freshness(_records(spark, data_dir), _catalog(spark, data_dir), as_of)
 
 
+def price_refetch_plan(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """List the series and date ranges to fetch again, because the last 30 days have gaps there."""
+    return price_quality.missing_spans(_records(spark, data_dir), _catalog(spark, data_dir), as_of)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each other provider's prices with the main provider's."""
     return price_quality.reconcile_sources(_records(spark, data_dir))

@@ -1,26 +1,10 @@
 -- Every scoring request once, with its component scores, composite and rating.
-WITH inputs AS (
-    SELECT DISTINCT *,
-           coalesce(nullif(utilization_pct, 'NaN'), 100) AS load, coalesce(nullif(inventory_days, 'NaN'), 40) AS cover,
-           coalesce(nullif(return_30d, 'NaN'), 0) AS move, coalesce(nullif(volatility, 'NaN'), 30) AS swing,
-           coalesce(nullif(geopolitical_risk, 'NaN'), 50) AS risk,
-           coalesce(nullif(opec_compliance, 'NaN'), 80) AS compliance
-    FROM market_inputs
-)
 SELECT request_id, commodity_code, requested_at, utilization_pct, inventory_days,
-       if(isfinite(supply_demand_score), supply_demand_score, 50
-          + CASE WHEN load > 95 THEN 30 WHEN load > 90 THEN 20 WHEN load > 85 THEN 10 WHEN load < 75 THEN -15 ELSE 0 END
-          + CASE WHEN cover < 25 THEN 20 WHEN cover < 35 THEN 10 WHEN cover > 60 THEN -10 ELSE 0 END) AS supply,
-       if(isfinite(price_momentum_score), price_momentum_score, 50
-          + CASE WHEN move > 15 THEN 25 WHEN move > 5 THEN 15 WHEN move > 0 THEN 5
-                 WHEN move < -15 THEN -25 WHEN move < -5 THEN -15 ELSE 0 END
-          + CASE WHEN swing < 20 THEN 5 WHEN swing > 50 THEN -10 ELSE 0 END) AS momentum,
-       if(isfinite(geopolitical_score), geopolitical_score, 50
-          + CASE WHEN risk > 75 THEN -25 WHEN risk > 50 THEN -10 ELSE 0 END
-          + CASE WHEN compliance > 90 THEN 15 WHEN compliance < 70 THEN -15 ELSE 0 END) AS politics,
-       if(isfinite(seasonal_score), seasonal_score, 50
-          + if(is_driving_season, 20, 0) + if(is_heating_season, 20, 0) + if(month IN (9, 10, 11), 5, 0)) AS season,
+       if(isfinite(supply_demand_score), supply_demand_score, 50 + load_points + cover_points) AS supply,
+       if(isfinite(price_momentum_score), price_momentum_score, 50 + move_points + swing_points) AS momentum,
+       if(isfinite(geopolitical_score), geopolitical_score, 50 + risk_points + compliance_points) AS politics,
+       if(isfinite(seasonal_score), seasonal_score, 50 + driving_points + heating_points + month_points) AS season,
        round((0.30 * supply + 0.25 * momentum + 0.25 * politics + 0.20 * season)::DECIMAL(38, 9), 2)::DOUBLE AS blend,
        CASE WHEN blend >= 80 THEN 'Strong Buy' WHEN blend >= 65 THEN 'Buy' WHEN blend >= 35 THEN 'Hold'
             WHEN blend >= 20 THEN 'Sell' ELSE 'Strong Sell' END AS signal_rating
-FROM inputs
+FROM {{request_points}}

@@ -1,15 +1,15 @@
 """Queries that score, check, store and review trading signals."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkspread.jobs import signals as jobs
 from sparkspread.jobs.daily_run import DailyRun
 from sparkspread.narration.clients import ClientFactory, headline_client
-from sparkspread.operators import ratings, signals, validation
+from sparkspread.operators import evidence, ratings, signals, validation
 from sparkspread.operators.prices import daily_prices
-from sparkspread.plans.defaults import DAILY_RUN_AT
+from sparkspread.plans.defaults import DAILY_RUN_AT, REPORT_DATE
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table
@@ -35,6 +35,12 @@ def scheduled_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.scheduled_scores(read_table(spark, data_dir, "run_requests"), _catalog(spark, data_dir))
 
 
+def evidenced_signals(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """Score every commodity from its own recent data, with a confidence that says how much there was."""
+    tables = ("energy_commodities", "price_series", "supply_demand_balance", "market_inputs")
+    return evidence.evidenced_signals(*(read_table(spark, data_dir, name) for name in tables), as_of)
+
+
 def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the latest price, calendar return and level volatility of each run's codes on the run's day."""
     runs = read_table(spark, data_dir, "run_requests")
@@ -75,6 +81,11 @@ def rating_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.transition_matrix(_drafts(spark, data_dir))
 
 
+def rating_influences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which inputs lie behind each rating, and how far they move the composite score."""
+    return ratings.input_influences(read_table(spark, data_dir, "market_inputs"))
+
+
 def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how prices moved in the 30 days after each rating."""
     return ratings.backtest(read_table(spark, data_dir, "market_inputs"), _daily(spark, data_dir))
