@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -85,7 +86,8 @@ class Commands:
         """Apply newly landed files to the warehouse, until caught up or at an interval."""
         start, followed, looked_up = STREAMS[stream]
         sources = [stream_table(self.warehouse.spark, self.data_dir, name, files_per_batch) for name in followed]
-        start(self.warehouse, *sources, *map(self._current, looked_up), every=every).awaitTermination()
+        lookups = [partial(self._current, name) for name in looked_up]
+        start(self.warehouse, *sources, *lookups, every=every).awaitTermination()
         return RunStatus()
 
     def daily_run(

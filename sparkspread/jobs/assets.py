@@ -12,7 +12,6 @@ from sparkspread.domain import CRUDE_OIL
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import assets, infrastructure
 from sparkspread.sinks import layouts
-from sparkspread.sinks.scratch import Snapshot
 from sparkspread.sinks.tables import TableLayout
 from sparkspread.sinks.warehouse import Warehouse
 
@@ -61,18 +60,11 @@ def report_infrastructure(
             _log.exception("The %s report failed", name)
             errors[name] = str(error)
 
-    current = warehouse.write_together(
-        pipes=lambda: Snapshot(assets.newest_snapshots(pipes, "pipeline_id")),
-        refineries=lambda: Snapshot(assets.newest_snapshots(refineries, "refinery_id")),
-    )
-    lines, plants = current["pipes"].rows, current["refineries"].rows
-    summary = infrastructure.current_summary(lines, plants, run_at, commodity)
+    summary = infrastructure.current_summary(pipes, refineries, run_at, commodity)
     writes = {"summary": partial(warehouse.table(layouts.SUMMARY_HISTORY).insert_new, summary)}
     if include_pipes:
-        writes["pipes"] = partial(save_report, "pipes", infrastructure.pipe_report, lines, run_at, commodity)
+        writes["pipes"] = partial(save_report, "pipes", infrastructure.pipe_report, pipes, run_at, commodity)
     if include_refineries:
-        writes["refineries"] = partial(save_report, "refineries", infrastructure.refinery_report, plants, run_at)
+        writes["refineries"] = partial(save_report, "refineries", infrastructure.refinery_report, refineries, run_at)
     warehouse.write_together(**writes)
-    for snapshot in current.values():
-        snapshot.discard()
     return RunStatus(outputs, errors=errors)

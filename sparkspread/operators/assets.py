@@ -55,11 +55,6 @@ def asset_reports(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
     return pipe_reports(pipes).unionByName(refinery_reports(refineries), allowMissingColumns=True)
 
 
-def newest_snapshots(snapshots: DataFrame, id_column: str) -> DataFrame:
-    """Each asset's newest snapshot, whole, for several reports on the present to start from."""
-    return greatest_per_key(snapshots, [id_column], _NEWEST_REPORT)
-
-
 def current_state(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each asset's newest report, whenever it was received."""
     return greatest_per_key(reports.select(*ASSET_KEY, *_NEWEST_REPORT, *columns), ASSET_KEY, _NEWEST_REPORT)

@@ -33,9 +33,11 @@ def asset_registry_merge(spark: SparkSession, data_dir: str, backfill_end: datet
     return registry_overview(warehouse.table(layouts.PIPES).read(), warehouse.table(layouts.REFINERIES).read())
 
 
-def pipe_status_report(spark: SparkSession, data_dir: str, run_at: datetime = WEEKLY_RUN_AT) -> DataFrame:
-    """Give the utilization and disruption flag of every crude oil pipe."""
-    return infrastructure.pipe_report(_pipes(spark, data_dir), run_at, CRUDE_OIL)
+def pipe_status_report(
+    spark: SparkSession, data_dir: str, run_at: datetime = WEEKLY_RUN_AT, commodity: str = CRUDE_OIL
+) -> DataFrame:
+    """Give the utilization and disruption flag of every pipe of a commodity, by default crude oil."""
+    return infrastructure.pipe_report(_pipes(spark, data_dir), run_at, commodity)
 
 
 def refinery_status_report(spark: SparkSession, data_dir: str, run_at: datetime = WEEKLY_RUN_AT) -> DataFrame:

@@ -6,6 +6,7 @@ from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table, stream_table
 from sparkspread.streaming import assets, feeds, prices, signals
+from sparkspread.streaming.runner import Lookup
 
 
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,5 +70,5 @@ def _snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return stream_table(spark, data_dir, "pipe_snapshots"), stream_table(spark, data_dir, "refinery_snapshots")
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "energy_commodities")
+def _catalog(spark: SparkSession, data_dir: str) -> Lookup:
+    return lambda: read_table(spark, data_dir, "energy_commodities")

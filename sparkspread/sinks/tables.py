@@ -25,6 +25,10 @@ _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
 
+class UnfinishedWriteError(RuntimeError):
+    """A table's partitions are being swapped, or a run died doing so, and rows may be missing."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A folder column derived from each row. All versions of a key must fall in the same folder."""
@@ -74,11 +78,11 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return files.exists(self._spark, self.path)
+        return files.exists(self._spark, self.path) or bool(self._unpublished())
 
     def read(self) -> DataFrame:
         """Every stored row; none before the first write."""
-        return self._scan(self.path).select(*self.layout.columns)
+        return self._stored().select(*self.layout.columns)
 
     def read_months(self, first: date, last: date) -> DataFrame:
         """The rows of a table kept by month, from the month of `first` to that of `last`."""
@@ -131,7 +135,7 @@ class StoredTable:
         """Rewrite the partitions in which appends have left more than so many small files."""
         self.recover()
         folder = F.col(self._partitioning.name) if self._partitioning else F.lit("")
-        small_files = self._scan(self.path).where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+        small_files = self._stored().where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
         per_folder = small_files.groupBy(folder).agg(F.count_distinct("_metadata.file_path")).collect()
         littered = [value for value, count in per_folder if count > tolerated_files]
         if not littered:
@@ -141,11 +145,17 @@ class StoredTable:
 
     def recover(self) -> None:
         """Finish a merge that an earlier run staged but may not have published."""
-        for staged in files.children(self._spark, self._staging):
-            ready, published = (files.exists(self._spark, f"{staged}/{marker}") for marker in (_READY, _PUBLISHED))
-            if ready and not published:
-                self._overwrite(self._scan(staged))
-                files.touch(self._spark, f"{staged}/{_PUBLISHED}")
+        for staged in self._unpublished():
+            self._overwrite(self._scan(staged))
+            files.touch(self._spark, f"{staged}/{_PUBLISHED}")
+
+    def _unpublished(self) -> list[str]:
+        return [
+            staged
+            for staged in files.children(self._spark, self._staging)
+            if files.exists(self._spark, f"{staged}/{_READY}")
+            if not files.exists(self._spark, f"{staged}/{_PUBLISHED}")
+        ]
 
     def _swap_in(self, arranged: DataFrame) -> int:
         """Overwrite partitions with rows that were read from them.
@@ -163,7 +173,12 @@ class StoredTable:
         return count
 
     def _read_where(self, in_partitions: Column) -> DataFrame:
-        return self._scan(self.path).where(in_partitions).select(*self.layout.columns)
+        return self._stored().where(in_partitions).select(*self.layout.columns)
+
+    def _stored(self) -> DataFrame:
+        if self._unpublished():
+            raise UnfinishedWriteError(f"{self.path} is being rewritten. If that load has stopped, run it again.")
+        return self._scan(self.path)
 
     def _scan(self, path: str) -> DataFrame:
         schema = dict(self.layout.columns)

@@ -11,7 +11,7 @@ from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.payloads import with_failure
 from sparkspread.sources.schemas import MARKET_INPUTS, PAYLOADS
-from sparkspread.streaming.runner import start_stream
+from sparkspread.streaming.runner import Lookup, start_stream
 
 
 def watch_feeds(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -27,7 +27,7 @@ def watch_feeds(warehouse: Warehouse, payloads: DataFrame, every: str | None = N
 
 
 def sort_inputs(
-    warehouse: Warehouse, payloads: DataFrame, requests: DataFrame, catalog: DataFrame, every: str | None = None
+    warehouse: Warehouse, payloads: DataFrame, requests: DataFrame, catalog: Lookup, every: str | None = None
 ) -> StreamingQuery:
     """Send each payload and request to its table of accepted inputs or, whole, to the dead letters.
 
@@ -36,35 +36,25 @@ def sort_inputs(
     dead_letters = warehouse.table(layouts.DEAD_LETTERS)
     accepted_payloads = warehouse.table(layouts.ACCEPTED_PAYLOADS)
     accepted_requests = warehouse.table(layouts.ACCEPTED_REQUESTS)
-    is_request, failed = F.col("origin") == "scoring", F.isnotnull("reason")
 
     def apply_batch(inputs: DataFrame) -> Counts:
-        fetches = inputs.where(~is_request)
-        bad_requests, good_requests = (
-            inputs.where(is_request & verdict).select("*", "request.*").dropDuplicates(["request_id"])
-            for verdict in (failed, ~failed)
+        fetched = inputs.where("payload IS NOT NULL").selectExpr(
+            "*", "payload.*", "'ingest' AS origin", "payload.payload_id AS input_id", "payload.fetched_at AS arrived_at"
         )
-        refused = fetches.where(failed).unionByName(accepted_requests.unseen(bad_requests).select(inputs.columns))
-        accepted = dead_letters.unseen(good_requests)
+        asked = inputs.where("request IS NOT NULL").select("request", "request.*")
+        requested = screen_requests(asked, catalog()).selectExpr(
+            "*", "'scoring' AS origin", "request_id AS input_id", "requested_at AS arrived_at"
+        )
+        failed = F.isnotnull("reason")
+        refused = accepted_requests.unseen(requested.where(failed).dropDuplicates(["request_id"]))
+        accepted = dead_letters.unseen(requested.where(~failed).dropDuplicates(["request_id"]))
+        letters = fetched.where(failed).unionByName(refused, allowMissingColumns=True)
         return warehouse.write_together(
-            refused=lambda: dead_letters.insert_new(refused),
-            payloads=lambda: accepted_payloads.insert_new(fetches.where(~failed).select("payload.*")),
+            refused=lambda: dead_letters.insert_new(letters),
+            payloads=lambda: accepted_payloads.insert_new(fetched.where(~failed)),
             requests=lambda: accepted_requests.insert_new(accepted),
         )
 
-    fetched = with_failure(payloads).selectExpr(
-        "'ingest' AS origin",
-        "payload_id AS input_id",
-        "fetched_at AS arrived_at",
-        "failure AS reason",
-        f"struct({', '.join(PAYLOADS)}) AS payload",
-    )
-    requested = screen_requests(requests, catalog).selectExpr(
-        "'scoring' AS origin",
-        "request_id AS input_id",
-        "requested_at AS arrived_at",
-        "reason",
-        f"struct({', '.join(MARKET_INPUTS)}) AS request",
-    )
-    inputs = fetched.unionByName(requested, allowMissingColumns=True)
+    fetches = with_failure(payloads).select(F.struct(*PAYLOADS).alias("payload"), F.col("failure").alias("reason"))
+    inputs = fetches.unionByName(requests.select(F.struct(*MARKET_INPUTS).alias("request")), allowMissingColumns=True)
     return start_stream(warehouse, "quarantine", inputs, apply_batch, every)

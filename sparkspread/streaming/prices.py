@@ -11,16 +11,16 @@ from sparkspread.operators.prices import PRICE_KEY, daily_prices, valid_prices,
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.payloads import SPOT_FEED, element_errors, series_elements
-from sparkspread.streaming.runner import start_stream
+from sparkspread.streaming.runner import Lookup, start_stream
 
 
 def ingest_prices(
-    warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, every: str | None = None
+    warehouse: Warehouse, payloads: DataFrame, catalog: Lookup, every: str | None = None
 ) -> StreamingQuery:
     """Upsert newly landed spot prices. A late payload adds dates but never replaces a newer price."""
 
     def apply_batch(elements: DataFrame) -> Counts:
-        records = spot_price_records(elements, catalog)
+        records = spot_price_records(elements, catalog())
         return warehouse.write_together(
             refused=lambda: warehouse.table(layouts.PAYLOAD_ERRORS).insert_new(element_errors(elements)),
             written=lambda: warehouse.table(layouts.PRICES).upsert(records, winning_records),

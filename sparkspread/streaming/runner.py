@@ -13,6 +13,9 @@ from sparkspread.sinks.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
+# Gives a table to look things up in. It is called for each batch, since a stream outlives its edits.
+Lookup = Callable[[], DataFrame]
+
 
 def start_stream(
     warehouse: Warehouse,

@@ -13,18 +13,19 @@ from sparkspread.sinks import layouts
 from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.responses import decode_responses
-from sparkspread.streaming.runner import start_stream
+from sparkspread.streaming.runner import Lookup, start_stream
 
 _REQUEST = ("request_id", "commodity_code", "requested_at")
 _ANSWER = ("response_id", "request_id", "responded_at", "attempt", "ai_analysis")
 
 
 def refresh_signals(
-    warehouse: Warehouse, requests: DataFrame, catalog: DataFrame, every: str | None = None
+    warehouse: Warehouse, requests: DataFrame, catalog: Lookup, every: str | None = None
 ) -> StreamingQuery:
     """Append one signal per acceptable request, and keep the refused requests with their reason."""
 
-    def apply_batch(screened: DataFrame) -> Counts:
+    def apply_batch(arrived: DataFrame) -> Counts:
+        screened = screen_requests(arrived, catalog())
         signals = request_signals(screened.where("reason IS NULL"), "commodity_name")
         signals = signals.withColumnRenamed("requested_at", "generated_at")
         return warehouse.write_together(
@@ -32,7 +33,7 @@ def refresh_signals(
             written=lambda: warehouse.table(layouts.REQUEST_SIGNALS).insert_new(signals),
         )
 
-    return start_stream(warehouse, "signal_refresh", screen_requests(requests, catalog), apply_batch, every)
+    return start_stream(warehouse, "signal_refresh", requests, apply_batch, every, cache_batches=False)
 
 
 def match_narratives(

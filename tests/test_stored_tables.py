@@ -13,7 +13,7 @@ from sparkspread.jobs.prices import load_prices
 from sparkspread.sinks import layouts
 from sparkspread.sinks.formats import FORMATS
 from sparkspread.sinks.scratch import Snapshot, shared_folder
-from sparkspread.sinks.tables import StoredTable
+from sparkspread.sinks.tables import StoredTable, UnfinishedWriteError
 from sparkspread.sources.tables import SchemaMismatchError, read_verified_table
 from tests.rows import price
 from tests.support import assert_same_rows, values
@@ -92,6 +92,8 @@ def test_a_run_that_dies_while_swapping_partitions_loses_nothing(warehouse, tabl
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
         patch.setattr(StoredTable, "_overwrite", die_after_dropping_the_old_partition)
         load_prices(warehouse, table("price_series", price("B", "2025-10-01", 3.0, seen="2025-11-02")))
+    with pytest.raises(UnfinishedWriteError, match="run it again"):
+        stored_prices(warehouse)
 
     load_prices(warehouse, table("price_series", price("C", "2025-10-02", 4.0)))
     # The copy left by the dead run must not be published a second time, over newer rows.

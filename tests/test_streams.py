@@ -1,6 +1,7 @@
 """Streams under shuffled arrival, repeats, restarts and failures."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from sparkspread.commands import STREAMS, Commands
 from sparkspread.sinks import layouts
 from sparkspread.sinks.tables import StoredTable
+from sparkspread.sources.tables import read_table, stream_table
 from sparkspread.streaming.assets import standing_alerts
+from sparkspread.streaming.signals import refresh_signals
 from tests.rows import commodity, pipe, scoring_request
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, table_rows, utc, values
 
@@ -40,7 +43,9 @@ def commands(warehouse, tmp_path):
 def land(commands: Commands, name: str, rows: list[dict]) -> None:
     folder = Path(commands.data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    # Spark ignores the file until it is complete and loses its underscore.
+    pq.write_table(arrow_table(name, rows), folder / "_landing")
+    (folder / "_landing").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def fail_after_the_first_write(patch: pytest.MonkeyPatch) -> None:
@@ -132,3 +137,19 @@ def test_refused_requests_are_kept_with_a_reason(commands):
     commands.stream("signal-refresh")
     refused = commands.warehouse.table(layouts.REFUSED_REQUESTS).read()
     assert values(refused, "request_id", "reason") == [(1, "bad_utilization"), (2, "bad_code")]
+
+
+def test_a_running_stream_sees_a_commodity_added_to_the_catalog(spark, commands):
+    land(commands, "energy_commodities", [])
+    land(commands, "market_inputs", [scoring_request(1, "NEW")])
+    requests = stream_table(spark, commands.data_dir, "market_inputs")
+    catalog = partial(read_table, spark, commands.data_dir, "energy_commodities")
+    running = refresh_signals(commands.warehouse, requests, catalog, every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        land(commands, "energy_commodities", [commodity("NEW")])
+        land(commands, "market_inputs", [scoring_request(2, "NEW")])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(commands.warehouse.table(layouts.REQUEST_SIGNALS).read(), "request_id") == [(2,)]
