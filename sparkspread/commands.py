@@ -205,6 +205,10 @@ class Commands:
         """Append the analyzed drafts that pass every check to the signals table."""
         return signals.write_signals(self.warehouse, self._landed("signal_drafts"), self._current(_CATALOG))
 
+    def replay_requests(self) -> RunStatus:
+        """Score the quarantined requests that pass with today's catalog."""
+        return signals.replay_requests(self.warehouse, self._current(_CATALOG))
+
     def backfill_signals(self) -> RunStatus:
         """Rebuild the signal of every priced day."""
         history, reports = self._current("price_series"), self._current("supply_demand_balance")

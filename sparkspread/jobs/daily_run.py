@@ -23,6 +23,7 @@ from sparkspread.operators.catalog import only_codes, tracked_commodities
 from sparkspread.operators.signals import market_signals
 from sparkspread.operators.validation import screen_requests
 from sparkspread.sinks import files, layouts
+from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import StoredTable, TableLayout
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.schemas import SIGNAL_DRAFTS, Schema, subset
@@ -92,8 +93,8 @@ class DailyRun:
 
     def _ingest(self) -> Counts:
         fetched = ingest_spot_prices(self.warehouse, self.payloads, self.catalog, self.codes, self.fetched_since)
-        records = fetched.outputs["records"].rows.drop("run_date")
-        loaded = load_prices(self.warehouse, records if self.history is None else self.history.unionByName(records))
+        with cached(fetched.outputs["records"].rows.drop("run_date")) as records:
+            loaded = load_prices(self.warehouse, records if self.history is None else self.history.unionByName(records))
         return {**fetched.counts, **loaded.counts}
 
     def _score(self) -> Counts:

@@ -13,6 +13,7 @@ from sparkspread.functions.dates import utc_date, utc_midnight
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import feeds, price_reports
 from sparkspread.operators.catalog import tracked_commodities
+from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.operators.prices import price_defect, winning_records
 from sparkspread.sinks import layouts, raw_zone
 from sparkspread.sinks.scratch import cached
@@ -38,7 +39,7 @@ def ingest_spot_prices(
     if fetched_since is not None:
         payloads = payloads.where(F.col("fetched_at") >= utc_midnight(F.lit(fetched_since)))
     if codes is not None:
-        payloads = payloads.join(tracked_commodities(catalog, codes), "series_id", "left_semi")
+        payloads = splittable_join(payloads, tracked_commodities(catalog, codes), ["series_id"], "left_semi")
     with cached(feeds.spot_elements(payloads, missing_value)) as elements:
         errors, records = decode.element_errors(elements), feeds.spot_price_records(elements, catalog, codes)
         records_per_day = dict(records.groupBy(utc_date("ingested_at")).count().collect())

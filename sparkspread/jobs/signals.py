@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from sparkspread.functions.identifiers import signal_id
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.prices import daily_prices
-from sparkspread.operators.signals import historical_signals
-from sparkspread.operators.validation import screen_signals, storable_signals
+from sparkspread.operators.signals import historical_signals, with_scores
+from sparkspread.operators.validation import screen_requests, screen_signals, storable_signals
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 
@@ -25,6 +26,31 @@ def write_signals(warehouse: Warehouse, drafts: DataFrame, catalog: DataFrame) -
     return RunStatus(counts=counts)
 
 
+def score_requests(warehouse: Warehouse, requests: DataFrame, catalog: DataFrame) -> RunStatus:
+    """Append one signal per acceptable request, and keep the refused requests with their reason."""
+    screened = screen_requests(requests, catalog)
+    signals = (
+        with_scores(screened.where("reason IS NULL"))
+        .withColumnRenamed("requested_at", "generated_at")
+        .withColumn("signal_id", signal_id("commodity_code", "generated_at"))
+    )
+    counts = warehouse.write_together(
+        refused=lambda: warehouse.table(layouts.REFUSED_REQUESTS).insert_new(screened.where("reason IS NOT NULL")),
+        written=lambda: warehouse.table(layouts.REQUEST_SIGNALS).insert_new(signals),
+    )
+    return RunStatus(counts=counts)
+
+
+def replay_requests(warehouse: Warehouse, catalog: DataFrame) -> RunStatus:
+    """Score the refused and dead-lettered requests that pass now, as when their code has joined the catalog.
+
+    They also stay in quarantine, as a record of their first refusal.
+    """
+    refused = warehouse.table(layouts.REFUSED_REQUESTS).read().drop("reason")
+    dead_letters = warehouse.table(layouts.DEAD_LETTERS).read().where("request IS NOT NULL").select("request.*")
+    return score_requests(warehouse, refused.unionByName(dead_letters), catalog)
+
+
 def backfill_signals(warehouse: Warehouse, records: DataFrame, reports: DataFrame) -> RunStatus:
     """Rebuild the signal of every priced day as the output 'history', replacing the last rebuild."""
     history = historical_signals(daily_prices(records), reports)

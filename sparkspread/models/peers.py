@@ -55,7 +55,7 @@ def _deal_into_blocks(typed: DataFrame, block_size: int) -> DataFrame:
     halvings = F.greatest(F.ceil(F.log2(F.col("members") / block_size)), F.lit(0))
     sides = F.pandas_udf(_hyperplane_sides, "long")(offset_from_centre(), "deal")
     dealt = (
-        typed.join(types.rows, "energy_type")
+        splittable_join(typed, types.rows, ["energy_type"])
         .withColumn("halvings", halvings.cast("int"))
         .withColumn("deal", F.explode(F.sequence(F.lit(0), F.col("halvings") * _DEALS_PER_HALVING)))
         .withColumn("cell", sides % F.expr("shiftleft(1L, if(deal = 0, 0, halvings))"))

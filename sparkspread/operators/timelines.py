@@ -38,15 +38,14 @@ class Timeline:
     """
 
     sliced: DataFrame
-    slices: int
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Cut rows into slices. Spark picks new ranges on every evaluation, so they are stored."""
-        sliced = Snapshot(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())).rows
-        return cls(sliced, len(sliced.inputFiles()), keys, order)
+        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(Snapshot(sliced).rows, keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,8 +77,9 @@ class Timeline:
             .select(*key_slice, sweep.aggregate("_summary").over(passed_slices).alias("_carried"))
             .where("_carried IS NOT NULL")
         )
+        most_slices = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         extended = (
-            self.sliced.repartitionById(self.slices, "_slice")
+            self.sliced.repartitionById(most_slices, "_slice")
             .withColumn("_own", sweep.aggregate(value).over(passed_rows))
             # Only one key can cross each cut, so this has fewer rows than there are slices.
             .join(F.broadcast(carried), key_slice, "left")

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sorted prices shuffle in a few bytes each, so Spark's own floor of 1 MB leaves cores idle.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Otherwise a cached batch keeps every shuffle partition, however few rows it has.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the legacy INT96 encoding, this one carries statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of each column expression triples the time to build a plan.

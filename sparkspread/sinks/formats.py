@@ -1,6 +1,7 @@
 """File formats for reports and exports, with options under which values survive a write and a read."""
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # ISO 8601 in UTC, to the microsecond; Spark's own default stops at milliseconds.
@@ -23,6 +24,12 @@ _READ_OPTIONS = {
 FORMATS = tuple(_WRITE_OPTIONS)
 
 
+def fitted(rows: DataFrame, file_format: str) -> DataFrame:
+    """The rows as the format can hold them: for CSV, with lists and structs as JSON text."""
+    nested = [name for name, kind in rows.dtypes if kind.startswith(("array", "map", "struct"))]
+    return rows.withColumns({name: F.to_json(name) for name in nested}) if nested and file_format == "csv" else rows
+
+
 def writer(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer for one of FORMATS; 'json' is JSON Lines."""
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])

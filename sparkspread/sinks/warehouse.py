@@ -49,7 +49,7 @@ class Warehouse:
         """Write a result to its own subfolder, in place of that result's previous edition."""
         if any(part in ("", ".", "..") for part in name.split("/")):
             raise ValueError(f"{name!r} does not name a subfolder of the warehouse.")
-        path = self.path(name)
+        path, rows = self.path(name), formats.fitted(rows, file_format)
         count = write_counted(rows, lambda counted: formats.writer(counted, file_format).mode("overwrite").save(path))
         return Saved(path, count, formats.reader(self.spark, rows.schema, file_format).load(path))
 

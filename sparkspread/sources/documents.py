@@ -19,12 +19,11 @@ def with_document(rows: DataFrame, fields: str) -> DataFrame:
     ignored, and a value of the wrong type costs only that value.
     """
     # A JSON reader stops at the end of the first value; nesting the body makes it notice a tail.
-    nested, shape = F.concat(F.lit('[{"body":'), "body", F.lit("}]")), f"struct<{fields}>"
-    envelope = F.concat(F.lit('{"nested":'), nested, F.lit("}"))
+    envelope, shape = F.concat(F.lit('{"nested":[{"body":'), "body", F.lit("}]}")), f"struct<{fields}>"
     parsed = F.from_json(envelope, f"nested array<struct<body {shape}>>, flaw string", _STANDARD_JSON)
     flawless = F.when(F.isnull("_parsed.flaw"), F.get("_parsed.nested", 0)["body"])
     # That reader cannot tell broken text from a value of the wrong type. The slower variant one can.
-    salvaged = F.try_variant_get(F.try_parse_json(nested), "$[0].body", shape)
+    salvaged = F.try_variant_get(F.try_parse_json(envelope), "$.nested[0].body", shape)
     decoded = with_decoded(spread(rows).withColumn("_parsed", parsed), {"document": F.coalesce(flawless, salvaged)})
     return decoded.drop("_parsed")
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkspread.functions.dates import shifted
+from sparkspread.jobs.signals import score_requests
 from sparkspread.jobs.status import Counts
 from sparkspread.narration.call_log import ANSWER_DEADLINE, timely_answers
-from sparkspread.operators.signals import request_signals
-from sparkspread.operators.validation import screen_requests, stored_analysis
+from sparkspread.operators.validation import stored_analysis
 from sparkspread.sinks import layouts
 from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.warehouse import Warehouse
@@ -25,13 +25,7 @@ def refresh_signals(
     """Append one signal per acceptable request, and keep the refused requests with their reason."""
 
     def apply_batch(arrived: DataFrame) -> Counts:
-        screened = screen_requests(arrived, catalog())
-        signals = request_signals(screened.where("reason IS NULL"), "commodity_name")
-        signals = signals.withColumnRenamed("requested_at", "generated_at")
-        return warehouse.write_together(
-            refused=lambda: warehouse.table(layouts.REFUSED_REQUESTS).insert_new(screened.where("reason IS NOT NULL")),
-            written=lambda: warehouse.table(layouts.REQUEST_SIGNALS).insert_new(signals),
-        )
+        return score_requests(warehouse, arrived, catalog()).counts
 
     return start_stream(warehouse, "signal_refresh", requests, apply_batch, every, cache_batches=False)
 

@@ -122,6 +122,11 @@ def test_saved_rows_read_back_exactly(warehouse, table, file_format):
     assert_same_rows(values(saved.rows), values(rows))
 
 
+def test_a_list_is_saved_to_csv_as_json_text(warehouse, table):
+    rows = table("run_requests", {"run_id": 1, "commodity_codes": ["WTI", None]})
+    assert values(warehouse.save("reports/sample", rows, "csv").rows, "commodity_codes") == [('["WTI",null]',)]
+
+
 @pytest.mark.parametrize("name", ["", "..", "reports/../..", "/reports"])
 def test_a_save_cannot_replace_anything_outside_its_own_subfolder(warehouse, table, name):
     with pytest.raises(ValueError, match="subfolder"):

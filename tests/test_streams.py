@@ -139,6 +139,18 @@ def test_refused_requests_are_kept_with_a_reason(commands):
     assert values(refused, "request_id", "reason") == [(1, "bad_utilization"), (2, "bad_code")]
 
 
+@pytest.mark.parametrize("stream", ["signal-refresh", "quarantine"])
+def test_a_replay_scores_once_the_requests_that_pass_now(commands, stream):
+    for name in ("energy_commodities", "provider_payloads"):
+        land(commands, name, [])
+    land(commands, "market_inputs", [scoring_request(1, "NEW"), scoring_request(2, "NEW", inventory_days=-1.0)])
+    commands.stream(stream)
+    land(commands, "energy_commodities", [commodity("NEW")])
+    assert [commands.replay_requests().counts["written"] for _ in range(2)] == [1, 0]
+    signals = commands.warehouse.table(layouts.REQUEST_SIGNALS).read()
+    assert values(signals, "signal_id", "composite_score") == [("NEW_20251001_000000", 59.0)]
+
+
 def test_a_running_stream_sees_a_commodity_added_to_the_catalog(spark, commands):
     land(commands, "energy_commodities", [])
     land(commands, "market_inputs", [scoring_request(1, "NEW")])
