@@ -3,7 +3,7 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.functions.numeric import add_up, finite
@@ -12,21 +12,30 @@ from sparkspread.operators.balances import BALANCE_KEY, weekly_balances
 
 _DAYS_PER_YEAR = 365.25
 
+# A figure this many times above or below its commodity's median is a slip of units, not a season.
+_IMPLAUSIBLE_FACTOR = 5
+
 
 def consumption_forecasts(reports: DataFrame, learn_until: date, weeks: int = 13, min_history: int = 52) -> DataFrame:
     """Forecast, last known value and outcome for each report in the `weeks` after `learn_until`.
 
-    Each commodity gets its own straight-line trend and yearly wave. Where its history does not
-    determine them, the forecast is the last known value.
+    Each commodity gets its own straight-line trend and yearly wave, with its median standing in for
+    implausible figures. Where its history does not determine them, the forecast is the last known value.
     """
     years = F.datediff("date", F.lit(learn_until)) / _DAYS_PER_YEAR
     terms = {"trend": years, "wave_sine": F.sin(years * math.tau), "wave_cosine": F.cos(years * math.tau)}
     demand = weekly_balances(reports, "consumption_mbd").where("consumption_mbd > 0").withColumns(terms)
-    history = demand.where(F.col("date") <= learn_until)
+    consumption, median = F.col("consumption_mbd"), F.col("median")
+    is_plausible = consumption.between(median / _IMPLAUSIBLE_FACTOR, median * _IMPLAUSIBLE_FACTOR)
+    history = (
+        demand.where(F.col("date") <= learn_until)
+        .withColumn("median", F.median(consumption).over(Window.partitionBy("commodity_code")))
+        .withColumn("plausible_mbd", F.when(is_plausible, consumption).otherwise(median))
+    )
     ahead = demand.where((F.col("date") > learn_until) & (F.col("date") <= learn_until + timedelta(weeks=weeks)))
 
     last_known = F.max_by("consumption_mbd", "date").alias("naive_mbd")
-    fits = least_squares(history, ["commodity_code"], list(terms), "consumption_mbd", last_known)
+    fits = least_squares(history, ["commodity_code"], list(terms), "plausible_mbd", last_known)
     fitted = F.col("intercept") + add_up(F.col("slopes")[place] * F.col(name) for place, name in enumerate(terms))
     return ahead.join(fits.where(F.col("examples") >= min_history), "commodity_code").select(
         *BALANCE_KEY,

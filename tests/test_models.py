@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -21,6 +21,7 @@ from sparkspread.plans import defaults
 from sparkspread.plans.models import queries
 from sparkspread.plans.registry import sql_definition
 from sparkspread.sources.tables import read_table
+from tests.rows import balance
 from tests.support import assert_same_rows, run_sql, values
 
 
@@ -135,6 +136,16 @@ def test_demand_forecast_halves_the_naive_error_without_seeing_the_future(spark,
     assert_same_rows([row[:3] for row in altered], [row[:3] for row in forecasts])
 
 
+def test_a_slip_of_units_does_not_throw_the_demand_forecast(table):
+    cut, weeks = defaults.DEMAND_LEARNS_UNTIL, range(-103, 14)
+    figures = {week: 10 + 2 * math.sin(week / 52.18 * math.tau) for week in weeks} | {-40: 10_000.0}
+    reports = [balance(week, "WTI", str(cut + timedelta(weeks=week)), consumption_mbd=figures[week]) for week in weeks]
+    forecasts = consumption_forecasts(table("supply_demand_balance", *reports), cut)
+    forecast, actual = zip(*values(forecasts, "forecast_mbd", "actual_mbd"))
+    assert len(forecast) == 13
+    assert forecast == pytest.approx(actual, rel=0.01)
+
+
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
     profiles = exact_profiles(data_dir)
     codes, clusters, distances = map(np.array, zip(*values(queries.commodity_clusters(spark, data_dir))))

@@ -87,10 +87,11 @@ def test_spikes_match_brute_force(spark, data_dir):
 
 
 def test_return_quantiles_are_real_returns_near_the_true_rank(spark, data_dir):
-    types = {entry["code"]: entry["energy_type"] for entry in table_rows(data_dir, "energy_commodities")}
+    catalog = table_rows(data_dir, "energy_commodities")
+    types = {entry["code"]: entry["energy_type"] for entry in catalog if entry["energy_type"] is not None}
     groups = defaultdict(list)
     for row in exact_returns(data_dir):
-        groups[types.get(row["commodity_code"]) or "Unknown", row["price_date"].replace(day=1)].append(row["change"])
+        groups[types.get(row["commodity_code"], "Unknown"), row["price_date"].replace(day=1)].append(row["change"])
     estimates = records(queries.approx_return_quantiles(spark, data_dir))
     assert len(estimates) == len(groups)
     for estimate in estimates:
