@@ -5,6 +5,8 @@ are never connected. No vertex's neighbours are ever gathered in one place. Each
 snapshot in the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,37 +30,56 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each network and vertex, a `component`: one vertex that stands for all those connected.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every
-    vertex merges into whichever of itself and its neighbours has the smallest hash. The graph
-    shrinks by a constant factor on average, so even a long chain takes logarithmically many passes.
+    vertex merges into the one with the smallest hash that a single batch of edges links it to.
+    The graph shrinks by a constant factor on average, so even a long chain takes logarithmically
+    many passes, and one more is enough once it fits in a batch.
     """
-    merges, graphs = [], []
+    merges: list[Snapshot] = []
+    graphs: list[Snapshot] = []
     while not graphs or graphs[-1].count:
-        merges.append(_choose_leaders(edges, seed=len(merges)))
-        graphs.append(Snapshot(_contract(edges, merges[-1])))
+        merges.append(Snapshot(_choose_leaders(edges, seed=len(merges))))
+        graphs.append(Snapshot(_contract(edges, merges[-1].rows)))
         edges = graphs[-1].rows
 
     # Unwinding from the last and smallest merge keeps all but the final join small.
-    labels = merges.pop()
-    for merge in reversed(merges):
+    labels = merges[-1].rows
+    for merge in reversed(merges[:-1]):
         later = labels.selectExpr("network", "vertex AS leader", "leader AS final_leader")
-        labels = splittable_join(merge, later, ["network", "leader"]).selectExpr(
+        labels = splittable_join(merge.rows, later, ["network", "leader"]).selectExpr(
             *VERTEX, "coalesce(final_leader, leader) AS leader"
         )
     components = Snapshot(labels.withColumnRenamed("leader", "component"))
-    for graph in graphs:
-        graph.discard()
+    for finished in merges + graphs:
+        finished.discard()
     return components.rows
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    candidates = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("name")) for end in _ENDS]
+    hashes = {f"{end}_hash": F.xxhash64(F.lit(seed), "network", end) for end in _ENDS}
+    candidate = edges.selectExpr("network", "source AS vertex", "0L AS hash", "source AS leader").schema
     return (
-        edges.withColumn("vertex", F.explode(F.array(*_ENDS)))
+        edges.select("network", *_ENDS)
+        .withColumns(hashes)
+        .mapInPandas(lambda batches: map(_leaders_within, batches), candidate)
         .groupBy(*VERTEX)
-        .agg(F.min(F.least(*candidates))["name"].alias("leader"))
+        .agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
     )
 
 
+def _leaders_within(batch: pd.DataFrame) -> pd.DataFrame:
+    """Each vertex of a batch of edges with the connected `leader` of smallest hash, and that `hash`."""
+    ends = pd.concat(batch[["network", end, f"{end}_hash"]].set_axis([*VERTEX, "hash"], axis=1) for end in _ENDS)
+    # Numbered in the order of their hashes, so that the smallest number is the leader's.
+    numbers = ends.groupby(["hash", *VERTEX]).ngroup().to_numpy()
+    vertices = ends.iloc[np.unique(numbers, return_index=True)[1]]
+    leaders, links = np.arange(len(vertices)), numbers.reshape(2, -1)
+    while np.diff(leaders[links], axis=0).any():
+        np.minimum.at(leaders, leaders[links].max(axis=0), leaders[links].min(axis=0))
+        leaders = leaders[leaders]
+    chosen = vertices.iloc[leaders]
+    return vertices.assign(hash=chosen["hash"].to_numpy(), leader=chosen["vertex"].to_numpy())
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in _ENDS:
         renamed = leaders.selectExpr("network", f"vertex AS {end}", f"leader AS new_{end}")

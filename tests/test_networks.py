@@ -59,7 +59,9 @@ def nearest(edges: list[tuple], starts: list[tuple]) -> dict:
     return settled
 
 
-def test_connected_systems(spark, network_dir):
+@pytest.mark.parametrize("edges_per_batch", ["3", "10000"])
+def test_connected_systems(spark, network_dir, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     links = current_links(network_dir)
     both_ways = [(link[a], link[b], 0) for link in links for a, b in (("from", "to"), ("to", "from"))]
     system = {hub: label for hub, (_, label) in nearest(both_ways, [(hub, hub) for hub, _, _ in both_ways]).items()}
