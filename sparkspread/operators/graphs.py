@@ -72,12 +72,17 @@ def _leaders_within(batch: pd.DataFrame) -> pd.DataFrame:
     # Numbered in the order of their hashes, so that the smallest number is the leader's.
     numbers = ends.groupby(["hash", *VERTEX]).ngroup().to_numpy()
     vertices = ends.iloc[np.unique(numbers, return_index=True)[1]]
-    leaders, links = np.arange(len(vertices)), numbers.reshape(2, -1)
+    chosen = vertices.iloc[smallest_linked(len(vertices), numbers.reshape(2, -1))]
+    return vertices.assign(hash=chosen["hash"].to_numpy(), leader=chosen["vertex"].to_numpy())
+
+
+def smallest_linked(count: int, links: np.ndarray) -> np.ndarray:
+    """For each number below `count`, the smallest one that a batch of links, shaped (2, link), connects it to."""
+    leaders = np.arange(count)
     while np.diff(leaders[links], axis=0).any():
         np.minimum.at(leaders, leaders[links].max(axis=0), leaders[links].min(axis=0))
         leaders = leaders[leaders]
-    chosen = vertices.iloc[leaders]
-    return vertices.assign(hash=chosen["hash"].to_numpy(), leader=chosen["vertex"].to_numpy())
+    return leaders
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
