@@ -28,7 +28,8 @@ MAX_SOURCES = 100_000
 # A weight for each source, with 0 for the others; or weights that the sources take in turn, by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_WORD_AND_SPACE = r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
+# In Java's patterns \s is ASCII white space alone.
+_WORD_AND_SPACE = r"\S+\s*"
 _DOCUMENTS_PER_STRETCH = 2048
 
 
@@ -65,7 +66,7 @@ def mix_sources(
     gives its target to the nearest word, so its last block in an epoch may be short. The recipe
     has a line for each source, and more than MAX_SOURCES of them are refused.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD_AND_SPACE)).cast("long")
+    size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s"), "")).cast("long")
     measured = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "source", size.alias("size"))
     sizes = Snapshot(greatest_per_key(measured, ["doc_id"], ["size", "text_hash", "source"])).rows
 
