@@ -41,13 +41,14 @@ def cross_entropy_difference(
 
     Losses are mean bits per token, and the lower the score, the more a document is like the texts
     of `target`. Tokens are words and runs of punctuation, and then the end of the text, which is
-    all that a null or empty text has. The vocabulary is the tokens that the target has twice or
-    more and that make up `min_share` of it, so it holds 1 / min_share at most; every other token
-    counts as one unknown word. A bigram's share of its history is blended with add-one unigram
-    shares, which an empty target leaves uniform. Repeated rows are each counted and scored, and
-    other columns are ignored.
+    all that a null or empty text has. The vocabulary is the tokens that make up `min_share` of the
+    target or of the documents, and come there twice or more, so it holds 2 / min_share at most.
+    Every other token counts as one unknown word. A bigram's share of its history is blended with
+    add-one unigram shares, which an empty target leaves uniform. The background leaves out the
+    very occurrence that it scores, or every rare phrase would vouch for itself. Repeated rows are
+    each counted and scored, and other columns are ignored.
     """
-    vocabulary = _shared_vocabulary(target, min_share)
+    vocabulary = np.union1d(_frequent_tokens(target, min_share), _frequent_tokens(docs, min_share))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     tokens = map_texts(lambda text: _encode(text, shared.value), "text", pa.binary())
     (chunks, n_chunks), (target_chunks, n_more) = (_chunked(texts, tokens, chunk_bytes) for texts in (docs, target))
@@ -63,20 +64,20 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _shared_vocabulary(target: DataFrame, min_share: float) -> np.ndarray:
-    """The sorted hashes of the frequent tokens."""
+def _frequent_tokens(texts: DataFrame, min_share: float) -> np.ndarray:
+    """The hashes of the tokens that are frequent in these texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = np.concatenate([_token_hashes(text.as_py()) for text in batch["text"]])
             yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["token", "n"])
 
-    tallies = target.select(utf8("text").alias("text")).mapInArrow(count, "token long, n long")
+    tallies = texts.select(utf8("text").alias("text")).mapInArrow(count, "token long, n long")
     counts = Snapshot(tallies.groupBy("token").agg(F.sum("n").alias("n")))
     total = counts.rows.agg(F.sum("n")).first()[0] or 0
     frequent = counts.rows.where(F.col("n") >= max(2, math.ceil(min_share * total))).select("token").toArrow()
     counts.discard()
-    return np.sort(frequent["token"].to_numpy())
+    return frequent["token"].to_numpy()
 
 
 def _token_hashes(text: bytes) -> np.ndarray:
@@ -130,7 +131,7 @@ class _Models:
         return pa.table([used, pa.repeat(chunk["chunk"][0], len(used)), *lists], ["shard", "chunk", "keys", "counts"])
 
     def losses(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        """Each document's mean loss under both models. The answers are in the order of `tally`, so they need no keys."""
+        """Each document's mean loss under both models. Answers keep the order of `tally`, and so need no keys."""
         tokens, histories, bigrams = self._ngrams(chunk)
         unigrams = np.append(0, np.flatnonzero(np.bincount(tokens)))
         distinct_bigrams, bigram_places = np.unique(bigrams, return_inverse=True)
@@ -139,17 +140,17 @@ class _Models:
         n_tokens = np.diff(starts, append=len(tokens))
         answers = answers.sort_by("shard")
 
-        def mean_losses(model: str) -> np.ndarray:
+        def mean_losses(model: str, own: int) -> np.ndarray:
             counts, of_token = np.empty(len(order)), np.zeros(self.n_types + 1)
             counts[order] = answers[model].combine_chunks().flatten().to_numpy()
             of_token[unigrams], of_bigram = np.split(counts, [len(unigrams)])
-            alone = (of_token[tokens] + 1) / (of_token[0] + self.n_types)
-            seen = of_token[histories]
-            in_context = np.where(seen > 0, of_bigram[bigram_places] / np.maximum(seen, 1), alone)
+            alone = (of_token[tokens] - own + 1) / (of_token[0] - own + self.n_types)
+            seen = of_token[histories] - own
+            in_context = np.where(seen > 0, (of_bigram[bigram_places] - own) / np.maximum(seen, 1), alone)
             bits = -np.log2(BIGRAM_WEIGHT * in_context + (1 - BIGRAM_WEIGHT) * alone)
             return np.add.reduceat(bits, starts) / n_tokens
 
-        losses = {"target_loss": mean_losses("in_target"), "background_loss": mean_losses("in_background")}
+        losses = {"target_loss": mean_losses("in_target", 0), "background_loss": mean_losses("in_background", 1)}
         return pa.table({"doc_id": chunk["doc_id"], "n_tokens": n_tokens, **losses})
 
     def _ngrams(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
