@@ -52,12 +52,12 @@ def _sentence_identifiers(lowered: Column) -> Column:
 
 def _has_cue(lowered: Column) -> Column:
     """Whether a text holds a cue, of which the words may be parted by a line break and a comment sign."""
-    found = (
-        lowered.contains(max(words, key=len)) & lowered.rlike(r"\W+".join(words)) if words[1:] else lowered.contains(cue)
-        for cue in LEGAL_CUES
-        for words in [cue.split()]
-    )
-    return reduce(or_, found)
+
+    def holds(words: list[str]) -> Column:
+        has_longest = lowered.contains(max(words, key=len))
+        return has_longest & lowered.rlike(r"\W+".join(words)) if len(words) > 1 else has_longest
+
+    return reduce(or_, (holds(cue.split()) for cue in LEGAL_CUES))
 
 
 def _normalised(sentence: Column) -> Column:

@@ -50,6 +50,11 @@ class Mix:
         taken = self.blocks.select(F.inline("spans")).groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
         return splittable_join(self.documents, taken, ["doc_id"]).fillna({"taken": 0})
 
+    def write_shards(self, folder: str) -> None:
+        """Write the blocks as Parquet, in the order of their positions, with a subfolder for each shard."""
+        in_order = self.blocks.repartition("shard").sortWithinPartitions("shard", "position")
+        in_order.write.partitionBy("shard").parquet(folder)
+
 
 def mix_sources(
     docs: DataFrame,
@@ -138,11 +143,12 @@ def _laid_end_to_end(documents: DataFrame, seed: int) -> DataFrame:
 
 def _packed(docs: DataFrame, layout: DataFrame, block_words: int) -> DataFrame:
     """Each source's blocks, with their `spans`, their `text` and the number of words `held`."""
+    own_blocks = F.expr(f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})")
     piece = F.array_join(F.slice("words", F.col("first_word") + 1, F.col("n_words")), "")
     return (
         splittable_join(keyed_texts(docs), layout, DOCUMENT_KEY, "inner")
         .withColumn("words", F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0))
-        .withColumn("block", F.expr(f"explode(sequence(start DIV {block_words}, (start + size - 1) DIV {block_words}))"))
+        .withColumn("block", F.explode(own_blocks))
         .withColumn("shift", F.col("block") * block_words - F.col("start"))
         .withColumns({"first_word": F.expr("int(greatest(shift, 0))"), "offset": F.expr("int(greatest(-shift, 0))")})
         .withColumn("n_words", F.expr(f"int(least(size - first_word, {block_words} - offset))"))

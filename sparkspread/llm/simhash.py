@@ -95,7 +95,7 @@ def near_links(fingerprints: DataFrame, count: int, radius: int, tile_size: int)
 
 
 def tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
-    """Each two tiles of a shelf whose population counts, `ones`, are within the radius; once, and a tile with itself."""
+    """Each two tiles of a shelf whose population counts, `ones`, are within the radius, and each tile with itself."""
     reach = F.explode(F.sequence("ones", F.col("ones") + radius))
     left = tiles.select("shelf", F.col("tile").alias("left_tile"), F.col("ones").alias("fewer"), reach.alias("ones"))
     right = tiles.selectExpr("shelf", "ones", "tile AS right_tile")
