@@ -10,7 +10,7 @@ from sparkspread.domain import BALANCE_MEASURES, MAIN_SOURCE, SUPPLEMENTARY_SOUR
 from sparkspread.functions import identifiers
 from sparkspread.functions.dates import instant, shifted, utc_date, utc_hour
 from sparkspread.operators.catalog import tracked_commodities
-from sparkspread.operators.hot_keys import greatest_per_key
+from sparkspread.operators.hot_keys import greatest_per_key, splittable_join
 from sparkspread.operators.timelines import Timeline
 from sparkspread.sources import payloads as decode
 
@@ -27,12 +27,13 @@ _NEWEST_PAYLOAD = ("fetched_at", "payload_id")
 
 def spot_elements(payloads: DataFrame, missing_value: float | None = None) -> DataFrame:
     """The decoded elements of every distinct spot-price payload."""
-    return decode.series_elements(decode.distinct_payloads(payloads, decode.SPOT_FEED), missing_value)
+    return decode.feed_elements(payloads, decode.SPOT_FEED, missing_value)
 
 
 def spot_price_records(elements: DataFrame, catalog: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """A price record per usable element, for each requested commodity that follows its series."""
-    matched = decode.usable_elements(elements).join(tracked_commodities(catalog, codes), "series_id")
+    tracked = tracked_commodities(catalog, codes)
+    matched = splittable_join(decode.usable_elements(elements), tracked, ["series_id"], "inner")
     return _as_price_records(matched, MAIN_SOURCE)
 
 
@@ -42,6 +43,14 @@ def supplementary_price_records(elements: DataFrame, catalog: DataFrame) -> Data
     return _as_price_records(decode.usable_elements(elements).join(listed, "series_id"), SUPPLEMENTARY_SOURCE)
 
 
+def supplementary_errors(elements: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The third provider's failed payloads and unusable elements, and any price of an 'unknown_code'."""
+    listed = catalog.selectExpr("code AS series_id", "true AS is_listed")
+    is_stray = F.isnull("is_listed") & (F.col("position") != decode.WHOLE_PAYLOAD)
+    defect = F.coalesce("defect", F.when(is_stray, "unknown_code"))
+    return decode.element_errors(splittable_join(elements, listed, ["series_id"]).withColumn("defect", defect))
+
+
 def _as_price_records(matched: DataFrame, source: str) -> DataFrame:
     return matched.withColumn("source", F.lit(source)).selectExpr(
         "commodity_code", "commodity_name", "price_date", "value AS price_value", "source", "fetched_at AS ingested_at"
@@ -67,7 +76,7 @@ def spot_points(payloads: DataFrame) -> DataFrame:
 def petroleum_figures(payloads: DataFrame) -> DataFrame:
     """Every element of the petroleum supply feed. Periods stay text, since some are months."""
     return (
-        decode.series_elements(decode.distinct_payloads(payloads, decode.PETROLEUM_FEED))
+        decode.feed_elements(payloads, decode.PETROLEUM_FEED)
         .where(F.col("position") != decode.WHOLE_PAYLOAD)
         .select("payload_id", "position", "series_id", "frequency", "period", "value")
     )
@@ -75,7 +84,7 @@ def petroleum_figures(payloads: DataFrame) -> DataFrame:
 
 def summary_balances(payloads: DataFrame, code: str = "WTI") -> DataFrame:
     """The newest figure of each weekly summary as a balance row in which only production is known."""
-    elements = decode.series_elements(decode.distinct_payloads(payloads, decode.SUMMARY_FEED))
+    elements = decode.feed_elements(payloads, decode.SUMMARY_FEED)
     measures = dict.fromkeys(BALANCE_MEASURES, F.lit(0.0)) | {"production_mbd": F.col("value")}
     return decode.usable_elements(elements.where("position = 0")).select(
         "payload_id",
@@ -89,7 +98,7 @@ def summary_balances(payloads: DataFrame, code: str = "WTI") -> DataFrame:
 
 def payload_problems(payloads: DataFrame) -> DataFrame:
     """Failed payloads of any feed and unusable spot-price elements, each once and with a reason."""
-    errors = decode.element_errors(decode.series_elements(payloads))
+    errors = decode.element_errors(decode.series_elements(payloads)).drop("fetched_at")
     return errors.where((F.col("position") == decode.WHOLE_PAYLOAD) | (F.col("feed") == decode.SPOT_FEED)).distinct()
 
 

@@ -1,31 +1,29 @@
 """Strict decoding of JSON text against a declared shape."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from sparkspread.sources.parallelism import spread
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 NOT_JSON = "not_json"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 
 
 def with_document(rows: DataFrame, fields: str) -> DataFrame:
     """Add `document`: the JSON object in `body` as a struct of the given DDL `fields`.
 
     It is null unless the body is one complete JSON object. Fields that are not declared are
-    ignored, and a value of the wrong type costs only that value.
+    ignored, and a value of the wrong type costs only that value. A body that fits is parsed once.
+    Since the reader cannot tell broken text from a wrong type, any other is judged on its syntax
+    alone, and then decoded level by level.
     """
-    # A JSON reader stops at the end of the first value; nesting the body makes it notice a tail.
-    envelope, shape = F.concat(F.lit('{"nested":[{"body":'), "body", F.lit("}]}")), f"struct<{fields}>"
-    parsed = F.from_json(envelope, f"nested array<struct<body {shape}>>, flaw string", _STANDARD_JSON)
-    flawless = F.when(F.isnull("_parsed.flaw"), F.get("_parsed.nested", 0)["body"])
-    # That reader cannot tell broken text from a value of the wrong type. The slower variant one can.
-    salvaged = F.try_variant_get(F.try_parse_json(envelope), "$.nested[0].body", shape)
-    decoded = with_decoded(spread(rows).withColumn("_parsed", parsed), {"document": F.coalesce(flawless, salvaged)})
-    return decoded.drop("_parsed")
+    is_object = F.isnotnull(_whole_object("_seal string"))
+    salvaged = F.when(is_object, _fitted(_with_marked_strings("body"), StructType.fromDDL(fields)))
+    fitting = _whole_object(f"_seal string, {fields}", dropping="_seal")
+    return with_decoded(rows, {"document": F.coalesce(fitting, salvaged)})
 
 
 def with_decoded(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -35,3 +33,55 @@ def with_decoded(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     that with a generator's output, so these are evaluated once per row.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def is_sent_as_string(path: str) -> Column:
+    """Whether `body` holds a JSON string at a path such as '$.a.b'. Decoded as text, "false" and false look alike."""
+    return F.get_json_object(_with_marked_strings("body"), path).startswith(" ")
+
+
+def _whole_object(fields: str, dropping: str | None = None) -> Column:
+    """The body as a struct, if it is one JSON object whose declared fields all have their types.
+
+    A JSON reader stops at the end of the first value, so the body is set between two seals, which
+    must come out as its only neighbours. They are its own hash, which it cannot hold and so not forge.
+    """
+    schema = f"items array<struct<{fields}>>, flaw string"
+
+    def parsed_between(seal: Column) -> Column:
+        parts = (F.lit('{"items":[{"_seal":"'), seal, F.lit('"},'), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+        return _once(F.from_json(F.concat(*parts), schema, _STANDARD_JSON), lambda parsed: opened(parsed, seal))
+
+    def opened(parsed: Column, seal: Column) -> Column:
+        before, body, after = (F.get(parsed["items"], place) for place in range(3))
+        is_sealed = (F.size(parsed["items"]) == 3) & (before["_seal"] == seal) & (after["_seal"] == seal)
+        return F.when(F.isnull(parsed["flaw"]) & is_sealed, body.dropFields(dropping) if dropping else body)
+
+    return _once(F.md5("body"), parsed_between)
+
+
+def _with_marked_strings(valid_json: str) -> Column:
+    """With a space at the start of every string value, so that the first character of any value tells its type."""
+    trimmed = F.ltrim(valid_json, F.lit(" \t\r\n"))
+    return F.regexp_replace(trimmed, rf'("{_REST_OF_STRING}\s*:)|(")({_REST_OF_STRING})', "$1$2 $3")
+
+
+def _fitted(marked: Column, shape: DataType) -> Column:
+    """A value with marked strings in the given shape; null where it does not fit."""
+    if isinstance(shape, StructType):
+        texts = F.from_json(marked, ", ".join(f"`{name}` string" for name in shape.names))
+        fields = _once(texts, lambda sent: F.struct(*(_fitted(sent[f.name], f.dataType).alias(f.name) for f in shape)))
+        return F.when(marked.startswith("{"), fields)
+    if isinstance(shape, MapType):
+        texts = F.from_json(marked, "map<string, string>")
+        return F.when(marked.startswith("{"), F.transform_values(texts, lambda _, text: _fitted(text, shape.valueType)))
+    if isinstance(shape, ArrayType):
+        texts = F.from_json(marked, "array<string>")
+        return F.when(marked.startswith("["), F.transform(texts, lambda text: _fitted(text, shape.elementType)))
+    text = F.regexp_replace(marked, "^ ", "")
+    return text if isinstance(shape, StringType) else text.try_cast(shape)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Apply a function to a value that is worked out once, however often the function mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkspread.functions.columns import is_filled, or_else
 from sparkspread.functions.dates import parse_date
 from sparkspread.functions.numeric import finite, parse_decimal
-from sparkspread.sources.documents import NOT_JSON, with_decoded, with_document
+from sparkspread.sources.documents import NOT_JSON, is_sent_as_string, with_decoded, with_document
 
 SPOT_FEED = "eia_spot"
 PETROLEUM_FEED = "eia_petroleum"
@@ -27,10 +27,16 @@ _SERIES_FIELDS = "response struct<error string, data array<map<string, string>>>
 _QUOTE_FIELDS = "observations array<struct<value string>>"
 _SUPPLEMENTARY_FIELDS = f"{_STATUS_FIELDS}, data array<map<string, string>>"
 
+# What some providers send in place of an error when there is none: an empty object or list, false, or zero.
+_NO_ERROR = r"\A(\{\s*\}|\[\s*\]|false|-?0(\.0+)?([eE][-+]?\d+)?)\z"
 
-def distinct_payloads(payloads: DataFrame, feed: str) -> DataFrame:
-    """The payloads of one feed, each once however often it was delivered."""
-    return payloads.where(F.col("feed") == feed).distinct()
+
+def feed_elements(payloads: DataFrame, feed: str, missing_value: float | None = None) -> DataFrame:
+    """The `series_elements` of one feed, each once however often its payload was delivered.
+
+    Bodies are decoded where they are scanned, and only their narrow elements are shuffled.
+    """
+    return series_elements(payloads.where(F.col("feed") == feed), missing_value).distinct()
 
 
 def with_failure(payloads: DataFrame) -> DataFrame:
@@ -59,8 +65,9 @@ def series_elements(payloads: DataFrame, missing_value: float | None = None) ->
 
 
 def supplementary_elements(payloads: DataFrame) -> DataFrame:
-    """Like `series_elements`, for bodies of the form {"data": [{"date": ..., "value": ...}]}."""
-    return _elements(with_document(payloads, _SUPPLEMENTARY_FIELDS), "document.data", "date")
+    """Like `feed_elements`, for the third provider's bodies: {"data": [{"date": ..., "value": ...}]}."""
+    decoded = with_document(payloads.where(F.col("feed") == SUPPLEMENTARY_FEED), _SUPPLEMENTARY_FIELDS)
+    return _elements(decoded, "document.data", "date").distinct()
 
 
 def usable_elements(elements: DataFrame) -> DataFrame:
@@ -70,9 +77,9 @@ def usable_elements(elements: DataFrame) -> DataFrame:
 
 def element_errors(elements: DataFrame) -> DataFrame:
     """One row per failed payload and per unusable element, with the reason."""
-    return elements.select(
-        "payload_id", "position", "feed", "series_id", F.coalesce("failure", "defect").alias("reason"), "detail"
-    ).where("reason IS NOT NULL")
+    reason = F.coalesce("failure", "defect").alias("reason")
+    errors = elements.select("payload_id", "position", "feed", "series_id", "fetched_at", reason, "detail")
+    return errors.where("reason IS NOT NULL")
 
 
 def with_quote(payloads: DataFrame) -> DataFrame:
@@ -87,12 +94,18 @@ def with_quote(payloads: DataFrame) -> DataFrame:
 
 def _failure() -> Column:
     unreadable = F.when(F.col("body").rlike(r"\S"), NOT_JSON).otherwise("empty_body")
-    return F.when(F.isnull("document"), unreadable).when(is_filled("document.response.error"), "provider_error")
+    return F.when(F.isnull("document"), unreadable).when(F.isnotnull(_provider_error()), "provider_error")
+
+
+def _provider_error() -> Column:
+    """The text of response.error, or null if that is empty."""
+    error = F.col("document.response.error")
+    return F.when(is_filled(error), F.when(~error.rlike(_NO_ERROR) | is_sent_as_string("$.response.error"), error))
 
 
 def _elements(decoded: DataFrame, array: str, period_field: str, missing_value: float | None = None) -> DataFrame:
     header = [name for name in decoded.columns if name not in ("body", "document")]
-    verdict = {"failure": _failure(), "detail": F.nullif("document.response.error", F.lit(""))}
+    verdict = {"failure": _failure(), "detail": _provider_error()}
     exploded = decoded.withColumns(verdict).select(
         *header, *verdict, F.posexplode_outer(F.when(F.isnull("failure"), F.col(array))).alias("position", "element")
     )

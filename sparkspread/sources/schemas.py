@@ -144,6 +144,7 @@ INPUT_TABLES: Mapping[str, Schema] = {
     "price_series": PRICE_RECORDS,
     "price_points": PRICE_POINTS,
     "provider_payloads": PAYLOADS,
+    "supplementary_payloads": PAYLOADS,
     "supply_demand_balance": BALANCE_REPORTS,
     "pipe_snapshots": PIPE_SNAPSHOTS,
     "refinery_snapshots": REFINERY_SNAPSHOTS,

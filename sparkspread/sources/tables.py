@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkspread.sources.schemas import INPUT_TABLES, ddl
 
+# A stream that has fallen behind works through its backlog in batches of about this size.
+_BYTES_PER_BATCH = 16 << 30
+
 
 class SchemaMismatchError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -28,9 +31,8 @@ def read_verified_table(spark: SparkSession, folder: str, name: str) -> DataFram
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the files of an input table as they land, at most `files_per_batch` at a time."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read the files of an input table as they land, in batches bounded by size or by `files_per_batch`."""
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option(*bound)
     # File streams refuse the path of a single file, but take a pattern that matches file or folder.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

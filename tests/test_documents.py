@@ -1,7 +1,15 @@
 """What counts as a JSON object. The bodies, broken ones included, are made up for the tests."""
 
+import json
+import random
+
+from sparkspread.operators.feeds import payload_problems, spot_points
 from sparkspread.sources.documents import with_document
-from tests.support import records
+from tests.rows import spot_payload
+from tests.support import records, values
+
+GOOD_ELEMENT = '{"period": "2025-10-01", "value": 70}'
+GOOD_BODY = f'{{"response": {{"data": [{GOOD_ELEMENT}]}}}}'
 
 
 def decode(spark, bodies) -> dict:
@@ -28,3 +36,54 @@ def test_nothing_else_is_a_document(spark):
     not_an_object = [None, "null", "1", '""', "[]", f"[{whole}]"]
     bodies = [*cut_off, *with_a_tail, *not_standard, *not_an_object]
     assert decode(spark, bodies) == dict.fromkeys(bodies)
+
+
+def test_the_verdict_is_that_of_a_strict_parser_on_randomly_damaged_bodies(spark):
+    def is_object(body: str) -> bool:
+        try:
+            return isinstance(json.loads(body, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    dice = random.Random(3)
+    whole = [
+        "{}",
+        '{"name": "a \\"b\\": c", "sizes": [1, 2], "other": [{"x": null}, -1.5e3, true]}',
+        '{"sizes": [1, "many", {"a": 1, "a": 2}], "name": {"x": 1}, "name": [], "_seal": 1}',
+    ]
+    scraps = [*'{}[],:" \\\n0-.e', "null", "NaN", "<html>502"]
+    scraps += ["}]}", '"x":1', '{"a":1', '],"items":[{}', ',{"_seal":""}]}']
+    bodies = set()
+    for body in dice.choices(whole, k=6_000):
+        place = dice.choice([0, len(body), len(body), dice.randrange(len(body)), dice.randrange(len(body))])
+        inserted = "".join(dice.choices(scraps, k=dice.randrange(4)))
+        bodies.add(body[:place] + inserted + body[place + dice.randrange(2) :])
+    verdicts = {body: document is not None for body, document in decode(spark, bodies).items()}
+    assert verdicts == {body: is_object(body) for body in bodies}
+    assert 100 < sum(verdicts.values()) < len(bodies) / 2
+
+
+def outcomes(table, bodies) -> list[tuple]:
+    """For each body, its prices and its reasons."""
+    rows = (spot_payload(number, "A", "2025-10-02", {}, body=body) for number, body in enumerate(bodies))
+    payloads = table("provider_payloads", *rows)
+    results = {"price_value": spot_points(payloads), "reason": payload_problems(payloads)}
+    found = [values(result, "payload_id", column) for column, result in results.items()]
+    return [tuple([value for owner, value in rows if owner == n] for rows in found) for n in range(len(bodies))]
+
+
+def test_a_good_body_with_a_tail_gives_no_price(table):
+    bodies = [GOOD_BODY + tail for tail in (',"x":1', "}]}", "}]} <html>502", '},{"a":1')]
+    assert outcomes(table, bodies) == [([], ["not_json"])] * 4
+
+
+def test_a_bad_element_costs_only_itself_beside_repeated_keys(table):
+    bad_elements = ('"oops"', json.dumps(GOOD_ELEMENT), f"[{GOOD_ELEMENT}]")
+    bodies = [f'{{"id": 1, "id": 2, "response": {{"data": [{GOOD_ELEMENT}, {bad}]}}}}' for bad in bad_elements]
+    assert outcomes(table, bodies) == [([70.0], ["bad_period"])] * 3
+
+
+def test_only_an_error_that_is_not_empty_fails_a_payload(table):
+    empty, real = ("null", '""', "{ }", "[]", "false", "0"), ('"down"', '"false"', '"{}"', '{"code": 5}', "true", "503")
+    bodies = [GOOD_BODY.replace('"data"', f'"error": {error}, "data"') for error in empty + real]
+    assert outcomes(table, bodies) == [([70.0], [])] * len(empty) + [([], ["provider_error"])] * len(real)
