@@ -11,6 +11,7 @@ ENERGY_TYPES = (
     "Coal",
 )
 CRUDE_OIL = "Crude Oil"
+ELECTRICITY = "Electricity"
 DEFAULT_UNIT = "USD/barrel"
 UNKNOWN = "Unknown"
 ALL = "All"

@@ -49,9 +49,7 @@ def _deal_into_blocks(typed: DataFrame, block_size: int) -> DataFrame:
     cell, so its blocks are well filled and nobody is left without candidates.
     """
     cell = ["energy_type", "deal", "cell"]
-    types = Snapshot(mean_profiles(typed, "energy_type"), counting=F.col("members") > block_size)
-    if not types.count:
-        return typed.withColumns(dict.fromkeys(("deal", "cell", "block"), F.lit(0)))
+    types = Snapshot(mean_profiles(typed, "energy_type"))
     halvings = F.greatest(F.ceil(F.log2(F.col("members") / block_size)), F.lit(0))
     sides = F.pandas_udf(_hyperplane_sides, "long")(offset_from_centre(), "deal")
     dealt = (

@@ -134,16 +134,14 @@ def inventory_against_norm(reports: DataFrame, years: int = 5) -> DataFrame:
 def reconcile_inventory(reports: DataFrame) -> DataFrame:
     """The stock change that each week states, beside the one observed since the week before.
 
-    A week follows on if the report before it is 6 to 8 days older, since closing days vary.
+    A week follows on if the report before it is 6 to 8 days older, since closing days vary. Any
+    other week, or one without both stocks, has no observed change.
     """
     by_week = Window.partitionBy("commodity_code").orderBy("date")
-    compared = weekly_balances(reports, "inventory_mmbl", "inventory_change_mmbl").withColumns(
-        {
-            "days": F.datediff("date", F.lag("date").over(by_week)),
-            "observed": F.col("inventory_mmbl") - F.lag("inventory_mmbl").over(by_week),
-        }
-    )
-    return compared.where("days BETWEEN 6 AND 8 AND observed IS NOT NULL").select(
+    follows_on = F.datediff("date", F.lag("date").over(by_week)).between(6, 8)
+    observed = F.when(follows_on, F.col("inventory_mmbl") - F.lag("inventory_mmbl").over(by_week))
+    compared = weekly_balances(reports, "inventory_mmbl", "inventory_change_mmbl").withColumn("observed", observed)
+    return compared.select(
         *BALANCE_KEY,
         F.col("inventory_change_mmbl").alias("stated_change_mmbl"),
         round_half_away("observed").alias("observed_change_mmbl"),

@@ -25,8 +25,12 @@ SEASONS = {
 # The data behind each component. The season needs none.
 SOURCES = {"supply_demand_score": "balances", "price_momentum_score": "prices", "geopolitical_score": "requests"}
 
-# In days: how far back prices are read, and how old the newest price and an estimate may be.
-_PRICE_HISTORY, _PRICE_AGE, _ESTIMATE_AGE = 90, 7, 30
+# Figures that fall in no band, to stand in for the one that a balance lacks. The scorecard's own
+# default for utilization would count as a tight market.
+_SCORELESS_SUPPLY = {"utilization_pct": 80.0, "inventory_days": 40.0}
+
+# In days: how old the newest price and an estimate may be.
+_PRICE_AGE, _ESTIMATE_AGE = 7, 30
 
 
 def evidenced_signals(
@@ -62,12 +66,13 @@ def evidenced_signals(
 
 def _supply(reports: DataFrame, as_of: date) -> DataFrame:
     newest = newest_balances(reports, as_of, "utilization_pct", "inventory_mmbl", "consumption_mbd")
-    return newest.select("commodity_code", "utilization_pct", stock_cover_days().alias("inventory_days")).dropna()
+    figures = newest.select("commodity_code", "utilization_pct", stock_cover_days().alias("inventory_days"))
+    return figures.dropna(how="all", subset=list(_SCORELESS_SUPPLY)).fillna(_SCORELESS_SUPPLY)
 
 
 def _momentum(records: DataFrame, as_of: date) -> DataFrame:
     return (
-        latest_indicators(daily_prices(records.where(within_lookback("price_date", as_of, _PRICE_HISTORY))))
+        latest_indicators(daily_prices(records.where(F.col("price_date") <= as_of)))
         .where(within_lookback("latest_date", as_of, _PRICE_AGE) & F.isnotnull("return_pct"))
         .selectExpr("commodity_code", "return_pct AS return_30d", "volatility_pct AS volatility")
     )

@@ -32,6 +32,11 @@ def earlier_price(observations: int) -> Column:
     return F.lag("price_value", observations).over(by_date())
 
 
+def moving_mean(observations: int) -> Column:
+    """The unrounded mean of the code's latest prices, null until there are enough."""
+    return F.when(F.row_number().over(by_date()) >= observations, F.avg("price_value").over(trailing(observations)))
+
+
 def daily_returns(daily: DataFrame) -> DataFrame:
     """The prices that follow a positive one, with the unrounded `daily_return_pct` from it."""
     returns = daily.withColumn("daily_return_pct", percent_change("price_value", earlier_price(1)))
@@ -62,8 +67,9 @@ def with_volatility(daily: DataFrame, observations: int = ROLLING_OBSERVATIONS)
 
 def with_moving_average(daily: DataFrame, observations: int = ROLLING_OBSERVATIONS) -> DataFrame:
     """Add `moving_avg`: the mean of the latest prices, null until there are enough."""
-    mean = F.when(F.row_number().over(by_date()) >= observations, F.avg("price_value").over(trailing(observations)))
-    return daily.withColumn("moving_avg", mean).withColumn("moving_avg", round_half_away("moving_avg"))
+    return daily.withColumn("moving_avg", moving_mean(observations)).withColumn(
+        "moving_avg", round_half_away("moving_avg")
+    )
 
 
 def latest_indicators(daily: DataFrame) -> DataFrame:

@@ -199,9 +199,10 @@ def country_exposure(pipes: DataFrame, refineries: DataFrame) -> DataFrame:
 def outages_beside_spare_capacity(
     pipes: DataFrame, refineries: DataFrame, reports: DataFrame, catalog: DataFrame, as_of: date
 ) -> DataFrame:
-    """The capacity now offline for each energy type, and how many times its spare capacity covers that."""
+    """The capacity offline on a day for each energy type, and how many times its spare capacity then covers that."""
+    known_by_then = asset_reports(pipes, refineries).where(F.col("snapshot_date") <= as_of)
     lost = (
-        current_state(asset_reports(pipes, refineries), ("commodity", "is_disrupted", "estimated_offline_bpd"))
+        current_state(known_by_then, ("commodity", "is_disrupted", "estimated_offline_bpd"))
         .where("is_disrupted AND commodity IS NOT NULL")
         .groupBy(F.col("commodity").alias("energy_type"))
         .agg(F.count("*").alias("disrupted_assets"), _total(F.col("estimated_offline_bpd")).alias("offline_bpd"))

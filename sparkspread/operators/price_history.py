@@ -8,7 +8,7 @@ from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import month_start
 from sparkspread.functions.numeric import TOLERANCE, percent_change, round_half_away
 from sparkspread.operators.catalog import with_catalog_details
-from sparkspread.operators.indicators import by_date, daily_returns, with_moving_average
+from sparkspread.operators.indicators import by_date, daily_returns, moving_mean
 from sparkspread.operators.prices import PRICE_KEY
 from sparkspread.operators.quantiles import exact_median
 from sparkspread.operators.timelines import spells
@@ -138,10 +138,27 @@ def return_quantiles(daily: DataFrame, catalog: DataFrame, accuracy: int = 2_000
     )
 
 
-def drawdowns(daily: DataFrame, min_depth_pct: float = 10.0) -> DataFrame:
-    """The spells in which a positive price stayed under its earlier peak and fell far enough."""
-    peaked = daily.where("price_value > 0").withColumn("peak", F.max("price_value").over(by_date()))
-    measures = {"peak_price": F.max("peak"), "trough": F.min(F.struct("price_value", "price_date"))}
+def drawdowns(daily: DataFrame, min_depth_pct: float = 10.0, spike_factor: float = 3.0) -> DataFrame:
+    """The spells in which a positive price stayed under its earlier peak and fell far enough.
+
+    A misplaced decimal point would set a peak that is never reached again. So a price is skipped if
+    it is over `spike_factor` times one of the next two and, unless it is the first, one of the two
+    before. `spikes_skipped` says how often that happened just before one of a spell's days.
+    """
+    before, after = (F.min("price_value").over(by_date().rowsBetween(*rows)) for rows in ((-2, -1), (1, 2)))
+    is_spike = F.isnotnull(after) & (F.col("price_value") > spike_factor * F.greatest(before, after))
+    peaked = (
+        daily.where("price_value > 0")
+        .withColumn("is_spike", is_spike)
+        .withColumn("follows_spike", F.lag("is_spike").over(by_date()))
+        .where("NOT is_spike")
+        .withColumn("peak", F.max("price_value").over(by_date()))
+    )
+    measures = {
+        "peak_price": F.max("peak"),
+        "trough": F.min(F.struct("price_value", "price_date")),
+        "spikes_skipped": F.count_if("follows_spike"),
+    }
     return (
         spells(peaked, ["commodity_code"], "price_date", F.expr("price_value < peak"), measures)
         .withColumn("depth_pct", round_half_away(-percent_change("trough.price_value", "peak_price")))
@@ -154,6 +171,7 @@ def drawdowns(daily: DataFrame, min_depth_pct: float = 10.0) -> DataFrame:
             "trough.price_value AS trough_price",
             "depth_pct",
             "ended_on AS recovered_on",
+            "spikes_skipped",
         )
     )
 
@@ -161,17 +179,17 @@ def drawdowns(daily: DataFrame, min_depth_pct: float = 10.0) -> DataFrame:
 def crossovers(daily: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
     """The days on which the fast moving average came out on the other side of the slow one.
 
-    The rounded averages are compared, and a day on which they are equal belongs to neither side.
+    The averages are compared unrounded, and a day on which they are equal belongs to neither side.
     """
-    for name, observations in {"fast_avg": fast, "slow_avg": slow}.items():
-        daily = with_moving_average(daily, observations).withColumnRenamed("moving_avg", name)
-    side = F.when(F.expr("fast_avg > slow_avg"), "up").when(F.expr("fast_avg < slow_avg"), "down")
+    averages = {"fast_avg": moving_mean(fast), "slow_avg": moving_mean(slow)}
+    lead = F.expr("fast_avg - slow_avg")
     before = by_date().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        daily.withColumn("direction", side)
+        daily.withColumns(averages)
+        .withColumn("direction", F.when(lead > TOLERANCE, "up").when(lead < -TOLERANCE, "down"))
         .withColumn("last_direction", F.last("direction", ignorenulls=True).over(before))
         .where("direction != last_direction")
-        .select(*PRICE_KEY, "direction", "fast_avg", "slow_avg")
+        .select(*PRICE_KEY, "direction", *(round_half_away(name).alias(name) for name in averages))
     )
 
 

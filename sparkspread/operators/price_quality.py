@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkspread.domain import ALL, MAIN_SOURCE
+from sparkspread.domain import ALL, ELECTRICITY, MAIN_SOURCE
 from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import month_start, utc_date, weekdays_between, within_lookback
 from sparkspread.functions.numeric import TOLERANCE
-from sparkspread.operators.catalog import tracked_commodities
+from sparkspread.operators.catalog import energy_types, tracked_commodities
 from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.indicators import ROLLING_OBSERVATIONS, by_date, daily_returns
 from sparkspread.operators.prices import PRICE_KEY, price_defect, valid_prices
@@ -58,17 +58,26 @@ def freshness(records: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
 
 
 def missing_spans(records: DataFrame, catalog: DataFrame, as_of: date, days: int = 30) -> DataFrame:
-    """Each run of weekdays in the lookback on which the main provider gave a tracked commodity no price."""
+    """Each run of trading days in the lookback on which the main provider gave a tracked commodity no price.
+
+    Electricity trades on every day, and all else on weekdays.
+    """
     priced = (
         valid_prices(records)
         .where(within_lookback("price_date", as_of, days) & (F.col("source") == MAIN_SOURCE))
         .groupBy("commodity_code")
         .agg(F.collect_set("price_date").alias("priced_days"))
     )
-    weekdays = F.lit(weekdays_between(as_of - timedelta(days=days), as_of))
-    due = tracked_commodities(catalog).join(priced, "commodity_code", "left").withColumn("day", F.explode(weekdays))
+    first = as_of - timedelta(days=days)
+    every_day, weekdays = F.sequence(F.lit(first), F.lit(as_of)), F.lit(weekdays_between(first, as_of))
+    due = (
+        tracked_commodities(catalog)
+        .join(energy_types(catalog), "commodity_code", "left")
+        .join(priced, "commodity_code", "left")
+        .withColumn("day", F.explode(F.when(F.col("energy_type") == ELECTRICITY, every_day).otherwise(weekdays)))
+    )
     is_missing = ~or_else(F.array_contains("priced_days", F.col("day")), False)
-    spans = spells(due, ["commodity_code", "series_id"], "day", is_missing, {"weekdays": F.count("*")})
+    spans = spells(due, ["commodity_code", "series_id"], "day", is_missing, {"missing_days": F.count("*")})
     return spans.drop("ended_on")
 
 

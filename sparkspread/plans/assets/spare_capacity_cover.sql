@@ -3,7 +3,10 @@ WITH spare AS (
     FROM {{newest_balances}} JOIN energy_commodities ON code = commodity_code
     GROUP BY energy_type
 ),
+pipes_by_then AS (FROM pipe_snapshots WHERE snapshot_date <= '2025-10-31'),
+refineries_by_then AS (FROM refinery_snapshots WHERE snapshot_date <= '2025-10-31'),
 lost AS (
+    WITH pipe_snapshots AS (FROM pipes_by_then), refinery_snapshots AS (FROM refineries_by_then)
     SELECT commodity AS energy_type, count(*) AS disrupted_assets,
            coalesce(sum(estimated_offline_bpd), 0) AS offline_bpd
     FROM {{infrastructure_disruption}}

@@ -1,9 +1,10 @@
 WITH supply AS (
-    SELECT commodity_code, utilization_pct, inventory_mmbl / consumption_mbd AS inventory_days
-    FROM {{newest_balances}}
-    WHERE consumption_mbd > 0 AND inventory_mmbl IS NOT NULL AND utilization_pct IS NOT NULL
+    SELECT commodity_code, coalesce(utilization_pct, 80) AS utilization_pct,
+           if(consumption_mbd > 0, inventory_mmbl / consumption_mbd, NULL) AS inventory_days
+    FROM {{newest_balances}} AS newest
+    WHERE inventory_days IS NOT NULL OR newest.utilization_pct IS NOT NULL
 ),
-recent_prices AS (FROM price_series WHERE price_date BETWEEN '2025-08-02' AND '2025-10-31'),
+recent_prices AS (FROM price_series WHERE price_date <= '2025-10-31'),
 momentum AS (
     WITH price_series AS (FROM recent_prices)
     SELECT commodity_code, return_pct AS return_30d, volatility_pct AS volatility
