@@ -16,9 +16,9 @@ from sparkspread.sinks.scratch import Snapshot
 VERTEX = ["network", "vertex"]
 _ENDS = ("source", "target")
 
-# Shortcuts only save passes, so limiting them changes no result: every real edge is still tried.
-_SHORTCUTS_PER_VERTEX = 4
-_MOST_DOUBLINGS = 24
+# A vertex with more neighbours is not bypassed, as that would add more edges than it saves. Bypasses
+# only save passes and change no result: every real edge is still tried.
+_FEW_NEIGHBOURS = 6
 
 # A gain of 1e-12 comes from adding the same lengths in another order, and is not worth a pass.
 _IS_BETTER = """route IS NULL OR (
@@ -101,29 +101,29 @@ def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Edges are directed and have a `length` of zero or more; `starts` has network, vertex and
     label. Of equally near starts the smallest label wins. The vertices that improved in one pass
-    are expanded in the next, until none does. Each pass also adds shortcuts that span twice as
-    many edges as the last ones, so that a long line takes logarithmically many passes.
+    are expanded in the next, until none does. Each pass also bypasses some vertices with few
+    neighbours, as in contraction hierarchies (Geisberger et al., WEA 2008). Spurs go first, and
+    then a line loses a third of its vertices in each pass, so it takes logarithmically many.
     """
-    columns = ["network", *_ENDS, "length"]
-    edges = shortcuts = edges.where("source != target").select(*columns)
     zero = F.lit(0).cast(edges.schema["length"].dataType)
-    routes = starts.groupBy(*VERTEX).agg(
-        F.struct(zero.alias("distance"), F.min("label").alias("label")).alias("route"), F.lit(True).alias("improved")
-    )
-    passes: list[Snapshot] = []
-    while not passes or passes[-1].count:
-        is_doubling = len(passes) < _MOST_DOUBLINGS
-        state = _relax(routes, edges)
-        if is_doubling:
-            state = state.unionByName(_doubled(shortcuts), allowMissingColumns=True)
-        passes.append(Snapshot(state, counting=F.col("improved")))
-        routes = passes[-1].rows.where("vertex IS NOT NULL").select(*VERTEX, "route", "improved")
-        if is_doubling:
-            shortcuts = passes[-1].rows.where("source IS NOT NULL").select(*columns)
-            edges = edges.unionByName(shortcuts)
-    for finished in passes[:-1]:
-        finished.discard()
-    return routes.select(*VERTEX, "route.*")
+    at_start = F.struct(zero.alias("distance"), F.min("label").alias("label"))
+    routes = Snapshot(starts.groupBy(*VERTEX).agg(at_start.alias("route"), F.lit(True).alias("improved")))
+    ways = Snapshot(_shortest_of_each(edges.withColumn("is_live", F.lit(True))))
+    is_shrinking = True
+    while routes.count:
+        routes = _succeed(routes, _relax(routes.rows, ways.rows), counting="improved")
+        if is_shrinking and routes.count:
+            live_before = ways.count
+            ways = _succeed(ways, _with_bypasses(ways.rows, seed=live_before), counting="is_live")
+            is_shrinking = 0 < ways.count < live_before
+    ways.discard()
+    return routes.rows.select(*VERTEX, "route.*")
+
+
+def _succeed(finished: Snapshot, successor: DataFrame, counting: str) -> Snapshot:
+    stored = Snapshot(successor, F.col(counting))
+    finished.discard()
+    return stored
 
 
 def _relax(routes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -141,16 +141,44 @@ def _relax(routes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    """The shortest few shortcuts into each vertex, joined end to end."""
-    shortest_first = Window.partitionBy("network", "target").orderBy("length", "source")
-    kept = shortcuts.withColumn("rank", F.row_number().over(shortest_first)).where(
-        F.col("rank") <= _SHORTCUTS_PER_VERTEX
+def _with_bypasses(ways: DataFrame, seed: int) -> DataFrame:
+    """Join the live edges into and out of some vertices end to end. Their own edges stay, but are no longer live."""
+    live = ways.where("is_live")
+    chosen = _lone_light_vertices(live, seed)
+    for end in _ENDS:
+        marks = chosen.selectExpr("network", f"vertex AS {end}", f"true AS at_{end}")
+        live = splittable_join(live, marks, ["network", end])
+    arriving = live.where("at_target").selectExpr("network", "source", "target AS via", "length AS first_length")
+    leaving = live.where("at_source").selectExpr("network", "source AS via", "target", "length")
+    bypasses = arriving.join(leaving, ["network", "via"]).selectExpr(
+        "network", *_ENDS, "first_length + length AS length", "true AS is_live"
+    )
+    passed = live.selectExpr("network", *_ENDS, "length", "at_source IS NULL AND at_target IS NULL AS is_live")
+    return _shortest_of_each(passed.unionByName(bypasses)).unionByName(ways.where("NOT is_live"))
+
+
+def _lone_light_vertices(edges: DataFrame, seed: int) -> DataFrame:
+    """Vertices with few neighbours, no two of them adjacent: those with fewer than all around, ties going by hash."""
+    both_ways = F.expr("stack(2, source, target, target, source) AS (vertex, other)")
+    in_turn = Window.partitionBy(*VERTEX).orderBy("other")
+    light = (
+        edges.select("network", both_ways)
+        .withColumn("turn", F.dense_rank().over(in_turn))
+        # One neighbour too many is proof enough, and this limit is applied before the shuffle.
+        .where(F.col("turn") <= _FEW_NEIGHBOURS + 1)
+        .groupBy(*VERTEX)
+        .agg(F.collect_set("other").alias("others"))
+        .where(F.size("others") <= _FEW_NEIGHBOURS)
     )
-    first_legs = kept.selectExpr("network", "source", "target AS via", "length AS first_length")
+    claim = F.struct(F.size("others"), F.xxhash64(F.lit(seed), *VERTEX), F.col("vertex").alias("claimant"))
     return (
-        splittable_join(kept.withColumnRenamed("source", "via"), first_legs, ["network", "via"], "inner")
-        .where("source != target")
-        .groupBy("network", *_ENDS)
-        .agg(F.expr("min(first_length + length)").alias("length"))
+        light.withColumn("claim", claim)
+        .selectExpr("network", "claim", "explode(array_append(others, vertex)) AS vertex")
+        .groupBy(*VERTEX)
+        .agg(F.min("claim").alias("claim"))
+        .where("claim.claimant = vertex")
     )
+
+
+def _shortest_of_each(edges: DataFrame) -> DataFrame:
+    return edges.where("source != target").groupBy("network", *_ENDS, "is_live").agg(F.min("length").alias("length"))

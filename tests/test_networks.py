@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from sparkspread.domain import PIPE_CLOSED, PIPE_DISRUPTED
+from sparkspread.operators import graphs
 from sparkspread.plans.assets import queries
 from tests.rows import pipe
 from tests.support import assert_same_rows, table_rows, values, write_tables
@@ -78,6 +79,23 @@ def test_reach_of_disruptions(spark, network_dir):
     assert_same_rows(values(queries.disruption_downstream_reach(spark, network_dir)), expected)
 
 
+def test_a_trunk_with_spurs_and_loops_at_every_hub_takes_few_passes(spark, monkeypatch):
+    edges = [(f"hub {n}", f"hub {n + 1}", 50 + n % 7) for n in range(300)]
+    for n in range(300):
+        local = [(f"hub {n}", f"spur {n}.{spur}") for spur in range(4)]
+        local += [(f"spur {n}.0", f"tip {n}"), (f"spur {n}.1", f"spur {n}.2")]
+        edges += [(*ends[::way], 1) for ends in local for way in (1, -1)]
+    passes, relax = [], graphs._relax
+    monkeypatch.setattr(graphs, "_relax", lambda *tables: passes.append(None) or relax(*tables))
+    found = graphs.shortest_paths(
+        spark.createDataFrame([(0, *edge) for edge in edges], "network int, source string, target string, length long"),
+        spark.createDataFrame([(0, "hub 0", "")], "network int, vertex string, label string"),
+    )
+    expected = {hub: distance for hub, (distance, _) in nearest(edges, [("hub 0", "")]).items()}
+    assert dict(values(found, "vertex", "distance")) == expected
+    assert len(passes) <= 4 * math.log2(300)
+
+
 def test_supply_routes(spark, network_dir):
     links = [link for link in current_links(network_dir) if link["length_miles"] is not None]
     links = [link for link in links if 0 <= link["length_miles"] < math.inf]
