@@ -11,6 +11,7 @@ from datetime import UTC, date, datetime
 from sparkspread.commands import STREAMS, Commands
 from sparkspread.jobs.daily_run import STEPS
 from sparkspread.jobs.records import CONFORMED_KINDS
+from sparkspread.jobs.refresh import REFRESH_STEPS
 from sparkspread.plans.registry import named_queries
 from sparkspread.session import build_session
 from sparkspread.sinks.formats import FORMATS
@@ -27,7 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sparkspread").setLevel(logging.INFO)
-    commands = Commands(options.pop("data"), Warehouse(build_session(), options.pop("warehouse")))
+    warehouse = Warehouse(build_session(), options.pop("warehouse"))
+    commands = Commands(options.pop("data"), warehouse, options.pop("stored_only", False))
     status = getattr(commands, command)(**options)
     print(json.dumps(status.summary()))
     return 1 if status.errors else 0
@@ -46,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         subcommand.add_argument("--data", required=True, help="folder of input tables")
         subcommand.add_argument("--warehouse", required=True, help="folder for tables, reports and stream progress")
+        subcommand.add_argument("--stored-only", action="store_true", help="look things up in loaded tables alone")
         for parameter in list(inspect.signature(method).parameters)[1:]:
             flag, settings = known_options[parameter]
             subcommand.add_argument(flag, **settings)
@@ -71,6 +74,7 @@ def _options(now: datetime) -> dict[str, tuple[str, dict]]:
         "pipes": ("--pipes", switch),
         "refineries": ("--refineries", switch),
         "step": ("--step", {"choices": STEPS, "help": "run only this step"}),
+        "resume_at": ("--resume-at", {"choices": REFRESH_STEPS, "help": "skip the steps before this one"}),
         "utilization_pct": ("--utilization-pct", {"type": float}),
         "inventory_days": ("--inventory-days", {"type": float}),
         "client": ("--client", {"type": pkgutil.resolve_name, "required": True, "help": "factory, as module:name"}),

@@ -1,24 +1,30 @@
 """What the command line can run. A command's keyword parameters are its options."""
 
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkspread.domain import CRUDE_OIL
+from sparkspread.functions.dates import utc_midnight
 from sparkspread.functions.scores import SCHEDULED_INVENTORY_DAYS, SCHEDULED_UTILIZATION_PCT
 from sparkspread.jobs import assets, balances, narratives, prices, records, signals
 from sparkspread.jobs.daily_run import DailyRun
+from sparkspread.jobs.refresh import REFRESH_STEPS, WarehouseRefresh
 from sparkspread.jobs.status import RunStatus
-from sparkspread.narration.clients import CallSettings, ClientFactory
+from sparkspread.narration.clients import CONVERSATION_SETTINGS, CallSettings, ClientFactory
 from sparkspread.operators.price_reports import LOOKBACK_DAYS
+from sparkspread.operators.prices import with_gaps_filled
 from sparkspread.operators.views import register_views
 from sparkspread.plans.registry import named_queries
-from sparkspread.sinks import layouts
+from sparkspread.sinks import files, layouts
+from sparkspread.sinks.tables import StoredTable
 from sparkspread.sinks.warehouse import Warehouse
+from sparkspread.sources.schemas import INPUT_TABLES
 from sparkspread.sources.tables import read_verified_table, stream_table
 from sparkspread.streaming.assets import raise_alerts, summarize_weeks
 from sparkspread.streaming.feeds import sort_inputs, watch_feeds
@@ -54,12 +60,14 @@ STREAMS = {
 class Commands:
     """The commands over one folder of input tables and one warehouse.
 
-    Loads read the landed input. Reports and lookups read the warehouse's table once it has been
-    loaded, and the landed input until then.
+    Loads read the landed input. Reports and lookups read the stored tables laid over the landed
+    input, so that neither hides what only the other has. With `stored_only`, for a warehouse that
+    is kept loaded, they leave the landed input unread.
     """
 
     data_dir: str
     warehouse: Warehouse
+    stored_only: bool = False
 
     def query(
         self, query: str, as_of: date, run_at: datetime, learn_until: date | None = None, file_format: str = "parquet"
@@ -73,7 +81,8 @@ class Commands:
 
     def sql(self, statement: str, as_of: date, file_format: str = "parquet") -> RunStatus:
         """Run SQL over the three views and the stored tables (prices, quarantine_prices, ...) and save its result."""
-        register_views(self._current, as_of)
+        recent = self._prices(as_of - timedelta(LOOKBACK_DAYS), as_of)
+        register_views(lambda name: recent if name == "price_series" else self._current(name), as_of)
         for layout in layouts.ALL_LAYOUTS:
             view = layout.name.removeprefix("tables/").replace("/", "_")
             # Opening a table lists its files, so only those that the statement may use are opened.
@@ -90,6 +99,10 @@ class Commands:
         start(self.warehouse, *sources, *lookups, every=every).awaitTermination()
         return RunStatus()
 
+    def refresh(self, as_of: date, run_at: datetime, resume_at: str = REFRESH_STEPS[0]) -> RunStatus:
+        """Load catalog, prices, balances and assets, and then run the three reports on the stored tables."""
+        return WarehouseRefresh(self.warehouse, self._landed, as_of, run_at).run(resume_at)
+
     def daily_run(
         self,
         run_at: datetime,
@@ -102,12 +115,16 @@ class Commands:
         inventory_days: float = SCHEDULED_INVENTORY_DAYS,
     ) -> RunStatus:
         """Ingest, score, narrate and write the day's signals, or do one of those steps."""
+        history = next(iter(self._if_landed("price_series")), None)
+        if history is not None and fetched_since is not None:
+            history = history.where(F.col("ingested_at") >= utc_midnight(F.lit(fetched_since)))
         return DailyRun(
             self.warehouse,
             self._landed("provider_payloads"),
             self._current(_CATALOG),
             run_at,
             client,
+            history,
             codes=codes,
             fetched_since=fetched_since,
             utilization_pct=utilization_pct,
@@ -131,9 +148,11 @@ class Commands:
         return prices.load_prices(self.warehouse, self._landed("price_series"))
 
     def load_supplementary_prices(self) -> RunStatus:
-        """Upsert price records, with the third provider filling only the days that the others missed."""
-        payloads, landed = self._landed("provider_payloads"), self._landed("price_series")
-        return prices.load_supplementary_prices(self.warehouse, payloads, self._current(_CATALOG), landed)
+        """Upsert the third provider's prices, which reports use on the days that the others missed."""
+        payloads = self._landed("provider_payloads")
+        payloads = reduce(DataFrame.unionByName, self._if_landed("supplementary_payloads"), payloads)
+        catalog, landed = self._current(_CATALOG), self._landed("price_series")
+        return prices.load_supplementary_prices(self.warehouse, payloads, catalog, landed)
 
     def load_balances(self) -> RunStatus:
         """Upsert weekly reports into the balance table."""
@@ -151,8 +170,7 @@ class Commands:
         self, as_of: date, days: int = LOOKBACK_DAYS, codes: Sequence[str] | None = None, file_format: str = "parquet"
     ) -> RunStatus:
         """Save the lookback price statistics."""
-        stored, catalog = self.warehouse.table(layouts.PRICES), self._current(_CATALOG)
-        recent = stored.read_months(as_of - timedelta(days), as_of) if stored.exists() else self._landed("price_series")
+        recent, catalog = self._prices(as_of - timedelta(days), as_of), self._current(_CATALOG)
         return prices.report_price_statistics(self.warehouse, recent, catalog, as_of, days, codes, file_format)
 
     def report_supply_demand(
@@ -175,17 +193,19 @@ class Commands:
         return assets.report_infrastructure(self.warehouse, *tables, run_at, commodity, pipes, refineries, file_format)
 
     def seed_catalog(self, run_at: datetime) -> RunStatus:
-        """Add the six built-in commodities to the stored catalog."""
+        """Store the input catalog, if there is one, and whichever of the six built-in commodities it lacks."""
+        self._import_catalog()
         return records.seed_catalog(self.warehouse, run_at)
 
     def merge_catalog(self) -> RunStatus:
         """Bring the input catalog and the loose commodity records into the stored catalog."""
-        records.import_catalog(self.warehouse, self._landed(_CATALOG))
+        self._import_catalog()
         return records.merge_commodity_records(self.warehouse, self._landed("inbound_records"))
 
     def refresh_catalog(self, as_of: date, run_at: datetime) -> RunStatus:
-        """Set each entry of the stored catalog to its newest price."""
-        return records.refresh_catalog_prices(self.warehouse, self._current("price_series"), as_of, run_at)
+        """Store any new entries of the input catalog, and set each stored entry to its newest price."""
+        self._import_catalog()
+        return records.refresh_catalog_prices(self.warehouse, self._prices(), as_of, run_at)
 
     def conform(self, kind: str) -> RunStatus:
         """Fit the loose records of one kind to their model and export them."""
@@ -199,7 +219,21 @@ class Commands:
     def write_outlooks(self, client: ClientFactory, calls_in_flight: int | None = None) -> RunStatus:
         """Store a text model's market outlook for each submitted draft."""
         drafts, settings = self._landed("signal_drafts"), CallSettings(calls_in_flight=calls_in_flight)
-        return narratives.write_outlooks(self.warehouse, drafts, self._current("price_series"), client, settings)
+        return narratives.write_outlooks(self.warehouse, drafts, self._prices(), client, settings)
+
+    def narrate_requests(self, client: ClientFactory, calls_in_flight: int | None = None) -> RunStatus:
+        """Store a text model's analysis of each scoring request and its context."""
+        settings = CallSettings(calls_in_flight=calls_in_flight)
+        return narratives.narrate_requests(self.warehouse, self._landed("market_inputs"), client, settings)
+
+    def answer_conversations(self, client: ClientFactory, calls_in_flight: int | None = None) -> RunStatus:
+        """Store a text model's reply to each conversation."""
+        settings = CONVERSATION_SETTINGS._replace(calls_in_flight=calls_in_flight)
+        return narratives.answer_conversations(self.warehouse, self._landed("conversations"), client, settings)
+
+    def report_narrative_costs(self, file_format: str = "parquet") -> RunStatus:
+        """Save the monthly calls, tokens and cost of the narrated requests."""
+        return narratives.report_own_costs(self.warehouse, file_format)
 
     def write_signals(self) -> RunStatus:
         """Append the analyzed drafts that pass every check to the signals table."""
@@ -211,7 +245,7 @@ class Commands:
 
     def backfill_signals(self) -> RunStatus:
         """Rebuild the signal of every priced day."""
-        history, reports = self._current("price_series"), self._current("supply_demand_balance")
+        history, reports = self._prices(), self._current("supply_demand_balance")
         return signals.backfill_signals(self.warehouse, history, reports)
 
     def compact(self) -> RunStatus:
@@ -222,6 +256,27 @@ class Commands:
     def _landed(self, name: str) -> DataFrame:
         return read_verified_table(self.warehouse.spark, self.data_dir, name)
 
-    def _current(self, name: str) -> DataFrame:
-        stored = self.warehouse.table(_LOADED_INTO[name])
-        return stored.read() if stored.exists() else self._landed(name)
+    def _if_landed(self, name: str) -> list[DataFrame]:
+        """An input table that may be absent, as a list of one or none."""
+        return [self._landed(name)] if files.exists(self.warehouse.spark, f"{self.data_dir}/{name}.parquet") else []
+
+    def _import_catalog(self) -> None:
+        for catalog in self._if_landed(_CATALOG):
+            records.import_catalog(self.warehouse, catalog)
+
+    def _current(self, name: str, read: Callable[[StoredTable], DataFrame] = StoredTable.read) -> DataFrame:
+        """Stored and landed rows together. Reports pick the newest of each key; in the catalog the stored one wins."""
+        table = self.warehouse.table(_LOADED_INTO[name])
+        stored = read(table).select(*INPUT_TABLES[name])
+        landed = [] if self.stored_only else self._if_landed(name)
+        if not landed and not table.exists():
+            raise FileNotFoundError(f"Nothing has been loaded into {table.path}, and no input table {name} is read.")
+        if name == _CATALOG:
+            landed = [entries.join(stored, "code", "left_anti") for entries in landed]
+        return reduce(DataFrame.unionByName, landed, stored)
+
+    def _prices(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """Current price records of at least the days from `first` to `last`, with the third provider's in the gaps."""
+        read = partial(StoredTable.read_months, first=first, last=last)
+        current, supplementary = self._current("price_series", read), self.warehouse.table(layouts.SUPPLEMENTARY_PRICES)
+        return with_gaps_filled(current, read(supplementary)) if supplementary.exists() else current

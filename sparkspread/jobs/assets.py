@@ -1,9 +1,10 @@
 """Jobs that keep the asset registry and write the weekly infrastructure reports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from sparkspread.domain import CRUDE_OIL
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import assets, infrastructure
 from sparkspread.sinks import layouts
+from sparkspread.sinks.scratch import cached
 from sparkspread.sinks.tables import TableLayout
 from sparkspread.sinks.warehouse import Warehouse
 
@@ -49,22 +51,37 @@ def report_infrastructure(
 ) -> RunStatus:
     """Save the chosen reports and add this run's summary to the history, once.
 
-    A report that fails is named in the status and stops neither the other nor the summary.
+    A report that fails is named in the status and stops neither the other nor the summary. Each
+    commodity's pipe report has its own folder, and each table of snapshots is scanned once.
     """
     outputs, errors = {}, {}
 
-    def save_report(name: str, build: Callable[..., DataFrame], *arguments: object) -> None:
+    def save_report(name: str, folder: str, build: Callable[[], DataFrame]) -> None:
         try:
-            outputs[name] = warehouse.save(f"reports/infrastructure/{name}", build(*arguments), file_format)
+            outputs[name] = warehouse.save(f"reports/infrastructure/{folder}", build(), file_format)
         except Exception as error:
             _log.exception("The %s report failed", name)
             errors[name] = str(error)
 
-    summary = infrastructure.current_summary(pipes, refineries, run_at, commodity)
-    writes = {"summary": partial(warehouse.table(layouts.SUMMARY_HISTORY).insert_new, summary)}
-    if include_pipes:
-        writes["pipes"] = partial(save_report, "pipes", infrastructure.pipe_report, pipes, run_at, commodity)
-    if include_refineries:
-        writes["refineries"] = partial(save_report, "refineries", infrastructure.refinery_report, refineries, run_at)
-    warehouse.write_together(**writes)
-    return RunStatus(outputs, errors=errors)
+    with (
+        cached(assets.newest_snapshots(pipes, "pipeline_id")) as pipes,
+        cached(assets.newest_snapshots(refineries, "refinery_id")) as refineries,
+        cached(infrastructure.current_summary(pipes, refineries, run_at, commodity)) as summary,
+    ):
+        writes = {"summary": partial(warehouse.table(layouts.SUMMARY_HISTORY).insert_new, summary)}
+        if include_pipes:
+            report = partial(infrastructure.pipe_report, pipes, run_at, commodity)
+            writes["pipes"] = partial(save_report, "pipes", f"pipes/{quote_plus(commodity)}", report)
+        if include_refineries:
+            report = partial(infrastructure.refinery_report, refineries, run_at)
+            writes["refineries"] = partial(save_report, "refineries", "refineries", report)
+        summaries = warehouse.write_together(**writes)["summary"]
+    return RunStatus(outputs, {"summaries_added": summaries}, errors)
+
+
+def report_commodities(
+    warehouse: Warehouse, pipes: DataFrame, refineries: DataFrame, run_at: datetime, commodities: Sequence[str]
+) -> RunStatus:
+    """Run `report_infrastructure` for each commodity. The refinery report, the same for all, is saved once."""
+    report = partial(report_infrastructure, warehouse, pipes, refineries, run_at)
+    return RunStatus.of_steps({name: report(name, include_refineries=name == commodities[0]) for name in commodities})

@@ -12,6 +12,8 @@ from sparkspread.operators.catalog import only_codes
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 
+SUPPLY_REPORT = "reports/supply_demand"
+
 
 def load_balances(warehouse: Warehouse, reports: DataFrame) -> RunStatus:
     """Upsert weekly reports: a revision replaces its week's whole row. Undated ones go to quarantine."""
@@ -32,6 +34,6 @@ def report_supply_demand(
 ) -> RunStatus:
     """Save the requested commodities' last 52 balance weeks as the output 'report'."""
     weeks = recent_balance_report(only_codes(reports, codes), run_at)
-    report = warehouse.save("reports/supply_demand", weeks, file_format)
+    report = warehouse.save(SUPPLY_REPORT, weeks, file_format)
     commodities = report.rows.select("commodity_code").distinct().count()
     return RunStatus({"report": report}, {"commodities_processed": commodities})

@@ -14,8 +14,9 @@ from sparkspread.domain import SCORES
 from sparkspread.functions.dates import in_utc
 from sparkspread.functions.scores import SCHEDULED_INVENTORY_DAYS, SCHEDULED_UTILIZATION_PCT
 from sparkspread.jobs.prices import ingest_spot_prices, load_prices
+from sparkspread.jobs.recent_prices import recent_prices
 from sparkspread.jobs.signals import write_signals
-from sparkspread.jobs.status import Counts, RunStatus
+from sparkspread.jobs.status import Counts, RunStatus, StepFailedError
 from sparkspread.narration.clients import CallSettings, ClientFactory
 from sparkspread.narration.generation import store_analyses
 from sparkspread.narration.prompts import market_prompt
@@ -35,14 +36,10 @@ _PRICE_FIGURES = ("latest_price", "return_30d", "volatility")
 _SIGNAL = subset(SIGNAL_DRAFTS, "commodity_code", "generated_at", *SCORES, "signal_rating")
 _STEP_RESULTS: dict[str, Schema] = {
     "score": {**_SIGNAL, **dict.fromkeys(_PRICE_FIGURES, "double")},
-    "narrate": {**_SIGNAL, **subset(SIGNAL_DRAFTS, "status", "ai_analysis")},
+    "narrate": {**_SIGNAL, **subset(SIGNAL_DRAFTS, "status", "ai_analysis"), **layouts.CALL},
 }
 
 
-class StepFailedError(RuntimeError):
-    """A step failed on every attempt, or the step before it has not been run."""
-
-
 @dataclass(frozen=True)
 class DailyRun:
     """One run, known by `run_at`. Its steps hand over through the warehouse, so each can run alone.
@@ -100,7 +97,7 @@ class DailyRun:
         figures = {"utilization_pct": self.utilization_pct, "inventory_days": self.inventory_days}
         requests = self._wanted().withColumns({name: F.lit(value).cast("double") for name, value in figures.items()})
         screened = screen_requests(requests, self.catalog)
-        prices = only_codes(self.warehouse.table(layouts.PRICES).read(), self.codes)
+        prices = only_codes(recent_prices(self.warehouse, in_utc(self.run_at).date()), self.codes)
         signals = market_signals(screened.where("reason IS NULL"), prices, self.run_at)
         return self.warehouse.write_together(
             refused=lambda: self.warehouse.save(f"{self._folder}/refused", screened.where("reason IS NOT NULL")).count,

@@ -12,14 +12,17 @@ from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import utc_date, utc_midnight
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import feeds, price_reports
-from sparkspread.operators.catalog import tracked_commodities
+from sparkspread.operators.catalog import only_codes, tracked_commodities
 from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.operators.prices import price_defect, winning_records
 from sparkspread.sinks import layouts, raw_zone
-from sparkspread.sinks.scratch import cached
+from sparkspread.sinks.scratch import Snapshot, cached
+from sparkspread.sinks.tables import TableLayout
 from sparkspread.sinks.warehouse import Saved, Warehouse
 from sparkspread.sources import payloads as decode
 
+PRICE_REPORT = "reports/prices/stats"
+
 
 def ingest_spot_prices(
     warehouse: Warehouse,
@@ -32,9 +35,9 @@ def ingest_spot_prices(
     """Land the requested commodities' spot prices in the raw zone, as the output 'records'.
 
     Unknown codes are skipped, as are the UTC days before `fetched_since`. Each day of fetching that
-    yields a record replaces that day's folder, so pass all of a day's payloads and codes together.
-    Without records nothing is landed. Failed payloads and unusable elements go to quarantine;
-    `missing_value` fills absent prices.
+    yields a record replaces what that day held of the requested codes, so pass all of a day's
+    payloads together. Without records nothing is landed. Failed payloads and unusable elements go
+    to quarantine; `missing_value` fills absent prices.
     """
     if fetched_since is not None:
         payloads = payloads.where(F.col("fetched_at") >= utc_midnight(F.lit(fetched_since)))
@@ -46,12 +49,14 @@ def ingest_spot_prices(
         writes = {}
         if not errors.isEmpty():
             writes["refused"] = partial(warehouse.table(layouts.PAYLOAD_ERRORS).insert_new, errors)
-        if records_per_day:
+        if records_per_day and codes is None:
             writes["landed"] = partial(raw_zone.land_spot_prices, warehouse, records)
+        elif records_per_day:
+            writes["landed"] = partial(raw_zone.land_some_codes, warehouse, records, codes, records_per_day)
         refused = warehouse.write_together(**writes).get("refused", 0)
     count = sum(records_per_day.values())
     path = warehouse.path(raw_zone.SPOT_PRICES) if count else ""
-    landed = Saved(path, count, raw_zone.read_spot_prices(warehouse, records_per_day))
+    landed = Saved(path, count, only_codes(raw_zone.read_spot_prices(warehouse, records_per_day), codes))
     return RunStatus({"records": landed}, {"records_fetched": count, "payload_errors": refused})
 
 
@@ -64,40 +69,43 @@ def review_failed_fetches(warehouse: Warehouse, payloads: DataFrame, now: dateti
 
 def load_price_lines(warehouse: Warehouse, path: str) -> RunStatus:
     """Upsert the price records of a JSON Lines folder into the price table."""
-    with cached(raw_zone.read_price_lines(warehouse.spark, path)) as records:
-        return load_prices(warehouse, records)
+    return load_prices(warehouse, raw_zone.read_price_lines(warehouse.spark, path))
 
 
-def load_prices(warehouse: Warehouse, records: DataFrame, fallback_source: str | None = None) -> RunStatus:
-    """Upsert records into the price table, which keeps the newest per code and date.
+def load_prices(warehouse: Warehouse, records: DataFrame, layout: TableLayout = layouts.PRICES) -> RunStatus:
+    """Upsert records into a price table, which keeps the newest per code and date.
 
-    Unusable records go to quarantine and never displace a price. Those of a `fallback_source`
-    revise one another, but never displace another provider's.
+    Unusable records go to quarantine and never displace a price. The input is read once, into a
+    snapshot of its winners and its distinct refusals.
     """
     if "broken_line" not in records.columns:
         records = records.withColumn("broken_line", F.lit(None).cast("string"))
     is_malformed = F.expr("broken_line IS NOT NULL OR commodity_code IS NULL OR source IS NULL OR ingested_at IS NULL")
     screened = records.withColumn("reason", F.when(is_malformed, "malformed").otherwise(price_defect()))
-    pick_winners = partial(winning_records, fallback_source=fallback_source)
+    refusal = F.when(F.isnotnull("reason"), F.struct(*layouts.REFUSED_PRICES.columns))
+    reduced = Snapshot(winning_records(screened.withColumn("refusal", refusal), apart_by=["refusal"]))
+    refused = reduced.rows.where("refusal IS NOT NULL").select("refusal.*")
     counts = warehouse.write_together(
-        refused=lambda: warehouse.table(layouts.REFUSED_PRICES).insert_new(screened.where("reason IS NOT NULL")),
-        written=lambda: warehouse.table(layouts.PRICES).upsert(screened.where("reason IS NULL"), pick_winners),
+        refused=lambda: warehouse.table(layouts.REFUSED_PRICES).insert_new(refused),
+        written=lambda: warehouse.table(layout).upsert(reduced.rows.where("refusal IS NULL"), winning_records),
     )
+    reduced.discard()
     return RunStatus(counts=counts)
 
 
 def load_supplementary_prices(
     warehouse: Warehouse, payloads: DataFrame, catalog: DataFrame, landed: DataFrame
 ) -> RunStatus:
-    """Load the third provider's payloads along with the `landed` records of any provider.
+    """Load the third provider's payloads, and its own among the `landed` records.
 
-    The third provider's prices only fill the days that no other priced.
+    They have a table of their own, from which readers fill the days that the price table lacks.
+    So they never displace another provider's price, in whatever order the loads are run.
     """
-    own_payloads = decode.distinct_payloads(payloads, decode.SUPPLEMENTARY_FEED)
-    with cached(decode.supplementary_elements(own_payloads)) as elements:
-        errors = warehouse.table(layouts.PAYLOAD_ERRORS).insert_new(decode.element_errors(elements))
-        records = feeds.supplementary_price_records(elements, catalog).unionByName(landed)
-        loaded = load_prices(warehouse, records, fallback_source=SUPPLEMENTARY_SOURCE)
+    with cached(decode.supplementary_elements(payloads)) as elements:
+        errors = warehouse.table(layouts.PAYLOAD_ERRORS).insert_new(feeds.supplementary_errors(elements, catalog))
+        fetched = feeds.supplementary_price_records(elements, catalog)
+        records = fetched.unionByName(landed.where(F.col("source") == SUPPLEMENTARY_SOURCE))
+        loaded = load_prices(warehouse, records, layouts.SUPPLEMENTARY_PRICES)
     return RunStatus(counts={**loaded.counts, "payload_errors": errors})
 
 
@@ -121,5 +129,5 @@ def report_price_statistics(
 ) -> RunStatus:
     """Save the lookback statistics of the requested commodities as the output 'report'."""
     statistics = price_reports.price_statistics(records, catalog, as_of, days, codes)
-    report = warehouse.save("reports/prices/stats", statistics, file_format)
+    report = warehouse.save(PRICE_REPORT, statistics, file_format)
     return RunStatus({"report": report}, {"commodities_processed": report.count})

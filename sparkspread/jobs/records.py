@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import or_else
-from sparkspread.jobs.status import RunStatus
+from sparkspread.jobs.status import RunStatus, StepFailedError
 from sparkspread.operators import conformance
 from sparkspread.operators.catalog import merge_entries, refresh_prices
 from sparkspread.operators.prices import boundary_prices
@@ -71,10 +71,12 @@ def merge_commodity_records(warehouse: Warehouse, records: DataFrame) -> RunStat
 def refresh_catalog_prices(warehouse: Warehouse, records: DataFrame, as_of: date, run_at: datetime) -> RunStatus:
     """Set each catalog entry to its newest price. The output 'report' also has the price before."""
     catalog = warehouse.table(layouts.CATALOG)
-    catalog.recover()
-    refreshed = refresh_prices(catalog.read(), boundary_prices(records, as_of), run_at)
-    report = warehouse.save("reports/catalog_refresh", refreshed)
-    catalog.merge(report.rows, lambda _stored, entries: entries)
+    if not catalog.exists():
+        raise StepFailedError("There is no stored catalog to refresh; import or seed one first.")
+    with catalog.writing():
+        refreshed = refresh_prices(catalog.read(), boundary_prices(records, as_of), run_at)
+        report = warehouse.save("reports/catalog_refresh", refreshed)
+        catalog.merge(report.rows, lambda _stored, entries: entries)
     return RunStatus({"report": report})
 
 

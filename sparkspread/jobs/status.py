@@ -6,10 +6,14 @@ from dataclasses import dataclass, field
 from sparkspread.sinks.warehouse import Saved
 
 # Numbers of rows by name. 'refused' counts those newly quarantined. 'written' counts those added
-# or, after an upsert, all rows of the rewritten partitions.
+# or changed.
 Counts = Mapping[str, int]
 
 
+class StepFailedError(RuntimeError):
+    """A step of a run failed for good, or the step before it has not been run."""
+
+
 @dataclass(frozen=True)
 class RunStatus:
     """The results that a run wrote, its other counts, and the parts of it that failed."""
@@ -17,6 +21,18 @@ class RunStatus:
     outputs: Mapping[str, Saved] = field(default_factory=dict)
     counts: Counts = field(default_factory=dict)
     errors: Mapping[str, str] = field(default_factory=dict)
+    steps: Mapping[str, "RunStatus"] = field(default_factory=dict)
+
+    @classmethod
+    def of_steps(cls, steps: Mapping[str, "RunStatus"]) -> "RunStatus":
+        """The status of a run of several steps, whose errors are its own."""
+        errors = {f"{name}.{part}": error for name, step in steps.items() for part, error in step.errors.items()}
+        return cls(errors=errors, steps=steps)
+
+    def raise_if_partial(self) -> None:
+        """Fail if any part did; for callers that have no other way to show it."""
+        if self.errors:
+            raise StepFailedError("; ".join(f"{part} failed: {error}" for part, error in self.errors.items()))
 
     @property
     def status(self) -> str:
@@ -26,4 +42,5 @@ class RunStatus:
     def summary(self) -> dict[str, object]:
         """The status as plain values, fit for a log line."""
         outputs = {name: {"path": saved.path, "rows": saved.count} for name, saved in self.outputs.items()}
-        return {"status": self.status, **self.counts, "outputs": outputs, "errors": dict(self.errors)}
+        steps = {"steps": {name: step.summary() for name, step in self.steps.items()}} if self.steps else {}
+        return {"status": self.status, **self.counts, "outputs": outputs, "errors": dict(self.errors), **steps}

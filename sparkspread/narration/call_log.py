@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.functions.dates import month_start, shifted, utc_date
 from sparkspread.operators.hot_keys import splittable_join
+from sparkspread.sources.schemas import MODEL_RESPONSES
 
 # US dollars per million tokens.
 INPUT_TOKEN_PRICE = 0.06
@@ -43,6 +44,19 @@ def monthly_usage(
     )
 
 
+def as_call_log(narratives: DataFrame) -> DataFrame:
+    """The calls behind stored request narratives, as rows of the model_responses log."""
+    message = F.struct(F.array(F.struct(F.col("ai_analysis").alias("text"))).alias("content"))
+    body = F.struct(
+        F.struct(message.alias("message")).alias("output"),
+        F.expr("struct(input_tokens AS inputTokens, output_tokens AS outputTokens) AS usage"),
+        F.col("stop_reason").alias("stopReason"),
+    )
+    return narratives.withColumns(
+        {"response_id": F.col("request_id"), "body": F.when(F.isnull("error"), F.to_json(body))}
+    ).select(*MODEL_RESPONSES)
+
+
 def timely_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Each answer with its request, if it came from that request's moment up to the deadline."""
     in_time = F.col("responded_at").between(F.col("requested_at"), shifted("requested_at", ANSWER_DEADLINE))

@@ -60,6 +60,11 @@ def current_state(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     return greatest_per_key(reports.select(*ASSET_KEY, *_NEWEST_REPORT, *columns), ASSET_KEY, _NEWEST_REPORT)
 
 
+def newest_snapshots(snapshots: DataFrame, id_column: str) -> DataFrame:
+    """Each asset's newest snapshot, whole."""
+    return greatest_per_key(snapshots, [id_column], _NEWEST_REPORT)
+
+
 def weekly_state(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The given columns of each asset in each week, as last corrected."""
     return greatest_per_key(reports.select(*WEEK_KEY, "report_id", *columns), WEEK_KEY, ["report_id"])

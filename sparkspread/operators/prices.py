@@ -1,5 +1,6 @@
 """From overlapping, revised price records to one price per commodity and day."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -34,14 +35,12 @@ def daily_prices(records: DataFrame) -> DataFrame:
     return greatest_per_key(narrow, PRICE_KEY, ("ingested_at", "price_value"))
 
 
-def winning_records(records: DataFrame, fallback_source: str | None = None) -> DataFrame:
-    """The whole record behind each daily price, out of valid records.
+def winning_records(records: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
+    """The whole record behind each daily price. Records that differ in an `apart_by` column do not compete.
 
     Remaining ties go to the smallest source, then name, so any order of loads gives one table.
-    A `fallback_source` wins only on the days that no other source priced.
     """
     precedence = F.struct(
-        F.col("source").eqNullSafe(fallback_source),
         (-F.unix_micros("ingested_at")).alias("negated_time"),
         (-F.col("price_value")).alias("negated_price"),
         "source",
@@ -49,7 +48,7 @@ def winning_records(records: DataFrame, fallback_source: str | None = None) -> D
         "commodity_name",
     )
     return (
-        records.groupBy(*PRICE_KEY)
+        records.groupBy(*PRICE_KEY, *apart_by)
         .agg(F.min(precedence).alias("winner"))
         .selectExpr(
             "commodity_code",
@@ -58,10 +57,16 @@ def winning_records(records: DataFrame, fallback_source: str | None = None) -> D
             "-winner.negated_price AS price_value",
             "winner.source",
             "timestamp_micros(-winner.negated_time) AS ingested_at",
+            *apart_by,
         )
     )
 
 
+def with_gaps_filled(records: DataFrame, supplementary: DataFrame) -> DataFrame:
+    """The records, and those supplementary prices for whose code and day no record has a price."""
+    return records.unionByName(supplementary.join(valid_prices(records), list(PRICE_KEY), "left_anti"))
+
+
 def boundary_prices(records: DataFrame, as_of: date, days: int = RETURN_LOOKBACK_DAYS) -> DataFrame:
     """Each code's newest price up to `as_of` and its oldest of the last `days` days.
 

@@ -18,9 +18,8 @@ from sparkspread.sources.tables import read_table
 
 def infrastructure_job(spark: SparkSession, data_dir: str, run_at: datetime = WEEKLY_RUN_AT) -> DataFrame:
     """Run the weekly asset job for crude oil and for all commodities, and give the summary history."""
-    warehouse = Warehouse.fresh(spark)
-    for commodity in (CRUDE_OIL, ALL):
-        jobs.report_infrastructure(warehouse, _pipes(spark, data_dir), _refineries(spark, data_dir), run_at, commodity)
+    warehouse, pipes, refineries = Warehouse.fresh(spark), _pipes(spark, data_dir), _refineries(spark, data_dir)
+    jobs.report_commodities(warehouse, pipes, refineries, run_at, (CRUDE_OIL, ALL)).raise_if_partial()
     return warehouse.table(layouts.SUMMARY_HISTORY).read()
 
 

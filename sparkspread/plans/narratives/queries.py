@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkspread.jobs import narratives as jobs
 from sparkspread.narration import prompts
 from sparkspread.narration.call_log import monthly_usage
-from sparkspread.narration.clients import ClientFactory, headline_client, template_client
+from sparkspread.narration.clients import ClientFactory
+from sparkspread.narration.stand_ins import context_client, echo_client, headline_client, template_client
 from sparkspread.operators.prices import daily_prices
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
@@ -46,7 +47,21 @@ def model_market_outlook(
     warehouse = Warehouse.fresh(spark)
     drafts, records = read_table(spark, data_dir, "signal_drafts"), read_table(spark, data_dir, "price_series")
     jobs.write_outlooks(warehouse, drafts, records, client_factory)
-    return warehouse.table(layouts.OUTLOOKS).read().withColumnRenamed("ai_analysis", "outlook")
+    return warehouse.table(layouts.OUTLOOKS).read().drop("responded_at").withColumnRenamed("ai_analysis", "outlook")
+
+
+def context_narratives(spark: SparkSession, data_dir: str, client_factory: ClientFactory = context_client) -> DataFrame:
+    """Have a text client narrate every scored request with its context, and store its tokens and stop reason."""
+    warehouse = Warehouse.fresh(spark)
+    jobs.narrate_requests(warehouse, read_table(spark, data_dir, "market_inputs"), client_factory)
+    return warehouse.table(layouts.REQUEST_NARRATIVES).read().drop("requested_at", "error", "attempt", "responded_at")
+
+
+def conversation_replies(spark: SparkSession, data_dir: str, client_factory: ClientFactory = echo_client) -> DataFrame:
+    """Send each whole conversation to a text client, and store its reply with tokens and stop reason."""
+    warehouse = Warehouse.fresh(spark)
+    jobs.answer_conversations(warehouse, read_table(spark, data_dir, "conversations"), client_factory)
+    return warehouse.table(layouts.REPLIES).read().drop("model", "attempt", "responded_at")
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Queries across all tables."""
 
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkspread.jobs.refresh import WarehouseRefresh
 from sparkspread.operators.audit import column_completeness
 from sparkspread.operators.views import market_overview, register_views
-from sparkspread.plans.defaults import REPORT_DATE
+from sparkspread.plans.defaults import REPORT_DATE, WEEKLY_RUN_AT
+from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import read_table, read_verified_table
 
 AUDITED_TABLES = (
@@ -20,6 +22,15 @@ AUDITED_TABLES = (
 )
 
 
+def warehouse_refresh(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE, run_at: datetime = WEEKLY_RUN_AT
+) -> DataFrame:
+    """Load all inputs into one warehouse, run the reports on it, and show what it holds of each commodity."""
+    refresh = WarehouseRefresh(Warehouse.fresh(spark), partial(read_table, spark, data_dir), as_of, run_at)
+    refresh.run().raise_if_partial()
+    return refresh.coverage()
+
+
 def warehouse_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the core tables against their declared schemas and report how complete each column is."""
     return column_completeness({name: read_verified_table(spark, data_dir, name) for name in AUDITED_TABLES})

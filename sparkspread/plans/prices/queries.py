@@ -5,14 +5,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkspread.domain import CRUDE_OIL
+from sparkspread.domain import CRUDE_OIL, SUPPLEMENTARY_SOURCE
 from sparkspread.functions.dates import instant
 from sparkspread.jobs import prices as jobs
 from sparkspread.operators import indicators, price_history, price_quality, price_reports, series_points, views
 from sparkspread.operators.catalog import with_catalog_details
 from sparkspread.operators.feeds import spot_points
 from sparkspread.operators.point_in_time import known_prices
-from sparkspread.operators.prices import PRICE_KEY, boundary_prices, daily_prices
+from sparkspread.operators.prices import PRICE_KEY, boundary_prices, daily_prices, with_gaps_filled
 from sparkspread.plans.defaults import BACKFILL_END, REPORT_DATE
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
@@ -31,9 +31,12 @@ def price_table_load(spark: SparkSession, data_dir: str, backfill_end: datetime
 
 def supplementary_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the price table, with the third provider filling the days that the others missed."""
-    warehouse, payloads = Warehouse.fresh(spark), read_table(spark, data_dir, "provider_payloads")
-    jobs.load_supplementary_prices(warehouse, payloads, _catalog(spark, data_dir), _records(spark, data_dir))
-    return warehouse.table(layouts.PRICES).read()
+    warehouse, records = Warehouse.fresh(spark), _records(spark, data_dir)
+    shared, own = (read_table(spark, data_dir, name) for name in ("provider_payloads", "supplementary_payloads"))
+    jobs.load_prices(warehouse, records.where(~F.col("source").eqNullSafe(SUPPLEMENTARY_SOURCE)))
+    jobs.load_supplementary_prices(warehouse, shared.unionByName(own), _catalog(spark, data_dir), records)
+    main, supplementary = (warehouse.table(layout).read() for layout in (layouts.PRICES, layouts.SUPPLEMENTARY_PRICES))
+    return with_gaps_filled(main, supplementary)
 
 
 def append_price_points(spark: SparkSession, data_dir: str) -> DataFrame:

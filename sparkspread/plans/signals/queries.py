@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkspread.jobs import signals as jobs
 from sparkspread.jobs.daily_run import DailyRun
-from sparkspread.narration.clients import ClientFactory, headline_client
+from sparkspread.narration.clients import ClientFactory
+from sparkspread.narration.stand_ins import headline_client
 from sparkspread.operators import evidence, ratings, signals, validation
 from sparkspread.operators.prices import daily_prices
 from sparkspread.plans.defaults import DAILY_RUN_AT, REPORT_DATE

@@ -1,5 +1,7 @@
 """Folder operations on whichever file system a path names (HDFS, an object store, local disk)."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
@@ -25,6 +27,35 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def modification_times(spark: SparkSession, pattern: str) -> list[float]:
+    """When each path that matches a glob pattern was last written, in seconds since 1970."""
+    file_system, location = resolve(spark, pattern)
+    return [entry.getModificationTime() / 1000 for entry in file_system.globStatus(location)]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is free, making the folders above it."""
+    (file_system, origin), (_, destination) = resolve(spark, source), resolve(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in Hadoop's own type."""
     location = getattr(spark._jvm, _HADOOP_PATH)(path)

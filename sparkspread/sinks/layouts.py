@@ -1,5 +1,7 @@
 """Every table that jobs keep in a warehouse: its folder, columns, key and partitioning."""
 
+from dataclasses import replace
+
 from sparkspread.domain import BALANCE_MEASURES, SCORES
 from sparkspread.sinks.tables import TableLayout, by_hash, by_month, by_utc_month
 from sparkspread.sources import schemas
@@ -11,6 +13,7 @@ _REASON = {"reason": "string"}
 
 CATALOG = TableLayout("tables/catalog", schemas.CATALOG, ["code"])
 PRICES = TableLayout("tables/prices", schemas.PRICE_RECORDS, ["commodity_code", "price_date"], by_month("price_date"))
+SUPPLEMENTARY_PRICES = replace(PRICES, name="tables/supplementary_prices")
 PRICE_POINTS = TableLayout("tables/price_points", schemas.PRICE_POINTS)
 INDICATORS = TableLayout(
     "tables/price_indicators",
@@ -85,16 +88,32 @@ REQUEST_SIGNALS = TableLayout(
     ["request_id"],
     by_utc_month("generated_at"),
 )
-NARRATED_DRAFTS = TableLayout("tables/narrated_drafts", schemas.SIGNAL_DRAFTS, ["draft_id"])
+# What is kept of the call behind each answer.
+CALL = {
+    **subset(schemas.MODEL_RESPONSES, "model"),
+    "input_tokens": "bigint",
+    "output_tokens": "bigint",
+    "stop_reason": "string",
+    **subset(schemas.MODEL_RESPONSES, "error", "attempt", "responded_at"),
+}
+_EXCHANGE = {"prompt": "string", "ai_analysis": "string", **CALL}
+
+NARRATED_DRAFTS = TableLayout("tables/narrated_drafts", {**schemas.SIGNAL_DRAFTS, **CALL}, ["draft_id"])
 OUTLOOKS = TableLayout(
     "tables/outlooks",
+    {**subset(schemas.SIGNAL_DRAFTS, "draft_id", "commodity_code", "generated_at", "signal_rating"), **_EXCHANGE},
+    ["draft_id"],
+)
+REQUEST_NARRATIVES = TableLayout(
+    "tables/request_narratives",
     {
-        **subset(schemas.SIGNAL_DRAFTS, "draft_id", "commodity_code", "generated_at", "signal_rating"),
-        "prompt": "string",
-        "ai_analysis": "string",
+        **subset(schemas.MARKET_INPUTS, "request_id", "commodity_code", "requested_at"),
+        **subset(schemas.SIGNAL_DRAFTS, "composite_score", "signal_rating"),
+        **_EXCHANGE,
     },
-    ["draft_id"],
+    ["request_id"],
 )
+REPLIES = TableLayout("tables/conversation_replies", {"conv_id": "bigint", "reply": "string", **CALL}, ["conv_id"])
 ANSWERS = TableLayout(
     "tables/answers",
     {
@@ -140,22 +159,43 @@ FEED_HEALTH = TableLayout(
     by_utc_month("hour_start"),
 )
 
-# Refused input. Price records have no id, so a refused one is known by all of its values.
+# Refused input, by month of arrival. Price records have no id, so a refused one is known by all of its values.
 
 _REFUSED_PRICE = {**schemas.PRICE_RECORDS, "broken_line": "string", **_REASON}
 
-REFUSED_PRICES = TableLayout("quarantine/prices", _REFUSED_PRICE, list(_REFUSED_PRICE))
-REFUSED_BALANCES = TableLayout("quarantine/balances", {**schemas.BALANCE_REPORTS, **_REASON}, ["report_id"])
-REFUSED_REQUESTS = TableLayout("quarantine/requests", {**schemas.MARKET_INPUTS, **_REASON}, ["request_id"])
-REFUSED_DRAFTS = TableLayout("quarantine/drafts", {**schemas.SIGNAL_DRAFTS, "field": "string", **_REASON}, ["draft_id"])
+REFUSED_PRICES = TableLayout("quarantine/prices", _REFUSED_PRICE, list(_REFUSED_PRICE), by_utc_month("ingested_at"))
+REFUSED_BALANCES = TableLayout(
+    "quarantine/balances", {**schemas.BALANCE_REPORTS, **_REASON}, ["report_id"], by_utc_month("reported_at")
+)
+REFUSED_REQUESTS = TableLayout(
+    "quarantine/requests", {**schemas.MARKET_INPUTS, **_REASON}, ["request_id"], by_utc_month("requested_at")
+)
+REFUSED_DRAFTS = TableLayout(
+    "quarantine/drafts",
+    {**schemas.SIGNAL_DRAFTS, "field": "string", **_REASON},
+    ["draft_id"],
+    by_utc_month("generated_at"),
+)
 REFUSED_RECORDS = TableLayout(
-    "quarantine/records", {**schemas.INBOUND_RECORDS, **_REASON, "bad_label": "string"}, ["record_id"]
+    "quarantine/records",
+    {**schemas.INBOUND_RECORDS, **_REASON, "bad_label": "string"},
+    ["record_id"],
+    by_utc_month("received_at"),
+)
+FAILED_CALLS = TableLayout(
+    "quarantine/calls", {**schemas.MODEL_RESPONSES, **_REASON}, ["response_id"], by_utc_month("responded_at")
 )
-FAILED_CALLS = TableLayout("quarantine/calls", {**schemas.MODEL_RESPONSES, **_REASON}, ["response_id"])
 PAYLOAD_ERRORS = TableLayout(
     "quarantine/payload_errors",
-    {"payload_id": "bigint", "position": "int", "feed": "string", "series_id": "string", **_REASON, "detail": "string"},
-    ["payload_id", "position"],
+    {
+        "payload_id": "bigint",
+        "position": "int",
+        **subset(schemas.PAYLOADS, "feed", "series_id", "fetched_at"),
+        **_REASON,
+        "detail": "string",
+    },
+    ["feed", "payload_id", "position"],
+    by_utc_month("fetched_at"),
 )
 DEAD_LETTERS = TableLayout(
     "quarantine/dead_letters",
@@ -168,6 +208,7 @@ DEAD_LETTERS = TableLayout(
         "request": f"struct<{ddl(schemas.MARKET_INPUTS)}>",
     },
     ["origin", "input_id"],
+    by_utc_month("arrived_at"),
 )
 
 # What streams remember from one batch to the next.
@@ -181,6 +222,11 @@ SUMMARY_STATE = TableLayout(
 ALERT_STATE = TableLayout(
     "state/weekly_statuses", {**_ASSET_STATUS, "is_disrupted": "boolean"}, list(_ASSET_WEEK), by_month("snapshot_date")
 )
+REPORTED_MONTHS = TableLayout(
+    "state/reported_months",
+    {"asset_type": "string", "asset_id": "string", "months": "array<date>"},
+    ["asset_type", "asset_id"],
+)
 PAYLOAD_OUTCOMES = TableLayout(
     "state/payload_outcomes",
     {**subset(schemas.PAYLOADS, "payload_id", "feed", "fetched_at"), "failed": "boolean"},

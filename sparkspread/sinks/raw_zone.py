@@ -1,6 +1,6 @@
 """The raw zone: price records as JSON Lines, in one year/month/day folder per day of fetching."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.functions.dates import utc_date
 from sparkspread.sinks import files, formats
+from sparkspread.sinks.scratch import Snapshot
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.schemas import PRICE_RECORDS, ddl
 
@@ -26,13 +27,22 @@ def land_spot_prices(warehouse: Warehouse, records: DataFrame) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(warehouse.path(SPOT_PRICES))
 
 
+def land_some_codes(warehouse: Warehouse, records: DataFrame, codes: Sequence[str], days: Iterable[date]) -> None:
+    """Like `land_spot_prices`, but carry over what the records' `days` hold of other codes."""
+    landed_days = [day for day in days if files.exists(warehouse.spark, _folder(warehouse, day))]
+    landed = read_spot_prices(warehouse, landed_days)
+    others = Snapshot(landed.where(~F.col("commodity_code").isin(list(codes))).drop("run_date"))
+    land_spot_prices(warehouse, records.unionByName(others.rows))
+    others.discard()
+
+
 def read_spot_prices(warehouse: Warehouse, days: Iterable[date] | None = None) -> DataFrame:
     """The records landed on the given days, or on all, with their `run_date`."""
     root = warehouse.path(SPOT_PRICES)
     if days is None:
         folders = [root] if files.exists(warehouse.spark, root) else []
     else:
-        folders = [f"{root}/year={day.year:04}/month={day.month:02}/day={day.day:02}" for day in days]
+        folders = [_folder(warehouse, day) for day in days]
     reader = formats.reader(warehouse.spark, ddl({**PRICE_RECORDS, **dict.fromkeys(_DAY_FOLDERS, "int")}), "json")
     landed = reader.load(folders, basePath=root) if folders else reader.load([])
     return landed.select(*PRICE_RECORDS, F.make_date(*_DAY_FOLDERS).alias("run_date"))
@@ -43,3 +53,7 @@ def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
     schema = {**PRICE_RECORDS, "broken_line": "string"}
     lines = formats.reader(spark, ddl(schema), "json").option("columnNameOfCorruptRecord", "broken_line")
     return lines.load(path).select(*schema)
+
+
+def _folder(warehouse: Warehouse, day: date) -> str:
+    return warehouse.path(f"{SPOT_PRICES}/year={day.year:04}/month={day.month:02}/day={day.day:02}")

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -47,14 +47,16 @@ class Snapshot:
     """A DataFrame computed once into the shared folder, which cuts its lineage.
 
     `rows` reads it back, with true sizes for the choice of later joins. `count` is the number of
-    rows, or of those that meet `counting`, and is gathered during the write.
+    rows, or of those that meet `counting`, and is gathered during the write. A filter on the
+    `split_by` columns opens only the files that it keeps.
     """
 
-    def __init__(self, frame: DataFrame, counting: Column | None = None) -> None:
+    def __init__(self, frame: DataFrame, counting: Column | None = None, split_by: Sequence[str] = ()) -> None:
         spark = frame.sparkSession
         self._folder = ScratchFolder(spark, "snapshot")
-        self.count: int = write_counted(frame, lambda rows: rows.write.parquet(self._folder.path), counting)
-        self.rows: DataFrame = spark.read.schema(frame.schema).parquet(self._folder.path)
+        path, folders = self._folder.path, list(split_by) or None
+        self.count: int = write_counted(frame, lambda rows: rows.write.parquet(path, partitionBy=folders), counting)
+        self.rows: DataFrame = spark.read.schema(frame.schema).parquet(path)
 
     def discard(self) -> None:
         """Free the space once nothing will read `rows` again."""

@@ -1,10 +1,12 @@
 """Keyed tables on plain Parquet, with writes that are safe to repeat.
 
-A table has one writer at a time. A write reads and rewrites only the partitions that its rows
-fall in, and any Parquet reader can use the result.
+A write reads and rewrites only the partitions that its rows fall in, and any Parquet reader can use
+the result. A table has one writer at a time: a second one fails.
 """
 
-from collections.abc import Callable, Sequence
+import hashlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from sparkspread.functions.dates import month_start, utc_date
 from sparkspread.sinks import files
 from sparkspread.sinks.counting import write_counted
-from sparkspread.sinks.scratch import ScratchFolder
+from sparkspread.sinks.leases import sole_writer
+from sparkspread.sinks.scratch import ScratchFolder, cached
 from sparkspread.sources.schemas import Schema, ddl
 
 _MONTH = "partition_month"
@@ -23,6 +26,11 @@ _SMALL_FILE_BYTES = 8 << 20
 # Markers in a staged copy: it is complete, and a later run has finished publishing it.
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
+# Where a staged copy holds its new rows.
+_STAGED_ROWS = "rows"
+
+# The partitions that this process has itself written whole, and may therefore discard when it replaces them.
+_own_editions: set[str] = set()
 
 
 class UnfinishedWriteError(RuntimeError):
@@ -38,7 +46,7 @@ class Partitioning:
 
     def value(self) -> Column:
         """A row's folder, as text: unlike a date, that passes through Python whatever its year."""
-        return self.derive().cast("string")
+        return F.coalesce(self.derive().cast("string"), F.lit("none"))
 
 
 def by_month(date_column: str) -> Partitioning:
@@ -73,7 +81,9 @@ class StoredTable:
         self._spark = spark
         self.layout = layout
         self._partitioning = layout.partitioning
+        self._is_writing = False
         self._staging = f"{root}/staging/{layout.name}"
+        self._retired = f"{root}/retired/{layout.name}"
         self.path = f"{root}/{layout.name}"
 
     def exists(self) -> bool:
@@ -88,66 +98,107 @@ class StoredTable:
         """The rows of a table kept by month, from the month of `first` to that of `last`."""
         return self._read_where(F.col(_MONTH).between(str(first.replace(day=1)), str(last)))
 
+    def read_partitions(self, values: Iterable[str]) -> DataFrame:
+        """The stored rows of the named partitions."""
+        return self._read_where(self._folder().isin(list(values)))
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that `rows` fall in."""
         if self._partitioning is None or not self.exists():
             return self.read()
         # One value per month or bucket, so the list does not grow with the number of rows.
-        touched = [value for (value,) in rows.select(self._partitioning.value()).distinct().collect()]
-        return self._read_where(F.col(self._partitioning.name).isin(touched))
+        return self.read_partitions(value for (value,) in rows.select(self._partitioning.value()).distinct().collect())
+
+    def editions(self) -> dict[str, str]:
+        """For each partition, a token that changes whenever its rows do."""
+        return {folder.rpartition("=")[2]: self._edition(folder) for folder in self._partition_folders(self.path)}
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of `rows` whose key is not stored yet."""
         if not self.exists():
             return rows
-        incoming = rows.alias("incoming")
-        same_key = [F.col(f"incoming.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.layout.keys]
-        # An anti-join cannot broadcast its left side. This step can, which spares a small batch
-        # the shuffle of every stored key.
-        repeated = self.read_near(rows).alias("stored").join(incoming, same_key, "left_semi")
-        return incoming.join(repeated, same_key, "left_anti")
+        # An anti-join cannot broadcast its left side. Finding the stored twins first can, which
+        # spares a small batch the shuffle of every stored key.
+        return rows.alias("incoming").join(self._twins_of(rows), self._same_key(), "left_anti")
 
     def append(self, rows: DataFrame) -> int:
         """Add rows as new files, without looking at what is stored."""
-        return write_counted(self._arranged(rows), lambda counted: self._writer(counted).mode("append").save(self.path))
+        with self.writing():
+            arranged = self._arranged(rows)
+            return write_counted(arranged, lambda counted: self._writer(counted).mode("append").save(self.path))
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add one row for each key that is not stored yet, so that repeating a write adds nothing."""
-        self.recover()
-        return self.append(self.unseen(rows.select(*self.layout.columns).dropDuplicates(list(self.layout.keys))))
+        with self.writing():
+            return self.append(self.unseen(rows.select(*self.layout.columns).dropDuplicates(list(self.layout.keys))))
 
     def replace(self, rows: DataFrame) -> int:
         """Overwrite the partitions that `rows` fall in; for results that can be derived again."""
-        self.recover()
-        return write_counted(self._arranged(rows), self._overwrite)
+        with self.writing():
+            return write_counted(self._arranged(rows), self._overwrite)
 
     def upsert(self, rows: DataFrame, pick_winners: Callable[[DataFrame], DataFrame]) -> int:
-        """Merge rows in, with `pick_winners` reducing stored and new rows to one per key."""
-        return self.merge(rows.select(*self.layout.columns), lambda stored, new: pick_winners(stored.unionByName(new)))
+        """Merge rows in, with `pick_winners` reducing stored and new rows to one per key.
+
+        It gives the number of keys that were added or changed, and rewrites only their partitions.
+        """
+        rows = rows.select(*self.layout.columns)
+        with self.writing():
+            if not self.exists():
+                return self.append(pick_winners(rows))
+            folder = self._partitioning.value() if self._partitioning else F.lit("")
+            with cached(self._twins_of(rows)) as twins:
+                winners = pick_winners(twins.unionByName(rows)).select(*self.layout.columns)
+                changes = dict(winners.exceptAll(twins).groupBy(folder).count().collect())
+            if changes:
+                contenders = self.read_partitions(changes).unionByName(rows.where(folder.isin(list(changes))))
+                self._swap_in(self._arranged(pick_winners(contenders)))
+            return sum(changes.values())
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
         """Replace the partitions that `rows` fall in by `combine(their stored rows, rows)`."""
-        self.recover()
-        merged = combine(self.read_near(rows), rows)
-        return self._swap_in(self._arranged(merged)) if self.exists() else self.append(merged)
+        with self.writing():
+            merged = combine(self.read_near(rows), rows)
+            return self._swap_in(self._arranged(merged)) if self.exists() else self.append(merged)
 
     def compact(self, tolerated_files: int = 16) -> int:
         """Rewrite the partitions in which appends have left more than so many small files."""
-        self.recover()
-        folder = F.col(self._partitioning.name) if self._partitioning else F.lit("")
-        small_files = self._stored().where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
-        per_folder = small_files.groupBy(folder).agg(F.count_distinct("_metadata.file_path")).collect()
-        littered = [value for value, count in per_folder if count > tolerated_files]
-        if not littered:
+        if not self.exists():
             return 0
-        rows = self._read_where(folder.isin(littered))
-        return self._swap_in(self._arranged(rows) if self._partitioning else rows.hint("rebalance"))
-
-    def recover(self) -> None:
-        """Finish a merge that an earlier run staged but may not have published."""
-        for staged in self._unpublished():
-            self._overwrite(self._scan(staged))
-            files.touch(self._spark, f"{staged}/{_PUBLISHED}")
+        with self.writing():
+            small_files = self._stored().where(F.col("_metadata.file_size") < _SMALL_FILE_BYTES)
+            per_folder = small_files.groupBy(self._folder()).agg(F.count_distinct("_metadata.file_path")).collect()
+            littered = [value for value, count in per_folder if count > tolerated_files]
+            if not littered:
+                return 0
+            rows = self.read_partitions(littered)
+            return self._swap_in(self._arranged(rows) if self._partitioning else rows.hint("rebalance"))
+
+    @contextmanager
+    def writing(self) -> Iterator[None]:
+        """Be the table's only writer for a block, after finishing any swap that an earlier run died in.
+
+        Every write does this by itself. Do it around a write that depends on an earlier read.
+        """
+        if self._is_writing:
+            yield
+            return
+        with sole_writer(self._spark, self._staging):
+            for staged in self._unpublished():
+                self._publish(staged)
+                files.touch(self._spark, f"{staged}/{_PUBLISHED}")
+            self._is_writing = True
+            try:
+                yield
+            finally:
+                self._is_writing = False
+
+    def _twins_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have the key of any of `rows`."""
+        return self.read_near(rows).alias("stored").join(rows.alias("incoming"), self._same_key(), "left_semi")
+
+    def _same_key(self) -> list[Column]:
+        return [F.col(f"incoming.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in self.layout.keys]
 
     def _unpublished(self) -> list[str]:
         return [
@@ -158,20 +209,46 @@ class StoredTable:
         ]
 
     def _swap_in(self, arranged: DataFrame) -> int:
-        """Overwrite partitions with rows that were read from them.
+        """Replace partitions by rows that were read from them.
 
-        Overwriting is not atomic, so the result is staged in full first. If the run stops while
+        Swapping is not atomic, so the result is staged in full first. If the run stops while
         partitions are being swapped, the next one finishes the swap from the staged copy.
         """
         staged = ScratchFolder(self._spark, "merge", self._staging)
-        count = write_counted(arranged, lambda counted: self._writer(counted).save(staged.path))
+        count = write_counted(arranged, lambda counted: self._writer(counted).save(f"{staged.path}/{_STAGED_ROWS}"))
+        _own_editions.update(map(self._edition, self._partition_folders(f"{staged.path}/{_STAGED_ROWS}")))
         files.touch(self._spark, f"{staged.path}/{_READY}")
-        self._overwrite(self._scan(staged.path))
-        # The marker goes first: a half-deleted copy must never look ready.
-        staged.discard(_READY)
+        self._publish(staged.path)
         staged.discard()
         return count
 
+    def _publish(self, staged: str) -> None:
+        """Move each folder that is still staged into the table. What it replaces of another run's is retired."""
+        rows, retired = f"{staged}/{_STAGED_ROWS}", f"{self._retired}/{staged.rpartition('/')[2]}"
+        for folder in self._partition_folders(rows):
+            place = folder.removeprefix(rows)
+            if files.exists(self._spark, self.path + place):
+                edition = self._edition(self.path + place)
+                aside = f"{staged}/replaced" if edition in _own_editions else retired
+                files.move(self._spark, self.path + place, aside + place)
+                _own_editions.discard(edition)
+            files.move(self._spark, folder, self.path + place)
+
+    def _edition(self, folder: str) -> str:
+        """A hash of the names of a partition's files, of which none is ever used twice."""
+        names = [folder.rpartition("=")[2]] if self._partitioning else []
+        names += [path.removeprefix(folder) for path in files.children(self._spark, folder)]
+        return hashlib.sha256(" ".join(names).encode()).hexdigest()
+
+    def _partition_folders(self, path: str) -> list[str]:
+        if self._partitioning:
+            return [child for child in files.children(self._spark, path) if "=" in child.removeprefix(path)]
+        return [path] if files.exists(self._spark, path) else []
+
+    def _folder(self) -> Column:
+        """The partition of a stored row. A table without partitioning has one, whose name is empty."""
+        return F.col(self._partitioning.name) if self._partitioning else F.lit("")
+
     def _read_where(self, in_partitions: Column) -> DataFrame:
         return self._stored().where(in_partitions).select(*self.layout.columns)
 

@@ -1,5 +1,6 @@
 """Streams over pipe and refinery snapshots."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkspread.domain import CRUDE_OIL
+from sparkspread.functions.dates import month_start
 from sparkspread.jobs.status import Counts
 from sparkspread.operators.assets import ASSET_KEY, WEEK_KEY, asset_reports, status_changes, weekly_state
 from sparkspread.operators.infrastructure import SUMMARY_INPUTS, weekly_summary
@@ -39,18 +41,24 @@ def raise_alerts(
     """Keep an alert for every disruption and restoration.
 
     An alert that a correction proves wrong stays in the table, marked `is_withdrawn`, for the sake
-    of those who acted on it. Only the months in which an alert changes are rewritten.
+    of those who acted on it. A batch reads no month before that of the last report that one of its
+    own follows, and rewrites only the months in which an alert changes.
     """
     state, alerts = warehouse.table(layouts.ALERT_STATE), warehouse.table(layouts.ALERTS)
 
     def apply_batch(reports: DataFrame) -> Counts:
         state.upsert(reports, partial(weekly_state, columns=("status", "is_disrupted")))
-        alerts.recover()
-        reported = reports.select(*ASSET_KEY).distinct()
-        due = status_changes(state.read().join(reported, list(ASSET_KEY), "left_semi"))
-        standing = standing_alerts(warehouse).join(reported, list(ASSET_KEY), "left_semi")
-        changes = Snapshot(_alert_changes(standing, due))
-        alerts.merge(changes.rows, lambda stored, new: stored.join(new, list(WEEK_KEY), "left_anti").unionByName(new))
+        reported = reports.groupBy(*ASSET_KEY).agg(F.min("snapshot_date").alias("first_week"))
+        first_month = _first_month_needed(warehouse, reports, reported)
+
+        def affected(rows: DataFrame) -> DataFrame:
+            return rows.join(reported, list(ASSET_KEY)).where("snapshot_date >= first_week")
+
+        with alerts.writing():
+            weeks = state.read_months(first_month, date.max).join(reported, list(ASSET_KEY), "left_semi")
+            standing = alerts.read_months(first_month, date.max).where("NOT is_withdrawn")
+            changes = Snapshot(_alert_changes(affected(standing), affected(status_changes(weeks))))
+            alerts.merge(changes.rows, lambda old, new: old.join(new, list(WEEK_KEY), "left_anti").unionByName(new))
         changes.discard()
         return {"changed": changes.count}
 
@@ -63,6 +71,17 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(layouts.ALERTS).read().where("NOT is_withdrawn").drop("is_withdrawn")
 
 
+def _first_month_needed(warehouse: Warehouse, reports: DataFrame, reported: DataFrame) -> date:
+    """Note in which months each asset has reports, and find the earliest that can hold a batch's predecessors."""
+    index = warehouse.table(layouts.REPORTED_MONTHS)
+    all_months = F.sort_array(F.array_distinct(F.flatten(F.collect_set("months")))).alias("months")
+    entries = reports.withColumn("months", F.array(month_start("snapshot_date")))
+    index.upsert(entries, lambda rows: rows.groupBy(*ASSET_KEY).agg(all_months))
+    own_month = month_start("first_week")
+    needed = F.coalesce(F.array_max(F.filter("months", lambda month: month < own_month)), own_month)
+    return reported.join(index.read(), list(ASSET_KEY)).agg(F.min(needed)).first()[0] or date.max
+
+
 def _alert_changes(standing: DataFrame, due: DataFrame) -> DataFrame:
     """The alerts to add or revise, and those to withdraw."""
     before = standing.select(*WEEK_KEY, F.struct(*_ALERT).alias("before"))

@@ -7,15 +7,15 @@ import pytest
 
 from sparkspread import cli
 
-_CLIENT = "--client sparkspread.narration.clients:headline_client"
+_CLIENT = "--client sparkspread.narration.stand_ins:headline_client"
 
 
 @pytest.fixture
 def run(spark, sample_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
-    def status_of(command: str) -> dict:
-        assert cli.main([*shlex.split(command), "--data", sample_dir("sf0.001"), "--warehouse", str(tmp_path)]) == 0
+    def status_of(command: str, scale: str = "sf0.001") -> dict:
+        assert cli.main([*shlex.split(command), "--data", sample_dir(scale), "--warehouse", str(tmp_path)]) == 0
         return json.loads(capsys.readouterr().out)
 
     return status_of
@@ -30,7 +30,7 @@ def run(spark, sample_dir, tmp_path, monkeypatch, capsys):
         ("ingest-spot-prices --codes WTI HH", "raw/spot_prices"),
         ("review-failed-fetches", "reports/failed_fetches"),
         ("load-prices", "tables/prices"),
-        ("load-supplementary-prices", "tables/prices"),
+        ("load-supplementary-prices", "tables/supplementary_prices"),
         ("load-balances", "tables/balances"),
         ("load-assets", "tables/refineries"),
         ("load-responses", "tables/answers"),
@@ -40,6 +40,7 @@ def run(spark, sample_dir, tmp_path, monkeypatch, capsys):
         ("conform signal", "exports/signal"),
         (f"narrate-drafts {_CLIENT}", "tables/narrated_drafts"),
         (f"write-outlooks {_CLIENT}", "tables/outlooks"),
+        ("answer-conversations --client sparkspread.narration.stand_ins:echo_client", "tables/conversation_replies"),
         ("write-signals", "tables/signals"),
         ("backfill-signals", "tables/signal_history"),
     ],
@@ -58,6 +59,26 @@ def test_a_merged_catalog_can_be_refreshed(run):
     assert run("refresh-catalog --as-of 2025-10-31")["outputs"]["report"]["rows"] == entries
 
 
+@pytest.mark.parametrize("command", ["seed-catalog", "refresh-catalog --as-of 2025-10-31"])
+def test_storing_a_catalog_hides_no_commodity(run, command):
+    report = "report-prices --as-of 2025-10-31"
+    assert run(report, scale="sf0.01")["commodities_processed"] == 183
+    run(command, scale="sf0.01")
+    assert run(report, scale="sf0.01")["commodities_processed"] == 183
+
+
+def test_stored_prices_add_to_the_landed_ones_unless_they_are_read_alone(run, tmp_path):
+    record = {"commodity_code": "WTI", "price_date": "2025-10-30", "price_value": 61.0, "source": "EIA"}
+    (tmp_path / "one.json").write_text(json.dumps({**record, "ingested_at": "2025-10-31T01:00:00"}))
+    landed = run("report-prices --as-of 2025-10-31")["commodities_processed"]
+    run(f"load-prices --json-lines {tmp_path}/one.json")
+    assert run("report-prices --as-of 2025-10-31")["commodities_processed"] == landed > 1
+    with pytest.raises(FileNotFoundError, match="tables/catalog"):
+        run("report-prices --as-of 2025-10-31 --stored-only")
+    run("seed-catalog")
+    assert run("report-prices --as-of 2025-10-31 --stored-only")["commodities_processed"] == 1
+
+
 def test_sql_sees_the_views(run):
     status = run("""sql "SELECT * FROM energy_price_dashboard_v WHERE commodity_code = 'WTI'" --as-of 2025-10-31""")
     assert status["outputs"]["result"]["rows"] == 1

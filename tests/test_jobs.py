@@ -4,10 +4,13 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from sparkspread.jobs import assets, balances, narratives, prices, records, signals
+from sparkspread.jobs.status import StepFailedError
 from sparkspread.operators import feeds
-from sparkspread.sinks import layouts
-from sparkspread.sinks import raw_zone
+from sparkspread.operators.prices import with_gaps_filled
+from sparkspread.sinks import layouts, raw_zone
 from tests.rows import balance, commodity, draft, loose_record, pipe, price, refinery, spot_payload
 from tests.support import utc, values
 
@@ -50,6 +53,15 @@ def test_an_ingest_rerun_replaces_only_its_own_days(warehouse, table):
     assert values(raw_zone.read_spot_prices(warehouse), "price_value") == [(1.0,), (3.0,)]
 
 
+def test_an_ingest_for_some_codes_keeps_the_records_of_the_others(warehouse, table):
+    catalog = table("energy_commodities", commodity("WTI"), commodity("HH"))
+    for codes, wti, gas in ((None, 70, 3), (["WTI"], 71, 4)):
+        sent = (spot_payload(n, code, "2025-10-02", {"2025-10-01": n}) for code, n in (("WTI", wti), ("HH", gas)))
+        status = prices.ingest_spot_prices(warehouse, table("provider_payloads", *sent), catalog, codes)
+    assert values(status.outputs["records"].rows, "price_value") == [(71.0,)]
+    assert values(raw_zone.read_spot_prices(warehouse), "commodity_code", "price_value") == [("HH", 3.0), ("WTI", 71.0)]
+
+
 def test_an_ingest_can_start_from_a_utc_day(warehouse, table):
     payloads = table(
         "provider_payloads",
@@ -92,18 +104,23 @@ def test_a_broken_json_line_costs_only_itself(warehouse, tmp_path):
     assert refused == [(None, "malformed"), (lines[1], "malformed")]
 
 
-def test_supplementary_payloads_fill_gaps_and_never_displace(warehouse, table):
-    prices.load_prices(warehouse, table("price_series", price("WTI", "2025-10-01", 70.0)))
+@pytest.mark.parametrize("order", [1, -1])
+def test_supplementary_payloads_fill_gaps_and_never_displace_in_either_order(warehouse, table, order):
     points = [{"date": f"2025-10-0{day}", "value": value} for day, value in ((1, "99"), (2, "71"), (3, "."))]
-    sent = {"feed": "alphavantage", "series_id": "WTI", "body": json.dumps({"data": points})}
-    payloads = table("provider_payloads", spot_payload(1, "WTI", "2025-11-05", {}, **sent))
-    catalog = table("energy_commodities", commodity("WTI"))
-    prices.load_supplementary_prices(warehouse, payloads, catalog, table("price_series"))
-    assert values(warehouse.table(layouts.PRICES).read(), "price_value", "source") == [
-        (70.0, "EIA"),
-        (71.0, "AlphaVantage"),
+    third = {"feed": "alphavantage", "series_id": "WTI", "body": json.dumps({"data": points})}
+    sent = spot_payload(1, "WTI", "2025-11-05", {}, **third)
+    misspelt = {**sent, "payload_id": 2, "series_id": "wti", "body": json.dumps({"data": points[:1]})}
+    payloads, catalog = table("provider_payloads", sent, misspelt), table("energy_commodities", commodity("WTI"))
+    loads = [
+        lambda: prices.load_prices(warehouse, table("price_series", price("WTI", "2025-10-01", 70.0))),
+        lambda: prices.load_supplementary_prices(warehouse, payloads, catalog, table("price_series")),
     ]
-    assert values(warehouse.table(layouts.PAYLOAD_ERRORS).read(), "position", "reason") == [(2, "bad_value")]
+    for load in loads[::order]:
+        load()
+    stored = (warehouse.table(layout).read() for layout in (layouts.PRICES, layouts.SUPPLEMENTARY_PRICES))
+    assert values(with_gaps_filled(*stored), "price_value", "source") == [(70.0, "EIA"), (71.0, "AlphaVantage")]
+    errors = values(warehouse.table(layouts.PAYLOAD_ERRORS).read(), "payload_id", "position", "reason")
+    assert errors == [(1, 2, "bad_value"), (2, 0, "unknown_code")]
 
 
 def test_appending_points_leaves_the_stored_files_alone(warehouse, table):
@@ -187,6 +204,21 @@ def test_a_failed_report_stops_nothing_else_and_a_rerun_adds_no_row(warehouse, t
     assert values(warehouse.table(layouts.SUMMARY_HISTORY).read()) == [("Crude Oil", RUN_AT, 1, 0, None, 1)]
 
 
+def test_each_commodity_keeps_its_own_pipe_report_and_a_failed_one_shows(warehouse, table):
+    snapshots = pipe(1, "OIL", "2025-10-06", None), pipe(2, "GAS", "2025-10-06", None, commodity="Natural Gas")
+    pipes, plants, both = table("pipe_snapshots", *snapshots), table("refinery_snapshots"), ("Crude Oil", "All")
+    steps = assets.report_commodities(warehouse, pipes, plants, RUN_AT, both).steps
+    reported = [values(steps[commodity].outputs["pipes"].rows, "pipeline_id") for commodity in both]
+    assert reported == [[("OIL",)], [("GAS",), ("OIL",)]]
+    with pytest.raises(StepFailedError, match="All.pipes failed"):
+        assets.report_commodities(warehouse, pipes.drop("origin"), plants, RUN_AT, ["All"]).raise_if_partial()
+
+
+def test_a_catalog_that_was_never_stored_cannot_be_refreshed(warehouse, table):
+    with pytest.raises(StepFailedError, match="no stored catalog"):
+        records.refresh_catalog_prices(warehouse, table("price_series"), date(2025, 10, 31), RUN_AT)
+
+
 def test_a_seeded_catalog_takes_records_once_and_exports_iso_times(warehouse, table):
     records.seed_catalog(warehouse, utc("2025-01-01"))
     seeded = values(warehouse.table(layouts.CATALOG).read(), "commodity_id", "current_price")

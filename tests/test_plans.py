@@ -4,17 +4,20 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from sparkspread.jobs.prices import load_prices
 from sparkspread.operators.catalog import with_tracking
+from sparkspread.operators.feeds import spot_price_records
 from sparkspread.operators.point_in_time import with_price_features, with_price_move
 from sparkspread.operators.prices import daily_prices
 from sparkspread.operators.ratings import backtest, transition_matrix
+from sparkspread.operators.validation import run_violations
 from sparkspread.plans.registry import named_queries
 from sparkspread.sinks import layouts
-from sparkspread.sources.parallelism import spread
+from sparkspread.sources.payloads import with_failure
 from sparkspread.sources.tables import read_table
 
 QUERIES = named_queries()
@@ -39,14 +42,49 @@ def final_plan(result: DataFrame) -> str:
     return physical_plan(result).split("\n+- == Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", sorted(name for name in QUERIES if not name.startswith("stream_")))
-def test_no_query_pairs_all_rows_or_orders_them_in_one_task(spark, sample_dir, name):
-    plan = physical_plan(QUERIES[name](spark, sample_dir("sf0.001")))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|ExistingRDD", plan)
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test, in batches of streams too."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_no_query_pairs_all_rows_or_orders_them_in_one_task(spark, sample_dir, written_plans, name):
+    plan = "\n".join([physical_plan(QUERIES[name](spark, sample_dir("sf0.001"))), *written_plans])
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    # Spark hands each batch of a stream over as an RDD.
+    assert ("ExistingRDD" in plan) == name.startswith("stream_")
     # Only partial aggregates, one row from each task, may be gathered in a single partition.
     assert all("partial_" in child for child in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
 
 
+def test_the_spot_ingest_shuffles_no_bodies(spark, sample_dir, configure, written_plans):
+    configure({"spark.sql.debug.maxToStringFields": "1000"})
+    QUERIES["spot_price_ingest"](spark, sample_dir("sf0.01"))
+    exchanges = re.findall(r"Exchange .*\n.*", "\n".join(written_plans))
+    assert exchanges and not any("body" in exchange_and_input for exchange_and_input in exchanges)
+
+
+@pytest.mark.parametrize("name", ["stream_price_ingest", "stream_feed_health"])
+def test_a_stream_decodes_bodies_where_it_reads_them(spark, sample_dir, monkeypatch, name):
+    def inspect(_writer, rows):
+        assert "body" not in rows.columns
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        assert not re.search("Repartition|Rebalance|Aggregate|Deduplicate", plan)
+        raise InterruptedError
+
+    monkeypatch.setattr(DataStreamWriter, "__init__", inspect)
+    with pytest.raises(InterruptedError):
+        QUERIES[name](spark, sample_dir("sf0.001"))
+
+
 @pytest.mark.parametrize("name", ["price_dashboard", "price_stats_job", "lookback_price_detail", "price_spread"])
 def test_a_lookback_reaches_the_scan(spark, sample_dir, configure, name):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
@@ -67,13 +105,11 @@ def test_indicators_cost_one_shuffle_and_one_sort_after_the_daily_prices(spark,
 
 @pytest.mark.parametrize("name", ["spot_series_points", "payload_errors", "ingest_run_summary", "model_usage_cost"])
 def test_each_body_is_decoded_once(spark, sample_dir, name):
-    plan = QUERIES[name](spark, sample_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == plan.count("parseJson") == 1
+    def seals(result: DataFrame) -> int:
+        return result._jdf.queryExecution().optimizedPlan().toString().count("md5(")
 
-
-@pytest.mark.parametrize(("rows", "is_shuffled"), [(10**3, False), (10**6, True), (10**12, False)])
-def test_only_an_input_too_small_to_fill_the_cores_is_spread(spark, rows, is_shuffled):
-    assert ("Exchange" in physical_plan(spread(spark.range(rows, numPartitions=1)))) == is_shuffled
+    decoded_once = with_failure(read_table(spark, sample_dir("sf0.001"), "provider_payloads"))
+    assert seals(QUERIES[name](spark, sample_dir("sf0.001"))) == seals(decoded_once) > 0
 
 
 @pytest.mark.parametrize("name", ["price_features", "seasonal_price_profile"])
@@ -94,7 +130,7 @@ def test_all_the_jobs_behind_rating_transitions_read_each_draft_once(spark, samp
     assert rows_read.value == drafts.count()
 
 
-@pytest.mark.parametrize("lookup", ["catalog", "features", "move"])
+@pytest.mark.parametrize("lookup", ["catalog", "features", "move", "series", "runs"])
 def test_a_third_of_all_rows_on_one_code_and_day_is_split(spark, sample_dir, configure, lookup):
     configure(AS_IF_LARGE)
     rows = spark.range(150_000, numPartitions=8).selectExpr(
@@ -103,8 +139,20 @@ def test_a_third_of_all_rows_on_one_code_and_day_is_split(spark, sample_dir, con
         "date_add('2025-10-01', int(id % 3)) AS day",
     )
     daily = daily_prices(read_table(spark, sample_dir("sf0.001"), "price_series"))
+    catalog = read_table(spark, sample_dir("sf0.001"), "energy_commodities")
+    elements = rows.selectExpr(
+        "commodity_code AS series_id", "day AS price_date", "double(id) AS value", "timestamp(day) AS fetched_at"
+    )
+    runs = rows.selectExpr(
+        "id AS run_id",
+        "timestamp(day) AS requested_at",
+        "array(commodity_code) AS commodity_codes",
+        *(f"string(NULL) AS {figure}" for figure in ("utilization_pct", "inventory_days")),
+    )
     lookups = {
-        "catalog": with_tracking(rows, read_table(spark, sample_dir("sf0.001"), "energy_commodities")),
+        "catalog": with_tracking(rows, catalog),
+        "series": spot_price_records(elements, catalog.withColumn("eia_series_id", F.col("code"))),
+        "runs": run_violations(runs, catalog),
         "features": with_price_features(rows, F.col("day"), daily),
         "move": with_price_move(rows, F.col("day"), daily, (-7, -1), (0, 6)),
     }

@@ -1,7 +1,7 @@
 """Stored tables, reports and scratch space: pruning, repeats, and runs that stop halfway."""
 
 import math
-import shutil
+import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,10 +10,12 @@ from types import SimpleNamespace
 import pytest
 
 from sparkspread.jobs.prices import load_prices
-from sparkspread.sinks import layouts
+from sparkspread.sinks import files, layouts
+from sparkspread.sinks.files import move
 from sparkspread.sinks.formats import FORMATS
+from sparkspread.sinks.leases import TableBusyError
 from sparkspread.sinks.scratch import Snapshot, shared_folder
-from sparkspread.sinks.tables import StoredTable, UnfinishedWriteError
+from sparkspread.sinks.tables import UnfinishedWriteError
 from sparkspread.sources.tables import SchemaMismatchError, read_verified_table
 from tests.rows import price
 from tests.support import assert_same_rows, values
@@ -56,7 +58,62 @@ def test_a_price_with_a_placeholder_date_can_be_revised(warehouse, table, day):
 def test_a_load_counts_what_it_wrote_and_newly_refused(warehouse, table):
     run = table("price_series", price("A", "2025-10-01", 1.0), price("A", "2025-10-01", 2.0), price("A", None, 5.0))
     assert load_prices(warehouse, run).counts == {"refused": 1, "written": 1}
-    assert load_prices(warehouse, run).counts == {"refused": 0, "written": 1}
+    assert load_prices(warehouse, run).counts == {"refused": 0, "written": 0}
+
+
+def test_a_load_reads_its_input_once_and_rewrites_only_the_months_that_change(spark, warehouse, table):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows_read, path = spark.sparkContext.accumulator(0), warehouse.table(layouts.PRICES).path
+    first = [price("A", "2025-09-30", 1.0), price("B", "2025-10-01", 2.0), price("B", None, 2.0)]
+    load_prices(warehouse, table("price_series", *first))
+    before = data_files(path)
+    load_prices(warehouse, table("price_series", *first))
+    assert data_files(path) == before
+    overlapping = table("price_series", *first, price("C", "2025-10-02", 3.0))
+    load_prices(warehouse, overlapping.mapInArrow(counting, overlapping.schema))
+    assert rows_read.value == 4
+    assert [kept.parent.name for kept in before & data_files(path)] == ["partition_month=2025-09-01"]
+
+
+def test_staged_files_are_published_as_they_are_and_only_own_ones_are_discarded(warehouse, table, monkeypatch):
+    def watching(*arguments):
+        staged.update(path.name for path in data_files(warehouse.path("staging")))
+        move(*arguments)
+
+    staged, prices = set(), warehouse.table(layouts.PRICES)
+    table("price_series", price("A", "2025-10-01", 0.0)).write.parquet(f"{prices.path}/partition_month=2025-10-01")
+    foreign = {path.name for path in data_files(prices.path)}
+    monkeypatch.setattr(files, "move", watching)
+    for value in (1.0, 2.0):
+        load_prices(warehouse, table("price_series", price("A", "2025-10-01", value)))
+    assert {path.name for path in data_files(prices.path)} < staged
+    assert {path.name for path in data_files(warehouse.path("retired"))} == foreign
+
+
+def test_a_second_writer_fails_unless_the_first_one_has_died(warehouse, table):
+    run = table("price_series", price("A", "2025-10-01", 1.0))
+    with warehouse.table(layouts.PRICES).writing(), pytest.raises(TableBusyError):
+        load_prices(warehouse, run)
+    assert stored_prices(warehouse) == []
+    abandoned = Path(warehouse.root, "staging", layouts.PRICES.name, "writer-dead", "alive")
+    abandoned.parent.mkdir()
+    abandoned.touch()
+    os.utime(abandoned, (0, 0))
+    load_prices(warehouse, run)
+    assert stored_prices(warehouse) == [("A", 1.0)]
+
+
+def test_a_quarantine_is_searched_only_in_the_months_of_a_batch(warehouse, table):
+    load_prices(warehouse, table("price_series", price("A", None, 1.0, seen="2025-08-01")))
+    for path in data_files(warehouse.table(layouts.REFUSED_PRICES).path):
+        # The file is corrupted on purpose for the test.
+        path.write_bytes(b"unreadable")
+    later = table("price_series", price("A", None, 1.0), price("B", "2025-10-01", 1.0, ingested_at=None))
+    assert [load_prices(warehouse, later).counts["refused"] for _ in range(2)] == [2, 0]
 
 
 def test_reading_some_months_never_opens_the_others(warehouse, table):
@@ -85,12 +142,12 @@ def test_compaction_merges_small_files_and_keeps_every_row(warehouse, table, par
 def test_a_run_that_dies_while_swapping_partitions_loses_nothing(warehouse, table, monkeypatch):
     load_prices(warehouse, table("price_series", price("A", "2025-10-01", 1.0), price("B", "2025-10-01", 2.0)))
 
-    def die_after_dropping_the_old_partition(stored_table, _rows):
-        shutil.rmtree(f"{stored_table.path}/partition_month=2025-10-01")
+    def die_after_moving_the_old_partition_away(*arguments):
+        move(*arguments)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(StoredTable, "_overwrite", die_after_dropping_the_old_partition)
+        patch.setattr(files, "move", die_after_moving_the_old_partition_away)
         load_prices(warehouse, table("price_series", price("B", "2025-10-01", 3.0, seen="2025-11-02")))
     with pytest.raises(UnfinishedWriteError, match="run it again"):
         stored_prices(warehouse)
@@ -103,7 +160,7 @@ def test_a_run_that_dies_while_swapping_partitions_loses_nothing(warehouse, tabl
 
 def test_a_half_written_staging_copy_is_ignored(warehouse, table):
     load_prices(warehouse, table("price_series", price("A", "2025-10-01", 1.0)))
-    leftover = f"{warehouse.root}/staging/{layouts.PRICES.name}/merge-unfinished/partition_month=2025-10-01"
+    leftover = f"{warehouse.root}/staging/{layouts.PRICES.name}/merge-unfinished/rows/partition_month=2025-10-01"
     table("price_series", price("Z", "2025-10-01", 0.0)).write.parquet(leftover)
     load_prices(warehouse, table("price_series", price("B", "2025-10-01", 2.0)))
     assert stored_prices(warehouse) == [("A", 1.0), ("B", 2.0)]

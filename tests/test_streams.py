@@ -56,7 +56,7 @@ def fail_after_the_first_write(patch: pytest.MonkeyPatch) -> None:
 
         return failing
 
-    for method in ("append", "_overwrite"):
+    for method in ("append", "_overwrite", "_publish"):
         patch.setattr(StoredTable, method, then_fail(getattr(StoredTable, method)))
 
 
@@ -96,6 +96,20 @@ def test_a_correction_withdraws_an_alert_and_a_further_one_restores_it(commands)
         assert values(alerts, "alert", "is_withdrawn") == [("disrupted", is_withdrawn)]
 
 
+def test_alerts_look_back_no_further_than_the_report_before_even_across_a_gap(commands):
+    land(commands, "refinery_snapshots", [])
+    history = [pipe(1, "P", "2025-01-06", "Operational"), pipe(2, "P", "2025-04-07", "Shutdown")]
+    land(commands, "pipe_snapshots", history)
+    commands.stream("disruption-alerts")
+    for path in Path(commands.warehouse.table(layouts.ALERT_STATE).path).glob("*=2025-01-01/part-*"):
+        # The file is corrupted on purpose for the test.
+        path.write_bytes(b"unreadable")
+    land(commands, "pipe_snapshots", [pipe(3, "P", "2025-10-06", "Operational")])
+    commands.stream("disruption-alerts")
+    alerts = values(standing_alerts(commands.warehouse), "alert", "previous_status")
+    assert alerts == [("disrupted", "Operational"), ("restored", "Shutdown")]
+
+
 def test_an_answer_may_land_before_its_request_of_the_month_before(commands):
     land(commands, "market_inputs", [])
     land(
