@@ -17,12 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkspread.functions.columns import first_match
 from sparkspread.llm.joins import DOCUMENT_KEY, broadcast_if_small, keyed_texts, only_documents, without_documents
 from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sinks.scratch import Snapshot
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_GRAM_WORDS = 5
+_SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# The k-grams on offer, each made of two of the one before. A reach takes the longest that fits in it.
+_GRAM_WORDS = (1, 2, 4)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
@@ -36,7 +38,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sum("span_words").alias("n_hit"), F.flatten(F.collect_set("item_ids")).alias("item_ids"))
     )
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
+    # Java matches a class of single characters by table lookup, and one of ranges far more slowly.
+    separator = "[" + "".join(rf"\x{ord(character):02X}" for character in _SEPARATORS) + "]"
+    n_words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), separator), "")).cast("long")
     return (
         splittable_join(keyed_texts(docs).select(*DOCUMENT_KEY, n_words.alias("n_words")), hits, DOCUMENT_KEY)
         .fillna({"n_hit": 0})
@@ -79,21 +83,21 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 13)
 def winnowed(docs: DataFrame, reaches: Sequence[int]) -> DataFrame:
     """The `fingerprint` and `position` of kept k-grams: for each reach, one within any that many consecutive words."""
     schemes = [
-        F.struct(_run_length(F.lit(reach)).alias("run_length"), _gram_hashes(F.lit(reach)).alias("grams"))
-        for reach in reaches
+        F.struct(_run_length(reach).alias("run_length"), _grams(reach).alias("grams")) for reach in map(F.lit, reaches)
     ]
     runs = (
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, _words("text").alias("words"))
+        .transform(_with_gram_hashes)
         .select(*DOCUMENT_KEY, F.inline(F.array(*schemes)))
         .withColumn("start", F.explode(_starts("grams", F.col("run_length"))))
     )
     # A run can have a new minimum only if the hash that left it, or the one that came, is no greater than the rest.
     moved = F.least(F.get("grams", F.col("start") - 1), F.get("grams", F.col("start") + F.col("run_length") - 1))
-    stayed = _smallest_hash(F.col("run_length") - 1, max(reaches))
+    stayed = F.array_min(_run(F.col("run_length") - 1))
     return (
         runs.where((F.col("start") == 0) | (F.col("run_length") == 1) | (moved <= stayed))
-        .withColumn("fingerprint", _smallest_hash(F.col("run_length"), max(reaches)))
+        .withColumn("fingerprint", F.array_min(_run(F.col("run_length"))))
         .select(*DOCUMENT_KEY, "fingerprint", (F.col("start") + _offset_in_run()).alias("position"))
     )
 
@@ -109,9 +113,10 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return (
         benchmark.select("item_id", _words("text").alias("words"))
         .withColumns({"length": length, "reach": F.when(length == window_words, length).otherwise(rounded)})
-        .withColumns({"run_length": _run_length(F.col("reach")), "grams": _gram_hashes(F.col("reach"))})
+        .transform(_with_gram_hashes)
+        .withColumns({"run_length": _run_length(F.col("reach")), "grams": _grams(F.col("reach"))})
         .withColumn("start", F.explode(_starts("words", F.greatest("length", F.lit(1)))))
-        .withColumn("fingerprint", _smallest_hash(F.col("run_length"), window_words))
+        .withColumn("fingerprint", F.array_min(_run(F.col("run_length"))))
         .withColumns({"offset": _offset_in_run(), "phrase": _phrase(F.col("start"))})
         .select("item_id", "phrase", "length", "reach", "fingerprint", "offset")
     )
@@ -136,8 +141,8 @@ def _merged(occurrences: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    changes = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
+    return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), *changes), " "), "")
 
 
 def _phrase(first_word: Column) -> Column:
@@ -149,27 +154,30 @@ def _starts(array: str, length: Column) -> Column:
     return F.when(F.size(array) >= length, F.sequence(F.lit(0), F.size(array) - length))
 
 
-def _gram_hashes(reach: Column) -> Column:
-    """A hash of each k-gram of `words`. The null in place of a word beyond the reach is not hashed."""
+def _with_gram_hashes(texts: DataFrame) -> DataFrame:
+    """Add `grams_<k>`, the hash of each k-gram of `words`. Words are hashed once, and then combined by shifts."""
+    texts = texts.withColumn("grams_1", F.transform("words", lambda word: F.xxhash64(word)))
+    for half in _GRAM_WORDS[:-1]:
+        count = F.greatest(F.size(f"grams_{half}") - half, F.lit(0))
+        halves = (F.slice(f"grams_{half}", first, count) for first in (1, 1 + half))
+        joined = F.zip_with(*halves, lambda first, second: first.bitwiseXOR(F.shiftleft(second, half)))
+        texts = texts.withColumn(f"grams_{2 * half}", joined)
+    return texts
 
-    def hashed(start: Column) -> Column:
-        return F.xxhash64(*(F.when(reach > step, F.get("words", start + step)) for step in range(_GRAM_WORDS)))
 
-    return F.transform(_starts("words", F.least(reach, F.lit(_GRAM_WORDS))), hashed)
+def _grams(reach: Column) -> Column:
+    return first_match((reach >= k, F.col(f"grams_{k}")) for k in reversed(_GRAM_WORDS))
 
 
 def _run_length(reach: Column) -> Column:
     """The number of k-grams within `reach` words."""
-    return F.greatest(reach - _GRAM_WORDS + 1, F.lit(1))
+    return first_match((reach >= k, reach - k + 1) for k in reversed(_GRAM_WORDS))
 
 
-def _smallest_hash(count: Column, longest_reach: int) -> Column:
-    """The least of `count` hashes from `start`, spelled out so that no array is made for each word."""
-    steps = range(max(longest_reach - _GRAM_WORDS + 1, 2))
-    return F.least(*(F.when(count > step, F.get("grams", F.col("start") + step)) for step in steps))
+def _run(length: Column) -> Column:
+    return F.slice("grams", F.col("start") + 1, length)
 
 
 def _offset_in_run() -> Column:
     """Where the fingerprint stands in its run; of equal hashes the first."""
-    run = F.slice("grams", F.col("start") + 1, F.col("run_length"))
-    return (F.array_position(run, F.col("fingerprint")) - 1).cast("int")
+    return (F.array_position(_run(F.col("run_length")), F.col("fingerprint")) - 1).cast("int")
