@@ -41,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
     subcommands.add_parser("list", help="List the named queries.")
     known_options = _options(datetime.now(UTC).replace(microsecond=0))
     for name, method in vars(Commands).items():
-        if name.startswith("_"):
+        if name.startswith("_") or not callable(method):
             continue
         subcommand = subcommands.add_parser(
             name.replace("_", "-"), help=method.__doc__, description=method.__doc__, argument_default=argparse.SUPPRESS
