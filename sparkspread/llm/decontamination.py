@@ -18,13 +18,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import first_match
-from sparkspread.llm.joins import DOCUMENT_KEY, broadcast_if_small, keyed_texts, only_documents, without_documents
+from sparkspread.llm.joins import (
+    DOCUMENT_KEY,
+    broadcast_if_small,
+    fits_broadcast,
+    keyed_texts,
+    only_documents,
+    without_documents,
+)
 from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sinks.scratch import Snapshot
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 # The k-grams on offer, each made of two of the one before. A reach takes the longest that fits in it.
 _GRAM_WORDS = (1, 2, 4)
+# Of 64 bits each; this bounds the bitmap of a benchmark of any size.
+_BITMAP_CELLS = 1 << 19
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
@@ -59,11 +68,10 @@ def shared_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 13)
     """The longest stretches of each document that windows cover: first_word (from 0), span_words and item_ids."""
     windows = Snapshot(_windows(benchmark, window_words)).rows
     reaches = sorted(row.reach for row in windows.select("reach").distinct().collect()) or [window_words]
-    anchors = broadcast_if_small(windows.select("fingerprint", "offset", "length").distinct(), F.lit(40))
+    anchors = windows.select("fingerprint", "offset", "length").distinct()
     place = F.struct((F.col("position") - F.col("offset")).alias("first_word"), "length")
     hits = Snapshot(
-        winnowed(docs, reaches)
-        .join(anchors, "fingerprint")
+        _join_fingerprints(winnowed(docs, reaches), anchors)
         .where("position >= offset")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.collect_set(place).alias("places"))
@@ -122,6 +130,17 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
+def _join_fingerprints(kept: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Where the benchmark's side is too large to broadcast, a bitmap of it keeps most misses out of the shuffle."""
+    if fits_broadcast(anchors, F.lit(40)):
+        return kept.join(F.broadcast(anchors), "fingerprint")
+    cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(_BITMAP_CELLS))
+    bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
+    bitmap = anchors.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    likely = kept.withColumn("cell", cell).join(F.broadcast(bitmap), "cell").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return splittable_join(likely, anchors, ["fingerprint"], "inner")
+
+
 def _merged(occurrences: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("first_word")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
