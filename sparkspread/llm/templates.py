@@ -31,6 +31,8 @@ from sparkspread.sinks.scratch import Snapshot
 _EVERY_PAGE = -1
 _SITE_WIDE_PAGES = 5
 _SITE_WIDE_SHARE = 0.8
+# Text beside a headline counts this many times, so that a long thread of replies does not outweigh it.
+_HEADLINE_WEIGHT = 5
 
 # Tags, and words of class names, ids and roles, with which markup labels what is not the article.
 _CLUTTER_TAGS = frozenset("aside button dialog footer iframe menu nav noscript select svg template".split())
@@ -39,6 +41,7 @@ _CLUTTER_WORDS = frozenset(
     "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _LABEL = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
@@ -145,7 +148,7 @@ def _labelled_clutter(elements: list[Element]) -> set[Element]:
             clutter.add(element)
             continue
         words = {word.lower() for label in _LABEL.findall(element.attributes) for word in _LABEL_WORD.findall(label)}
-        is_page_header = "header" in (element.tag, *words) and element not in in_article
+        is_page_header = "header" in (element.tag, *words) and element not in in_article and not words & _ARTICLE_WORDS
         if is_page_header or element.tag == "form" or words & _CLUTTER_WORDS:
             holds_headline = headline and element.holds(headline)
             wraps_article = marked and element.holds(marked) and (holds_headline or not headline)
@@ -160,6 +163,7 @@ def _core(blocks: list[Element], counts: Mapping[Element, int], site_wide: float
     boxes: list[tuple[Element, bool]] = []
     scores: Counter[Element] = Counter()
     marked_scores: Counter[Element] = Counter()
+    weights: dict[Element, int] = {}
     for block in blocks:
         while boxes and not boxes[-1][0].holds(block):
             boxes.pop()
@@ -167,7 +171,9 @@ def _core(blocks: list[Element], counts: Mapping[Element, int], site_wide: float
             boxes.append((block, block.tag in ("article", "main") or bool(boxes) and boxes[-1][1]))
         box, is_marked = boxes[-1]
         if block.own_chars and (is_marked or counts[block] < site_wide):
-            (marked_scores if is_marked else scores)[box] += block.own_chars / counts[block]
+            (marked_scores if is_marked else scores)[box] += weights.get(box, 1) * block.own_chars / counts[block]
+            if block.tag == "h1":
+                weights[box] = _HEADLINE_WEIGHT
     return next((box for box, _ in (marked_scores or scores).most_common(1)), None)
 
 

@@ -79,6 +79,8 @@ def test_markup_is_read_as_a_browser_shows_it(markup, expected):
            <div class=sidebar><p>Weather</div><button>Send</button></div></form>""",
         """<div><a href=/>Home</a> | <a href=/a>About us</a></div><div><h1>{0}</h1><div><p>{1}</p><p>{2}</p></div></div>
            <div><div><b>Ann</b> Well put.</div><div><b>Bo</b> I doubt it.</div></div><form>Name <input></form>""",
+        "<div><h1>{0}</h1><p>{1}<p>{2}</div><div><p>{3}</div>",
+        '<div class=header>Site</div><div><div class="entry-header"><h1>{0}</h1></div><div><p>{1}<p>{2}</div></div>',
     ],
 )
 def test_a_lone_page_loses_what_its_markup_gives_away(layout):
