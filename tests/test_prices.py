@@ -128,13 +128,7 @@ def test_feed_coverage_ignores_repeats_and_partitioning(spark, sample_dir):
 
 
 def test_supplementary_prices_fill_exactly_the_days_that_other_providers_missed(spark, data_dir):
-    expected = run_sql(
-        data_dir,
-        """SELECT commodity_code, price_date, price_value, source FROM price_series
-           WHERE price_date IS NOT NULL AND isfinite(price_value)
-           QUALIFY row_number() OVER (PARTITION BY commodity_code, price_date
-               ORDER BY source = 'AlphaVantage', ingested_at DESC, price_value DESC, source) = 1""",
-    )
+    expected = run_sql(data_dir, sql_definition("supplementary_price_ingest"))
     loaded = values(queries.supplementary_price_ingest(spark, data_dir), *expected.column_names)
-    assert any(source == "AlphaVantage" for *_, source in loaded)
+    assert any(source == "AlphaVantage" for *_, source, _ in loaded)
     assert_same_rows(loaded, [tuple(row.values()) for row in expected.to_pylist()])
