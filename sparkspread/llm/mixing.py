@@ -92,7 +92,8 @@ def mix_sources(
     packed = _packed(docs, _laid_end_to_end(documents.where("size > 0"), seed), block_words)
     wanted = [round(target) for target in targets]
     slots = schedule_slots(docs.sparkSession, source_sizes, wanted, block_words, blocks_per_shard, seed)
-    blocks = slots.join(packed, ["source_index", "block"]).join(recipe, "source_index")
+    # Spark sizes the slots by the few rows that they are drawn from, and would broadcast them all.
+    blocks = slots.hint("shuffle_hash").join(packed, ["source_index", "block"]).join(recipe, "source_index")
     return Mix(
         blocks.select("shard", "position", "source", "epoch", "n_words", *_cut_to(F.col("n_words"))),
         documents.select("doc_id", "source", "size", "source_size", "target"),

@@ -69,6 +69,10 @@ def test_each_shard_is_written_as_one_file_in_order(spark, tmp_path):
     assert len(shards) == 3 and all(positions == list(range(len(positions))) for positions in shards)
 
 
+def test_the_slots_are_never_broadcast(mix):
+    assert "ShuffledHashJoin [source_index" in mix.blocks.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reruns_agree_for_any_partitioning_and_seeds_differ(spark):
     docs = frame(spark, "documents", ROWS)
     first, again, other = (
