@@ -1,7 +1,8 @@
 """Jobs that keep the asset registry and write the weekly infrastructure reports."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 from urllib.parse import quote_plus
@@ -54,6 +55,39 @@ def report_infrastructure(
     A report that fails is named in the status and stops neither the other nor the summary. Each
     commodity's pipe report has its own folder, and each table of snapshots is scanned once.
     """
+    with _newest(pipes, refineries) as newest:
+        return _report(warehouse, *newest, run_at, commodity, include_pipes, include_refineries, file_format)
+
+
+def report_commodities(
+    warehouse: Warehouse, pipes: DataFrame, refineries: DataFrame, run_at: datetime, commodities: Sequence[str]
+) -> RunStatus:
+    """Like `report_infrastructure` for each commodity. The refinery report, the same for all, is saved once."""
+    with _newest(pipes, refineries) as newest:
+        report = partial(_report, warehouse, *newest, run_at, include_pipes=True, file_format="parquet")
+        steps = {name: report(name, include_refineries=name == commodities[0]) for name in commodities}
+    return RunStatus.of_steps(steps)
+
+
+@contextmanager
+def _newest(pipes: DataFrame, refineries: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    with (
+        cached(assets.newest_snapshots(pipes.drop("countries_crossed"), "pipeline_id")) as newest_pipes,
+        cached(assets.newest_snapshots(refineries, "refinery_id")) as newest_refineries,
+    ):
+        yield newest_pipes, newest_refineries
+
+
+def _report(
+    warehouse: Warehouse,
+    pipes: DataFrame,
+    refineries: DataFrame,
+    run_at: datetime,
+    commodity: str,
+    include_pipes: bool,
+    include_refineries: bool,
+    file_format: str,
+) -> RunStatus:
     outputs, errors = {}, {}
 
     def save_report(name: str, folder: str, build: Callable[[], DataFrame]) -> None:
@@ -63,25 +97,15 @@ def report_infrastructure(
             _log.exception("The %s report failed", name)
             errors[name] = str(error)
 
-    with (
-        cached(assets.newest_snapshots(pipes, "pipeline_id")) as pipes,
-        cached(assets.newest_snapshots(refineries, "refinery_id")) as refineries,
-        cached(infrastructure.current_summary(pipes, refineries, run_at, commodity)) as summary,
-    ):
-        writes = {"summary": partial(warehouse.table(layouts.SUMMARY_HISTORY).insert_new, summary)}
-        if include_pipes:
-            report = partial(infrastructure.pipe_report, pipes, run_at, commodity)
-            writes["pipes"] = partial(save_report, "pipes", f"pipes/{quote_plus(commodity)}", report)
-        if include_refineries:
-            report = partial(infrastructure.refinery_report, refineries, run_at)
-            writes["refineries"] = partial(save_report, "refineries", "refineries", report)
-        summaries = warehouse.write_together(**writes)["summary"]
-    return RunStatus(outputs, {"summaries_added": summaries}, errors)
-
-
-def report_commodities(
-    warehouse: Warehouse, pipes: DataFrame, refineries: DataFrame, run_at: datetime, commodities: Sequence[str]
-) -> RunStatus:
-    """Run `report_infrastructure` for each commodity. The refinery report, the same for all, is saved once."""
-    report = partial(report_infrastructure, warehouse, pipes, refineries, run_at)
-    return RunStatus.of_steps({name: report(name, include_refineries=name == commodities[0]) for name in commodities})
+    def add_summary() -> int:
+        with cached(infrastructure.current_summary(pipes, refineries, run_at, commodity)) as summary:
+            return warehouse.table(layouts.SUMMARY_HISTORY).insert_new(summary)
+
+    writes = {"summary": add_summary}
+    if include_pipes:
+        report = partial(infrastructure.pipe_report, pipes, run_at, commodity)
+        writes["pipes"] = partial(save_report, "pipes", f"pipes/{quote_plus(commodity)}", report)
+    if include_refineries:
+        report = partial(infrastructure.refinery_report, refineries, run_at)
+        writes["refineries"] = partial(save_report, "refineries", "refineries", report)
+    return RunStatus(outputs, {"summaries_added": warehouse.write_together(**writes)["summary"]}, errors)

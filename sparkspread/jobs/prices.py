@@ -85,9 +85,10 @@ def load_prices(warehouse: Warehouse, records: DataFrame, layout: TableLayout =
     refusal = F.when(F.isnotnull("reason"), F.struct(*layouts.REFUSED_PRICES.columns))
     reduced = Snapshot(winning_records(screened.withColumn("refusal", refusal), apart_by=["refusal"]))
     refused = reduced.rows.where("refusal IS NOT NULL").select("refusal.*")
+    winners = reduced.rows.where("refusal IS NULL")
     counts = warehouse.write_together(
         refused=lambda: warehouse.table(layouts.REFUSED_PRICES).insert_new(refused),
-        written=lambda: warehouse.table(layout).upsert(reduced.rows.where("refusal IS NULL"), winning_records),
+        written=lambda: warehouse.table(layout).upsert(winners, winning_records, is_picked=True),
     )
     reduced.discard()
     return RunStatus(counts=counts)

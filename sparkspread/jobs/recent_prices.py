@@ -31,9 +31,10 @@ def recent_prices(warehouse: Warehouse, day: date) -> DataFrame:
         candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(earlier))
 
     is_later = F.col("price_date") > day
-    age = F.row_number().over(Window.partitionBy("commodity_code", is_later).orderBy(F.desc("price_date")))
-    needed = daily_prices(candidates).withColumn("age", age).where(is_later | (F.col("age") <= INDICATOR_DEPTH))
-    kept = warehouse.save(f"{_FOLDER}/{day}-{uuid.uuid4().hex}", needed.drop("age"))
+    age = F.dense_rank().over(Window.partitionBy("commodity_code").orderBy(F.desc("price_date")))
+    newest = candidates.where(~is_later).withColumn("age", age).where(F.col("age") <= INDICATOR_DEPTH).drop("age")
+    needed = daily_prices(newest.unionByName(candidates.where(is_later)))
+    kept = warehouse.save(f"{_FOLDER}/{day}-{uuid.uuid4().hex}", needed)
     files.write_text(spark, f"{kept.path}/{_EDITIONS}", "\n".join(editions.values()))
     return kept.rows
 

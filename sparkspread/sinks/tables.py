@@ -137,15 +137,16 @@ class StoredTable:
         with self.writing():
             return write_counted(self._arranged(rows), self._overwrite)
 
-    def upsert(self, rows: DataFrame, pick_winners: Callable[[DataFrame], DataFrame]) -> int:
+    def upsert(self, rows: DataFrame, pick_winners: Callable[[DataFrame], DataFrame], is_picked: bool = False) -> int:
         """Merge rows in, with `pick_winners` reducing stored and new rows to one per key.
 
         It gives the number of keys that were added or changed, and rewrites only their partitions.
+        If `rows` are already one per key, `is_picked` spares a first load the reduction.
         """
         rows = rows.select(*self.layout.columns)
         with self.writing():
             if not self.exists():
-                return self.append(pick_winners(rows))
+                return self.append(rows if is_picked else pick_winners(rows))
             folder = self._partitioning.value() if self._partitioning else F.lit("")
             with cached(self._twins_of(rows)) as twins:
                 winners = pick_winners(twins.unionByName(rows)).select(*self.layout.columns)
