@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkspread.operators.hot_keys import splittable_join
-from sparkspread.sinks.scratch import Snapshot
 
 BROADCAST_BYTES_SETTING = "spark.sparkspread.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 16 << 20
