@@ -91,23 +91,20 @@ def train_model(examples: Sequence[Example], settings: FtrlSettings) -> Toxicity
     n_toxic = sum(label for _, label in examples)
     if n_toxic in (0, len(examples)):
         return ToxicityModel(np.array([_INTERCEPT]), np.log([(n_toxic + 1) / (len(examples) - n_toxic + 2)]))
-    features, values = _feature_values(examples)
-    places = np.full(_INTERCEPT + 1, -1, np.int32)
-    places[features] = np.arange(len(features))
-    found = (places[hashed_features(text)] for text, _ in examples)
-    rows = [np.unique(row[row >= 0]) for row in found]
+    values = _feature_values(examples)
+    found = (hashed_features(text) for text, _ in examples)
+    rows = [np.unique(row[values[row] > 0]).astype(np.int32) for row in found]
 
-    pull, squares = np.zeros((2, len(features)))
+    pull, squares = np.zeros((2, len(values)), np.float32)
     for _ in range(settings.epochs):
         for row, (_, label) in zip(rows, examples):
-            before = squares[row]
-            weights = settings.weights(pull[row], before)
-            gradient = (sigmoid(weights @ values[row]) - label) * values[row]
+            present, pulled, before = values[row], pull[row], squares[row]
+            weights = settings.weights(pulled, before)
+            gradient = (sigmoid(weights @ present) - label) * present
             squares[row] = after = before + gradient**2
-            pull[row] += gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
-    weights = settings.weights(pull, squares) * values
-    kept = (weights != 0) | (features == _INTERCEPT)
-    return ToxicityModel(features[kept], weights[kept])
+            pull[row] = pulled + gradient - (np.sqrt(after) - np.sqrt(before)) / settings.alpha * weights
+    kept = np.union1d(np.flatnonzero(np.abs(pull) > settings.l1), _INTERCEPT)
+    return ToxicityModel(kept, (settings.weights(pull[kept], squares[kept]) * values[kept]).astype(float))
 
 
 def hashed_features(text: bytes) -> np.ndarray:
@@ -123,18 +120,19 @@ def _buckets(hashes: Sequence[np.ndarray]) -> np.ndarray:
     return (np.concatenate(hashes) * _ODD_MULTIPLIER >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
-def _feature_values(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
-    """The features that can speak for toxicity, and the value that each takes where it is present.
+def _feature_values(examples: Sequence[Example]) -> np.ndarray:
+    """The value that each feature takes where it is present; 0 if it was seen once, or mostly in clean texts.
 
     A value grows with how far the feature lifts the log-odds of toxicity, after Wang and Manning
     (ACL 2012). Otherwise the thousands of harmless words in a long text would share its blame.
     """
-    counts = np.zeros((2, _INTERCEPT + 1), np.int32)
+    clean, toxic = counts = np.zeros((2, _INTERCEPT + 1), np.float32)
     for text, label in examples:
         counts[label, hashed_features(text)] += 1
-    features = np.flatnonzero((counts[1] > 0) & (counts[0] + counts[1] > 1))
-    clean, toxic = counts[:, features] + _PRIOR_DOCUMENTS * counts[:, -1:] / len(examples)
-    lift = np.log(toxic / clean) - np.log(counts[1, -1] / counts[0, -1])
-    values = np.maximum(lift, 0) ** 2 / 3 * np.where(features < _FIRST_PAIR, 1, _PAIR_DISCOUNT)
-    values[-1] = 1
-    return features[values > 0], values[values > 0]
+    is_rare, usual_odds = clean + toxic < 2, toxic[_INTERCEPT] / clean[_INTERCEPT]
+    counts += _PRIOR_DOCUMENTS * counts[:, [_INTERCEPT]] / len(examples)
+    toxic /= usual_odds * clean
+    values = np.log(toxic.clip(min=1, out=toxic)) ** 2 / 3
+    values[_FIRST_PAIR:] *= _PAIR_DISCOUNT
+    values[is_rare], values[_INTERCEPT] = 0, 1
+    return values
