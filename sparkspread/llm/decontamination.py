@@ -6,6 +6,9 @@ no more words than a window, so wherever a window occurs, both sides keep the sa
 These fingerprints are joined, each hit is extended to its whole window and compared by its words,
 and overlapping windows merge into spans. No occurrence is missed, and no collision makes one up.
 
+Texts stay in the task that scans them. A bitmap of the benchmark's fingerprints turns away most
+misses there, and a hit travels on with just the few words around it.
+
 Everything here is built from Spark's own functions. Words are runs of ASCII letters and digits and
 of any other script, with A to Z in lower case. A null text has no words. A repeated item_id is one
 item; an item without an id marks words but is not listed. Other columns are ignored.
@@ -18,14 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkspread.functions.columns import first_match
-from sparkspread.llm.joins import (
-    DOCUMENT_KEY,
-    broadcast_if_small,
-    fits_broadcast,
-    keyed_texts,
-    only_documents,
-    without_documents,
-)
+from sparkspread.llm.joins import DOCUMENT_KEY, broadcast_if_small, keyed_texts, without_documents
 from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.sinks.scratch import Snapshot
 
@@ -54,42 +50,47 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 13,
         splittable_join(keyed_texts(docs).select(*DOCUMENT_KEY, n_words.alias("n_words")), hits, DOCUMENT_KEY)
         .fillna({"n_hit": 0})
         .withColumn("item_ids", F.sort_array(F.array_distinct(F.coalesce("item_ids", F.array()))))
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words")))
+        .withColumn("contaminated", _is_contaminated(percent))
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 13, percent: int = 5) -> DataFrame:
     """The rows that `contamination` does not flag, with all their columns."""
-    flagged = contamination(docs, benchmark, window_words, percent).where("contaminated")
+    spans = shared_spans(docs, benchmark, window_words)
+    hits = spans.groupBy(*DOCUMENT_KEY, "n_words").agg(F.sum("span_words").alias("n_hit"))
+    flagged = hits.where(_is_contaminated(percent))
     return without_documents(docs, Snapshot(flagged.select(*DOCUMENT_KEY)).rows)
 
 
 def shared_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
-    """The longest stretches of each document that windows cover: first_word (from 0), span_words and item_ids."""
+    """The longest stretches that windows cover: first_word (from 0), span_words, item_ids and the text's n_words."""
     windows = Snapshot(_windows(benchmark, window_words)).rows
     reaches = sorted(row.reach for row in windows.select("reach").distinct().collect()) or [window_words]
-    anchors = windows.select("fingerprint", "offset", "length").distinct()
-    place = F.struct((F.col("position") - F.col("offset")).alias("first_word"), "length")
-    hits = Snapshot(
-        _join_fingerprints(winnowed(docs, reaches), anchors)
-        .where("position >= offset")
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set(place).alias("places"))
-    ).rows
-
+    anchors = broadcast_if_small(windows.select("fingerprint", "offset", "length").distinct(), F.lit(40))
     phrases = broadcast_if_small(windows.select("phrase", "item_id").distinct(), F.octet_length("phrase") + 40)
-    occurrences = (
-        splittable_join(keyed_texts(only_documents(docs, hits)), hits, DOCUMENT_KEY, "inner")
-        .select(*DOCUMENT_KEY, "places", _words("text").alias("words"))
-        .select(*DOCUMENT_KEY, "words", F.inline("places"))
-        .select(*DOCUMENT_KEY, "first_word", "length", _phrase(F.col("first_word")).alias("phrase"))
-        .join(phrases, "phrase")
+
+    lead = F.least("position", F.lit(window_words - 1))
+    excerpts = _screened(winnowed(docs, reaches), windows).select(
+        *DOCUMENT_KEY,
+        "fingerprint",
+        "position",
+        F.size("words").alias("n_words"),
+        lead.alias("lead"),
+        F.slice("words", F.col("position") - lead + 1, lead + window_words).alias("words"),
+    )
+    extended = (
+        splittable_join(excerpts, anchors, ["fingerprint"], "inner")
+        .where("lead >= offset")
+        .withColumns({"first_word": F.expr("position - offset"), "phrase": _phrase(F.expr("lead - offset"))})
     )
-    return _merged(occurrences)
+    return _merged(splittable_join(extended, phrases, ["phrase"], "inner"))
 
 
 def winnowed(docs: DataFrame, reaches: Sequence[int]) -> DataFrame:
-    """The `fingerprint` and `position` of kept k-grams: for each reach, one within any that many consecutive words."""
+    """The `fingerprint` and `position` of kept k-grams: for each reach, one within any that many consecutive words.
+
+    Each row also refers to all the `words` of its text: cut or drop them before any shuffle.
+    """
     schemes = [
         F.struct(_run_length(reach).alias("run_length"), _grams(reach).alias("grams")) for reach in map(F.lit, reaches)
     ]
@@ -97,7 +98,7 @@ def winnowed(docs: DataFrame, reaches: Sequence[int]) -> DataFrame:
         keyed_texts(docs)
         .select(*DOCUMENT_KEY, _words("text").alias("words"))
         .transform(_with_gram_hashes)
-        .select(*DOCUMENT_KEY, F.inline(F.array(*schemes)))
+        .select(*DOCUMENT_KEY, "words", F.inline(F.array(*schemes)))
         .withColumn("start", F.explode(_starts("grams", F.col("run_length"))))
     )
     # A run can have a new minimum only if the hash that left it, or the one that came, is no greater than the rest.
@@ -106,7 +107,7 @@ def winnowed(docs: DataFrame, reaches: Sequence[int]) -> DataFrame:
     return (
         runs.where((F.col("start") == 0) | (F.col("run_length") == 1) | (moved <= stayed))
         .withColumn("fingerprint", F.array_min(_run(F.col("run_length"))))
-        .select(*DOCUMENT_KEY, "fingerprint", (F.col("start") + _offset_in_run()).alias("position"))
+        .select(*DOCUMENT_KEY, "words", "fingerprint", (F.col("start") + _offset_in_run()).alias("position"))
     )
 
 
@@ -130,26 +131,23 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _join_fingerprints(kept: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Where the benchmark's side is too large to broadcast, a bitmap of it keeps most misses out of the shuffle."""
-    if fits_broadcast(anchors, F.lit(40)):
-        return kept.join(F.broadcast(anchors), "fingerprint")
+def _screened(kept: DataFrame, windows: DataFrame) -> DataFrame:
+    """The kept k-grams whose bit is set in a bitmap of the windows' fingerprints: all hits, and a few misses."""
     cell = F.pmod(F.shiftright("fingerprint", 6), F.lit(_BITMAP_CELLS))
     bit = F.expr("shiftleft(1L, int(fingerprint & 63))")
-    bitmap = anchors.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    likely = kept.withColumn("cell", cell).join(F.broadcast(bitmap), "cell").where(bit.bitwiseAND(F.col("bits")) != 0)
-    return splittable_join(likely, anchors, ["fingerprint"], "inner")
+    bitmap = windows.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    return kept.withColumn("cell", cell).join(F.broadcast(bitmap), "cell").where(bit.bitwiseAND(F.col("bits")) != 0)
 
 
 def _merged(occurrences: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("first_word")
     covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        occurrences.groupBy(*DOCUMENT_KEY, "first_word")
+        occurrences.groupBy(*DOCUMENT_KEY, "n_words", "first_word")
         .agg(F.expr("first_word + max(length)").alias("end"), F.sort_array(F.collect_set("item_id")).alias("items"))
         .withColumn("follows_gap", F.col("first_word") > covered_to)
         .withColumn("span", F.count_if("follows_gap").over(in_order))
-        .groupBy(*DOCUMENT_KEY, "span")
+        .groupBy(*DOCUMENT_KEY, "n_words", "span")
         .agg(
             F.min("first_word").alias("first_word"),
             (F.max("end") - F.min("first_word")).alias("span_words"),
@@ -159,6 +157,10 @@ def _merged(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _is_contaminated(percent: int) -> Column:
+    return (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= percent * F.col("n_words").cast("long"))
+
+
 def _words(text: str) -> Column:
     changes = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
     return F.array_remove(F.split(F.translate(F.coalesce(text, F.lit("")), *changes), " "), "")

@@ -19,20 +19,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
 
 
-def only_documents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose DOCUMENT_KEY is among those of a stored table."""
-    return _filter_by_key(docs, wanted, "left_semi")
-
-
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose DOCUMENT_KEY is not among those of a stored table."""
-    return _filter_by_key(docs, unwanted, "left_anti")
-
-
-def _filter_by_key(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(stored.select(*DOCUMENT_KEY), F.lit(32))
+    keys = broadcast_if_small(unwanted.select(*DOCUMENT_KEY), F.lit(32))
     same_document = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_hash"])
-    return docs.join(keys, same_document, how)
+    return docs.join(keys, same_document, "left_anti")
 
 
 def fits_broadcast(stored: DataFrame, row_bytes: Column) -> bool:

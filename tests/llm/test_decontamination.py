@@ -6,7 +6,8 @@ import re
 import pytest
 
 from sparkspread.llm.decontamination import contamination, drop_contaminated, shared_spans, winnowed
-from tests.llm.corpus import frame, odd_documents, prose
+from sparkspread.llm.tables import read_corpus_table
+from tests.llm.corpus import frame, odd_documents, prose, write_corpus
 from tests.support import assert_same_rows, values
 
 
@@ -65,6 +66,22 @@ def test_winnowing_keeps_a_fifth_of_the_k_grams_without_python(spark):
     assert not re.search("Python|Pandas|MapInArrow", kept._jdf.queryExecution().executedPlan().toString())
 
 
+def test_spans_take_one_scan_and_move_no_text(spark, either_join, tmp_path):
+    folder = write_corpus(tmp_path, documents=[(1, numbered(0, 99))], benchmark=[(7, numbered(40, 60))])
+    spans = shared_spans(*(read_corpus_table(spark, folder, name) for name in ("documents", "benchmark")))
+    assert [(row.n_words, row.first_word, row.span_words) for row in spans.collect()] == [(99, 40, 20)]
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[doc_id#", plan)) == 1
+    # The text is last mentioned below every join, where it is split into words.
+    assert plan.rindex("Join ") < plan.index("text#")
+
+
+def test_a_long_text_may_be_one_hit_from_end_to_end(spark):
+    docs = frame(spark, "documents", [(1, f"{numbered(0, 20)} " * 5_000)])
+    spans = shared_spans(docs, frame(spark, "benchmark", [(7, numbered(0, 20))]))
+    assert values(spans, "first_word", "span_words", "item_ids") == [(0, 100_000, [7])]
+
+
 def test_a_document_goes_from_a_twentieth_of_its_words(spark):
     rows = [(1, numbered(0, 260)), (2, numbered(0, 261)), (None, numbered(0, 13)), (None, "")]
     docs = frame(spark, "documents", rows)
