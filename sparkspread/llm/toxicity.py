@@ -26,8 +26,7 @@ _FIRST_PAIR = 1 << _HASH_BITS
 _INTERCEPT = 2 << _HASH_BITS
 
 _WORD = re.compile(r"\w+")
-# A word also counts by its first letters, so that a form never seen is known by its stem.
-_STEM_LETTERS = (3, 4, 5, 6)
+_STEM_LETTERS = 5
 # Neighbours make the bigrams; words with one or two others between them make the skip-grams.
 _PAIR_DISTANCES = (1, 2, 3)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -112,7 +111,7 @@ def hashed_features(text: bytes) -> np.ndarray:
     """The features of a text, with repeats: its words and their stems, bigrams, skip-grams and the intercept."""
     words = _WORD.findall(text.decode(errors="replace").lower())
     singles = word_hashes(words)
-    stems = ~word_hashes([word[:letters] for word in set(words) for letters in _STEM_LETTERS if len(word) > letters])
+    stems = ~word_hashes([word[:_STEM_LETTERS] for word in words if len(word) > _STEM_LETTERS])
     pairs = [(singles[:-gap] + np.uint64(gap)) * _ODD_MULTIPLIER + singles[gap:] for gap in _PAIR_DISTANCES]
     return np.concatenate([_buckets([singles, stems]), _FIRST_PAIR + _buckets(pairs), [_INTERCEPT]])
 

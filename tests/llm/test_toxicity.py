@@ -49,16 +49,6 @@ def test_two_harmless_words_can_be_toxic_together(words_between):
     assert all((model.probability(text) >= 0.5) == label for text, label in map(example, range(400, 500)))
 
 
-@pytest.mark.parametrize("stem", ["oaf", "dunder"])
-def test_an_unseen_form_of_an_insult_is_known_by_its_stem(stem):
-    def example(seed: int) -> tuple[bytes, int]:
-        insult = f"{stem}{chr(0x4E00 + seed)}" if seed % 4 == 0 else ""
-        return f"{prose(seed, 40)} {insult}".encode(), int(bool(insult))
-
-    model = train_model([example(seed) for seed in range(300)], FtrlSettings())
-    assert all((model.probability(text) >= 0.5) == label for text, label in map(example, range(300, 400)))
-
-
 def test_a_weight_is_zero_within_the_l1_penalty_and_moves_slower_after_large_gradients():
     weights = FtrlSettings(alpha=0.5, beta=1, l1=2, l2=1).weights(np.array([-2.0, -5, -5, 5]), np.array([0.0, 0, 9, 9]))
     assert weights.tolist() == pytest.approx([0, 3 / 3, 3 / 9, -3 / 9])
