@@ -3,115 +3,133 @@
 Two bigram models are counted, one over target texts and one over all the documents. They share a
 vocabulary and their smoothing, so their losses on a token can be subtracted.
 
-Counts are exact, and no table of them is ever held whole or broadcast. Documents are dealt into
-chunks of bounded size. Each chunk tallies its n-grams and sends them, as arrays, to shards chosen
-by hash. A shard adds up the tallies and answers each chunk with the corpus-wide counts of just the
-n-grams that it sent. So even the most frequent n-gram reaches its shard only once for each chunk.
+Counts are exact, and neither they nor the vocabulary are ever held whole or broadcast. Documents
+are stored in chunks of bounded size, which make two exchanges with shards chosen by hash. First
+each chunk sends a tally of its words, and learns their numbers in the vocabulary. Then it sends a
+tally of its n-grams, and learns their corpus-wide counts. So even the most frequent word or n-gram
+reaches its shard only once for each chunk. Answers keep the order of the tally, and so need no keys.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkspread.llm.text import map_texts, utf8, word_hashes
+from sparkspread.llm.text import utf8, word_hashes
 from sparkspread.sinks.scratch import Snapshot
 
 BIGRAM_WEIGHT = 0.5
 
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-# Tokens are numbered from 1, so that 0 can be the key of the empty n-gram, which counts them all.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_TARGET_CHUNK = -1
+# A unigram has _NOTHING as its history. The empty n-gram, which counts all tokens, also has it as its token.
+_NOTHING, _BOUNDARY, _UNKNOWN, _FIRST_WORD = range(4)
 
-_TALLIES = "shard long, chunk long, keys array<long>, counts array<long>"
-_ANSWERS = "shard long, chunk long, in_target array<long>, in_background array<long>"
+_CHUNKS = "n_bytes long, doc_ids array<long>, places binary, words binary"
+_TALLIES = "shard long, chunk long, is_target boolean, tally binary"
+_NUMBERS = "shard long, chunk long, n_known long, numbers binary"
+_TOTALS = "shard long, chunk long, totals binary"
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target: DataFrame, min_share: float = 1e-6, chunk_bytes: int = 8 << 20
+    docs: DataFrame, target: DataFrame, min_count: int = 2, chunk_bytes: int = 8 << 20
 ) -> DataFrame:
     """For each row: doc_id, n_tokens, target_loss, background_loss and their difference, `score`.
 
     Losses are mean bits per token, and the lower the score, the more a document is like the texts
     of `target`. Tokens are words and runs of punctuation, and then the end of the text, which is
-    all that a null or empty text has. The vocabulary is the tokens that make up `min_share` of the
-    target or of the documents, and come there twice or more, so it holds 2 / min_share at most.
+    all that a null or empty text has. The vocabulary is all tokens that come `min_count` times or
+    more in the target or in the documents, however large these are.
     Every other token counts as one unknown word. A bigram's share of its history is blended with
     add-one unigram shares, which an empty target leaves uniform. The background leaves out the
     very occurrence that it scores, or every rare phrase would vouch for itself. Repeated rows are
     each counted and scored, and other columns are ignored.
     """
-    vocabulary = np.union1d(_frequent_tokens(target, min_share), _frequent_tokens(docs, min_share))
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    tokens = map_texts(lambda text: _encode(text, shared.value), "text", pa.binary())
-    (chunks, n_chunks), (target_chunks, n_more) = (_chunked(texts, tokens, chunk_bytes) for texts in (docs, target))
-    models = _Models(len(vocabulary) + _FIRST_WORD - 1, n_shards=n_chunks + n_more)
-
-    def tally(chunk: pa.Table) -> pa.Table:
-        return models.tally(chunk)
-
-    from_target = target_chunks.applyInArrow(tally, _TALLIES).withColumn("chunk", F.lit(_TARGET_CHUNK))
-    tallies = chunks.applyInArrow(tally, _TALLIES).unionByName(from_target)
-    answers = tallies.groupBy("shard").applyInArrow(_answer, _ANSWERS).groupBy("chunk")
-    losses = chunks.cogroup(answers).applyInArrow(lambda chunk, counts: models.losses(chunk, counts), _LOSSES)
+    both = _chunked(docs, chunk_bytes, is_target=False).unionByName(_chunked(target, chunk_bytes, is_target=True))
+    chunks = Snapshot(both.withColumn("chunk", F.monotonically_increasing_id())).rows
+    n_shards = math.ceil((chunks.agg(F.sum("n_bytes")).first()[0] or 1) / chunk_bytes)
+    numbers, n_known = _word_numbers(chunks, min_count, n_shards)
+    models = _Models(n_known + _FIRST_WORD - 1, n_shards)
+
+    texts = chunks.select("chunk", "is_target", "doc_ids", "places").groupBy("chunk")
+    tallies = texts.cogroup(numbers.groupBy("chunk")).applyInArrow(
+        lambda chunk, answers: models.tally(chunk, answers), _TALLIES
+    )
+    totals = tallies.groupBy("shard").applyInArrow(_totals, _TOTALS)
+    losses = texts.cogroup(numbers.unionByName(totals, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
+        lambda chunk, answers: models.losses(chunk, answers), _LOSSES
+    )
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _frequent_tokens(texts: DataFrame, min_share: float) -> np.ndarray:
-    """The hashes of the tokens that are frequent in these texts."""
+def _chunked(texts: DataFrame, chunk_bytes: int, is_target: bool) -> DataFrame:
+    """One row for each run of texts of about `chunk_bytes`."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_bytes, doc_ids, hashes = 0, [], []
         for batch in batches:
-            hashes = np.concatenate([_token_hashes(text.as_py()) for text in batch["text"]])
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["token", "n"])
-
-    tallies = texts.select(utf8("text").alias("text")).mapInArrow(count, "token long, n long")
-    counts = Snapshot(tallies.groupBy("token").agg(F.sum("n").alias("n")))
-    total = counts.rows.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.rows.where(F.col("n") >= max(2, math.ceil(min_share * total))).select("token").toArrow()
-    counts.discard()
-    return frequent["token"].to_numpy()
-
-
-def _token_hashes(text: bytes) -> np.ndarray:
-    return word_hashes(_TOKEN.findall(text.decode(errors="replace"))).view(np.int64)
-
-
-def _encode(text: bytes, vocabulary: np.ndarray) -> bytes:
-    hashes = _token_hashes(text)
-    places = np.searchsorted(vocabulary, hashes)
-    is_known = vocabulary.take(places, mode="clip") == hashes if len(vocabulary) else False
-    return np.append(np.where(is_known, _FIRST_WORD + places, _UNKNOWN), _BOUNDARY).astype(np.int32).tobytes()
-
-
-def _chunked(texts: DataFrame, tokens: Column, chunk_bytes: int) -> tuple[GroupedData, int]:
-    """Encoded texts, grouped into chunks of about `chunk_bytes` of text, and the number of chunks."""
-    # An empty text still takes room as a row.
-    total = texts.agg(F.sum(F.length(utf8("text")) + 16)).first()[0] or 1
-    count = math.ceil(total / chunk_bytes)
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("chunk")
-    return texts.select(chunk, F.col("doc_id").cast("long"), tokens.alias("tokens")).groupBy("chunk"), count
-
-
-def _answer(tallies: pa.Table) -> pa.Table:
-    """For each chunk's n-grams in one shard, their counts in the target and in the background."""
-    keys = tallies["keys"].combine_chunks()
-    counts = tallies["counts"].combine_chunks().flatten().to_numpy()
-    asks = tallies["chunk"].to_numpy() != _TARGET_CHUNK
-    is_background = np.repeat(asks, keys.value_lengths())
-    _, places = np.unique(keys.flatten().to_numpy(), return_inverse=True)
-    totals = {
-        name: pa.ListArray.from_arrays(keys.offsets, np.bincount(places, counts * belongs).astype(np.int64)[places])
-        for name, belongs in (("in_target", ~is_background), ("in_background", is_background))
-    }
-    return pa.table({"shard": tallies["shard"], "chunk": tallies["chunk"], **totals}).filter(asks)
+            for doc_id, value in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                text = value.as_py()
+                # An empty text still takes room as a row.
+                n_bytes += len(text) + 16
+                doc_ids.append(doc_id)
+                hashes.append(word_hashes(_TOKEN.findall(text.decode(errors="replace"))))
+                if n_bytes >= chunk_bytes:
+                    yield _chunk(n_bytes, doc_ids, hashes)
+                    n_bytes, doc_ids, hashes = 0, [], []
+        if doc_ids:
+            yield _chunk(n_bytes, doc_ids, hashes)
+
+    rows = texts.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    return rows.mapInArrow(cut, _CHUNKS).withColumn("is_target", F.lit(is_target))
+
+
+def _chunk(n_bytes: int, doc_ids: list[int | None], hashes: list[np.ndarray]) -> pa.RecordBatch:
+    """A tally of the words in order of hash, and each token's place in it, from 1. Place 0 ends a text."""
+    words, places, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    places = np.insert(places + 1, np.cumsum([len(text) for text in hashes]), 0)
+    packed = {"places": [_pack([places])], "words": [_pack([words.view(np.int64), counts])]}
+    return pa.record_batch({"n_bytes": [n_bytes], "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())), **packed})
+
+
+def _word_numbers(chunks: DataFrame, min_count: int, n_shards: int) -> tuple[DataFrame, int]:
+    """The `numbers` that each shard gives to the words of each chunk, and the size of the vocabulary."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            tally = _unpack(chunk["words"][0], 2)
+            # Each shard has a range of hashes, so its answer follows on from that of the one before.
+            shards = (tally[0].view(np.uint64) >> 32).view(np.int64) * n_shards >> 32
+            yield from _dealt(chunk, shards, tally).to_batches()
+
+    def number(tallies: pa.Table) -> pa.Table:
+        (words, counts), is_target, ends = _gathered(tallies, 2)
+        places = _dense(words)
+        is_known = _sums(places, counts, is_target).max(axis=0) >= min_count
+        own = _FIRST_WORD + (np.cumsum(is_known) - 1) * n_shards + tallies["shard"][0].as_py()
+        numbers = [_pack([part]) for part in np.split(np.where(is_known, own, _UNKNOWN)[places], ends[:-1])]
+        n_known = np.full(len(tallies), is_known.sum())
+        return pa.table({"shard": tallies["shard"], "chunk": tallies["chunk"], "n_known": n_known, "numbers": numbers})
+
+    dealt = chunks.select("chunk", "is_target", "words").mapInArrow(deal, _TALLIES)
+    answers = Snapshot(dealt.groupBy("shard").applyInArrow(number, _NUMBERS)).rows
+    size = answers.select("shard", "n_known").distinct().agg(F.sum("n_known")).first()[0] or 0
+    return answers.drop("n_known"), size
+
+
+def _totals(tallies: pa.Table) -> pa.Table:
+    """For each document chunk's n-grams in one shard, their counts in the target and in the background."""
+    (histories, tokens, counts), is_target, ends = _gathered(tallies, 3)
+    places = _dense(_dense(histories) * len(tokens) + _dense(tokens))
+    sums = _sums(places, counts, is_target)
+    asks = ~tallies["is_target"].to_numpy()
+    totals = [_pack(sums[:, part]) for part, is_asked in zip(np.split(places, ends[:-1]), asks) if is_asked]
+    return tallies.select(["shard", "chunk"]).filter(asks).append_column("totals", pa.array(totals, pa.binary()))
 
 
 @dataclass(frozen=True)
@@ -119,48 +137,98 @@ class _Models:
     n_types: int
     n_shards: int
 
-    def tally(self, chunk: pa.Table) -> pa.Table:
+    def tally(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """A chunk's distinct n-grams and their counts, as one row for each shard that any of them go to."""
-        tokens, _, bigrams = self._ngrams(chunk)
-        keys, counts = np.unique(np.concatenate([[0], tokens, bigrams]), return_counts=True)
-        counts[0] = len(tokens)
-        shards, order = self._by_shard(keys)
-        used, firsts = np.unique(shards[order], return_index=True)
-        offsets = np.append(firsts, len(keys)).astype(np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, values[order]) for values in (keys, counts)]
-        return pa.table([used, pa.repeat(chunk["chunk"][0], len(used)), *lists], ["shard", "chunk", "keys", "counts"])
+        numbers, tokens, _, bigrams = self._ngrams(chunk, answers)
+        distinct_bigrams, of_bigram = np.unique(bigrams, return_counts=True)
+        counts = np.concatenate([np.bincount(tokens), of_bigram])
+        counts[_NOTHING] = len(tokens)
+        pairs, shards, order = self._by_shard(numbers, distinct_bigrams)
+        return _dealt(chunk, shards[order], np.vstack([*pairs, counts]).take(order, axis=1))
 
     def losses(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        """Each document's mean loss under both models. Answers keep the order of `tally`, and so need no keys."""
-        tokens, histories, bigrams = self._ngrams(chunk)
-        unigrams = np.append(0, np.flatnonzero(np.bincount(tokens)))
+        """Each document's mean loss under both models. The target's chunks are only counted."""
+        if chunk["is_target"][0].as_py():
+            ids, bits = np.empty(0, np.int64), np.empty(0)
+            return pa.table({"doc_id": ids, "n_tokens": ids, "target_loss": bits, "background_loss": bits})
+        numbers, tokens, histories, bigrams = self._ngrams(chunk, answers)
         distinct_bigrams, bigram_places = np.unique(bigrams, return_inverse=True)
-        _, order = self._by_shard(np.concatenate([unigrams, distinct_bigrams]))
+        order = self._by_shard(numbers, distinct_bigrams)[-1]
         starts = np.flatnonzero(histories == _BOUNDARY)
         n_tokens = np.diff(starts, append=len(tokens))
-        answers = answers.sort_by("shard")
+        in_target, in_background = _answered(answers, "totals", 2)
 
-        def mean_losses(model: str, own: int) -> np.ndarray:
-            counts, of_token = np.empty(len(order)), np.zeros(self.n_types + 1)
-            counts[order] = answers[model].combine_chunks().flatten().to_numpy()
-            of_token[unigrams], of_bigram = np.split(counts, [len(unigrams)])
-            alone = (of_token[tokens] - own + 1) / (of_token[0] - own + self.n_types)
+        def mean_losses(totals: np.ndarray, own: int) -> np.ndarray:
+            counts = np.empty(len(order))
+            counts[order] = totals
+            of_token, of_bigram = np.split(counts, [len(numbers)])
+            alone = (of_token[tokens] - own + 1) / (of_token[_NOTHING] - own + self.n_types)
             seen = of_token[histories] - own
             in_context = np.where(seen > 0, (of_bigram[bigram_places] - own) / np.maximum(seen, 1), alone)
             bits = -np.log2(BIGRAM_WEIGHT * in_context + (1 - BIGRAM_WEIGHT) * alone)
             return np.add.reduceat(bits, starts) / n_tokens
 
-        losses = {"target_loss": mean_losses("in_target", 0), "background_loss": mean_losses("in_background", 1)}
-        return pa.table({"doc_id": chunk["doc_id"], "n_tokens": n_tokens, **losses})
+        losses = {"target_loss": mean_losses(in_target, 0), "background_loss": mean_losses(in_background, 1)}
+        return pa.table({"doc_id": chunk["doc_ids"][0].values, "n_tokens": n_tokens, **losses})
 
-    def _ngrams(self, chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every token, the one before it, and the key of the two. One text's end is the next one's beginning."""
-        tokens = np.frombuffer(b"".join(chunk["tokens"].to_pylist()), np.int32)
+    def _ngrams(self, chunk: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A chunk's distinct token numbers, and by place in them every token, the one before, and a key of the two.
+
+        _NOTHING and _BOUNDARY are their own places. One text's end is the next one's beginning.
+        """
+        of_words = np.append([_NOTHING, _BOUNDARY], _answered(answers, "numbers", 1))
+        numbers, places = np.unique(of_words, return_inverse=True)
+        tokens = places[_BOUNDARY:].astype(np.int32)[_unpack(chunk["places"][0], 1)[0]]
         histories = np.roll(tokens, 1)
-        return tokens, histories, histories.astype(np.int64) * (self.n_types + 1) + tokens
+        return numbers, tokens, histories, histories.astype(np.int64) * len(numbers) + tokens
 
-    def _by_shard(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The shard of each key, and the order that groups the keys by shard."""
-        spread = keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(24)
+    def _by_shard(self, numbers: np.ndarray, bigrams: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """For all unigrams and then these bigrams: the two numbers of each, its shard, and the order by shard."""
+        pairs = [numbers[places] for places in np.divmod(np.append(np.arange(len(numbers)), bigrams), len(numbers))]
+        odd = np.uint64(0x9E3779B97F4A7C15)
+        spread = (pairs[0].view(np.uint64) * odd + pairs[1].view(np.uint64)) * odd >> np.uint64(24)
         shards = spread.view(np.int64) % self.n_shards
-        return shards, np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
+        return pairs, shards, np.argsort(shards.astype(np.min_scalar_type(self.n_shards)), kind="stable")
+
+
+def _dealt(chunk: pa.Table | pa.RecordBatch, shards: np.ndarray, tally: np.ndarray) -> pa.Table:
+    """A chunk's tally, which is in order of shard, as one row for each shard."""
+    used, firsts, sizes = np.unique(shards, return_index=True, return_counts=True)
+    parts = [_pack(tally[:, first : first + size]) for first, size in zip(firsts, sizes)]
+    sender = {name: pa.repeat(chunk[name][0], len(used)) for name in ("chunk", "is_target")}
+    return pa.table({"shard": used, **sender, "tally": pa.array(parts, pa.binary())})
+
+
+def _gathered(tallies: pa.Table, n_columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's tallies end to end, whether each entry is the target's, and where each tally ends."""
+    parts = [_unpack(tally, n_columns) for tally in tallies["tally"]]
+    sizes = [part.shape[1] for part in parts]
+    return np.hstack(parts), np.repeat(tallies["is_target"].to_numpy(), sizes), np.cumsum(sizes)
+
+
+def _answered(answers: pa.Table, kind: str, n_columns: int) -> np.ndarray:
+    """A chunk's answers of one kind, end to end in order of shard."""
+    parts = [_unpack(answer, n_columns) for answer in answers.sort_by("shard")[kind].drop_null()]
+    return np.hstack([np.empty((n_columns, 0), np.int64), *parts])
+
+
+def _sums(places: np.ndarray, counts: np.ndarray, is_target: np.ndarray) -> np.ndarray:
+    """The counts added up by place, in the target and in the background."""
+    return np.array([np.bincount(places, counts * belongs) for belongs in (is_target, ~is_target)], np.int64)
+
+
+def _dense(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _pack(columns: Sequence[np.ndarray]) -> bytes:
+    """Columns of integers, compressed. Bytes of like rank are put together, since the high ones are mostly zero."""
+    planes = np.ascontiguousarray(columns, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(value: pa.BinaryScalar, n_columns: int) -> np.ndarray:
+    packed = value.as_py()
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True), np.uint8)
+    return np.column_stack(planes.reshape(8, -1)).view(np.int64).reshape(n_columns, -1)

@@ -12,13 +12,13 @@ from tests.llm.corpus import frame, odd_documents, prose
 from tests.support import assert_same_rows, values
 
 
-def brute_force(docs: list[tuple], target: list[tuple], min_share: float) -> list[tuple]:
+def brute_force(docs: list[tuple], target: list[tuple], min_count: int) -> list[tuple]:
     def tokens(text: str | None) -> list[str]:
         return re.findall(r"\w+|[^\w\s]+", text or "")
 
     vocabulary = set()
     for seen in (Counter(token for _, text in corpus for token in tokens(text)) for corpus in (target, docs)):
-        vocabulary |= {token for token, count in seen.items() if count >= max(2, min_share * seen.total())}
+        vocabulary |= {token for token, count in seen.items() if count >= min_count}
 
     def bigrams(text: str | None) -> list[tuple]:
         known = (token if token in vocabulary else "<unk>" for token in tokens(text))
@@ -42,14 +42,29 @@ def brute_force(docs: list[tuple], target: list[tuple], min_share: float) -> lis
 
 
 @pytest.mark.parametrize(
-    ("chunk_bytes", "min_share", "n_target"), [(1 << 23, 1e-6, 30), (9_000, 0.002, 30), (10**5, 0.1, 0)]
+    ("chunk_bytes", "min_count", "n_target"), [(1 << 23, 2, 30), (9_000, 2, 30), (9_000, 12, 30), (10**5, 10**4, 0)]
 )
-def test_losses_are_exact_for_any_chunking(spark, chunk_bytes, min_share, n_target):
+def test_losses_are_exact_for_any_chunking(spark, chunk_bytes, min_count, n_target):
     docs = [*((doc_id, prose(doc_id, doc_id % 80)) for doc_id in range(150)), *odd_documents(200)]
     target = [(None, None), (1, "elsewhere elsewhere"), *docs[20:]][:n_target]
     tables = (frame(spark, "documents", rows) for rows in (docs, target))
-    found = cross_entropy_difference(*tables, min_share, chunk_bytes)
-    assert_same_rows(values(found), brute_force(docs, target, min_share))
+    found = cross_entropy_difference(*tables, min_count, chunk_bytes)
+    assert_same_rows(values(found), brute_force(docs, target, min_count))
+
+
+def test_a_word_seen_twice_is_known_among_millions_of_tokens(spark):
+    docs = [(1, "twice"), (2, "twice"), (3, "once"), *[(4, "filler " * 100_000)] * 21]
+    scores = cross_entropy_difference(frame(spark, "documents", docs), frame(spark, "documents"))
+    losses = values(scores, "doc_id", "target_loss", "background_loss")
+    # An empty target is uniform over four tokens: the two repeated words, the unknown one and the end.
+    assert [loss for _, loss, _ in losses] == pytest.approx([2] * len(docs))
+    assert losses[0][2] < losses[2][2]
+
+
+def test_texts_without_any_word_are_scored(spark):
+    docs, target = [(1, None), (None, " ")], [(2, "a a b")]
+    found = cross_entropy_difference(frame(spark, "documents", docs), frame(spark, "documents", target))
+    assert_same_rows(values(found), brute_force(docs, target, 2))
 
 
 def test_unseen_texts_like_the_target_score_lowest(spark):
