@@ -14,13 +14,13 @@ each counted and each get their row. Pages are read whole, and other columns are
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkspread.llm.joins import fits_broadcast, salted_join
+from sparkspread.llm.joins import fits_broadcast
 from sparkspread.llm.markup import BLOCK_BREAK, BLOCK_TAGS, BOX_TAGS, Element, Page
 from sparkspread.llm.text import map_texts, utf8
 from sparkspread.llm.urls import host_of
@@ -34,6 +34,10 @@ _SITE_WIDE_SHARE = 0.8
 # Text beside a headline counts this many times, so that a long thread of replies does not outweigh it.
 _HEADLINE_WEIGHT = 5
 
+# With the hash of the whole row, pages stay apart even where their page_id is null or repeated.
+_PAGE_KEY = ["host", "page_hash"]
+_MAIN = "text string, template_chars long"
+
 # Tags, and words of class names, ids and roles, with which markup labels what is not the article.
 _CLUTTER_TAGS = frozenset("aside button dialog footer iframe menu nav noscript select svg template".split())
 _CLUTTER_WORDS = frozenset(
@@ -47,54 +51,60 @@ _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|display\s*:\s*none""", re.IGNORECASE)
 
 
-def site_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
-    """For each host: its pages as `n_rows`, and the `digests` of recurring subtrees with their page `counts`.
-
-    A subtree recurs if it is on `min_pages` of the host's pages and on `min_share` of them. So a
-    host's list is no longer than the subtrees of its average page divided by `min_share`.
-    """
-    digests = F.explode(map_texts(_block_digests, "html", pa.list_(pa.int64())))
-    counts = Snapshot(
-        pages.select(host_of("url").alias("host"), "html")
-        .where("host IS NOT NULL")
-        .select("host", digests.alias("digest"))
-        .groupBy("host", "digest")
-        .count()
-        .where(F.col("count") >= min_pages)
-    ).rows
-    hosts = counts.where(F.col("digest") == _EVERY_PAGE).selectExpr("host", "count AS n_rows")
-    return (
-        splittable_join(counts, hosts, ["host"], "inner")
-        .where(F.col("count") >= min_share * F.col("n_rows"))
-        .groupBy("host", "n_rows")
-        .agg(F.collect_list(F.struct("digest", "count")).alias("subtrees"))
-        .selectExpr("host", "n_rows", "subtrees.digest AS digests", "subtrees.count AS counts")
-    )
-
-
-def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.01) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """For each row: page_id, url, its main `text`, and the `template_chars` deleted because they recur.
 
+    A subtree recurs if it is on `min_pages` of its host's pages, however many the host has.
     White space within a block becomes one space, and blocks are joined in page order by line breaks.
     """
-    templates = Snapshot(site_templates(pages, min_pages, min_share)).rows
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
-    if fits_broadcast(templates, F.octet_length("host") + 16 * F.size("digests") + 64):
-        hosted = hosted.join(F.broadcast(templates), "host", "left")
+    hosted = hosted.withColumn("page_hash", F.xxhash64("page_id", "url", "html"))
+    digests = map_texts(_block_digests, "html", pa.list_(pa.int64()))
+    parsed = Snapshot(hosted.where("host IS NOT NULL").select(*_PAGE_KEY, digests.alias("digests")))
+    subtrees = parsed.rows.select(*_PAGE_KEY, F.explode("digests").alias("digest"))
+    recurring = Snapshot(subtrees.groupBy("host", "digest").count().where(F.col("count") >= min_pages))
+    if fits_broadcast(recurring.rows, F.octet_length("host") + 16):
+        extracted = _extract_by_lookup(hosted, recurring.rows)
     else:
-        # Pages without a host match nothing, but must not all meet under the key null.
-        scattered = F.coalesce("host", F.concat(F.lit("/"), F.xxhash64("page_id").cast("string")))
-        hosted = salted_join(hosted.withColumn("host", scattered), templates, "host", ["page_id", "url"])
-
-    def extract(markup: pa.Array, n_rows: pa.Array, digests: pa.Array, counts: pa.Array) -> pa.Array:
-        results = [
-            main_text(page.as_py(), dict(zip(_numbers(keys), _numbers(values))), host_pages.as_py() or 1)
-            for page, host_pages, keys, values in zip(markup, n_rows, digests, counts)
-        ]
-        return pa.array(results, pa.struct({"text": pa.string(), "template_chars": pa.int64()}))
-
-    main = F.arrow_udf(extract, "text string, template_chars long")(utf8("html"), "n_rows", "digests", "counts")
-    return hosted.select("page_id", "url", main.alias("main")).select("page_id", "url", "main.*")
+        extracted = _extract_by_join(hosted, subtrees, recurring.rows)
+    parsed.discard()
+    recurring.discard()
+    return extracted.select("page_id", "url", "main.*")
+
+
+def _extract_by_lookup(hosted: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Add `main` to the pages where they lie, from counts that are few enough for every worker to hold."""
+    by_host: dict[bytes, dict[int, int]] = {}
+    for host, digest, count in zip(*recurring.select(utf8("host"), "digest", "count").toArrow().to_pydict().values()):
+        by_host.setdefault(host, {})[digest] = count
+    shared = hosted.sparkSession.sparkContext.broadcast(by_host)
+
+    def extract(markup: pa.Array, hosts: pa.Array) -> pa.Array:
+        return _main_texts(markup, (shared.value.get(host, {}) for host in hosts.to_pylist()))
+
+    return hosted.withColumn("main", F.arrow_udf(extract, _MAIN)(utf8("html"), F.col("host").cast("binary")))
+
+
+def _extract_by_join(hosted: DataFrame, subtrees: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Add `main` to the pages, joining to each the counts of just its own recurring subtrees."""
+    per_page = Snapshot(
+        splittable_join(subtrees, recurring, ["host", "digest"], "inner")
+        .groupBy(*_PAGE_KEY)
+        .agg(F.collect_set(F.struct("digest", "count")).alias("subtrees"))
+        .selectExpr(*_PAGE_KEY, "subtrees.digest AS digests", "subtrees.count AS counts")
+    ).rows
+
+    def extract(markup: pa.Array, digests: pa.Array, counts: pa.Array) -> pa.Array:
+        templates = (dict(zip(_numbers(keys), _numbers(values))) for keys, values in zip(digests, counts))
+        return _main_texts(markup, templates)
+
+    main = F.arrow_udf(extract, _MAIN)(utf8("html"), "digests", "counts")
+    return splittable_join(hosted, per_page, _PAGE_KEY).withColumn("main", main)
+
+
+def _main_texts(markup: pa.Array, templates: Iterable[Mapping[int, int]]) -> pa.Array:
+    results = [main_text(page.as_py(), counts, counts.get(_EVERY_PAGE, 1)) for page, counts in zip(markup, templates)]
+    return pa.array(results, pa.struct({"text": pa.string(), "template_chars": pa.int64()}))
 
 
 def main_text(markup: bytes, recurring: Mapping[int, int], host_pages: int) -> tuple[str, int]:

@@ -34,6 +34,17 @@ def test_subtrees_that_recur_on_a_host_go(spark, either_join):
     assert [deleted > 1_000 for _, _, deleted in found] == [True] * 24 + [False]
 
 
+def test_a_box_on_three_pages_of_a_large_host_goes(spark, either_join):
+    def page(number: int) -> tuple:
+        title, first, second = article(number)
+        box = "On three pages" if number < 3 else "On two pages" if number < 5 else ""
+        markup = f"<article><h1>{title}</h1><p>{first}<p>{second}</p><section>{box}</section></article>"
+        return number, f"http://a.example/{number}", markup
+
+    found = values(extract_main_text(frame(spark, "pages", [page(n) for n in range(400)])), "page_id", "text")
+    assert found == [(n, "\n".join(article(n) + ["On two pages"] * (n in (3, 4)))) for n in range(400)]
+
+
 def test_an_article_reposted_on_a_third_of_a_host_stays(spark):
     seeds = [1 if number % 3 == 0 else number for number in range(1, 61)]
     pages = [(number, f"http://a.example/{number}", unlabelled_page(seed, 0)) for number, seed in enumerate(seeds)]
