@@ -188,14 +188,22 @@ def _core(blocks: list[Element], counts: Mapping[Element, int], site_wide: float
 
 
 def _article_around(core: Element, blocks: list[Element]) -> Element | None:
-    """The article element around the core, or else the smallest box with the headline or the main element."""
+    """The article element around the core, or the main element, or else the smallest box with the headline.
+
+    A section is only a part of a text, so that box also takes in the sections that stand beside it.
+    """
     ancestors = [core]
     while ancestors[-1].parent:
         ancestors.append(ancestors[-1].parent)
-    headlines = [block for block in blocks if block.tag == "h1" and block.first < core.end][-1:]
     articles = [box for box in ancestors if box.tag == "article"]
-    titled = [box for box in ancestors if box.tag == "main" or any(map(box.holds, headlines))]
-    return next(iter(articles[-1:] + titled), None)
+    if marked := articles[-1:] + [box for box in ancestors if box.tag == "main"]:
+        return marked[0]
+    headlines = [block for block in blocks if block.tag == "h1" and block.first < core.end][-1:]
+    titled = [box for box in ancestors if any(map(box.holds, headlines))]
+    sections = Counter(block.parent for block in blocks if block.tag == "section")
+    parts = titled[:1] + [box for box in titled if box.tag == "section"]
+    wholes = [box.parent for box in parts if sections[box.parent] > (box.tag == "section")]
+    return next(iter(wholes[-1:] + titled), None)
 
 
 def _typical_count(blocks: list[Element], counts: Mapping[Element, int]) -> int:

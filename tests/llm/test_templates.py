@@ -2,6 +2,7 @@
 
 import pytest
 
+from sparkspread.llm.markup import Page
 from sparkspread.llm.templates import extract_main_text, main_text
 from tests.llm.corpus import frame, prose
 from tests.support import values
@@ -96,3 +97,26 @@ def test_markup_is_read_as_a_browser_shows_it(markup, expected):
 )
 def test_a_lone_page_loses_what_its_markup_gives_away(layout):
     assert text_of(layout.format(*article(1), prose(7, 200))) == "\n".join(article(1))
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h1>{0}</h1><p>{1}</p></section><section><p>{2}</p></section></main>",
+        "<main><div><h1>{0}</h1><p>{1}</div><div><p>{2}</div><div class=related>More</div></main><p>Imprint",
+        "<div><section><h1>{0}</h1><p>{1}</section><section><p>{2}</section></div><div>Imprint</div>",
+        "<section><div><h1>{0}</h1><p>{1}</div></section><section><p>{2}</section><section id=comments>No</section>",
+        "<div><h1>{0}</h1><p>{1}</div><section><p>{2}</section>",
+    ],
+)
+def test_an_article_of_several_sections_is_whole(layout):
+    parts = [prose(1, 5), prose(2, 50), prose(3, 200)]
+    assert text_of(layout.format(*parts)) == "\n".join(parts)
+
+
+def test_a_recurring_section_beside_the_article_goes():
+    title, first, second = article(1)
+    offer = "<section><p>Our offer ends soon</p></section>"
+    markup = f"<main><section><h1>{title}</h1><p>{first}</section>{offer}<section><p>{second}</section></main>"
+    recurring = {element.digest: 3 for element in Page(offer.encode()).elements}
+    assert main_text(markup.encode(), recurring, 50) == ("\n".join(article(1)), len("Our offer ends soon"))
