@@ -13,8 +13,8 @@ from sparkspread.functions.dates import utc_date, utc_midnight
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators import feeds, price_reports
 from sparkspread.operators.catalog import only_codes, tracked_commodities
-from sparkspread.operators.hot_keys import splittable_join
-from sparkspread.operators.prices import price_defect, winning_records
+from sparkspread.operators.hot_keys import sorting_tasks, splittable_join, thinned
+from sparkspread.operators.prices import PRICE_KEY, price_defect, winning_records
 from sparkspread.sinks import layouts, raw_zone
 from sparkspread.sinks.scratch import Snapshot, cached
 from sparkspread.sinks.tables import TableLayout
@@ -76,21 +76,22 @@ def load_prices(warehouse: Warehouse, records: DataFrame, layout: TableLayout =
     """Upsert records into a price table, which keeps the newest per code and date.
 
     Unusable records go to quarantine and never displace a price. The input is read once, into a
-    snapshot of its winners and its distinct refusals.
+    snapshot from which the sorting is sized.
     """
     if "broken_line" not in records.columns:
         records = records.withColumn("broken_line", F.lit(None).cast("string"))
     is_malformed = F.expr("broken_line IS NOT NULL OR commodity_code IS NULL OR source IS NULL OR ingested_at IS NULL")
     screened = records.withColumn("reason", F.when(is_malformed, "malformed").otherwise(price_defect()))
-    refusal = F.when(F.isnotnull("reason"), F.struct(*layouts.REFUSED_PRICES.columns))
-    reduced = Snapshot(winning_records(screened.withColumn("refusal", refusal), apart_by=["refusal"]))
-    refused = reduced.rows.where("refusal IS NOT NULL").select("refusal.*")
-    winners = reduced.rows.where("refusal IS NULL")
+    received = Snapshot(screened.select(*layouts.REFUSED_PRICES.columns))
+    refused = received.rows.where("reason IS NOT NULL")
+    usable = received.rows.where("reason IS NULL").select(*layout.columns)
+    if sorting_tasks(received.rows):
+        usable = thinned(usable, PRICE_KEY, winning_records)
     counts = warehouse.write_together(
         refused=lambda: warehouse.table(layouts.REFUSED_PRICES).insert_new(refused),
-        written=lambda: warehouse.table(layout).upsert(winners, winning_records, is_picked=True),
+        written=lambda: warehouse.table(layout).upsert(usable, partial(_arranged_winners, layout=layout)),
     )
-    reduced.discard()
+    received.discard()
     return RunStatus(counts=counts)
 
 
@@ -132,3 +133,11 @@ def report_price_statistics(
     statistics = price_reports.price_statistics(records, catalog, as_of, days, codes)
     report = warehouse.save(PRICE_REPORT, statistics, file_format)
     return RunStatus({"report": report}, {"commodities_processed": report.count})
+
+
+def _arranged_winners(records: DataFrame, layout: TableLayout) -> DataFrame:
+    """The winning records in ranges of folder, code and date, so that one shuffle and sort also serve their write."""
+    folder = {layout.partitioning.name: layout.partitioning.value()} if layout.partitioning else {}
+    placed, order, tasks = records.withColumns(folder), [*folder, *PRICE_KEY], sorting_tasks(records)
+    ranges = placed.repartitionByRange(tasks, *order) if tasks else placed.repartitionByRange(*order)
+    return winning_records(ranges, apart_by=list(folder))

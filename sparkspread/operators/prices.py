@@ -48,7 +48,7 @@ def winning_records(records: DataFrame, apart_by: Sequence[str] = ()) -> DataFra
         "commodity_name",
     )
     return (
-        records.groupBy(*PRICE_KEY, *apart_by)
+        records.groupBy(*apart_by, *PRICE_KEY)
         .agg(F.min(precedence).alias("winner"))
         .selectExpr(
             "commodity_code",

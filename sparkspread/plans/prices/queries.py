@@ -24,7 +24,7 @@ def price_table_load(spark: SparkSession, data_dir: str, backfill_end: datetime
     warehouse, records = Warehouse.fresh(spark), _records(spark, data_dir)
     is_backfill = F.col("ingested_at") < instant(backfill_end)
     for run, belongs in (("backfill", is_backfill), ("increment", ~is_backfill)):
-        landed = warehouse.save(f"raw/prices/{run}", records.where(belongs), "json")
+        landed = warehouse.save(f"raw/prices/{run}", records.where(belongs), "json", gzipped=True)
         jobs.load_price_lines(warehouse, landed.path)
     return warehouse.table(layouts.PRICES).read()
 

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkspread.jobs.prices import load_prices
+from sparkspread.operators import hot_keys
 from sparkspread.operators.catalog import with_tracking
 from sparkspread.operators.feeds import spot_price_records
 from sparkspread.operators.point_in_time import with_price_features, with_price_move
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_prices, winning_records
 from sparkspread.operators.ratings import backtest, transition_matrix
 from sparkspread.operators.validation import run_violations
 from sparkspread.plans.registry import named_queries
 from sparkspread.sinks import layouts
 from sparkspread.sources.payloads import with_failure
 from sparkspread.sources.tables import read_table
+from tests.support import values
 
 QUERIES = named_queries()
 
@@ -181,3 +183,33 @@ def test_one_large_month_is_written_by_many_tasks(spark, warehouse, configure):
     )
     load_prices(warehouse, month.withColumn("price_date", F.lit(date(2025, 10, 1))))
     assert len(warehouse.table(layouts.PRICES).read().inputFiles()) > 1
+
+
+def revised_prices(spark, count: int) -> DataFrame:
+    """Records of 50 codes over two months, with a third of them on one code and day."""
+    return spark.range(count).selectExpr(
+        "if(id % 3 = 0, 'WTI', string(id % 50)) AS commodity_code",
+        "nullif(string(id % 7), '0') AS commodity_name",
+        "date_add('2025-09-20', if(id % 3 = 0, 0, int(id % 41))) AS price_date",
+        "double(1 + id % 11) AS price_value",
+        "'EIA' AS source",
+        "timestamp_seconds(id % 13) AS ingested_at",
+    )
+
+
+def test_a_large_load_sorts_once_in_tasks_sized_by_its_rows(spark, warehouse, written_plans, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 200)
+    records, stored = revised_prices(spark, 6_000), warehouse.table(layouts.PRICES)
+    load_prices(warehouse, records.where("commodity_code != 'WTI'"))
+    (plan,) = (plan for plan in written_plans if "partial_min" in plan)
+    writing, scanning = plan.split("Exchange")
+    assert (writing.count("Sort ["), scanning.count("Sort [")) == (1, 0)
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", scanning)[1]) >= 4_000 / 200
+    assert load_prices(warehouse, records).counts == {"refused": 0, "written": 1}
+    assert values(stored.read()) == values(winning_records(records))
+
+
+def test_only_crowded_keys_are_reduced_ahead_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 200)
+    rows = hot_keys.thinned(revised_prices(spark, 6_000), ["commodity_code", "price_date"], winning_records)
+    assert rows.count() == 4_001

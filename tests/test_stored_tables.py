@@ -1,5 +1,7 @@
 """Stored tables, reports and scratch space: pruning, repeats, and runs that stop halfway."""
 
+import gzip
+import json
 import math
 import os
 from dataclasses import replace
@@ -10,15 +12,17 @@ from types import SimpleNamespace
 import pytest
 
 from sparkspread.jobs.prices import load_prices
+from sparkspread.plans.prices.queries import price_table_load
 from sparkspread.sinks import files, layouts
 from sparkspread.sinks.files import move
 from sparkspread.sinks.formats import FORMATS
 from sparkspread.sinks.leases import TableBusyError
 from sparkspread.sinks.scratch import Snapshot, shared_folder
 from sparkspread.sinks.tables import UnfinishedWriteError
+from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.tables import SchemaMismatchError, read_verified_table
 from tests.rows import price
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, values, write_tables
 
 
 def data_files(folder: str) -> set[Path]:
@@ -79,6 +83,15 @@ def test_a_load_reads_its_input_once_and_rewrites_only_the_months_that_change(sp
     assert [kept.parent.name for kept in before & data_files(path)] == ["partition_month=2025-09-01"]
 
 
+def test_price_lines_are_landed_gzipped_and_loaded_from_there(spark, warehouse, tmp_path_factory, monkeypatch):
+    monkeypatch.setattr(Warehouse, "fresh", lambda _: warehouse)
+    records = [price("A", "2025-09-01", 1.0, seen="2025-09-02"), price("A", "2025-09-01", 2.0)]
+    loaded = price_table_load(spark, write_tables(tmp_path_factory.mktemp("prices"), price_series=records))
+    assert values(loaded, "price_value") == [(2.0,)]
+    landed = b"".join(gzip.decompress(path.read_bytes()) for path in data_files(warehouse.path("raw")))
+    assert sorted(json.loads(line)["price_value"] for line in landed.splitlines()) == [1.0, 2.0]
+
+
 def test_staged_files_are_published_as_they_are_and_only_own_ones_are_discarded(warehouse, table, monkeypatch):
     def watching(*arguments):
         staged.update(path.name for path in data_files(warehouse.path("staging")))
