@@ -31,13 +31,14 @@ def ingest_spot_prices(
     codes: Sequence[str] | None = None,
     fetched_since: date | None = None,
     missing_value: float | None = None,
+    gzipped: bool = False,
 ) -> RunStatus:
     """Land the requested commodities' spot prices in the raw zone, as the output 'records'.
 
     Unknown codes are skipped, as are the UTC days before `fetched_since`. Each day of fetching that
     yields a record replaces what that day held of the requested codes, so pass all of a day's
     payloads together. Without records nothing is landed. Failed payloads and unusable elements go
-    to quarantine; `missing_value` fills absent prices.
+    to quarantine; `missing_value` fills absent prices. Plain and `gzipped` days can lie side by side.
     """
     if fetched_since is not None:
         payloads = payloads.where(F.col("fetched_at") >= utc_midnight(F.lit(fetched_since)))
@@ -50,9 +51,9 @@ def ingest_spot_prices(
         if not errors.isEmpty():
             writes["refused"] = partial(warehouse.table(layouts.PAYLOAD_ERRORS).insert_new, errors)
         if records_per_day and codes is None:
-            writes["landed"] = partial(raw_zone.land_spot_prices, warehouse, records)
+            writes["landed"] = partial(raw_zone.land_spot_prices, warehouse, records, gzipped)
         elif records_per_day:
-            writes["landed"] = partial(raw_zone.land_some_codes, warehouse, records, codes, records_per_day)
+            writes["landed"] = partial(raw_zone.land_some_codes, warehouse, records, codes, records_per_day, gzipped)
         refused = warehouse.write_together(**writes).get("refused", 0)
     count = sum(records_per_day.values())
     path = warehouse.path(raw_zone.SPOT_PRICES) if count else ""

@@ -78,7 +78,7 @@ class WarehouseRefresh:
 
     def _prices(self) -> RunStatus:
         payloads, catalog = self.landed("provider_payloads"), self._stored(layouts.CATALOG)
-        fetched = prices.ingest_spot_prices(self.warehouse, payloads, catalog)
+        fetched = prices.ingest_spot_prices(self.warehouse, payloads, catalog, gzipped=True)
         spot_records = fetched.outputs["records"].rows.drop("run_date")
         loaded = prices.load_prices(self.warehouse, self.landed("price_series").unionByName(spot_records))
         return RunStatus(fetched.outputs, {**fetched.counts, **loaded.counts})

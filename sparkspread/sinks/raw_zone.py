@@ -18,21 +18,23 @@ SPOT_PRICES = "raw/spot_prices"
 _DAY_FOLDERS = {"year": (1, 4), "month": (6, 2), "day": (9, 2)}
 
 
-def land_spot_prices(warehouse: Warehouse, records: DataFrame) -> None:
+def land_spot_prices(warehouse: Warehouse, records: DataFrame, gzipped: bool = False) -> None:
     """Write records under the UTC day of their ingestion, replacing just those days."""
     run_date = utc_date("ingested_at").cast("string")
     folders = {name: F.substring(run_date, *span) for name, span in _DAY_FOLDERS.items()}
     dated = records.select(*PRICE_RECORDS).withColumns(folders).hint("rebalance", *folders)
-    writer = formats.writer(dated, "json").partitionBy(*folders)
+    writer = formats.writer(dated, "json", gzipped).partitionBy(*folders)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(warehouse.path(SPOT_PRICES))
 
 
-def land_some_codes(warehouse: Warehouse, records: DataFrame, codes: Sequence[str], days: Iterable[date]) -> None:
+def land_some_codes(
+    warehouse: Warehouse, records: DataFrame, codes: Sequence[str], days: Iterable[date], gzipped: bool = False
+) -> None:
     """Like `land_spot_prices`, but carry over what the records' `days` hold of other codes."""
     landed_days = [day for day in days if files.exists(warehouse.spark, _folder(warehouse, day))]
     landed = read_spot_prices(warehouse, landed_days)
     others = Snapshot(landed.where(~F.col("commodity_code").isin(list(codes))).drop("run_date"))
-    land_spot_prices(warehouse, records.unionByName(others.rows))
+    land_spot_prices(warehouse, records.unionByName(others.rows), gzipped)
     others.discard()
 
 

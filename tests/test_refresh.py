@@ -1,12 +1,14 @@
 """The whole load: one warehouse, repeats, resuming and failure."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from sparkspread.jobs.prices import ingest_spot_prices
 from sparkspread.jobs.refresh import REFRESH_STEPS, WarehouseRefresh
 from sparkspread.jobs.status import StepFailedError
-from sparkspread.sinks import layouts
+from sparkspread.sinks import layouts, raw_zone
 from tests.rows import balance, commodity, loose_record, pipe, price, spot_payload
 from tests.support import utc, values
 
@@ -51,3 +53,13 @@ def test_a_refresh_that_failed_can_be_resumed_and_then_repeated(warehouse, table
         ]
         history = warehouse.table(layouts.SUMMARY_HISTORY).read()
         assert values(history, "commodity", "disrupted_pipelines") == [("All", 1), ("Crude Oil", 1)]
+
+
+def test_a_refresh_lands_gzipped_days_beside_plain_ones(warehouse, table):
+    tables = {name: table(name, *rows) for name, rows in LANDED.items()}
+    earlier = table("provider_payloads", spot_payload(2, "WTI", "2025-11-02", {"2025-10-31": 7}))
+    ingest_spot_prices(warehouse, earlier, tables["energy_commodities"])
+    WarehouseRefresh(warehouse, tables.__getitem__, date(2025, 10, 31), utc("2025-11-10T03:00")).run()
+    landed = Path(warehouse.path(raw_zone.SPOT_PRICES)).rglob("part-*")
+    assert {(path.parent.name, path.suffix) for path in landed} == {("day=02", ".json"), ("day=03", ".gz")}
+    assert values(raw_zone.read_spot_prices(warehouse), "price_value") == [(7.0,), (8.0,), (9.0,)]
