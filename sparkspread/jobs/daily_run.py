@@ -88,7 +88,9 @@ class DailyRun:
                 time.sleep(self.first_wait_seconds * 2 ** (attempt - 1))
 
     def _ingest(self) -> Counts:
-        fetched = ingest_spot_prices(self.warehouse, self.payloads, self.catalog, self.codes, self.fetched_since)
+        fetched = ingest_spot_prices(
+            self.warehouse, self.payloads, self.catalog, self.codes, self.fetched_since, gzipped=True
+        )
         records = fetched.outputs["records"].rows.drop("run_date")
         loaded = load_prices(self.warehouse, records if self.history is None else self.history.unionByName(records))
         return {**fetched.counts, **loaded.counts}

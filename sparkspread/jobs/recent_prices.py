@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkspread.operators.hot_keys import sorting_tasks
 from sparkspread.operators.indicators import INDICATOR_DEPTH
 from sparkspread.operators.prices import daily_prices
 from sparkspread.sinks import files, layouts
@@ -29,11 +30,12 @@ def recent_prices(warehouse: Warehouse, day: date) -> DataFrame:
     candidates = prices.read_partitions([month for month, edition in editions.items() if edition not in taken_in])
     if earlier:
         candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(earlier))
+    if tasks := sorting_tasks(candidates):
+        candidates = candidates.repartition(tasks, "commodity_code")
 
     is_later = F.col("price_date") > day
-    age = F.dense_rank().over(Window.partitionBy("commodity_code").orderBy(F.desc("price_date")))
-    newest = candidates.where(~is_later).withColumn("age", age).where(F.col("age") <= INDICATOR_DEPTH).drop("age")
-    needed = daily_prices(newest.unionByName(candidates.where(is_later)))
+    age = F.dense_rank().over(Window.partitionBy("commodity_code", is_later).orderBy(F.desc("price_date")))
+    needed = daily_prices(candidates.withColumn("age", age).where(is_later | (F.col("age") <= INDICATOR_DEPTH)))
     kept = warehouse.save(f"{_FOLDER}/{day}-{uuid.uuid4().hex}", needed)
     files.write_text(spark, f"{kept.path}/{_EDITIONS}", "\n".join(editions.values()))
     return kept.rows

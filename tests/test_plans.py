@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkspread.jobs.prices import load_prices
+from sparkspread.jobs.recent_prices import recent_prices
 from sparkspread.operators import hot_keys
 from sparkspread.operators.catalog import with_tracking
 from sparkspread.operators.feeds import spot_price_records
@@ -213,3 +214,16 @@ def test_only_crowded_keys_are_reduced_ahead_of_the_shuffle(spark, monkeypatch):
     monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 200)
     rows = hot_keys.thinned(revised_prices(spark, 6_000), ["commodity_code", "price_date"], winning_records)
     assert rows.count() == 4_001
+
+
+def test_recent_prices_are_sorted_in_tasks_sized_by_their_rows(spark, warehouse, written_plans, monkeypatch):
+    load_prices(warehouse, revised_prices(spark, 6_000))
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 200)
+    recent = recent_prices(warehouse, date(2025, 10, 25))
+    *_, scanning = written_plans[-1].split("Exchange")
+    assert "REPARTITION_BY_NUM" in scanning and "Sort [" not in scanning
+    spans = recent.groupBy("commodity_code").agg(F.min("price_date"), F.max("price_date"), F.count("*"))
+    assert set(values(spans.drop("commodity_code"))) == {
+        (date(2025, 9, 20), date(2025, 9, 20), 1),
+        (date(2025, 9, 25), date(2025, 10, 30), 36),
+    }
