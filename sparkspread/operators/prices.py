@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkspread.functions.dates import month_start
 from sparkspread.functions.numeric import is_finite
 from sparkspread.operators.hot_keys import greatest_per_key
 
@@ -63,8 +64,17 @@ def winning_records(records: DataFrame, apart_by: Sequence[str] = ()) -> DataFra
 
 
 def with_gaps_filled(records: DataFrame, supplementary: DataFrame) -> DataFrame:
-    """The records, and those supplementary prices for whose code and day no record has a price."""
-    return records.unionByName(supplementary.join(valid_prices(records), list(PRICE_KEY), "left_anti"))
+    """The records, and those supplementary prices for whose code and day no record has a price.
+
+    The records are shuffled as one row per code and month, with a bit for each priced day.
+    """
+    code, month = F.col("commodity_code"), month_start("price_date")
+    day_bit = F.expr("shiftleft(1L, dayofmonth(price_date))")
+    calendar = (
+        valid_prices(records).groupBy(code.alias("_code"), month.alias("_month")).agg(F.bit_or(day_bit).alias("_days"))
+    )
+    is_priced = [code == F.col("_code"), month == F.col("_month"), day_bit.bitwiseAND(F.col("_days")) != 0]
+    return records.unionByName(supplementary.join(calendar, is_priced, "left_anti"))
 
 
 def boundary_prices(records: DataFrame, as_of: date, days: int = RETURN_LOOKBACK_DAYS) -> DataFrame:

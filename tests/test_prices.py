@@ -9,7 +9,7 @@ import pytest
 
 from sparkspread.operators import indicators, price_quality, price_reports
 from sparkspread.operators.price_history import RISK_QUANTILES
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_prices, with_gaps_filled
 from sparkspread.plans.prices import queries
 from sparkspread.plans.registry import sql_definition
 from sparkspread.sources.tables import read_table
@@ -132,3 +132,13 @@ def test_supplementary_prices_fill_exactly_the_days_that_other_providers_missed(
     loaded = values(queries.supplementary_price_ingest(spark, data_dir), *expected.column_names)
     assert any(source == "AlphaVantage" for *_, source, _ in loaded)
     assert_same_rows(loaded, [tuple(row.values()) for row in expected.to_pylist()])
+
+
+def test_gaps_are_found_exactly_from_one_row_per_code_and_month(table):
+    priced, unpriced = ["2025-10-01", "2025-10-31"], [None, "2024-10-01", "2025-10-02", "2025-10-30", "2025-11-01"]
+    main = table("price_series", *(price("A", day, 1.0) for day in priced), price("A", "2025-10-02", None))
+    offered = table("price_series", *(price("A", day, 2.0) for day in priced + unpriced), price("B", priced[0], 2.0))
+    filled = with_gaps_filled(main, offered)
+    added = filled.where("price_value = 2").selectExpr("commodity_code", "string(price_date)")
+    assert values(added) == [*(("A", day) for day in unpriced), ("B", priced[0])]
+    assert "partial_bit_or" in filled._jdf.queryExecution().executedPlan().toString()
