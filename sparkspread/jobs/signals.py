@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from sparkspread.functions.identifiers import signal_id
 from sparkspread.jobs.status import RunStatus
 from sparkspread.operators.hot_keys import greatest_per_key
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_history
 from sparkspread.operators.signals import historical_signals, with_scores
 from sparkspread.operators.validation import screen_requests, screen_signals, storable_signals
 from sparkspread.sinks import layouts
@@ -53,5 +53,5 @@ def replay_requests(warehouse: Warehouse, catalog: DataFrame) -> RunStatus:
 
 def backfill_signals(warehouse: Warehouse, records: DataFrame, reports: DataFrame) -> RunStatus:
     """Rebuild the signal of every priced day as the output 'history', replacing the last rebuild."""
-    history = historical_signals(daily_prices(records), reports)
+    history = historical_signals(daily_history(records), reports)
     return RunStatus({"history": warehouse.save("tables/signal_history", history)})

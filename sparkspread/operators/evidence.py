@@ -13,7 +13,7 @@ from sparkspread.functions.numeric import add_up, is_finite, round_half_away
 from sparkspread.operators.balances import newest_balances
 from sparkspread.operators.hot_keys import greatest_per_key
 from sparkspread.operators.indicators import latest_indicators
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_history
 from sparkspread.operators.signals import with_scores
 
 # Each season, with the energy types whose demand it lifts and its months.
@@ -72,7 +72,7 @@ def _supply(reports: DataFrame, as_of: date) -> DataFrame:
 
 def _momentum(records: DataFrame, as_of: date) -> DataFrame:
     return (
-        latest_indicators(daily_prices(records.where(F.col("price_date") <= as_of)))
+        latest_indicators(daily_history(records.where(F.col("price_date") <= as_of)))
         .where(within_lookback("latest_date", as_of, _PRICE_AGE) & F.isnotnull("return_pct"))
         .selectExpr("commodity_code", "return_pct AS return_30d", "volatility_pct AS volatility")
     )

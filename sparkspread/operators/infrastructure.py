@@ -22,7 +22,7 @@ from sparkspread.operators.balances import newest_balances
 from sparkspread.operators.catalog import energy_types
 from sparkspread.operators.hot_keys import splittable_join
 from sparkspread.operators.point_in_time import with_price_move
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_history
 from sparkspread.operators.timelines import spells
 
 # What a disruption summary needs to know about an asset.
@@ -241,7 +241,7 @@ def outages_beside_prices(pipes: DataFrame, records: DataFrame, catalog: DataFra
         "commodity_code", "energy_type", F.explode("dates").alias("snapshot_date")
     )
     earliest = pipes.agg(F.date_add(F.min("snapshot_date"), _WEEK_BEFORE[0])).scalar()
-    daily = daily_prices(records.where(F.col("price_date") >= earliest))
+    daily = daily_history(records.where(F.col("price_date") >= earliest))
     moves = (
         with_price_move(asked, F.col("snapshot_date"), daily, _WEEK_BEFORE, _WEEK_FROM)
         .groupBy(*week)

@@ -13,7 +13,7 @@ from sparkspread.functions.columns import or_else
 from sparkspread.functions.dates import utc_midnight
 from sparkspread.functions.numeric import annualized_pct, positive_percent_change, round_half_away
 from sparkspread.operators.hot_keys import splittable_join
-from sparkspread.operators.prices import PRICE_KEY, RETURN_LOOKBACK_DAYS, daily_prices, valid_prices
+from sparkspread.operators.prices import PRICE_KEY, RETURN_LOOKBACK_DAYS, daily_history, valid_prices
 from sparkspread.operators.timelines import Timeline
 
 VOLATILITY_LOOKBACK_DAYS = 25
@@ -113,5 +113,5 @@ def known_prices(requests: DataFrame, records: DataFrame) -> DataFrame:
         .rows.where("request_id IS NOT NULL")
         .selectExpr("request_id", "commodity_code", "known.price_date", "known.price_value AS known_price")
     )
-    final = daily_prices(records).selectExpr(*PRICE_KEY, "price_value AS final_price")
+    final = daily_history(records).selectExpr(*PRICE_KEY, "price_value AS final_price")
     return splittable_join(known, final, PRICE_KEY).withColumn("is_revised", F.expr("known_price != final_price"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkspread.functions.dates import month_start
 from sparkspread.functions.numeric import is_finite
-from sparkspread.operators.hot_keys import greatest_per_key
+from sparkspread.operators.hot_keys import greatest_per_key, sorting_tasks, thinned
 
 PRICE_KEY = ("commodity_code", "price_date")
 
@@ -36,6 +36,19 @@ def daily_prices(records: DataFrame) -> DataFrame:
     return greatest_per_key(narrow, PRICE_KEY, ("ingested_at", "price_value"))
 
 
+def daily_history(records: DataFrame) -> DataFrame:
+    """The `daily_prices` of a whole history, whose records are counted first.
+
+    A large one is dealt out by code to tasks of bounded size before it is sorted, and windows over
+    a code's dates then need no shuffle or sort of their own. Only crowded codes are reduced earlier.
+    """
+    tasks = sorting_tasks(records)
+    if tasks is None:
+        return daily_prices(records)
+    narrow = records.select(*PRICE_KEY, "price_value", "ingested_at")
+    return daily_prices(thinned(narrow, ["commodity_code"], daily_prices).repartition(tasks, "commodity_code"))
+
+
 def winning_records(records: DataFrame, apart_by: Sequence[str] = ()) -> DataFrame:
     """The whole record behind each daily price. Records that differ in an `apart_by` column do not compete.
 

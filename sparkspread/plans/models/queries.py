@@ -11,14 +11,14 @@ from sparkspread.models.outages import disruption_risks
 from sparkspread.models.peers import correlated_peers
 from sparkspread.models.profiles import return_profiles
 from sparkspread.models.weights import fitted_weights
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_history
 from sparkspread.plans import defaults
 from sparkspread.sources.tables import read_table
 
 
 def score_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from later returns what weight each component score deserves, beside its fixed weight."""
-    daily = daily_prices(read_table(spark, data_dir, "price_series"))
+    daily = daily_history(read_table(spark, data_dir, "price_series"))
     return fitted_weights(read_table(spark, data_dir, "market_inputs"), daily)
 
 
@@ -26,7 +26,7 @@ def price_direction_model(
     spark: SparkSession, data_dir: str, learn_until: date = defaults.DIRECTION_LEARNS_UNTIL
 ) -> DataFrame:
     """Learn the chance that a commodity's price is higher five observations later."""
-    return rise_probabilities(daily_prices(read_table(spark, data_dir, "price_series")), learn_until)
+    return rise_probabilities(daily_history(read_table(spark, data_dir, "price_series")), learn_until)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, learn_until: date = defaults.DEMAND_LEARNS_UNTIL) -> DataFrame:

@@ -7,7 +7,7 @@ from sparkspread.narration import prompts
 from sparkspread.narration.call_log import monthly_usage
 from sparkspread.narration.clients import ClientFactory
 from sparkspread.narration.stand_ins import context_client, echo_client, headline_client, template_client
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_history
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
 from sparkspread.sources.responses import decode_responses
@@ -22,7 +22,7 @@ def signal_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the prompt for every submitted draft, with price, return and volatility as of its day."""
     drafts = prompts.submitted_drafts(read_table(spark, data_dir, "signal_drafts"))
-    return prompts.with_market_prompt(drafts, daily_prices(read_table(spark, data_dir, "price_series"))).select(
+    return prompts.with_market_prompt(drafts, daily_history(read_table(spark, data_dir, "price_series"))).select(
         "draft_id",
         "commodity_code",
         "signal_rating",

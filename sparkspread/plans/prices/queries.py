@@ -12,7 +12,7 @@ from sparkspread.operators import indicators, price_history, price_quality, pric
 from sparkspread.operators.catalog import with_catalog_details
 from sparkspread.operators.feeds import spot_points
 from sparkspread.operators.point_in_time import known_prices
-from sparkspread.operators.prices import PRICE_KEY, boundary_prices, daily_prices, with_gaps_filled
+from sparkspread.operators.prices import PRICE_KEY, boundary_prices, daily_history, with_gaps_filled
 from sparkspread.plans.defaults import BACKFILL_END, REPORT_DATE
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
@@ -196,7 +196,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_prices(_records(spark, data_dir))
+    return daily_history(_records(spark, data_dir))
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sparkspread.jobs.daily_run import DailyRun
 from sparkspread.narration.clients import ClientFactory
 from sparkspread.narration.stand_ins import headline_client
 from sparkspread.operators import evidence, ratings, signals, validation
-from sparkspread.operators.prices import daily_prices
+from sparkspread.operators.prices import daily_history
 from sparkspread.plans.defaults import DAILY_RUN_AT, REPORT_DATE
 from sparkspread.sinks import layouts
 from sparkspread.sinks.warehouse import Warehouse
@@ -97,7 +97,7 @@ def _drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_prices(read_table(spark, data_dir, "price_series"))
+    return daily_history(read_table(spark, data_dir, "price_series"))
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from sparkspread.plans.registry import named_queries
 from sparkspread.sinks import layouts
 from sparkspread.sources.payloads import with_failure
 from sparkspread.sources.tables import read_table
-from tests.support import values
+from tests.support import assert_matches_sql, values, write_tables
 
 QUERIES = named_queries()
 
@@ -227,3 +227,13 @@ def test_recent_prices_are_sorted_in_tasks_sized_by_their_rows(spark, warehouse,
         (date(2025, 9, 20), date(2025, 9, 20), 1),
         (date(2025, 9, 25), date(2025, 10, 30), 36),
     }
+
+
+def test_top_movers_shuffles_a_large_history_once_into_tasks_sized_by_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_TASK", 1_000)
+    folder = write_tables(tmp_path, price_series=revised_prices(spark, 6_000).toArrow().to_pylist())
+    movers = QUERIES["top_movers"](spark, folder)
+    _, windows, by_code, *_ = physical_plan(movers).split("Exchange hashpartitioning")
+    assert "partial_max" in windows and windows.count("Sort [commodity_code") == 1
+    assert int(re.match(r"\(commodity_code#\d+, (\d+)\), REPARTITION_BY_NUM", by_code)[1]) >= 6_000 / 1_000
+    assert assert_matches_sql(movers, "top_movers", folder) == 40 * 5
